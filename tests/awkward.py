@@ -138,7 +138,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     customers = [_customer(random, customer_id) for customer_id in KNOWN]
 
     edges = [edge + step for edge in (-(2**48), -65536, 65536, 2**32, 2**48) for step in (-2, -1, 0, 2)]
-    billing = [_transaction(random, number) for number in (*random.sample(range(1600), 1500), *edges, -(2**63), 2**63 - 1)]
+    transaction_ids = [*random.sample(range(1600), 1500), *edges, -(2**63), 2**63 - 1]
+    billing = [_transaction(random, number) for number in transaction_ids]
     totals = {110: "5000000", 111: "5000000.01", 112: "1000000", 113: "1000000.01", 114: "99999999.99"}
     billing += [(2000 + payer, payer, amount, "NGN", MOMENTS[3]) for payer, amount in totals.items()]
     # A retry storm: one charge and one session repeated under many ids.

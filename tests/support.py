@@ -10,9 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from airtally.definitions import definition
+from airtally.definitions import definition, written_out
+from airtally.sources.tables import Table
 
 _ID, _TEXT, _MONEY, _TIME = pa.int64(), pa.string(), pa.decimal128(10, 2), pa.timestamp("us", "UTC")
 _EXTRACT = pa.schema({"file_name": _TEXT, "line_no": _ID, "delivered_at": _TIME, "line": _TEXT})
@@ -68,12 +70,12 @@ def csv_file(name: str, *lines: str, delivered: str = "2026-01-05 02:00:00") ->
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run DuckDB SQL over a folder of inputs."""
+    """Run DuckDB SQL, which may call the library's definitions, over a folder of inputs."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(written_out(statement)).to_arrow_table()
 
 
 def _plain(value):
@@ -115,3 +117,42 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_as_defined(actual: DataFrame, job_name: str, data_dir: str) -> None:
     """The result equals what the job's plain SQL gives over the same inputs."""
     assert_same_rows(actual, run_sql(data_dir, definition(job_name)))
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the whole application."""
+
+
+def stop_around_writes(monkeypatch) -> list[str]:
+    """Make jobs stop once just before and once just after each kind of write to each table.
+
+    A stop before a write leaves its files without the marker. Returns the list of stops so far.
+    """
+    write, stops = Table._write, []
+
+    def stopping(table, kind, rows, tag, *more):
+        place = f"{Path(table.path).name} {kind}"
+        is_repeat = table.has_write(tag)
+        stored = write(table, kind, rows, tag, *more)
+        if not is_repeat and f"before {place}" not in stops:
+            stops.append(f"before {place}")
+            (max(Path(table.path).glob("write=*")) / "_SUCCESS").unlink()
+            raise Stopped(place)
+        if f"after {place}" not in stops:
+            stops.append(f"after {place}")
+            raise Stopped(place)
+        return stored
+
+    monkeypatch.setattr(Table, "_write", stopping)
+    return stops
+
+
+def restart_until_done(action):
+    """Call ``action`` again after every ``Stopped``, even one that Spark reports in its own exception."""
+    for _ in range(100):
+        try:
+            return action()
+        except (Stopped, StreamingQueryException) as error:
+            if not isinstance(error, Stopped) and "tests.support.Stopped" not in str(error):
+                raise
+    raise AssertionError("the job never finished")

@@ -4,7 +4,6 @@ import pytest
 
 from airtally.catalog import jobs
 from airtally.definitions import has_definition
-from airtally.operators import skew
 from tests.support import assert_as_defined
 
 JOBS = jobs()
@@ -34,19 +33,6 @@ def test_job_matches_its_definition(spark, request, name, inputs):
     assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    """Plans as on a large cluster: no broadcasts, and every shuffle in several tasks."""
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 1)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 @pytest.mark.parametrize(
     "name",
     [

@@ -46,7 +46,7 @@ def churn_rule_backtest(
             )
         )
     )
-    judged = (
+    flagged = (
         existing_accounts(customers, cutoff)
         .join(history, "customer_id", "left")
         .fillna(0)
@@ -55,7 +55,7 @@ def churn_rule_backtest(
         )
     )
     return (
-        judged.selectExpr(f"array({_outcomes('simple')}, {_outcomes('grace')}) AS outcomes")
+        flagged.selectExpr(f"array({_outcomes('simple')}, {_outcomes('grace')}) AS outcomes")
         .selectExpr("inline(outcomes)")
         .selectExpr(
             "*",

@@ -7,7 +7,7 @@ WITH history AS (
     FROM @customers() LEFT JOIN @activity() USING (customer_id)
     WHERE created_at < DATE '2025-10-01'
     GROUP BY customer_id, created_at
-), judged AS (
+), outcomes AS (
     SELECT 'simple' AS rule_name, sessions < 5 AND revenue < 1000 AS flagged, churned FROM history
     UNION ALL SELECT 'grace', sessions < 5 AND revenue < 1000 AND age > 30, churned FROM history
 )
@@ -18,4 +18,4 @@ SELECT rule_name,
        count(*) FILTER (NOT flagged AND NOT churned) AS true_negatives,
        avg(churned::INT) FILTER (flagged) AS precision_rate,
        avg(flagged::INT) FILTER (churned) AS recall_rate
-FROM (VALUES ('simple'), ('grace')) AS rules(rule_name) LEFT JOIN judged USING (rule_name) GROUP BY ALL
+FROM (VALUES ('simple'), ('grace')) AS rules(rule_name) LEFT JOIN outcomes USING (rule_name) GROUP BY ALL

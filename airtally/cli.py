@@ -7,18 +7,20 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.catalog import jobs
+from airtally.models import churn, clusters, forecast
 from airtally.plans import full_job, staging
-from airtally.plans.marts import ANALYTICS_TABLE, build_marts
+from airtally.plans.marts import ANALYTICS_TABLE, build_marts, user_analytics
 from airtally.reports import customers
-from airtally.schemas import BILLING, CUSTOMERS, SESSIONS, SOURCES
+from airtally.schemas import SOURCES
 from airtally.session import start_session
 from airtally.sources import jdbc
 from airtally.sources.csv_files import pick_up
+from airtally.sources.inputs import Inputs
 from airtally.sources.targets import DATABASE_VARIABLE, WAREHOUSE_VARIABLE, open_database, open_warehouse
 
 REPORTS = {
@@ -31,8 +33,8 @@ REPORTS = {
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    paths = {CUSTOMERS.name: options.customers_csv, BILLING.name: options.billing_csv, SESSIONS.name: options.network_csv}
-    extracts = {name: pick_up(spark, path) for name, path in paths.items()}
+    paths = (options.customers_csv, options.billing_csv, options.network_csv)
+    extracts = {source.name: pick_up(spark, path) for source, path in zip(SOURCES, paths)}
     database, warehouse = open_database(spark), open_warehouse(spark)
     full_job.run(database, warehouse, extracts, options.run_id, options.cleaned, options.stop_after)
     return staging.row_counts(full_job.finished_tables(database, warehouse))
@@ -71,6 +73,14 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, options.data_dir, **_job_arguments(job, options.set))
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse, sources = open_warehouse(spark), Inputs(spark, options.data_dir).all_stored()
+    if options.model == clusters.MODEL_NAME:
+        return clusters.assign_clusters(warehouse, user_analytics(*sources))
+    score = churn.score_churn if options.model == churn.MODEL_NAME else forecast.forecast_revenue
+    return score(warehouse, *sources, options.as_of)
+
+
 def _superseded(spark: SparkSession, _options: argparse.Namespace) -> None:
     for database in (open_database(spark), open_warehouse(spark)):
         for name in database.table_names():
@@ -112,10 +122,15 @@ def _parser() -> argparse.ArgumentParser:
     layout = {"epilog": f"jobs:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
     job = command("job", _job, (), "run one job on a folder of Parquet inputs", **layout)
     job.add_argument("name", choices=jobs(), metavar="name")
-    job.add_argument("data_dir")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as as_of=2026-04-01")
 
-    for added in (report, table, job):
+    score = command("score", _score, (WAREHOUSE_VARIABLE,), "apply a saved model without training it again")
+    score.add_argument("model", choices=[churn.MODEL_NAME, forecast.MODEL_NAME, clusters.MODEL_NAME])
+    score.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+
+    for added in (job, score):
+        added.add_argument("data_dir", help="a folder of Parquet inputs, or the database that `run` fills")
+    for added in (report, table, job, score):
         added.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
 
     command("superseded", _superseded, both, "list the folders of table versions that are no longer read")

@@ -29,4 +29,9 @@ def definition(name: str, *arguments: str) -> str:
     text = _files()[name].read_text(encoding="utf-8")
     for position, argument in enumerate(arguments, start=1):
         text = text.replace(f"${position}", argument.strip())
-    return _INCLUDE.sub(lambda call: f"(\n{definition(call[1], *call[2].split(','))})", text)
+    return written_out(text)
+
+
+def written_out(statement: str) -> str:
+    """Any statement with its ``@name(...)`` calls replaced by what they stand for."""
+    return _INCLUDE.sub(lambda call: f"(\n{definition(call[1], *call[2].split(','))})", statement)

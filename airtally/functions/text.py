@@ -1,4 +1,4 @@
-"""Cleaning names, addresses and currency codes. Arguments are column names or SQL expressions."""
+"""Cleaning names, addresses and currency codes. Arguments are column names."""
 
 from __future__ import annotations
 
@@ -17,18 +17,26 @@ HOME_CURRENCY_SPELLINGS = ("ngn", "naira", "nigerian naira")
 # Punctuation after which a new word begins in a name. The apostrophe is not among it.
 WORD_SEPARATORS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
-_SPACE = r"\p{IsWhite_Space}"
+# The characters that Unicode counts as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
-def strip_space(text: str) -> Column:
-    """The text without Unicode white space at its ends; ``trim`` would leave tabs and no-break spaces."""
-    # The look-behind keeps the search linear in a long inner run of spaces.
-    return F.regexp_replace(F.expr(text), rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's default rules. Without the collation, Spark follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def upper_case(text: Column | str) -> Column:
+    """Upper case by Unicode's default rules."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def comparable(text: str) -> Column:
     """The text in lower case, stripped, and with each inner run of white space reduced to one space."""
-    return F.trim(F.regexp_replace(F.lower(F.expr(text)), f"{_SPACE}++", " "))
+    return F.trim(F.regexp_replace(lower_case(text), f"[{WHITE_SPACE}]+", " "))
 
 
 def title_case(text: str) -> Column:
@@ -37,9 +45,9 @@ def title_case(text: str) -> Column:
     Spark's ``initcap`` starts a word only after a plain space.
     """
     separators = "".join("\\" + character for character in WORD_SEPARATORS)
-    words = F.split(F.lower(F.expr(text)), f"(?<=[{_SPACE}{separators}])")
+    words = F.split(lower_case(text), f"(?<=[{WHITE_SPACE}{separators}])")
     capitalized = F.transform(
-        words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
+        words, lambda word: F.concat(upper_case(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
     )
     return F.array_join(capitalized, "")
 
@@ -48,6 +56,5 @@ def standard_currency(
     currency: str, home: str = HOME_CURRENCY, spellings: Sequence[str] = HOME_CURRENCY_SPELLINGS
 ) -> Column:
     """``home`` for null and for its known spellings; any other currency stripped and in upper case."""
-    spelling = F.lower(strip_space(currency))
-    is_home = F.coalesce(F.expr(currency), F.lit(home)) == home
-    return F.when(is_home | spelling.isin(*spellings), home).otherwise(F.upper(spelling))
+    spelling = lower_case(F.btrim(currency, F.lit(WHITE_SPACE)))
+    return F.when(F.isnull(currency) | spelling.isin(*spellings), home).otherwise(upper_case(spelling))

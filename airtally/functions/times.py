@@ -19,27 +19,32 @@ DAY = 24 * HOUR
 
 # Readable time text: date, clock time, optional fraction, optional zone of at most 14 hours.
 TIME_TEXT = (
-    r"\A(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
-    r"(?:\z|(?:\.\d{1,6})?(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))?\z)"
+    r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+    r"(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))?\z"
 )
 
 
 def parse_time(text: str) -> Column:
     """The instant that time text names, UTC unless it gives a zone; null if it is unreadable.
 
-    A plain cast would accept padding, bare dates and zone names, and read text without a zone in
-    the session's zone. Applying the offset by arithmetic is also several times faster than having
-    the cast look up a zone for every row.
+    A cast alone would accept padding, short fields and zone names, and would assume the session's
+    zone. Most text is a bare date and clock time, for which a look at four bytes leaves the cast no
+    such freedom. Sparing those rows the pattern and the zone lookup halves the cost of a session scan.
     """
-    clock = f"try_cast(substr({text}, 1, 19) AS TIMESTAMP_NTZ)"
-    seconds = f"CAST({clock} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS BIGINT)"
-    digits = rf"regexp_extract({text}, r'\.(\d+)')"
-    fraction = f"IF(substr({text}, 20, 1) = '.', BIGINT(rpad({digits}, 6, '0')), 0)"
-    sign = f"substr({text}, -6, 1)"
-    minutes = f"BIGINT(substr({text}, -6, 3)) * 60 + BIGINT({sign} || substr({text}, -2))"
-    offset = f"IF(contains('+-', {sign}), ({minutes}) * {MINUTE}, 0)"
-    micros = f"{seconds} * {SECOND} + IF(octet_length({text}) = 19, 0, {fraction} - {offset})"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{TIME_TEXT}' THEN timestamp_micros({micros}) END")
+
+    def byte(position: int) -> str:
+        return f"substr(BINARY({text}), {position}, 1)"
+
+    bare = f"""
+        octet_length({text}) = 19 AND {text} >= '0001'
+        AND {byte(5)} = BINARY('-') AND {byte(14)} = BINARY(':') AND {byte(17)} = BINARY(':')
+        AND {byte(19)} >= BINARY('0') AND {byte(19)} <= BINARY('9')"""
+    since_epoch = f"try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    has_zone = f"endswith({text}, 'Z') OR {byte(-6)} IN (BINARY('+'), BINARY('-'))"
+    return F.expr(f"""
+        CASE WHEN {bare} THEN timestamp_seconds(BIGINT({since_epoch}))
+             WHEN {text} RLIKE r'{TIME_TEXT}'
+             THEN try_cast({text} || IF({has_zone}, '', 'Z') AS TIMESTAMP) END""")
 
 
 def period_number(instant: str, length: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from airtally.churn import CHURN_DAYS
 from airtally.functions.totals import named
-from airtally.models.examples import HELD_OUT, customer_histories, damped, feature_vector
+from airtally.models.examples import customer_histories, damped, feature_vector
 from airtally.models.store import model_path, save_model
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database
@@ -65,7 +65,7 @@ def train_churn_model(
     histories = _active(customer_histories(customers, billing, sessions, cutoff, CHURN_DAYS))
     table = warehouse.table(PREDICTIONS_TABLE)
     columns = ("customer_id", "held_out", "churned")
-    with temporarily(histories.selectExpr("*", f"{HELD_OUT} AS held_out", "later_activity = 0 AS churned")) as examples:
+    with temporarily(histories.selectExpr("*", "later_activity = 0 AS churned")) as examples:
         training = examples.where("NOT held_out")
         if training.isEmpty():
             return table.replace(examples.selectExpr(*columns, "0.5D AS churn_probability"))

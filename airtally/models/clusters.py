@@ -17,6 +17,8 @@ CLUSTERS_TABLE = "customer_clusters"
 
 MEASURES = ("total_revenue", "total_transactions", "total_data_used_mb", "total_sessions")
 
+_COORDINATES = f"array({', '.join(map(damped, MEASURES))})"
+
 
 def _points(analytics: DataFrame) -> DataFrame:
     return analytics.withColumn("point", feature_vector([damped(measure) for measure in MEASURES]))
@@ -27,10 +29,14 @@ def _assigned(model: PipelineModel, analytics: DataFrame) -> DataFrame:
 
 
 def train_clusters(warehouse: Database, analytics: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
-    """Run k-means on the standardized logarithms of four totals, and save the scaling and the centres."""
+    """Run k-means on the standardized logarithms of four totals, and save the scaling and the centres.
+
+    If no two customers differ there is nothing to learn: no model is saved and all are in cluster 0.
+    """
     table = warehouse.table(CLUSTERS_TABLE)
     with temporarily(analytics.select("customer_id", *MEASURES)) as totals:
-        if totals.isEmpty():
+        (points_differ,) = totals.selectExpr(f"min({_COORDINATES}) < max({_COORDINATES})").first()
+        if not points_differ:
             return table.replace(totals.selectExpr("*", "0 AS cluster"))
         scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
         k_means = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster")

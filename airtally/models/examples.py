@@ -58,6 +58,7 @@ def customer_histories(
         .join(history, "customer_id", "left")
         .fillna(0, list(counts))
         .fillna(_LONGEST_SILENCE_DAYS, list(silences))
+        .withColumn("held_out", F.expr(HELD_OUT))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from airtally.functions.totals import named
-from airtally.models.examples import HELD_OUT, customer_histories, damped, feature_vector
+from airtally.models.examples import customer_histories, damped, feature_vector
 from airtally.models.store import model_path, save_model
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database
@@ -68,7 +68,7 @@ def train_revenue_forecast(
     histories = _existing(customer_histories(customers, billing, sessions, cutoff, HORIZON_DAYS))
     table = warehouse.table(PREDICTIONS_TABLE)
     columns = ("customer_id", "held_out", "previous_revenue", "actual_revenue")
-    with temporarily(histories.selectExpr("*", f"{HELD_OUT} AS held_out", "later_revenue AS actual_revenue")) as examples:
+    with temporarily(histories.selectExpr("*", "later_revenue AS actual_revenue")) as examples:
         training = examples.where("NOT held_out")
         if training.isEmpty():
             unchanged = "greatest(DOUBLE(previous_revenue), 0) AS predicted_revenue"

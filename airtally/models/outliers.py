@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.activity import timed_sessions, with_customer
 from airtally.functions.times import HOUR, elapsed_seconds, period_number
@@ -38,6 +39,7 @@ SIGNALS = {
 # Added to the diagonal of the correlations, so that they can be inverted even if signals coincide.
 _RIDGE = 0.01
 
+_COLUMNS = [label.replace(" ", "_") for label in SIGNALS]
 _SHOWN = ("total_revenue", "total_transactions", "total_data_used_mb", "total_sessions")
 _IS_ACTIVE = "total_transactions + total_sessions > 0"
 
@@ -68,62 +70,59 @@ def _profiles(customers: DataFrame, billing: DataFrame, sessions: DataFrame) ->
             )
         )
     )
-    return customers.select("customer_id").join(billed, "customer_id", "left").join(used, "customer_id", "left").fillna(0)
+    accounts = customers.select("customer_id")
+    return accounts.join(billed, "customer_id", "left").join(used, "customer_id", "left").fillna(0)
 
 
-def _fit(signals: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The signals' means and their inverse covariance matrix, from one aggregate row."""
-    means = ", ".join(f"avg({name})" for name in names)
-    pairs = list(zip(*np.triu_indices(len(names))))
-    products = ", ".join(f"avg({names[i]} * {names[j]})" for i, j in pairs)
+def _fit(signals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The signals' means and their inverse covariance matrix, in which a constant signal has no weight."""
+    pairs = list(zip(*np.triu_indices(len(SIGNALS))))
+    means = ", ".join(f"avg({column})" for column in _COLUMNS)
+    products = ", ".join(f"avg({_COLUMNS[i]} * {_COLUMNS[j]})" for i, j in pairs)
     row = signals.selectExpr(f"array({means})", f"array({products})").first()
     mean, product = (np.nan_to_num(np.array(values, dtype=float)) for values in row)
 
-    covariance = np.zeros((len(names), len(names)))
+    covariance = np.zeros((len(SIGNALS), len(SIGNALS)))
     for (i, j), value in zip(pairs, product):
         covariance[i, j] = covariance[j, i] = value - mean[i] * mean[j]
-    variance = np.diag(covariance)
-    scale = np.divide(1, np.sqrt(np.abs(variance)), out=np.zeros(len(names)), where=variance > 1e-9)
+    scale = np.array([variance**-0.5 if variance > 1e-9 else 0 for variance in np.diag(covariance)])
     scaling = np.outer(scale, scale)
-    return mean, np.linalg.inv(covariance * scaling + _RIDGE * np.eye(len(names))) * scaling
+    return mean, np.linalg.inv(covariance * scaling + _RIDGE * np.eye(len(SIGNALS))) * scaling
 
 
-def unusual_customers(customers: DataFrame, billing: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Every customer's ``score`` and ``rank`` (1 is the most unusual), with the ``finding`` behind it.
+def _scored(signals: DataFrame, mean: np.ndarray, precision: np.ndarray) -> DataFrame:
+    """Add the distance and the finding.
 
-    The finding names the signal that lies furthest from what the account's other signals would
-    suggest, such as "low revenue". Idle accounts score 0 and have none. Equal scores share a rank.
+    A signal's *pull* is its entry in precision times deviation. Over the root of the diagonal entry, it
+    says by how many standard deviations the signal misses its regression on all the others.
     """
-    names = [f"signal_{index}" for index in range(len(SIGNALS))]
-    signals = materialize(
-        _profiles(customers, billing, sessions).select(
-            "customer_id", *_SHOWN, *named(**dict(zip(names, SIGNALS.values())))
-        )
-    )
-    mean, precision = _fit(signals.where(_IS_ACTIVE), names)
-
+    deviations = {column: F.expr(f"{column} - {value}D") for column, value in zip(_COLUMNS, mean)}
     pulls = {
-        f"{name}_pull": " + ".join(f"{weight}D * {other}" for weight, other in zip(weights, names))
-        for name, weights in zip(names, precision)
+        f"{column}_pull": F.expr(" + ".join(f"{weight}D * {other}" for weight, other in zip(weights, _COLUMNS)))
+        for column, weights in zip(_COLUMNS, precision)
     }
-    distance = " + ".join(f"{name} * {name}_pull" for name in names)
+    squared_distance = " + ".join(f"{column} * {column}_pull" for column in _COLUMNS)
     surprises = ", ".join(
-        f"""struct(coalesce(try_divide(abs({name}_pull), {np.sqrt(precision[i, i])}D), 0) AS size,
-                   IF({name}_pull > 0, 'high {label}', 'low {label}') AS finding)"""
-        for i, (name, label) in enumerate(zip(names, SIGNALS))
+        f"""struct(try_divide(abs({column}_pull), sqrt({weight}D)) AS size,
+                   IF({column}_pull > 0, 'high {label}', 'low {label}') AS finding)"""
+        for column, label, weight in zip(_COLUMNS, SIGNALS, np.diag(precision))
     )
-    scored = materialize(
-        signals.selectExpr("customer_id", *_SHOWN, *[f"{name} - {value}D AS {name}" for name, value in zip(names, mean)])
-        .select("*", *named(**pulls))
-        .select(
-            "customer_id",
-            *_SHOWN,
-            *named(
-                score=f"IF({_IS_ACTIVE}, round(sqrt(greatest({distance}, 0)), 4), 0)",
-                finding=f"IF({_IS_ACTIVE}, greatest({surprises}).finding, NULL)",
-            ),
-        )
+    results = named(
+        score=f"IF({_IS_ACTIVE}, bround(sqrt(greatest({squared_distance}, 0)), 4), 0)",
+        finding=f"IF({_IS_ACTIVE}, greatest({surprises}).finding, NULL)",
     )
+    return signals.withColumns(deviations).withColumns(pulls).select("customer_id", *results, *_SHOWN)
+
+
+def unusual_customers(customers: DataFrame, billing: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every customer's ``score`` and ``rank`` (1 is the most unusual), with the ``finding`` behind it.
+
+    The finding names the signal that lies furthest from what the account's other signals would
+    suggest, such as "low revenue". Idle accounts score 0 and have none. Equal scores share a rank.
+    """
+    measured = named(**dict(zip(_COLUMNS, SIGNALS.values())))
+    signals = materialize(_profiles(customers, billing, sessions).select("customer_id", *_SHOWN, *measured))
+    scored = materialize(_scored(signals, *_fit(signals.where(_IS_ACTIVE))))
     ranks = value_ranks(scored, "score").selectExpr("score", "total - below - ties + 1 AS rank")
     ranked = Lookup.of(ranks, "score").attach(scored, spread_by="customer_id")
     return ranked.select("customer_id", "rank", "score", "finding", *_SHOWN)

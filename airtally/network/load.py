@@ -88,7 +88,7 @@ def hourly_load(sessions: DataFrame) -> DataFrame:
         )
     )
     return (
-        fill_gaps(by_hour, "hour")
+        fill_gaps(by_hour, "hour", after="sum(opened - closed) OVER (ORDER BY hour) > 0")
         .fillna(0)
         .selectExpr(
             "*",
@@ -102,7 +102,6 @@ def hourly_load(sessions: DataFrame) -> DataFrame:
             f"end_micros / {SECOND} + spanning * {HOUR // SECOND} AS busy_seconds",
             "end_mb + coalesce(DOUBLE(spanning_mb), 0) AS data_mb",
         )
-        .where("sessions > 0")
     )
 
 

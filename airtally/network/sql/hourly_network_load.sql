@@ -3,7 +3,9 @@ WITH hours AS (
     SELECT *, unnest(range(date_trunc('hour', started_at), ended_at, INTERVAL 1 HOUR)) AS hour_start
     FROM @sessions() WHERE ended_at > started_at
 ), pieces AS (
-    SELECT *, epoch_us(least(ended_at, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(started_at, hour_start)) AS share
+    SELECT *,
+           epoch_us(least(ended_at, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(started_at, hour_start))
+               AS share
     FROM hours
 )
 SELECT hour_start, count(*) AS sessions, sum(share) / 1e6 AS busy_seconds,

@@ -35,18 +35,21 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
-def fill_gaps(rows: DataFrame, period: str, keys: Sequence[str] = (), through: int | None = None) -> DataFrame:
+def fill_gaps(
+    rows: DataFrame, period: str, keys: Sequence[str] = (), through: int | None = None, after: str = "true"
+) -> DataFrame:
     """Add a row of nulls for each whole number missing between a key's lowest and highest ``period``.
 
-    ``rows`` has one row per key and period, so a key's rows are bounded by the calendar.
-    With ``through``, every key's series continues up to that period.
+    ``rows`` has one row per key and period, so a key's rows are bounded by the calendar. With
+    ``through``, every key's series continues up to that period. With ``after``, only the gaps that
+    follow a row meeting this condition are filled.
     """
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
     last = F.coalesce(following - 1, F.col(period) if through is None else F.lit(through))
     measures = [column for column in rows.columns if column != period and column not in keys]
     return (
-        rows.withColumn("gap_end", last)
-        .selectExpr("*", f"explode(sequence({period}, gap_end)) AS filled")
+        rows.withColumns({"gap_end": last, "wanted": F.expr(after)})
+        .selectExpr("*", f"explode(sequence({period}, IF(wanted, gap_end, {period}))) AS filled")
         .selectExpr(
             *keys,
             f"filled AS {period}",

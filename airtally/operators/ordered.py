@@ -8,12 +8,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.totals import named
-from airtally.operators.skew import reduce_in_slices
+from airtally.operators.skew import reduce_in_slices, salt
 
 # Values are ranked in bands that each span about a tenth of a percent.
 _BANDS_PER_E_FOLD = 1024
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, spread_by: str) -> DataFrame:
+    """Each key's first ``count`` rows in a total ``order``, given as SQL, with their ``place`` from 1.
+
+    Spark cuts each task's rows down to ``count`` per key before the shuffle. It stops doing so for
+    large counts, and then the rows are cut down in salted slices instead.
+    """
+
+    def cut(part: DataFrame, group: list[str]) -> DataFrame:
+        place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})")
+        return part.withColumn("place", place).where(f"place <= {count}")
+
+    cut_by_spark = count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    return reduce_in_slices(rows, keys, cut, None if cut_by_spark else F.lit(True), [salt(rows, spread_by)])
+
+
 def value_ranks(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per key and distinct non-null number: its rows (``ties``), the rows ``below`` it, and the ``total``.
 

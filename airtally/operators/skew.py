@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.times import HOUR, SECOND, period_number
+from airtally.functions.totals import named
 from airtally.operators.frames import union_all
 from airtally.session import shuffle_partitions
 from airtally.sources.scratch import materialize
@@ -24,7 +26,7 @@ BROADCAST_ROWS = 1_000_000
 MIN_HEAVY_ROWS = 1_000
 
 # The smallest share of the rows for which keys are searched, which bounds their number.
-MIN_HEAVY_SHARE = 1 / 50_000
+MIN_HEAVY_SHARE = 1 / 10_000
 
 # A step condenses the rows that agree in the given columns. It must give the same result
 # when parts of such a group have been through it before.
@@ -32,17 +34,26 @@ Step = Callable[[DataFrame, list[str]], DataFrame]
 
 
 def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
-    """The values that make up at least ``share`` of the rows: ``value``, ``estimate`` and exact ``total``.
+    """The non-null values that make up ``share`` of the rows or more: ``value``, ``estimate`` and exact ``total``.
 
-    One pass with a mergeable frequent-items sketch whose size depends only on ``share``. Estimates
-    are off by less than a quarter of ``share`` times the total, so no value at or above ``share`` is
-    missed and none below half of it is reported.
+    One pass with frequent-items sketches whose size depends only on ``share``. Estimates are off by
+    less than a quarter of ``share`` times the total, so no value at or above ``share`` is missed and
+    none below half of it is reported. The tasks' sketches are merged in groups, whose counts are then
+    added up, so that no one task has to merge them all.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(12 / share)
+    reported, tracked = math.ceil(8 / share), math.ceil(32 / share)
+    groups = rows.withColumn("task_group", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
     return (
-        rows.selectExpr(f"approx_top_k({value}, {reported}, {tracked}) AS top", "count(*) AS total")
-        .selectExpr("inline(top) AS (value, estimate)", "total")
-        .where(f"estimate >= total * {0.75 * share}D")
+        groups.groupBy("task_group")
+        .agg(*named(top=f"approx_top_k({value}, {reported}, {tracked})", seen="count(*)"))
+        # The number of rows travels as the count of the null value, which is then the highest count.
+        .selectExpr("inline(top || array(struct(NULL AS item, seen AS count))) AS (value, estimate)")
+        .groupBy("value")
+        .agg(*named(estimate="sum(estimate)"))
+        .orderBy(F.desc("estimate"), "value")
+        .limit(reported)
+        .selectExpr("*", "max(IF(value IS NULL, estimate, 0)) OVER () AS total")
+        .where(f"value IS NOT NULL AND estimate >= total * {0.75 * share}D")
     )
 
 
@@ -62,9 +73,22 @@ def id_block(column: str, bits: int = 16) -> Column:
     return F.shiftright(column, bits)
 
 
+def time_slices(instant: str, *ids: str) -> list[Column]:
+    """Ever longer stretches of rows ordered by time and then id: part of an instant, a second, an hour."""
+    return [F.struct(instant, *map(id_block, ids)), period_number(instant, SECOND), period_number(instant, HOUR)]
+
+
+def _salt_count(rows: DataFrame) -> int:
+    """One salt for each shuffle task, and more where so few would be hashed onto the tasks unevenly."""
+    return max(shuffle_partitions(rows.sparkSession), 256)
+
+
 def salt(rows: DataFrame, spread_by: str) -> Column:
-    """A slice for each shuffle task. It is a hash, so a recomputed row lands where it did before."""
-    return F.expr(f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows.sparkSession)})")
+    """Arbitrary slices, enough for all tasks, that part even identical rows if different tasks read them.
+
+    Unlike a random number, it sends a row that is recomputed after a failure where it went before.
+    """
+    return F.expr(f"pmod(xxhash64({spread_by}, spark_partition_id()), {_salt_count(rows)})")
 
 
 def condense_heavy(
@@ -122,7 +146,7 @@ class Lookup:
         heavy = heavy_rows(rows, self.key)
         if heavy is None:
             return rows.join(self.table, self.key, how)
-        last_salt = F.when(heavy, shuffle_partitions(rows.sparkSession) - 1).otherwise(0).cast("bigint")
+        last_salt = F.when(heavy, _salt_count(rows) - 1).otherwise(0).cast("bigint")
         repeated = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
         salted = rows.withColumn("salt", F.when(heavy, salt(rows, spread_by)).otherwise(0))
         return salted.join(repeated, [self.key, "salt"], how).drop("salt")

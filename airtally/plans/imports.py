@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 
 from airtally.functions.text import standard_currency
 from airtally.functions.totals import named
 from airtally.operators.frames import union_all
-from airtally.plans.incremental import beside_stored
+from airtally.plans.incremental import stored_matches
 from airtally.schemas import BILLING, Source
 from airtally.session import concurrently
-from airtally.sources.records import ORIGIN, REJECT_SCHEMA, first_records, read_records, rejected_records
+from airtally.sources.records import ORIGIN, REJECT_SCHEMA, keep_first, read_records, rejected_records, valid_records
+from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database, Table
 from airtally.sources.targets import source_table
 
+T = TypeVar("T")
+
 
 def rejects_table(database: Database, source: Source) -> Table:
     """Every invalid record delivered so far, with its text and the reason."""
@@ -31,19 +37,17 @@ def standardized(records: DataFrame, source: Source) -> DataFrame:
     return rows.withColumn("currency", standard_currency("currency")) if source is BILLING else rows
 
 
-def set_invalid_aside(rejects: Table, records: DataFrame, tag: str = "") -> None:
-    """Add the invalid records to a table of rejects, unless they are there from an earlier attempt."""
-    rejects.append(rejected_records(records).join(rejects.read(), list(ORIGIN), "left_anti"), tag)
+def accept_valid(records: DataFrame, rejects: Table, accept: Callable[[DataFrame], T], tag: str = "") -> T:
+    """Compute de-duplicated ``records`` once, give the valid ones to ``accept``, and set the others aside.
 
-
-def _append_new(database: Database, source: Source, rows: DataFrame, tag: str) -> DataFrame:
-    table = source_table(database, source)
-    table.create()
-    if table.is_new() or table.has_write(tag):
-        return table.append(rows, tag)
-    with beside_stored(table, rows, source.key) as (delivered, stored):
-        taken = already_stored_table(database, source).replace(delivered.join(stored, source.key, "left_semi"))
-        return table.append(delivered.join(taken, source.key, "left_anti"), tag)
+    A reject that is in the table from an earlier attempt is not added again.
+    """
+    with temporarily(records) as computed:
+        invalid = rejected_records(computed).join(rejects.read(), list(ORIGIN), "left_anti")
+        accepted, _ = concurrently(
+            rejects.spark, [lambda: accept(valid_records(computed)), lambda: rejects.append(invalid, tag)]
+        )
+    return accepted
 
 
 def import_extract(database: Database, source: Source, lines: DataFrame, tag: str = "") -> DataFrame:
@@ -52,15 +56,18 @@ def import_extract(database: Database, source: Source, lines: DataFrame, tag: st
     The table is created if it is missing. Stored rows never change, so importing the same files
     again appends nothing. Invalid records, and records whose id is taken, go to tables of their own.
     """
-    records = read_records(lines, source)
-    appended, _ = concurrently(
-        database.spark,
-        [
-            lambda: _append_new(database, source, standardized(first_records(records, source), source), tag),
-            lambda: set_invalid_aside(rejects_table(database, source), records, tag),
-        ],
-    )
-    return appended
+    table = source_table(database, source)
+    table.create()
+
+    def append_new(valid: DataFrame) -> DataFrame:
+        rows = standardized(valid, source)
+        if not (table.is_new() or table.has_write(tag)):
+            taken = rows.join(stored_matches(table, rows, source.key), source.key, "left_semi")
+            rows = rows.join(already_stored_table(database, source).replace(taken), source.key, "left_anti")
+        return table.append(rows, tag)
+
+    firsts = keep_first(read_records(lines, source), source)
+    return accept_valid(firsts, rejects_table(database, source), append_new, tag)
 
 
 def import_finished(database: Database, source: Source, tag: str) -> bool:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +12,9 @@ from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Table
 
 
-@contextmanager
-def beside_stored(table: Table, delivered: DataFrame, key: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the delivered rows, computed once, and the stored rows that may share a ``key`` with them."""
-    if table.is_new():
-        yield delivered, table.read()
-        return
-    with temporarily(delivered) as computed:
-        yield computed, narrowed_to(table.read(), computed.select(key))
+def stored_matches(table: Table, delivered: DataFrame, key: str) -> DataFrame:
+    """The stored rows that may share a ``key`` with the delivered ones, which must be cheap to count."""
+    return table.read() if table.is_new() else narrowed_to(table.read(), delivered.select(key))
 
 
 def add_to_totals(table: Table, changes: DataFrame, keys: Sequence[str], tag: str, keep: str = "true") -> None:

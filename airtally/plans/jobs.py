@@ -12,15 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.frames import union_all
-from airtally.plans import full_job, marts, refresh, staging
+from airtally.plans import full_job, marts, merges, refresh, staging
 from airtally.plans.history import update_history
 from airtally.plans.imports import import_extract, import_summary
-from airtally.plans.merges import upsert_extract
 from airtally.plans.snapshots import write_snapshots
 from airtally.schemas import BILLING, CUSTOMERS, SESSIONS, SOURCES, Source
 from airtally.session import concurrently
 from airtally.sources.inputs import Inputs
-from airtally.sources.records import latest_transactions, read_records
+from airtally.sources.records import keep_latest_transactions, read_records, valid_records
 from airtally.sources.targets import open_database, open_warehouse, source_table
 
 
@@ -97,8 +96,8 @@ def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cleaned billing table from the extract: each transaction's most recent record."""
-    records = read_records(Inputs(spark, data_dir).extract(BILLING), BILLING)
-    return _replace(staging.CLEANED_BILLING_TABLE, staging.clean_billing(latest_transactions(records)))
+    latest = keep_latest_transactions(read_records(Inputs(spark, data_dir).extract(BILLING), BILLING))
+    return _replace(staging.CLEANED_BILLING_TABLE, staging.clean_billing(valid_records(latest)))
 
 
 def stage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +155,13 @@ def build_marts_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered customer records into the stored table: insert new customers, update changed ones."""
     inputs = Inputs(spark, data_dir)
-    return upsert_extract(inputs.as_database(CUSTOMERS), CUSTOMERS, inputs.extract(CUSTOMERS))
+    return merges.upsert_customers(inputs.as_database(CUSTOMERS), inputs.extract(CUSTOMERS))
 
 
 def upsert_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered transactions and corrections into the stored table; the most recent record wins."""
     inputs = Inputs(spark, data_dir)
-    return upsert_extract(inputs.as_database(BILLING), BILLING, inputs.extract(BILLING))
+    return merges.upsert_billing(inputs.as_database(BILLING), inputs.extract(BILLING))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

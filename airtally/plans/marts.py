@@ -142,15 +142,25 @@ def session_distribution(sessions: DataFrame, rules: Rules = STANDARD_RULES) ->
     return session_sums(session_buckets(sessions, rules)).select("customer_id", *_DISTRIBUTION)
 
 
+def _identities(customers: DataFrame) -> DataFrame:
+    return customers.selectExpr("customer_id", "name AS customer_name", "email", "country")
+
+
+def revenue_analytics(customers: DataFrame, billing: DataFrame) -> DataFrame:
+    """The analytics table's customer and billing columns, for reports that have no use for sessions."""
+    totals = billing_totals(monthly_revenue(billing)).drop("active_months")
+    return _identities(customers).join(totals, "customer_id", "left").fillna(0, [*_REVENUE, "arpu"])
+
+
 def assemble_analytics(customers: DataFrame, *totals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Join each customer to per-customer ``totals`` that hold the billing and session measures between them.
 
     A measure with nothing behind it is 0, except data per session, which is null without sessions.
     """
-    joined = customers.selectExpr("customer_id", "name AS customer_name", "email", "country")
+    joined = _identities(customers)
     identity = joined.columns
-    for measures in totals:
-        joined = joined.join(measures, "customer_id", "left")
+    for part in totals:
+        joined = joined.join(part, "customer_id", "left")
     measures = [*_REVENUE, *_USAGE, "arpu", *_DISTRIBUTION]
     return joined.fillna(0, measures).select(
         *identity,
@@ -167,8 +177,8 @@ def user_analytics(
 ) -> DataFrame:
     """The analytics table as a query that stores nothing.
 
-    Spark drops whatever the caller doesn't select: a report on revenue alone never scans the
-    sessions, and one that only counts sessions never reads their times.
+    Spark drops whatever the caller doesn't select, so a report that only counts sessions never
+    reads their times.
     """
     return assemble_analytics(
         customers,

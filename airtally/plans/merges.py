@@ -6,12 +6,13 @@ before it joins, and publishes its result in one write, so a stop leaves the old
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from airtally.plans.imports import rejects_table, set_invalid_aside, standardized
+from airtally.plans.imports import accept_valid, rejects_table, standardized
 from airtally.schemas import BILLING, CUSTOMERS, Source
-from airtally.session import concurrently
-from airtally.sources.records import last_records, latest_transactions, read_records
+from airtally.sources.records import keep_last, keep_latest_transactions, read_records
 from airtally.sources.tables import Database
 from airtally.sources.targets import source_table
 
@@ -35,31 +36,29 @@ def _merge(stored: DataFrame, delivered: DataFrame, source: Source, wins: str, w
     )
 
 
-def merge_customers(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Customers after each has taken over its last valid record: inserted, updated or unchanged."""
-    delivered = last_records(records, CUSTOMERS)
+def merge_customers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Customers after each has taken over its one delivered record: inserted, updated or unchanged."""
     return _merge(stored, delivered, CUSTOMERS, "NOT (delivered <=> stored)", won="updated", lost="unchanged")
 
 
-def merge_billing(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Transactions by their latest record, a delivered one if dates are equal: inserted, replaced or kept."""
-    delivered = standardized(latest_transactions(records), BILLING)
+def merge_billing(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Transactions by the later record, the delivered one if dates are equal: inserted, replaced or kept."""
     at_least_as_late = "delivered.transaction_date >= stored.transaction_date"
-    return _merge(stored, delivered, BILLING, at_least_as_late, won="replaced", lost="kept")
-
+    return _merge(stored, standardized(delivered, BILLING), BILLING, at_least_as_late, won="replaced", lost="kept")
 
-_MERGES = {CUSTOMERS.name: merge_customers, BILLING.name: merge_billing}
 
-
-def upsert_extract(database: Database, source: Source, lines: DataFrame) -> DataFrame:
-    """Merge customer or billing lines into their table, and return it with each row's ``action``."""
+def _upsert(database: Database, source: Source, records: DataFrame, merge: Callable[..., DataFrame]) -> DataFrame:
     table = source_table(database, source)
-    records = read_records(lines, source)
-    merged, _ = concurrently(
-        database.spark,
-        [
-            lambda: table.replace(_MERGES[source.name](table.read(), records)),
-            lambda: set_invalid_aside(rejects_table(database, source), records),
-        ],
+    return accept_valid(
+        records, rejects_table(database, source), lambda valid: table.replace(merge(table.read(), valid))
     )
-    return merged
+
+
+def upsert_customers(database: Database, lines: DataFrame) -> DataFrame:
+    """Merge each customer's last valid record into the table, and return it with each row's ``action``."""
+    return _upsert(database, CUSTOMERS, keep_last(read_records(lines, CUSTOMERS), CUSTOMERS), merge_customers)
+
+
+def upsert_billing(database: Database, lines: DataFrame) -> DataFrame:
+    """Merge each transaction's latest valid record into the table, and return it with each row's ``action``."""
+    return _upsert(database, BILLING, keep_latest_transactions(read_records(lines, BILLING)), merge_billing)

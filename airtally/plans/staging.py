@@ -6,10 +6,9 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airtally.activity import timed_sessions
-from airtally.functions.text import HOME_COUNTRY, title_case
+from airtally.functions.text import HOME_COUNTRY, lower_case, title_case
 from airtally.functions.times import elapsed_seconds
 from airtally.functions.totals import named
 from airtally.operators.frames import union_all
@@ -22,14 +21,14 @@ CLEANED_BILLING_TABLE = "stg_billing_deduplicated"
 
 def clean_customers(customers: DataFrame, default_country: str = HOME_COUNTRY) -> DataFrame:
     """Names in title case, emails in lower case, and the default for a null country. Nothing is trimmed."""
-    cased = customers.withColumns({"name": title_case("name"), "email": F.lower("email")})
+    cased = customers.withColumns({"name": title_case("name"), "email": lower_case("email")})
     return cased.fillna({"country": default_country})
 
 
 def clean_billing(transactions: DataFrame) -> DataFrame:
     """Transactions without their currency, and with 0 for a missing amount.
 
-    Takes one row per transaction, as the source table holds and as ``latest_transactions`` returns.
+    Takes one row per transaction, as the source table holds and as ``keep_latest_transactions`` leaves.
     """
     kept = transactions.select("transaction_id", "customer_id", "amount", "transaction_date")
     return kept.fillna(0, ["amount"])

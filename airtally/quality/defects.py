@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.activity import payments, timed_sessions
-from airtally.functions.times import HOUR, SECOND, period_number, utc_date
+from airtally.functions.times import SECOND, utc_date
 from airtally.functions.totals import named
 from airtally.operators.ordered import neighbour_pairs
-from airtally.operators.skew import heavy_rows, id_block
+from airtally.operators.skew import heavy_rows, id_block, time_slices
 
 _SESSION_DEFECTS = {
     "missing_time": "has_null_time",
@@ -79,8 +79,7 @@ def missing_transaction_ids(billing: DataFrame) -> DataFrame:
 def double_charges(billing: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Payments that follow one of the same customer and amount within ``within_seconds``.
 
-    If one charge has been repeated very often, its rows are compared instant by instant and hour by
-    hour before the hours' ends are.
+    If one charge has been repeated very often, its rows are compared in short slices of time first.
     """
     charges = payments(billing).select("transaction_id", "customer_id", "amount", "transaction_date")
     apart = "unix_micros(transaction_date) - unix_micros(previous.transaction_date)"
@@ -90,7 +89,7 @@ def double_charges(billing: DataFrame, within_seconds: int = 60) -> DataFrame:
         order=["transaction_date", "transaction_id"],
         condition=f"{apart} <= {within_seconds * SECOND}",
         heavy=heavy_rows(charges, "customer_id", "amount"),
-        slices=[F.struct("transaction_date", id_block("transaction_id")), period_number("transaction_date", HOUR)],
+        slices=time_slices("transaction_date", "transaction_id"),
     )
     return repeats.selectExpr(
         "transaction_id",

@@ -12,14 +12,15 @@ from airtally.functions.times import utc_date
 from airtally.functions.totals import named
 from airtally.operators.skew import Lookup
 from airtally.schemas import BILLING, FILE_ORDER, SESSIONS, Source
-from airtally.sources.records import ORIGIN, first_records, rejected_records, valid_records
+from airtally.sources.records import ORIGIN, keep_first, rejected_records, valid_records
 
 QUARANTINE_TABLE = "extract_rejects"
 
 
 def rejects(records: DataFrame, source: Source) -> DataFrame:
-    """Every invalid record as delivered, with the first fault that applies."""
-    return rejected_records(records).selectExpr(f"'{source.name}' AS source", *FILE_ORDER, "line", "reason")
+    """Every invalid record as delivered, once, with the first fault that applies."""
+    invalid = rejected_records(records).distinct()
+    return invalid.selectExpr(f"'{source.name}' AS source", *FILE_ORDER, "line", "reason")
 
 
 def duplicate_keys(records: DataFrame, source: Source) -> DataFrame:
@@ -52,7 +53,7 @@ def duplicate_keys(records: DataFrame, source: Source) -> DataFrame:
 def _event_times(records: DataFrame, source: Source) -> DataFrame:
     """When each id's first valid record was delivered, and when what it records happened."""
     time_column = {BILLING.name: "transaction_date", SESSIONS.name: "start_time"}[source.name]
-    firsts = first_records(records.select(source.key, *ORIGIN, time_column, "reason"), source)
+    firsts = valid_records(keep_first(records.select(source.key, *ORIGIN, time_column, "line", "reason"), source))
     if source is SESSIONS:
         return started_sessions(firsts).selectExpr("delivered_at", "started_at AS occurred_at")
     return firsts.selectExpr("delivered_at", f"{time_column} AS occurred_at")

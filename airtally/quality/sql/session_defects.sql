@@ -1,7 +1,7 @@
 -- Defective sessions per start date.
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY customer_id, started_at, ended_at, data_used_mb ORDER BY session_id) AS copy
-    FROM @sessions()
+    SELECT *, row_number() OVER alike AS copy FROM @sessions()
+    WINDOW alike AS (PARTITION BY customer_id, started_at, ended_at, data_used_mb ORDER BY session_id)
 )
 SELECT started_at::DATE AS start_date, count(*) AS sessions,
        count(*) FILTER (start_time IS NULL OR end_time IS NULL) AS missing_time,

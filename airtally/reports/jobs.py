@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.plans.marts import user_analytics
+from airtally.plans.marts import revenue_analytics, user_analytics
 from airtally.reports import accounts, customers
 from airtally.sources.inputs import Inputs
 
@@ -15,12 +15,14 @@ def _analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Report the customers with the highest total revenue."""
-    return customers.top_customers(_analytics(spark, data_dir), count)
+    inputs = Inputs(spark, data_dir)
+    return customers.top_customers(revenue_analytics(inputs.customers, inputs.billing), count)
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every customer's value segment, with revenue, transactions and ARPU."""
-    return customers.customer_segmentation(_analytics(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return customers.customer_segmentation(revenue_analytics(inputs.customers, inputs.billing))
 
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.activity import activity, payments, started_sessions, with_customer
-from airtally.functions.times import HOUR, month_number, period_number, utc_month
-from airtally.functions.totals import named, sum_or_zero
+from airtally.functions.times import HOUR, month_number, utc_month
+from airtally.functions.totals import TOTAL_TYPE, named, sum_or_zero
 from airtally.operators.frames import union_all
-from airtally.operators.skew import heavy_rows, id_block, reduce_in_slices
+from airtally.operators.ordered import top_per_key
+from airtally.operators.skew import condense_heavy, heavy_rows, reduce_in_slices, time_slices
 
 
 def unbilled_usage_spells(billing: DataFrame, sessions: DataFrame, min_months: int = 2) -> DataFrame:
@@ -46,31 +47,35 @@ def unbilled_usage_spells(billing: DataFrame, sessions: DataFrame, min_months: i
 def _credit_payments(events: DataFrame, group: list[str]) -> DataFrame:
     """Fold each group's usage into the payment before it; usage ahead of all payments stays as one row.
 
-    A payment between two others can gain nothing from outside the group. It is ``settled``, which
-    makes it a group of its own from then on.
+    Going back in time, a payment's usage is what the running totals have gained since the payment
+    after it. A payment between two others can gain nothing from outside the group. It is
+    ``settled``, which makes it a group of its own from then on.
     """
-    in_order = Window.partitionBy(*group).orderBy("occurred_at", F.asc_nulls_last("transaction_id"))
-    latest_payment = F.last("transaction_id", ignorenulls=True).over(in_order)
-    before, after = F.lag("transaction_id").over(in_order), F.lead("transaction_id").over(in_order)
-    following = F.when(F.col("transaction_id").isNotNull(), F.lead("occurred_at").over(in_order))
+    backwards = Window.partitionBy(*group).orderBy(F.desc("occurred_at"), F.desc_nulls_first("transaction_id"))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_payment = F.col("transaction_id").isNotNull()
+    between_payments = F.lag(is_payment).over(backwards) & F.lead(is_payment).over(backwards)
+
+    def gain(total: str) -> Column:
+        return F.col(total) - F.lag(total, default=0).over(backwards)
+
     return (
-        events.withColumn("transaction_id", latest_payment)
-        .groupBy(*group, "transaction_id")
-        .agg(
-            *named(
-                occurred_at="min(occurred_at)",
-                amount="max(amount)",
-                next_payment_at="max(next_payment_at)",
-                sessions="sum(sessions)",
-                data_mb=sum_or_zero("data_mb"),
-            )
+        events.withColumns(
+            {
+                "sessions": F.sum("sessions").over(so_far),
+                "data_mb": F.sum("data_mb").over(so_far),
+                "is_earliest": F.lead(is_payment).over(backwards).isNull(),
+            }
         )
+        .where(is_payment | F.col("is_earliest"))
         .withColumns(
             {
-                "next_payment_at": F.coalesce("next_payment_at", following),
-                "settled": F.coalesce(
-                    "settled", F.when(before.isNotNull() & after.isNotNull(), F.col("transaction_id"))
+                "sessions": gain("sessions"),
+                "data_mb": gain("data_mb").cast(TOTAL_TYPE),
+                "next_payment_at": F.coalesce(
+                    "next_payment_at", F.when(is_payment, F.lag("occurred_at").over(backwards))
                 ),
+                "settled": F.coalesce("settled", F.when(between_payments, F.col("transaction_id"))),
             }
         )
     )
@@ -80,23 +85,29 @@ def usage_per_payment(billing: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each payment with the sessions that started from it up to the customer's next payment.
 
     This as-of join sorts payments and sessions into one sequence per customer instead of pairing them.
-    A very busy customer's sequence is folded within each instant and each hour first.
+    A very busy customer's sequence is folded hour by hour first, and an hour that is flooded with rows
+    in shorter slices before that.
     """
-    paid = payments(billing).selectExpr(
-        "customer_id", "transaction_date AS occurred_at", "transaction_id", "amount", "0L AS sessions"
-    )
-    used = started_sessions(with_customer(sessions)).selectExpr(
+    billing, sessions = payments(billing), with_customer(sessions)
+    paid = billing.selectExpr("customer_id", "transaction_date AS occurred_at", "transaction_id", "amount")
+    used = started_sessions(sessions).selectExpr(
         "customer_id", "started_at AS occurred_at", "session_id", "1L AS sessions", "data_used_mb AS data_mb"
     )
-    events = union_all([paid, used]).selectExpr("*", "TIMESTAMP(NULL) AS next_payment_at", "BIGINT(NULL) AS settled")
-    heavy = heavy_rows(with_customer(billing.select("customer_id").union(sessions.select("customer_id"))), "customer_id")
-    slices = [
-        F.struct("occurred_at", id_block("transaction_id"), id_block("session_id")),
-        period_number("occurred_at", HOUR),
-    ]
-    return reduce_in_slices(events, ["customer_id", "settled"], _credit_payments, heavy, slices).where(
-        "transaction_id IS NOT NULL"
-    ).selectExpr(
+    events = (
+        union_all([paid, used])
+        .fillna(0, ["sessions", "data_mb"])
+        .selectExpr("*", "TIMESTAMP(NULL) AS next_payment_at", "BIGINT(NULL) AS settled")
+    )
+
+    keys = ["customer_id", "settled"]
+    *within_hour, hour = time_slices("occurred_at", "transaction_id", "session_id")
+    busy = heavy_rows(union_all([billing, sessions]), "customer_id")
+    if busy is not None:
+        flood = heavy_rows(events.where(busy), "customer_id", f"unix_micros(occurred_at) DIV {HOUR}")
+        events = condense_heavy(events, keys, _credit_payments, flood, within_hour)
+    credited = reduce_in_slices(events, keys, _credit_payments, busy, [hour])
+
+    return credited.where("transaction_id IS NOT NULL").selectExpr(
         "transaction_id",
         "customer_id",
         "amount",
@@ -110,15 +121,13 @@ def usage_per_payment(billing: DataFrame, sessions: DataFrame) -> DataFrame:
 def audit_sample(billing: DataFrame, per_month: int = 100, seed: int = 42) -> DataFrame:
     """A simple random sample of each month's transactions, with the weight that scales it up.
 
-    The draw takes the lowest hashes of seed and id, so it is the same in any row order, and each task
-    passes on only its own best ``per_month`` of a month.
+    The draw takes the lowest hashes of seed and id, so it is the same in any row order.
     """
     dated = billing.select("transaction_id", "customer_id", "amount", *named(month=utc_month("transaction_date")))
     sizes = dated.groupBy("month").agg(*named(month_transactions="count(*)"))
-    draw = f"row_number() OVER (PARTITION BY month ORDER BY xxhash64({seed}, transaction_id), transaction_id)"
+    draw = f"xxhash64({seed}, transaction_id), transaction_id"
     return (
-        dated.selectExpr("*", f"{draw} AS draw")
-        .where(f"draw <= {per_month}")
+        top_per_key(dated, ["month"], draw, per_month, spread_by="transaction_id")
         .join(sizes, "month")
         .selectExpr(
             *dated.columns,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtally.activity import payments
 from airtally.functions.times import days_before, utc_midnight
 from airtally.functions.totals import TOTAL_TYPE, named, sum_or_zero
-from airtally.operators.ordered import value_ranks
+from airtally.operators.ordered import top_per_key, value_ranks
 from airtally.operators.skew import Lookup
 from airtally.plans.marts import monthly_revenue, user_revenue
 from airtally.sources.scratch import materialize
@@ -23,16 +23,15 @@ _RFM_LEVELS = 5
 def top_customers_by_month(customers: DataFrame, billing: DataFrame, count: int = 10) -> DataFrame:
     """The highest-revenue customers of every month, with their place in the month before, however low.
 
-    Ties go to the lower id. Only the leaders are ranked: each task passes on its own best ``count``
-    per month. A leader's earlier place is then one more than the customers who were ahead of them.
+    Ties go to the lower id. Only the leaders are ranked. A leader's earlier place is one more than
+    the number of customers who were ahead of them, counted against a list of at most ``count`` leaders.
     """
     monthly = materialize(
         monthly_revenue(billing)
         .join(customers.select("customer_id"), "customer_id")
         .selectExpr("month", "customer_id", "coalesce(total_revenue, 0) AS revenue")
     )
-    place = "row_number() OVER (PARTITION BY month ORDER BY revenue DESC, customer_id)"
-    leaders = materialize(monthly.selectExpr("*", f"{place} AS place").where(f"place <= {count}"))
+    leaders = materialize(top_per_key(monthly, ["month"], "revenue DESC, customer_id", count, "customer_id"))
 
     next_leaders = (
         leaders.selectExpr("add_months(month, -1) AS month", "customer_id")

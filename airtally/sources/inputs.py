@@ -15,7 +15,10 @@ from airtally.sources.targets import open_database, source_table
 
 @dataclass(frozen=True)
 class Inputs:
-    """Each table is ``<folder>/<name>.parquet``, either one file or a folder of files."""
+    """Each table is ``<folder>/<name>.parquet``, either one file or a folder of files.
+
+    For batch reads of the source tables, the folder may also be a database that imports have filled.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,7 +36,9 @@ class Inputs:
         return self.stored(SESSIONS)
 
     def stored(self, source: Source) -> DataFrame:
-        """The snapshot of one source table."""
+        """One source table."""
+        if not files.matching(self.spark, self._path(source.table)):
+            return Database(self.spark, self.folder).table(source.table).read().select(*source.columns)
         return self.spark.read.schema(source.schema).parquet(self._path(source.table))
 
     def all_stored(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -71,4 +76,5 @@ class Inputs:
         if files.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(schema).options(**options).parquet(path)
+        # By default the file source ignores a late file that is over a week older than the newest it has seen.
+        return self.spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -38,7 +40,7 @@ def file_layouts(lines: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, source: Source) -> DataFrame:
+def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
     """Type and validate record lines that carry their file's ``positions``; see ``read_records``."""
     columns = source.columns
     missing = " OR ".join(f"{field.name}_text IS NULL" for field in source.schema if not field.nullable)
@@ -52,7 +54,7 @@ def judge_lines(lines: DataFrame, source: Source) -> DataFrame:
              WHEN NOT array_size(fields) <=> {len(columns)} THEN 'malformed'
              WHEN {missing} THEN 'missing_value'
              WHEN {misfit} THEN 'bad_value' END"""
-    judged = (
+    parsed = (
         lines.withColumn("fields", split_fields("line"))
         .selectExpr("*", *[f"get(fields, positions[{i}]) AS {name}_text" for i, name in enumerate(columns)])
         .withColumns({f"{name}_text": unquote(f"{name}_text") for name in columns})
@@ -60,7 +62,7 @@ def judge_lines(lines: DataFrame, source: Source) -> DataFrame:
         .withColumns({field.name: typed(f"{field.name}_text", field.dataType) for field in source.schema})
         .selectExpr(*ORIGIN, "line", *columns, f"{reason} AS reason")
     )
-    return computed_once(judged, *columns, "reason")
+    return computed_once(parsed, *columns, "reason")
 
 
 def read_records(lines: DataFrame, source: Source) -> DataFrame:
@@ -77,7 +79,7 @@ def read_records(lines: DataFrame, source: Source) -> DataFrame:
     A line that was picked up twice still gives two rows here.
     """
     layouts = Lookup.of(file_layouts(lines, source), "file_name")
-    return judge_lines(layouts.attach(lines.where("line_no <> 1"), spread_by="line_no"), source)
+    return parse_lines(layouts.attach(lines.where("line_no <> 1"), spread_by="line_no"), source)
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -86,20 +88,32 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Origin, text and reason of each invalid record, once however often its line was picked up."""
-    return records.where("reason IS NOT NULL").select(*ORIGIN, "line", "reason").distinct()
+    """Origin, text and reason of the invalid records."""
+    return records.where("reason IS NOT NULL").select(*ORIGIN, "line", "reason")
+
+
+def _one_per_id(records: DataFrame, key: str, pick: Callable[..., DataFrame], order: Sequence[str]) -> DataFrame:
+    """Invalid lines share the shuffle, each as its own group, so that one parse serves both kinds."""
+    grouped = records.withColumns(
+        {
+            key: F.expr(f"IF(reason IS NULL, {key}, NULL)"),
+            "line": F.expr("IF(reason IS NULL, NULL, line)"),
+            "invalid_line": F.expr(f"IF(reason IS NULL, NULL, struct({', '.join(FILE_ORDER)}))"),
+        }
+    )
+    return pick(grouped, [key, "invalid_line"], order).drop("invalid_line")
 
 
-def first_records(records: DataFrame, source: Source) -> DataFrame:
-    """Per id, the first valid record in file order."""
-    return first_per_key(valid_records(records), [source.key], FILE_ORDER)
+def keep_first(records: DataFrame, source: Source) -> DataFrame:
+    """Each id's first valid record in file order, and each invalid line once."""
+    return _one_per_id(records, source.key, first_per_key, FILE_ORDER)
 
 
-def last_records(records: DataFrame, source: Source) -> DataFrame:
-    """Per id, the last valid record in file order."""
-    return last_per_key(valid_records(records), [source.key], FILE_ORDER)
+def keep_last(records: DataFrame, source: Source) -> DataFrame:
+    """Each id's last valid record in file order, and each invalid line once."""
+    return _one_per_id(records, source.key, last_per_key, FILE_ORDER)
 
 
-def latest_transactions(records: DataFrame) -> DataFrame:
-    """Per transaction, the valid billing record with the latest date; of equals, the last in file order."""
-    return last_per_key(valid_records(records), ["transaction_id"], ["transaction_date", *FILE_ORDER])
+def keep_latest_transactions(records: DataFrame) -> DataFrame:
+    """Like ``keep_last`` for billing, except that a later transaction date beats file order."""
+    return _one_per_id(records, "transaction_id", last_per_key, ["transaction_date", *FILE_ORDER])

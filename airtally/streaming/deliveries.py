@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +14,12 @@ from airtally.functions.rules import STANDARD_RULES, Rules
 from airtally.functions.times import utc_date, utc_month
 from airtally.functions.totals import named, sum_or_zero
 from airtally.operators.skew import Lookup
-from airtally.plans.imports import set_invalid_aside
-from airtally.plans.incremental import add_to_totals, beside_stored
+from airtally.plans.imports import accept_valid, rejects_table
+from airtally.plans.incremental import add_to_totals, stored_matches
 from airtally.plans.marts import MONTHLY_REVENUE_SCHEMA, with_session_type
 from airtally.schemas import BILLING, EXTRACT_SCHEMA, SESSIONS, Source
-from airtally.session import concurrently
 from airtally.sources import records
+from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database, Table
 from airtally.streaming.batches import Update, keep_current
 
@@ -41,15 +44,20 @@ def monthly_revenue_table(warehouse: Database) -> Table:
 
 
 def _follow_records(
-    lines: DataFrame, source: Source, warehouse: Database, tables: list[Table], update: Update, every: str | None
+    lines: DataFrame,
+    source: Source,
+    keep: Callable[[DataFrame], DataFrame],
+    update: Update,
+    warehouse: Database,
+    table: Table,
+    every: str | None,
 ) -> StreamingQuery:
-    """Hand each batch's records to ``update``, and set the invalid ones aside.
+    """Hand ``update`` the valid records that ``keep`` leaves of each batch, and set the invalid ones aside.
 
     A line can't be read until the header of its file has come, so it waits in a table until then.
     That table is written last: a batch that is replayed finds the same lines waiting as before.
     """
     layouts = warehouse.table(f"live_{source.name}_layouts", records.LAYOUT_SCHEMA)
-    rejects = warehouse.table(f"live_{source.name}_rejects", records.REJECT_SCHEMA)
     waiting = warehouse.table(f"live_{source.name}_without_header", EXTRACT_SCHEMA)
 
     def read_batch(batch: DataFrame, tag: str) -> None:
@@ -60,11 +68,11 @@ def _follow_records(
         bound = Lookup(known, "file_name", known.count()).attach(
             batch.where("line_no <> 1").unionByName(waiting.read()), spread_by="line_no"
         )
-        judged = records.judge_lines(bound.where("has_header"), source)
-        concurrently(warehouse.spark, [lambda: update(judged, tag), lambda: set_invalid_aside(rejects, judged, tag)])
+        kept = keep(records.parse_lines(bound.where("has_header"), source))
+        accept_valid(kept, rejects_table(warehouse, source), lambda valid: update(valid, tag), tag)
         waiting.replace(bound.where("has_header IS NULL").select(*batch.columns), tag)
 
-    return keep_current([*tables, waiting], lines, read_batch, every)
+    return keep_current([table, waiting], lines, read_batch, every)
 
 
 def start_session_import(
@@ -78,28 +86,25 @@ def start_session_import(
     table = sessions_table(warehouse)
     columns = table.schema.fieldNames()
 
-    def update(judged: DataFrame, _tag: str) -> None:
-        firsts = with_session_type(timed_sessions(records.first_records(judged, SESSIONS)), rules).withColumns(
-            {
-                "start_time": F.col("started_at"),
-                "end_time": F.col("ended_at"),
-                "first_delivered": utc_date("delivered_at"),
-            }
+    def update(valid: DataFrame, _tag: str) -> None:
+        delivered = (
+            with_session_type(timed_sessions(valid), rules)
+            .drop("start_time", "end_time")
+            .withColumnsRenamed({"started_at": "start_time", "ended_at": "end_time"})
+        )
+        stored = stored_matches(table, valid, "session_id").selectExpr(
+            "session_id", "struct(file_name, line_no) AS stored_from", "first_delivered"
         )
-        with beside_stored(table, firsts.select(*columns), "session_id") as (delivered, stored):
-            places = stored.selectExpr("session_id", "struct(file_name, line_no) AS stored_from", "first_delivered")
-            earlier = (
-                delivered.drop("first_delivered")
-                .join(places, "session_id")
-                .where("struct(file_name, line_no) < stored_from")
-                .select(*columns)
-            )
+        with temporarily(delivered.join(stored, "session_id")) as repeats:
+            earlier = repeats.where("struct(file_name, line_no) < stored_from").select(*columns)
             if touched := table.partitions_of(earlier):
-                kept = table.read(touched).join(earlier, "session_id", "left_anti")
-                table.replace_partitions(kept.unionByName(earlier), touched)
-            table.append(delivered.join(stored, "session_id", "left_anti"))
+                others = table.read(touched).join(earlier, "session_id", "left_anti")
+                table.replace_partitions(others.unionByName(earlier), touched)
+            new = delivered.join(repeats, "session_id", "left_anti")
+            table.append(new.withColumn("first_delivered", utc_date("delivered_at")).select(*columns))
 
-    return _follow_records(lines, SESSIONS, warehouse, [table], update, every)
+    keep = partial(records.keep_first, source=SESSIONS)
+    return _follow_records(lines, SESSIONS, keep, update, warehouse, table, every)
 
 
 def start_monthly_revenue(lines: DataFrame, warehouse: Database, every: str | None = None) -> StreamingQuery:
@@ -114,12 +119,13 @@ def start_monthly_revenue(lines: DataFrame, warehouse: Database, every: str | No
     )
     fields = ledger.schema["record"].dataType.fieldNames()
 
-    def update(judged: DataFrame, tag: str) -> None:
-        latest = records.latest_transactions(judged).select("transaction_id", *named(record=F.struct(*fields)))
-        with beside_stored(ledger, latest, "transaction_id") as (delivered, stored):
-            counted = stored.groupBy("transaction_id").agg(*named(superseded="max(record)"))
-            compared = delivered.join(counted, "transaction_id", "left")
-            entries = ledger.append(compared.where("superseded IS NULL OR record > superseded"), tag)
+    def update(valid: DataFrame, tag: str) -> None:
+        delivered = valid.select("transaction_id", *named(record=F.struct(*fields)))
+        stored = stored_matches(ledger, delivered, "transaction_id")
+        counted = stored.groupBy("transaction_id").agg(*named(superseded="max(record)"))
+        compared = delivered.join(counted, "transaction_id", "left")
+        entries = ledger.append(compared.where("superseded IS NULL OR record > superseded"), tag)
+
         bookings = entries.selectExpr("explode(map(1, record, -1, superseded)) AS (sign, booked)")
         changes = (
             with_customer(bookings.select("sign", "booked.*"))
@@ -128,4 +134,4 @@ def start_monthly_revenue(lines: DataFrame, warehouse: Database, every: str | No
         )
         add_to_totals(revenue, changes, ["customer_id", "month"], tag, keep="total_transactions > 0")
 
-    return _follow_records(lines, BILLING, warehouse, [revenue, ledger], update, every)
+    return _follow_records(lines, BILLING, records.keep_latest_transactions, update, warehouse, revenue, every)

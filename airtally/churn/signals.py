@@ -11,6 +11,7 @@ from airtally.activity import activity_before, started_sessions, with_customer
 from airtally.functions.rules import STANDARD_RULES, Rules
 from airtally.functions.times import days_before, utc_midnight, utc_month
 from airtally.functions.totals import named, sum_or_zero
+from airtally.operators.periods import distinct_periods
 from airtally.plans.marts import user_revenue
 
 TREND_WEEKS = 13
@@ -100,11 +101,9 @@ def overdue_customers(customers: DataFrame, billing: DataFrame, sessions: DataFr
     A customer is overdue only once the silence is longer than any pause before, which spares
     infrequent and seasonal users. The window sees one row per customer and active day.
     """
-    gaps = (
-        activity_before(billing, sessions, as_of)
-        .select("customer_id", "days_ago")
-        .distinct()
-        .selectExpr("*", "days_ago - lag(days_ago) OVER (PARTITION BY customer_id ORDER BY days_ago) AS gap")
+    active_days = distinct_periods(activity_before(billing, sessions, as_of), "customer_id", "days_ago")
+    gaps = active_days.selectExpr(
+        "*", "days_ago - lag(days_ago) OVER (PARTITION BY customer_id ORDER BY days_ago) AS gap"
     )
     return (
         gaps.groupBy("customer_id")

@@ -77,8 +77,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, sources = open_warehouse(spark), Inputs(spark, options.data_dir).all_stored()
     if options.model == clusters.MODEL_NAME:
         return clusters.assign_clusters(warehouse, user_analytics(*sources))
-    score = churn.score_churn if options.model == churn.MODEL_NAME else forecast.forecast_revenue
-    return score(warehouse, *sources, options.as_of)
+    if options.model == churn.MODEL_NAME:
+        return churn.score_churn(churn.saved_churn_model(warehouse), *sources, options.as_of)
+    return forecast.forecast_revenue(warehouse, *sources, options.as_of)
 
 
 def _superseded(spark: SparkSession, _options: argparse.Namespace) -> None:

@@ -1,3 +1,3 @@
 -- A currency spelling as its standard code.
-SELECT CASE WHEN spelling IS NULL OR spelling IN ('ngn', 'naira', 'nigerian naira') THEN 'NGN' ELSE upper(spelling) END
-FROM (SELECT lower(regexp_replace($1, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g')) AS spelling)
+SELECT if(spelling IS NULL OR lower(spelling) IN ('ngn', 'naira', 'nigerian naira'), 'NGN', upper(spelling))
+FROM (SELECT regexp_replace($1, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS spelling)

@@ -56,5 +56,7 @@ def standard_currency(
     currency: str, home: str = HOME_CURRENCY, spellings: Sequence[str] = HOME_CURRENCY_SPELLINGS
 ) -> Column:
     """``home`` for null and for its known spellings; any other currency stripped and in upper case."""
-    spelling = lower_case(F.btrim(currency, F.lit(WHITE_SPACE)))
-    return F.when(F.isnull(currency) | spelling.isin(*spellings), home).otherwise(upper_case(spelling))
+    stripped = F.btrim(currency, F.lit(WHITE_SPACE))
+    # Most rows already hold the code, and the first test spares them the rest.
+    is_home = (F.coalesce(currency, F.lit(home)) == home) | lower_case(stripped).isin(*spellings)
+    return F.when(is_home, home).otherwise(upper_case(stripped))

@@ -34,11 +34,21 @@ def _active(histories: DataFrame) -> DataFrame:
     return histories.where(f"days_since_activity <= {CHURN_DAYS}")
 
 
-def _scored(model: LogisticRegressionModel, histories: DataFrame) -> DataFrame:
+def _scored(model: LogisticRegressionModel | None, histories: DataFrame) -> DataFrame:
+    """Add ``churn_probability``. It is one half where there was nobody to fit a model on."""
+    if model is None:
+        return histories.selectExpr("*", "0.5D AS churn_probability")
     predicted = model.transform(histories.withColumn("features", feature_vector(FEATURES)))
     return predicted.withColumn("churn_probability", vector_to_array("probability")[1])
 
 
+def _fit(training: DataFrame) -> LogisticRegressionModel | None:
+    if training.isEmpty():
+        return None
+    estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
+    return estimator.fit(training.select(*named(features=feature_vector(FEATURES), label="DOUBLE(churned)")))
+
+
 def _quality(held_out: DataFrame) -> dict[str, float | None]:
     outcomes = held_out.selectExpr("DOUBLE(churned) AS label", "churn_probability")
     figures = outcomes.select(
@@ -59,27 +69,35 @@ def train_churn_model(
 ) -> DataFrame:
     """Fit on who fell silent after ``cutoff``, save the model with its held-out quality, and score everyone.
 
-    Covers the customers who were active in the 90 days before the cutoff. With nobody to train on,
-    no model is saved and the probability is one half.
+    Covers the customers who were active in the 90 days before the cutoff.
     """
     histories = _active(customer_histories(customers, billing, sessions, cutoff, CHURN_DAYS))
-    table = warehouse.table(PREDICTIONS_TABLE)
-    columns = ("customer_id", "held_out", "churned")
     with temporarily(histories.selectExpr("*", "later_activity = 0 AS churned")) as examples:
-        training = examples.where("NOT held_out")
-        if training.isEmpty():
-            return table.replace(examples.selectExpr(*columns, "0.5D AS churn_probability"))
-        estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
-        model = estimator.fit(training.select(*named(features=feature_vector(FEATURES), label="DOUBLE(churned)")))
-        predictions = table.replace(_scored(model, examples).select(*columns, "churn_probability"))
-    save_model(warehouse, MODEL_NAME, model, _quality(predictions.where("held_out")))
+        model = _fit(examples.where("NOT held_out"))
+        scored = _scored(model, examples).select("customer_id", "held_out", "churned", "churn_probability")
+        predictions = warehouse.table(PREDICTIONS_TABLE).replace(scored)
+    if model is not None:
+        save_model(warehouse, MODEL_NAME, model, _quality(predictions.where("held_out")))
     return predictions
 
 
+def saved_churn_model(warehouse: Database) -> LogisticRegressionModel:
+    """The model that was last trained in this warehouse."""
+    return LogisticRegressionModel.load(model_path(warehouse, MODEL_NAME))
+
+
 def score_churn(
-    warehouse: Database, customers: DataFrame, billing: DataFrame, sessions: DataFrame, as_of: date
+    model: LogisticRegressionModel | None, customers: DataFrame, billing: DataFrame, sessions: DataFrame, as_of: date
 ) -> DataFrame:
-    """The saved model's probability for each customer who was active in the 90 days before ``as_of``."""
-    model = LogisticRegressionModel.load(model_path(warehouse, MODEL_NAME))
-    histories = _active(customer_histories(customers, billing, sessions, as_of))
-    return _scored(model, histories).select("customer_id", "days_since_activity", "revenue_90d", "churn_probability")
+    """The probability of churning for each customer who was active in the 90 days before ``as_of``.
+
+    ``revenue_at_risk`` is that probability times the revenue of those 90 days. It tells whom a
+    retention offer is worth the most for, which is rarely the customer most likely to leave.
+    """
+    return _scored(model, _active(customer_histories(customers, billing, sessions, as_of))).selectExpr(
+        "customer_id",
+        "days_since_activity",
+        "revenue_90d",
+        "churn_probability",
+        "churn_probability * greatest(revenue_90d, 0) AS revenue_at_risk",
+    )

@@ -39,7 +39,7 @@ def train_clusters(warehouse: Database, analytics: DataFrame, clusters: int = 5,
         if not points_differ:
             return table.replace(totals.selectExpr("*", "0 AS cluster"))
         scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-        k_means = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster")
+        k_means = KMeans(k=clusters, seed=seed, initSteps=4, tol=0.01, maxIter=50, predictionCol="cluster")
         model = Pipeline(stages=[scaler, k_means]).fit(_points(totals))
         summary = model.stages[-1].summary
         save_model(warehouse, MODEL_NAME, model, {"squared_distance": summary.trainingCost, "passes": summary.numIter})

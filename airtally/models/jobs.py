@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.churn import DEFAULT_CUTOFF
+from airtally.churn import CHURN_DAYS, DEFAULT_AS_OF, DEFAULT_CUTOFF
 from airtally.models import churn, clusters, forecast, outliers
+from airtally.models.store import has_model
 from airtally.plans.marts import user_analytics
 from airtally.sources.inputs import Inputs
 from airtally.sources.targets import open_warehouse
@@ -24,6 +25,15 @@ def churn_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOF
     return churn.train_churn_model(open_warehouse(spark), *Inputs(spark, data_dir).all_stored(), cutoff)
 
 
+def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Score today's active customers with the saved churn model, training one first if there is none."""
+    warehouse, sources = open_warehouse(spark), Inputs(spark, data_dir).all_stored()
+    if not has_model(warehouse, churn.MODEL_NAME):
+        churn.train_churn_model(warehouse, *sources, cutoff=as_of - timedelta(CHURN_DAYS))
+    model = churn.saved_churn_model(warehouse) if has_model(warehouse, churn.MODEL_NAME) else None
+    return churn.score_churn(model, *sources, as_of)
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn to predict each customer's revenue over the 90 days from the cutoff."""
     return forecast.train_revenue_forecast(open_warehouse(spark), *Inputs(spark, data_dir).all_stored(), cutoff)

@@ -29,6 +29,11 @@ def save_model(warehouse: Database, name: str, model: MLWritable, figures: Mappi
     log.info("Saved %s in %s: %s", name, folder, dict(figures))
 
 
+def has_model(warehouse: Database, name: str) -> bool:
+    """Whether a model of this name has been saved."""
+    return report_table(warehouse, name).exists()
+
+
 def model_path(warehouse: Database, name: str) -> str:
     """Where the current model of this name is saved."""
     return f"{warehouse.root}/{report_table(warehouse, name).read().first().model_folder}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from airtally.activity import completed_sessions, started_sessions, with_customer
 from airtally.functions.times import DAY, HOUR, SECOND, period_number, utc_date
 from airtally.functions.totals import named
-from airtally.operators.frames import fill_gaps
+from airtally.operators.periods import distinct_periods, fill_gaps
 
 
 def daily_active_customers(sessions: DataFrame) -> DataFrame:
@@ -22,10 +22,9 @@ def daily_active_customers(sessions: DataFrame) -> DataFrame:
     last, and leaves it 30 days after an active day with no successor before then.
     """
     own_days = "OVER (PARTITION BY customer_id ORDER BY day)"
+    starts = started_sessions(with_customer(sessions)).withColumn("day", period_number("started_at", DAY).cast("int"))
     by_day = (
-        started_sessions(with_customer(sessions))
-        .select("customer_id", *named(day=period_number("started_at", DAY).cast("int")))
-        .distinct()
+        distinct_periods(starts, "customer_id", "day")
         .selectExpr("day", f"day - lag(day) {own_days} AS since", f"lead(day) {own_days} - day AS until")
         .groupBy("day")
         .agg(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.text import standard_currency
 from airtally.functions.totals import named
 from airtally.operators.frames import union_all
+from airtally.operators.skew import id_block
 from airtally.plans.incremental import stored_matches
 from airtally.schemas import BILLING, Source
 from airtally.session import concurrently
@@ -20,6 +21,9 @@ from airtally.sources.targets import source_table
 
 T = TypeVar("T")
 
+# A line's bit in the mask of its block of 64 lines. Masks count distinct lines without shuffling each one.
+_LINE_BIT = "shiftleft(1L, INT(line_no & 63))"
+
 
 def rejects_table(database: Database, source: Source) -> Table:
     """Every invalid record delivered so far, with its text and the reason."""
@@ -81,17 +85,24 @@ def import_summary(database: Database, source: Source, lines: DataFrame, appende
     A record is ``invalid``, ``repeated`` (valid, but not the first of its id), ``already_stored`` or
     ``appended``. Counts come from the stored tables; a line picked up twice counts once.
     """
-    records = lines.where("line_no <> 1").select(*ORIGIN).distinct()
-    rejects = rejects_table(database, source).read()
+    marked = union_all(
+        [
+            lines.where("line_no <> 1").selectExpr(*ORIGIN, f"{_LINE_BIT} AS delivered"),
+            rejects_table(database, source).read().selectExpr(*ORIGIN, f"{_LINE_BIT} AS rejected"),
+        ]
+    )
+    line_counts = marked.groupBy("file_name", "delivered_at", id_block("line_no", bits=6)).agg(
+        *named(records="bit_count(bit_or(delivered))", invalid="bit_count(bit_or(delivered) & bit_or(rejected))")
+    )
     counts = union_all(
         [
-            records.join(rejects, list(ORIGIN), "left").selectExpr("1 AS records", "reason AS invalid"),
+            line_counts.select("records", "invalid"),
             already_stored_table(database, source).read().selectExpr("1 AS already_stored"),
             appended.selectExpr("1 AS appended"),
             source_table(database, source).read().selectExpr("1 AS rows_after"),
         ]
     )
-    return counts.agg(*named(**{column: f"count({column})" for column in counts.columns})).selectExpr(
+    return counts.agg(*named(**{column: f"coalesce(sum({column}), 0)" for column in counts.columns})).selectExpr(
         f"'{source.table}' AS table_name",
         "records",
         "invalid",

@@ -12,7 +12,8 @@ from airtally.activity import activity
 from airtally.functions.rules import STANDARD_RULES, Rules
 from airtally.functions.times import utc_date, utc_midnight
 from airtally.functions.totals import named, sum_or_zero
-from airtally.operators.frames import fill_gaps, union_all
+from airtally.operators.frames import union_all
+from airtally.operators.periods import fill_gaps
 from airtally.sources.tables import Database
 
 SNAPSHOTS_TABLE = "customer_monthly_snapshots"

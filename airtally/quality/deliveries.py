@@ -1,6 +1,6 @@
 """What is wrong with the delivered files: bad records, repeated ids and late arrivals.
 
-Each function takes the rows of ``read_records`` for one source, and names it in a ``source`` column.
+Each function takes the rows of ``read_records`` for one source.
 """
 
 from __future__ import annotations
@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airtally.activity import started_sessions
-from airtally.functions.times import utc_date
-from airtally.functions.totals import named
+from airtally.functions.times import utc_date, utc_month
+from airtally.functions.totals import named, sum_or_zero
 from airtally.operators.skew import Lookup
 from airtally.schemas import BILLING, FILE_ORDER, SESSIONS, Source
 from airtally.sources.records import ORIGIN, keep_first, rejected_records, valid_records
+from airtally.sources.scratch import materialize
 
 QUARANTINE_TABLE = "extract_rejects"
 
@@ -50,6 +51,34 @@ def duplicate_keys(records: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def dedup_policy_impact(billing_records: DataFrame) -> DataFrame:
+    """Each UTC month's transactions and revenue under three ways of removing repeated billing records.
+
+    ``distinct`` drops only exact copies and so counts every retry. ``first`` keeps what an import
+    keeps, and ``latest`` what staging and merging keep. The differences are what the choice is worth.
+    """
+    position = f"struct({', '.join(FILE_ORDER)})"
+    versions = materialize(
+        valid_records(billing_records)
+        .groupBy(*BILLING.columns)
+        .agg(*named(first_seen=f"min({position})", last_seen=f"max({position})"))
+        .selectExpr("transaction_id", "first_seen", "last_seen", "struct(transaction_date, amount) AS booked")
+    )
+    chosen = versions.groupBy("transaction_id").agg(
+        *named(first="min_by(booked, first_seen)", latest="max_by(booked, struct(booked.transaction_date, last_seen))")
+    )
+    totals = {}
+    for policy in ("distinct", "first", "latest"):
+        totals[f"{policy}_transactions"] = f"count_if(policy = '{policy}')"
+        totals[f"{policy}_revenue"] = sum_or_zero("booked.amount", f"policy = '{policy}'")
+    return (
+        chosen.unpivot([], ["first", "latest"], "policy", "booked")
+        .unionByName(versions.selectExpr("'distinct' AS policy", "booked"))
+        .groupBy(*named(month=utc_month("booked.transaction_date")))
+        .agg(*named(**totals))
+    )
+
+
 def _event_times(records: DataFrame, source: Source) -> DataFrame:
     """When each id's first valid record was delivered, and when what it records happened."""
     time_column = {BILLING.name: "transaction_date", SESSIONS.name: "start_time"}[source.name]

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.frames import union_all
 from airtally.plans.marts import ANALYTICS_TABLE, user_analytics
-from airtally.quality import defects, deliveries, reconciliation
-from airtally.quality.profile import profile_table
+from airtally.quality import defects, deliveries, profile, reconciliation
 from airtally.schemas import BILLING, SESSIONS, SOURCES, Source
 from airtally.session import concurrently
 from airtally.sources.inputs import Inputs
@@ -38,6 +37,11 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_extracts(Inputs(spark, data_dir), deliveries.duplicate_keys)
 
 
+def dedup_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare monthly revenue when exact copies are dropped, the first record kept, or the latest."""
+    return deliveries.dedup_policy_impact(read_records(Inputs(spark, data_dir).extract(BILLING), BILLING))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late billing and session records come, and which months each delivery reaches into."""
     return _check_extracts(Inputs(spark, data_dir), deliveries.late_arrivals, [BILLING, SESSIONS])
@@ -46,7 +50,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three source tables for nulls, distinct values and skew."""
     inputs = Inputs(spark, data_dir)
-    return union_all(profile_table(inputs.stored(source), source.table) for source in SOURCES)
+    return union_all(profile.profile_table(inputs.stored(source), source.table) for source in SOURCES)
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag days with far fewer or more records than that weekday usually has, as outages and lost files cause."""
+    inputs = Inputs(spark, data_dir)
+    return profile.daily_volumes(inputs.billing, inputs.sessions)
 
 
 def session_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,46 +1,75 @@
-"""Exact column profiles."""
+"""What the stored tables look like: column by column, and day by day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from airtally.activity import started_sessions
+from airtally.functions.times import DAY, period_number
 from airtally.functions.totals import named
+from airtally.operators.frames import union_all
+from airtally.operators.periods import fill_gaps
+from airtally.schemas import BILLING, SESSIONS
+
+# A day's count must also miss the usual one by this many standard deviations of a Poisson count,
+# so that chance alone raises no finding where counts are small.
+_DEVIATIONS = 4
+
+
+def _column_profile(rows: DataFrame, table_name: str, column: str, is_text: bool) -> DataFrame:
+    values = rows.groupBy(*named(value=column)).agg(*named(holders="count(*)"))
+    return values.select(
+        *named(
+            table_name=f"'{table_name}'",
+            column_name=f"'{column}'",
+            row_count="coalesce(sum(holders), 0)",
+            null_count="coalesce(sum(holders) FILTER (WHERE value IS NULL), 0)",
+            distinct_count="count(value)",
+            top_value_rows="coalesce(max(holders) FILTER (WHERE value IS NOT NULL), 0)",
+            empty_count="coalesce(sum(holders) FILTER (WHERE value = ''), 0)" if is_text else "BIGINT(NULL)",
+            max_length="max(length(value))" if is_text else "INT(NULL)",
+        )
+    )
 
 
 def profile_table(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, distinct values and the rows of the commonest; for text also empties and length.
 
-    One scan counts the values of all columns in their own types, as one grouping set per column.
+    Each column is counted on its own. Parquet is read by column, so that reads no byte twice, and it
+    shuffles narrower rows than one aggregate over all columns would.
     """
-    columns = rows.columns
-    texts = [column for column, data_type in rows.dtypes if data_type == "string"]
-    column_name = " ".join(f"WHEN grouping({column}) = 0 THEN '{column}'" for column in columns)
-    values = (
-        rows.groupingSets([[column] for column in columns], *columns)
-        .agg(*named(column_name=f"CASE {column_name} END", holders="count(*)"))
-        .selectExpr(
-            "column_name",
-            "holders",
-            f"{' OR '.join(f'{column} IS NOT NULL' for column in columns)} AS is_value",
-            f"coalesce({', '.join([*(f'length({column})' for column in texts), 'INT(NULL)'])}) AS length",
-        )
+    return union_all(
+        _column_profile(rows, table_name, column, is_text=data_type == "string") for column, data_type in rows.dtypes
     )
-    # A row of nothing for each column, so that an empty table still gets its profile.
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(
-        *named(column_name=F.explode(F.lit(columns)), holders="0L", is_value="false", length="INT(NULL)")
+
+
+def daily_volumes(billing: DataFrame, sessions: DataFrame, weeks: int = 5, factor: int = 2) -> DataFrame:
+    """Each source's records per UTC day, against the median of that weekday in the ``weeks`` weeks before.
+
+    ``finding`` is 'drop' or 'surge' where the two differ by more than ``factor``, and otherwise null.
+    A drop means an outage or a lost file, which leaves no invalid record behind and makes customers look
+    as if they had gone quiet. Days without any record get a row too.
+    """
+    events = union_all(
+        [
+            billing.selectExpr(f"'{BILLING.name}' AS source", "transaction_date AS occurred_at"),
+            started_sessions(sessions).selectExpr(f"'{SESSIONS.name}' AS source", "started_at AS occurred_at"),
+        ]
     )
+    by_day = events.groupBy("source", *named(day=period_number("occurred_at", DAY))).agg(*named(records="count(*)"))
+    same_weekday = f"PARTITION BY source, pmod(day, 7) ORDER BY day ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
+    finding = f"""
+        CASE WHEN abs(records - usual_records) <= {_DEVIATIONS} * sqrt(greatest(records, usual_records)) THEN NULL
+             WHEN records * {factor} < usual_records THEN 'drop'
+             WHEN records > usual_records * {factor} THEN 'surge' END"""
     return (
-        values.unionByName(placeholders)
-        .groupBy(*named(table_name=F.lit(table_name)), "column_name")
-        .agg(
-            *named(
-                row_count="sum(holders)",
-                null_count="sum(IF(is_value, 0, holders))",
-                distinct_count="count_if(is_value)",
-                top_value_rows="max(IF(is_value, holders, 0))",
-                empty_count=F.when(F.col("column_name").isin(texts), F.expr("sum(IF(length = 0, holders, 0))")),
-                max_length="max(length)",
-            )
+        fill_gaps(by_day, "day", ["source"])
+        .fillna(0, ["records"])
+        .selectExpr(
+            "source",
+            "date_from_unix_date(INT(day)) AS event_date",
+            "records",
+            f"percentile(records, 0.5) OVER ({same_weekday}) AS usual_records",
         )
+        .selectExpr("*", f"{finding} AS finding")
     )

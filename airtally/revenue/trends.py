@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.text import standard_currency
 from airtally.functions.times import month_number, month_start, utc_month
 from airtally.functions.totals import TOTAL_TYPE, named, sum_or_null, sum_or_zero
-from airtally.operators.frames import fill_gaps
+from airtally.operators.periods import fill_gaps
 from airtally.plans.marts import monthly_revenue
 
 _CUSTOMER_MONTHS = "PARTITION BY customer_id ORDER BY month_no"

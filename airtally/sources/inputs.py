@@ -12,6 +12,13 @@ from airtally.sources import files
 from airtally.sources.tables import Database
 from airtally.sources.targets import open_database, source_table
 
+_STREAM_OPTIONS = {
+    # By default the file source ignores a late file that is over a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+    # A long backlog is worked off in several batches, so that a stop doesn't lose all progress.
+    "maxFilesPerTrigger": "10000",
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -76,5 +83,4 @@ class Inputs:
         if files.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        # By default the file source ignores a late file that is over a week older than the newest it has seen.
-        return self.spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options).parquet(path)
+        return self.spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options).parquet(path)

@@ -36,7 +36,7 @@ TICK = timedelta(microseconds=1)
 SPANS = [timedelta(seconds=seconds) for seconds in (0, 1, 60, 300, 1800, 3600, 7200, 86400, 720 * 3600)]
 
 AMOUNTS = [None, "0", "-20", "0.01", "10", "10", "250", "499.99", "500", "999.99", "1000", "12000.50"]
-CURRENCIES = [None, "NGN", " ngn ", "\tNaira", "\xa0Nigerian Naira ", "nigerian  naira", "usd", "", " ", "₦"]
+CURRENCIES = [None, "NGN", " ngn ", "\tNaira", "\xa0Nigerian Naira\u2003", "nigerian  naira", "usd", "", " ", "₦"]
 COUNTRIES = [None, "Nigeria", "nigeria ", "Ghana", "", "Unknown", "Congo, Republic of the"]
 NAMES = [None, "", " \t", "mary-jane o'neil", "ÀDÉ\xa0ọlá", 'ade "ace" 2nd', "x\\y_z.w", "É" * 4000 + '"' * 4000]
 UNREADABLE = [

@@ -115,8 +115,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_as_defined(actual: DataFrame, job_name: str, data_dir: str) -> None:
-    """The result equals what the job's plain SQL gives over the same inputs."""
-    assert_same_rows(actual, run_sql(data_dir, definition(job_name)))
+    """The result equals what the job's plain SQL gives over the same inputs, in values and in types."""
+    found, wanted = _arrow(actual), run_sql(data_dir, definition(job_name))
+    assert_same_rows(found, wanted)
+    for column, wanted_column in zip(found.schema, wanted.schema):
+        if pa.types.is_decimal(wanted_column.type):
+            assert column.type.precision in (10, 20) and column.type.scale == wanted_column.type.scale, column
+        else:
+            assert column.type == (_TIME if pa.types.is_timestamp(wanted_column.type) else wanted_column.type), column
 
 
 class Stopped(Exception):

@@ -17,6 +17,7 @@ NOT_DEFINED = {
     "behaviour_clusters",
     "billing_audit_sample",
     "churn_model",
+    "revenue_at_risk",
     "revenue_forecast",
     "unusual_customers",
 }

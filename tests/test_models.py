@@ -77,11 +77,22 @@ def test_churn_model_ranks_as_well_as_recency_and_is_calibrated(spark, sample_di
     assert training.churn_probability.mean() == pytest.approx(training.churned.mean(), abs=0.01)
     assert report_table(warehouse, churn.MODEL_NAME).read().first().area_under_roc == pytest.approx(area)
 
-    assert_close(churn.score_churn(warehouse, *sources, DEFAULT_CUTOFF), result, "churn_probability")
-    later = churn.score_churn(warehouse, *sources, date(2026, 1, 1)).toPandas()
+    model = churn.saved_churn_model(warehouse)
+    assert_close(churn.score_churn(model, *sources, DEFAULT_CUTOFF), result, "churn_probability")
+    later = churn.score_churn(model, *sources, date(2026, 1, 1)).toPandas()
     assert later.churn_probability.corr(later.days_since_activity) > 0.5
 
 
+def test_a_model_from_one_quarter_ranks_the_churn_of_the_next(spark, sample_dir):
+    truth = run_sql(sample_dir, ACTIVE_CUSTOMERS).to_pandas()
+    rows = jobs.revenue_at_risk(spark, sample_dir, as_of=DEFAULT_CUTOFF).toPandas()
+    assert sorted(rows.customer_id) == sorted(truth.customer_id)
+
+    rows = rows.merge(truth)
+    assert area_under_roc(rows.churn_probability, rows.churned) >= area_under_roc(rows.silence, rows.churned) - 0.05
+    assert np.allclose(rows.revenue_at_risk, rows.churn_probability * rows.revenue_90d.astype(float).clip(lower=0))
+
+
 def test_revenue_forecast_beats_carrying_revenue_forward(spark, sample_dir, warehouse):
     sources = Inputs(spark, sample_dir).all_stored()
     result = forecast.train_revenue_forecast(warehouse, *sources, DEFAULT_CUTOFF)
@@ -152,6 +163,7 @@ def test_unusual_customers_finds_planted_accounts_that_fixed_thresholds_miss(spa
 MODEL_OUTPUTS = [
     (jobs.behaviour_clusters, "cluster"),
     (jobs.churn_model, "churn_probability"),
+    (jobs.revenue_at_risk, "revenue_at_risk"),
     (jobs.revenue_forecast, "predicted_revenue"),
     (jobs.unusual_customers, "score"),
 ]
@@ -164,6 +176,7 @@ def test_models_cope_with_too_little_to_learn_from(spark, tmp_path, job, column,
         tmp_path,
         src_customers=[(customer, None, None, None, "2025-01-01 00:00:00") for customer in ids],
         src_billing_transactions=[(customer, customer, "10", None, "2025-09-01 00:00:00") for customer in ids],
+        src_network_sessions=[(customer, customer, None, "2025-12-31 00:00:00", None) for customer in ids],
     )
     rows = rows_of(job(spark, folder), "customer_id", column)
     assert [customer for customer, _ in rows] == ids

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from airtally.operators import skew
 from airtally.operators.components import connected_components
 from airtally.operators.dedup import first_per_key, last_per_key
-from airtally.operators.frames import fill_gaps
 from airtally.operators.intervals import merge_intervals
 from airtally.operators.ordered import neighbour_pairs, top_per_key, value_ranks, with_lower_median
+from airtally.operators.periods import distinct_periods, fill_gaps
 from tests.support import rows_of
 
 
@@ -29,6 +29,11 @@ def test_first_and_last_per_key_keep_whole_rows(spark):
     assert rows_of(last_per_key(rows, ["k"], ["o"])) == [(None, 5, "c"), (1, 2, "b")]
 
 
+def test_distinct_periods_on_both_sides_of_zero(spark):
+    rows = spark.range(-400, 400).selectExpr("id % 3 AS k", "id DIV 4 AS period")
+    assert rows_of(distinct_periods(rows, "k", "period")) == rows_of(rows.distinct())
+
+
 def test_fill_gaps(spark):
     rows = spark.createDataFrame([("a", -1, 7), ("a", 1, 8), ("b", 2, 9)], "k string, period int, v int")
     assert rows_of(fill_gaps(rows, "period", ["k"])) == [("a", -1, 7), ("a", 0, None), ("a", 1, 8), ("b", 2, 9)]

@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from airtally.reports import customers
 from airtally.schemas import SOURCES
 from airtally.session import start_session
 from airtally.sources import jdbc
-from airtally.sources.csv_files import pick_up
+from airtally.sources.csv_files import picked_up
 from airtally.sources.inputs import Inputs
 from airtally.sources.targets import DATABASE_VARIABLE, WAREHOUSE_VARIABLE, open_database, open_warehouse
 
@@ -33,10 +34,13 @@ REPORTS = {
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    paths = (options.customers_csv, options.billing_csv, options.network_csv)
-    extracts = {source.name: pick_up(spark, path) for source, path in zip(SOURCES, paths)}
     database, warehouse = open_database(spark), open_warehouse(spark)
-    full_job.run(database, warehouse, extracts, options.run_id, options.cleaned, options.stop_after)
+    with ExitStack() as files:
+        extracts = {
+            source.name: files.enter_context(picked_up(spark, getattr(options, source.name)))
+            for source in full_job.pending_imports(database, options.run_id, options.stop_after)
+        }
+        full_job.run(database, warehouse, extracts, options.run_id, options.cleaned, options.stop_after)
     return staging.row_counts(full_job.finished_tables(database, warehouse))
 
 
@@ -103,8 +107,8 @@ def _parser() -> argparse.ArgumentParser:
 
     both = (DATABASE_VARIABLE, WAREHOUSE_VARIABLE)
     run = command("run", _run, both, "import three CSV extracts and build the warehouse")
-    for flag in ("--customers-csv", "--billing-csv", "--network-csv"):
-        run.add_argument(flag, required=True, help="a CSV file, a folder of them or a glob")
+    for source, flag in zip(SOURCES, ("--customers-csv", "--billing-csv", "--network-csv")):
+        run.add_argument(flag, dest=source.name, required=True, help="a CSV file, a folder of them or a glob")
     run.add_argument("--cleaned", action="store_true", help="build the marts from cleaned staging tables")
     run.add_argument("--run-id", default="", help="a restart under the same id skips what had finished")
     run.add_argument("--stop-after", choices=full_job.STEPS, default=full_job.STEPS[-1])

@@ -14,6 +14,9 @@ from airtally.operators.skew import heavy_rows, id_block, reduce_in_slices
 
 BYTES_PER_MB = 1_000_000
 
+# The most parts into which one hour of a very busy customer is split.
+_SLICES_PER_HOUR = 2**16
+
 
 def rolling_30d_usage(sessions: DataFrame) -> DataFrame:
     """Sessions and data per customer and active day, with totals over that day and the 29 before."""
@@ -50,7 +53,7 @@ def online_time(sessions: DataFrame) -> DataFrame:
         ["customer_id"],
         lambda rows, group: merge_intervals(rows, group, sums=["merged", "session_micros"]),
         heavy_rows(with_customer(sessions), "customer_id"),
-        slices=[F.struct(hour, id_block("session_id")), hour],
+        slices=[F.struct(hour, id_block("session_id", bits=12) % _SLICES_PER_HOUR), hour],
     )
     return stretches.groupBy("customer_id").agg(
         *named(

@@ -60,7 +60,7 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
 def heavy_rows(rows: DataFrame, *keys: str) -> Column | None:
     """A test for the rows of keys that would fill half a shuffle task or more; None if there are none.
 
-    It reads only the key columns, so pass the rows as they are before any costly parsing.
+    This costs one pass over the key columns. No more than 1.34 / ``MIN_HEAVY_SHARE`` keys can qualify.
     """
     share = max(MIN_HEAVY_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
     digest = f"xxhash64({', '.join(keys)})"
@@ -68,14 +68,15 @@ def heavy_rows(rows: DataFrame, *keys: str) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(f'{row.value}L' for row in heavy)})") if heavy else None
 
 
-def id_block(column: str, bits: int = 16) -> Column:
+def id_block(column: str, bits: int) -> Column:
     """A slice of ``2 ** bits`` consecutive ids."""
     return F.shiftright(column, bits)
 
 
 def time_slices(instant: str, *ids: str) -> list[Column]:
-    """Ever longer stretches of rows ordered by time and then id: part of an instant, a second, an hour."""
-    return [F.struct(instant, *map(id_block, ids)), period_number(instant, SECOND), period_number(instant, HOUR)]
+    """Ever longer stretches of rows ordered by time and then id: parts of an instant, a second, an hour."""
+    parts = [F.struct(instant, *(id_block(column, bits) for column in ids)) for bits in (12, 26)]
+    return [*parts, period_number(instant, SECOND), period_number(instant, HOUR)]
 
 
 def _salt_count(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from airtally.functions.rules import STANDARD_RULES, Rules
 from airtally.plans.imports import import_extract, import_finished
 from airtally.plans.marts import MART_TABLES, build_marts
 from airtally.plans.staging import CLEANED_BILLING_TABLE, load_cleaned_staging, load_staging, row_counts
-from airtally.schemas import SOURCES
+from airtally.schemas import SOURCES, Source
 from airtally.session import concurrently
 from airtally.sources.tables import Database
 from airtally.sources.targets import source_table
@@ -22,6 +22,16 @@ STEPS = ("import_customers", "import_billing", "import_sessions", "load_staging"
 log = logging.getLogger(__name__)
 
 
+def _steps_until(stop_after: str) -> tuple[str, ...]:
+    return STEPS[: STEPS.index(stop_after) + 1]
+
+
+def pending_imports(database: Database, run_id: str, stop_after: str) -> list[Source]:
+    """The sources whose extracts ``run`` will need."""
+    wanted = [source for source in SOURCES if f"import_{source.name}" in _steps_until(stop_after)]
+    return [source for source in wanted if not import_finished(database, source, run_id)]
+
+
 def run(
     database: Database,
     warehouse: Database,
@@ -39,15 +49,12 @@ def run(
 
     With ``cleaned``, the marts are built from cleaned staging tables instead of plain copies.
     """
-    steps = STEPS[: STEPS.index(stop_after) + 1]
-    concurrently(
-        database.spark,
-        [
-            partial(import_extract, database, source, extracts[source.name], run_id)
-            for source in SOURCES
-            if f"import_{source.name}" in steps and not import_finished(database, source, run_id)
-        ],
-    )
+    steps = _steps_until(stop_after)
+    imports = [
+        partial(import_extract, database, source, extracts[source.name], run_id)
+        for source in pending_imports(database, run_id, stop_after)
+    ]
+    concurrently(database.spark, imports)
     if "load_staging" not in steps:
         return
 

@@ -32,7 +32,7 @@ class _Backlog:
     """What a derived table has not yet taken in from its source tables."""
 
     def __init__(self, derived: Table, database: Database, sources: Sequence[Source]):
-        self.tables = [source_table(database, source) for source in sources]
+        self.tables = [source_table(database, source).pinned() for source in sources]
         self.tag = "-".join([_COVERS, *(str(table.version()) for table in self.tables)])
         self._covered = derived.last_tag()
 

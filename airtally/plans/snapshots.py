@@ -71,6 +71,6 @@ def write_snapshots(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Replace these months of ``year`` in the snapshot table, leave all others, and return the new rows."""
-    partitions = [date(year, month, 1) for month in months]
+    partitions = [date(year, month, 1).isoformat() for month in months]
     snapshots = monthly_snapshots(customers, billing, sessions, year, rules).where(F.col("month").isin(partitions))
     return warehouse.table(SNAPSHOTS_TABLE, partition_by="month").replace_partitions(snapshots, partitions)

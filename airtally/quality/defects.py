@@ -56,8 +56,8 @@ def session_defects(sessions: DataFrame) -> DataFrame:
 def missing_transaction_ids(billing: DataFrame) -> DataFrame:
     """The gaps in the sequence of transaction ids, with the dates of the transactions on either side.
 
-    Ids are compared in nested blocks, each 65,536 times as wide as the last and seeing only the two
-    ends of the blocks inside it, so no window exceeds 131,072 rows however the ids are spread.
+    Ids are compared in nested blocks, each of which sees only the two ends of the blocks inside it,
+    so no window exceeds 2**19 rows however many ids there are and however they are spread.
     """
     gaps = neighbour_pairs(
         billing.select("transaction_id", "transaction_date"),
@@ -65,7 +65,7 @@ def missing_transaction_ids(billing: DataFrame) -> DataFrame:
         order=["transaction_id", "transaction_date"],
         condition="previous.transaction_id + 1 < transaction_id",
         heavy=F.lit(True),
-        slices=[id_block("transaction_id", bits) for bits in (16, 32, 48)],
+        slices=[id_block("transaction_id", bits) for bits in (12, 29, 46)],
     )
     return gaps.selectExpr(
         "previous.transaction_id + 1 AS gap_start",

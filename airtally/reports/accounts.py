@@ -13,7 +13,7 @@ from airtally.operators.components import connected_components
 from airtally.operators.skew import Lookup
 from airtally.plans.marts import user_revenue
 from airtally.session import concurrently
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import materialize, temporarily
 
 
 def _digest(required: str, *more: str) -> Column:
@@ -43,30 +43,34 @@ def _anchors(accounts: DataFrame, kind: str) -> Lookup:
     return Lookup.of(shared.selectExpr(f"{kind}_key", f"anchor AS {kind}_anchor"), f"{kind}_key")
 
 
+def _with_anchors(accounts: DataFrame) -> DataFrame:
+    by_email, by_name = concurrently(
+        accounts.sparkSession, [partial(_anchors, accounts, "email"), partial(_anchors, accounts, "name")]
+    )
+    anchored = by_name.attach(by_email.attach(accounts, spread_by="customer_id"), spread_by="customer_id")
+    return anchored.drop("email_key", "name_key")
+
+
+def _with_component(anchored: DataFrame) -> DataFrame:
+    components = connected_components(anchored.selectExpr("email_anchor AS a", "name_anchor AS b"))
+    nodes = anchored.selectExpr("*", "coalesce(email_anchor, name_anchor, customer_id) AS node")
+    return components.attach(nodes, spread_by="customer_id").selectExpr(
+        "customer_id", "total_revenue", "coalesce(component, node) AS component"
+    )
+
+
 def linked_accounts(customers: DataFrame, billing: DataFrame, default_country: str = HOME_COUNTRY) -> DataFrame:
     """Each customer's group of linked accounts: its lowest id, its size and its revenue.
 
     Accounts are linked by the same email, or the same name and country, ignoring case and white
-    space, through any number of steps. No pairs are formed. A shared value is stood for by its
+    space, through any number of steps. No pairs are formed. A shared value is represented by its
     *anchor*, the lowest id that holds it, and an account that shares both its email and its name
     ties two anchors together. Only those ties, at most one per account, go through the graph search.
     """
     revenue = user_revenue(billing).select("customer_id", "total_revenue")
-    accounts = materialize(_link_keys(customers, default_country).join(revenue, "customer_id", "left"))
-    anchored = accounts
-    for anchors in concurrently(accounts.sparkSession, [partial(_anchors, accounts, k) for k in ("email", "name")]):
-        anchored = anchors.attach(anchored, spread_by="customer_id")
-    anchored = materialize(anchored.drop("email_key", "name_key"))
-
-    components = connected_components(anchored.selectExpr("email_anchor AS a", "name_anchor AS b"))
-    nodes = anchored.selectExpr(
-        "customer_id", "total_revenue", "coalesce(email_anchor, name_anchor, customer_id) AS node"
-    )
-    members = materialize(
-        components.attach(nodes, spread_by="customer_id").selectExpr(
-            "customer_id", "total_revenue", "coalesce(component, node) AS component"
-        )
-    )
+    keyed = _link_keys(customers, default_country).join(revenue, "customer_id", "left")
+    with temporarily(keyed) as accounts, temporarily(_with_anchors(accounts)) as anchored:
+        members = materialize(_with_component(anchored))
     groups = members.groupBy("component").agg(
         *named(group_id="min(customer_id)", group_size="count(*)", group_revenue=sum_or_zero("total_revenue"))
     )

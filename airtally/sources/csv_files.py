@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.totals import named
 from airtally.operators.skew import Lookup
-from airtally.sources.scratch import materialize
-
+from airtally.sources.scratch import temporarily
 
-def pick_up(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, a folder of them or a glob, in the shape of an extract.
 
-    Large files are read in parallel splits. A task numbers its lines consecutively, and a line's
-    position in the file is its position in the split plus the lines of the splits before it.
-    The lines are stored first, so that both steps see the same numbers whatever gets recomputed.
-    ``delivered_at`` is the file's modification time.
-    """
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS split",
-            "_metadata.file_modification_time AS delivered_at",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
-    )
-    offsets = (
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's position in its file is its position in its split plus the lines of the splits before."""
+    lines_so_far = "sum(size) OVER (PARTITION BY split.file ORDER BY split.start)"
+    shifts = (
         lines.groupBy("split")
         .agg(*named(size="count(*)", last_serial="max(serial)"))
-        .selectExpr(
-            "split", "sum(size) OVER (PARTITION BY split.file ORDER BY split.start) - last_serial AS shift"
-        )
+        .selectExpr("split", f"{lines_so_far} - last_serial AS shift")
     )
     return (
-        Lookup.of(offsets, "split")
+        Lookup.of(shifts, "split")
         .attach(lines, spread_by="serial")
         .selectExpr("split.file AS file_name", "serial + shift AS line_no", "delivered_at", "line")
     )
+
+
+@contextmanager
+def picked_up(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The lines of a CSV file, a folder of them or a glob, as an extract, for the ``with`` block.
+
+    Large files are read in parallel splits, in which each task numbers its lines consecutively.
+    The lines are stored with these numbers, so that they stay the same whatever gets recomputed.
+    ``delivered_at`` is the file's modification time.
+    """
+    read = spark.read.text(path).selectExpr(
+        "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS split",
+        "_metadata.file_modification_time AS delivered_at",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
+    )
+    with temporarily(read) as lines:
+        yield _numbered(lines)

@@ -14,10 +14,11 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import copy
+import math
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,8 @@ class Table:
     """A table in the folder ``path``.
 
     With a ``schema``, reads need no inference and a table that was never written is empty.
-    With ``partition_by``, writes are divided by that date column.
+    With ``partition_by``, writes are divided by that date column. Partitions are named by the date
+    as text, since Spark has dates that Python has not.
     """
 
     def __init__(
@@ -62,8 +64,16 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._own_folders: dict[int, files.OwnFolder] = {}
+        self._newest_visible = math.inf
+
+    def pinned(self) -> Table:
+        """A view for reading that stays at the present version, whatever is written meanwhile."""
+        view = copy.copy(self)
+        view._newest_visible = self.version()
+        return view
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._writes())
 
     def is_new(self) -> bool:
@@ -75,6 +85,7 @@ class Table:
         return max((write.number for write in self._writes()), default=0)
 
     def last_tag(self) -> str:
+        """The tag of the last finished write, empty if it has none."""
         writes = self._writes()
         return writes[-1].tag if writes else ""
 
@@ -82,16 +93,17 @@ class Table:
         """Whether the last finished write has this tag. Never true of the empty tag."""
         return self._tagged(tag) is not None
 
-    def partitions(self, since: int = 0) -> list[date]:
+    def partitions(self, since: int = 0) -> list[str]:
         """The table's partitions; with ``since``, only those written after that version."""
         writes = [write for write in self._writes() if write.number > since]
-        return sorted(date.fromisoformat(value) for value in self._current(writes) if value)
+        return sorted(value for value in self._current(writes) if value)
 
-    def partitions_of(self, rows: DataFrame) -> list[date]:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` would fall in. They are dates, so the calendar bounds the list."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        values = rows.select(self.partition_by).distinct().selectExpr(f"STRING({self.partition_by})")
+        return [value for (value,) in values.collect()]
 
-    def read(self, partitions: Sequence[date] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions, as of the last finished write. Later writes don't show."""
         rows = self._read(self._writes(), self.schema)
         return rows if partitions is None else rows.where(rows[self.partition_by].isin(list(partitions)))
@@ -124,7 +136,7 @@ class Table:
         """Add ``rows`` to the table, and return them as stored."""
         return self._write(_APPEND, rows, tag)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[date], tag: str = "") -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[str], tag: str = "") -> DataFrame:
         """Replace the partitions that ``rows`` fall in, and empty the other ones among ``values``."""
         return self._write(_PARTITIONS, rows, tag, values)
 
@@ -147,7 +159,8 @@ class Table:
 
     def _writes(self) -> list[_Write]:
         markers = files.matching(self.spark, f"{self.path}/write=*/_SUCCESS")
-        return sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        finished = sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        return [write for write in finished if write.number <= self._newest_visible]
 
     def _tagged(self, tag: str) -> _Write | None:
         return next((write for write in self._writes()[-1:] if write.tag == tag), None) if tag else None
@@ -193,7 +206,7 @@ class Table:
         self._own_folders[number] = files.OwnFolder(self.spark, folder)
         return folder
 
-    def _write(self, kind: str, rows: DataFrame, tag: str, partitions: Iterable[date] = ()) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, tag: str, partitions: Iterable[str] = ()) -> DataFrame:
         write = self._tagged(tag)
         if write is None:
             write = _Write.at(self._next_folder(kind, tag))

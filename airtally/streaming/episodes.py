@@ -63,12 +63,11 @@ def start_usage_bursts(
             table.replace(bursts(intervals), tag)
             return
         with temporarily(intervals) as new:
-            (reach,) = new.select(utc_month(f"timestamp_micros(unix_micros(min(first_at)) - {pause})")).first()
-            months = [month for month in table.partitions() if reach and month >= reach]
-            stored = table.read(months).selectExpr(
-                "customer_id", "first_start AS first_at", "last_start AS last_at", *_BURST_SUMS
-            )
-            table.replace_partitions(bursts(stored.unionByName(new)), months, tag)
+            earliest = utc_month(f"timestamp_micros(unix_micros(min(first_at)) - {pause})")
+            (reach,) = new.select(earliest.cast("string")).first()
+            stored = table.read().where(F.col("month") >= F.lit(reach).cast("date"))
+            old = stored.selectExpr("customer_id", "first_start AS first_at", "last_start AS last_at", *_BURST_SUMS)
+            table.replace_partitions(bursts(old.unionByName(new)), table.partitions_of(stored), tag)
 
     return keep_current([table], sessions, update, every)
 
@@ -76,14 +75,13 @@ def start_usage_bursts(
 def _silences(spells: DataFrame, longer_than: int) -> DataFrame:
     """The gaps after active spells. The latest activity of any customer stands in for the present."""
     clock = spells.select(F.max("last_at")).scalar()
-    return (
-        spells.selectExpr(
-            "customer_id",
-            "last_at AS silent_since",
-            f"timestamp_micros(unix_micros(last_at) + {longer_than}) AS alert_at",
-            "lead(first_at) OVER (PARTITION BY customer_id ORDER BY first_at) AS resumed_at",
-        )
-    ).where(F.coalesce("resumed_at", clock) > F.col("alert_at"))
+    gaps = spells.selectExpr(
+        "customer_id",
+        "last_at AS silent_since",
+        f"timestamp_micros(unix_micros(last_at) + {longer_than}) AS alert_at",
+        "lead(first_at) OVER (PARTITION BY customer_id ORDER BY first_at) AS resumed_at",
+    )
+    return gaps.where(F.coalesce("resumed_at", clock) > F.col("alert_at"))
 
 
 def start_inactivity_alerts(

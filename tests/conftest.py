@@ -29,11 +29,13 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(autouse=True)
-def no_real_targets(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def no_real_targets():
     """Tests never write to a database that the developer's environment names."""
-    monkeypatch.delenv(DATABASE_VARIABLE, raising=False)
-    monkeypatch.delenv(WAREHOUSE_VARIABLE, raising=False)
+    with pytest.MonkeyPatch.context() as environment:
+        environment.delenv(DATABASE_VARIABLE, raising=False)
+        environment.delenv(WAREHOUSE_VARIABLE, raising=False)
+        yield
 
 
 @pytest.fixture
@@ -47,7 +49,7 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def lasting_targets(monkeypatch, no_real_targets, database, warehouse):
+def lasting_targets(monkeypatch, database, warehouse):
     """Makes jobs write to the test's ``database`` and ``warehouse`` instead of new ones."""
     monkeypatch.setenv(DATABASE_VARIABLE, database.root)
     monkeypatch.setenv(WAREHOUSE_VARIABLE, warehouse.root)

@@ -114,7 +114,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"found {actual.num_rows} rows, wanted {expected.num_rows}"
 
 
-def assert_as_defined(actual: DataFrame, job_name: str, data_dir: str) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, job_name: str, data_dir: str) -> None:
     """The result equals what the job's plain SQL gives over the same inputs, in values and in types."""
     found, wanted = _arrow(actual), run_sql(data_dir, definition(job_name))
     assert_same_rows(found, wanted)

@@ -1,6 +1,9 @@
 """Every job that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from airtally.catalog import jobs
 from airtally.definitions import has_definition
@@ -27,11 +30,26 @@ def test_every_exact_job_has_a_definition():
     assert set(JOBS) - set(DEFINED) == NOT_DEFINED
 
 
-@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, data_dir):
+    """A future of each selected job's rows. Small jobs mostly wait, so several are run at a time."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_definition(outcomes, data_dir, name):
+    assert_as_defined(outcomes[name].result(), name, data_dir)
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from airtally.plans.imports import already_stored_table, rejects_table
 from airtally.quality.jobs import extract_rejects
 from airtally.schemas import BILLING, SOURCES
 from airtally.sources import jdbc
-from airtally.sources.csv_files import pick_up
+from airtally.sources.csv_files import picked_up
 from airtally.sources.targets import source_table
 from tests.support import at, csv_file, rows_of, write_inputs
 
@@ -93,10 +93,10 @@ def test_lines_are_numbered_through_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines[:3]).encode()))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
     try:
-        picked = pick_up(spark, str(tmp_path))
+        with picked_up(spark, str(tmp_path)) as extract:
+            numbered = [(number, line) for _, number, line in rows_of(extract, "file_name", "line_no", "line")]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    numbered = [(number, line) for _, number, line in rows_of(picked, "file_name", "line_no", "line")]
     assert numbered == [*enumerate(lines, start=1), *enumerate(lines[:3], start=1)]
 
 

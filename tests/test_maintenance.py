@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from airtally.plans import jobs, marts, merges, refresh
 from airtally.plans.history import update_history
+from airtally.plans.imports import import_extract
 from airtally.plans.snapshots import SNAPSHOTS_TABLE
 from airtally.quality.reconciliation import ReconciliationError, reconcile, require_reconciled
 from airtally.schemas import BILLING, CUSTOMERS, SOURCES
 from airtally.sources.inputs import Inputs
+from airtally.sources.tables import Table
 from airtally.sources.targets import source_table
 from tests.support import (
     Stopped,
@@ -97,6 +99,23 @@ def test_refreshes_rebuild_after_a_merge(spark, late_customer, lasting_targets,
     assert rows_of(refresh.refresh_user_analytics(database, warehouse), "total_revenue") == [(0,), (149,)]
 
 
+def test_an_import_that_finishes_during_a_refresh_is_counted_once(
+    spark, late_customer, lasting_targets, warehouse, monkeypatch
+):
+    inputs = Inputs(spark, late_customer)
+    database = inputs.as_database(BILLING)
+    last_tag = Table.last_tag
+
+    def import_meanwhile(table):
+        import_extract(database, BILLING, inputs.extract(BILLING))
+        return last_tag(table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "last_tag", import_meanwhile)
+        refresh.refresh_monthly_revenue(database, warehouse)
+    assert rows_of(refresh.refresh_monthly_revenue(database, warehouse), "total_revenue") == [(10,), (50,)]
+
+
 def test_refreshes_that_are_stopped_count_nothing_twice(spark, awkward_dir, lasting_targets, warehouse, monkeypatch):
     database = Inputs(spark, awkward_dir).as_database(*SOURCES)
     refresh.refresh_monthly_revenue(database, warehouse)

@@ -103,6 +103,15 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_not_ignored(spark,
     assert rows_of(STREAMS["stream_hourly_usage"](spark, folder), "country", "sessions") == [("Unknown", 2)]
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_usage", "stream_usage_bursts"])
+def test_placeholder_times_beyond_the_years_1_to_9999_do_not_block_a_stream(spark, deliver, lasting_targets, name):
+    starts = ["0001-01-01T00:00:00+01:00", "2025-01-01 00:00:00", "9999-12-31 23:59:59-05:00"]
+    for first_id in (0, 10):
+        sessions = [(number, 1, 1, start, None) for number, start in enumerate(starts, first_id)]
+        result = STREAMS[name](spark, deliver(src_network_sessions=sessions))
+    assert rows_of(result, "sessions") == [(2,)] * 3
+
+
 def test_a_late_session_moves_a_usage_alert_earlier(spark, deliver, lasting_targets):
     def alerts(sessions):
         folder = deliver(src_network_sessions=sessions)

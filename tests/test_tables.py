@@ -79,14 +79,14 @@ def test_partitions_are_replaced_emptied_and_appended_to(spark, database):
     table = database.table("monthly", schema, partition_by="month")
     table.replace(spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)], schema))
     version = table.version()
-    table.replace_partitions(spark.createDataFrame([(FEBRUARY, 20)], schema), [FEBRUARY, MARCH])
-    assert table.partitions(since=version) == [FEBRUARY, MARCH]
+    table.replace_partitions(spark.createDataFrame([(FEBRUARY, 20)], schema), ["2025-02-01", "2025-03-01"])
+    assert table.partitions(since=version) == ["2025-02-01", "2025-03-01"]
     table.append(spark.createDataFrame([(JANUARY, 10)], schema))
     table.append(spark.createDataFrame([], schema))
 
     expected = [(JANUARY, 1), (JANUARY, 10), (FEBRUARY, 20)]
     assert rows_of(table.read()) == rows_of(database.table("monthly").read(), "month", "v") == expected
-    assert rows_of(table.read([FEBRUARY])) == [(FEBRUARY, 20)]
+    assert rows_of(table.read(["2025-02-01"])) == [(FEBRUARY, 20)]
 
 
 def test_only_superseded_folders_of_the_same_run_are_removed(spark, database):

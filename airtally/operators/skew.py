@@ -115,11 +115,9 @@ def reduce_in_slices(
     return step(condense_heavy(rows, keys, step, heavy, slices), list(keys))
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` ahead of a join with ``keys``: if these are few, only the matching rows need be shuffled."""
-    if keys.count() > BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Count stored keys to see whether they are few enough to send to every executor."""
+    return keys.count() <= BROADCAST_ROWS
 
 
 @dataclass(frozen=True)

@@ -5,16 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.operators.frames import sum_by
-from airtally.operators.skew import narrowed_to
+from airtally.operators.skew import fits_broadcast
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Table
 
 
 def stored_matches(table: Table, delivered: DataFrame, key: str) -> DataFrame:
-    """The stored rows that may share a ``key`` with the delivered ones, which must be cheap to count."""
-    return table.read() if table.is_new() else narrowed_to(table.read(), delivered.select(key))
+    """The stored rows that may share an id with the delivered ones, ready to be joined to them.
+
+    If few ids can match, the table is only scanned for them and neither side is shuffled. That is
+    usual even for a large delivery, since ids are issued in sequence and new ones lie above all that
+    are stored. Otherwise this is the whole table, for an ordinary shuffle join.
+    """
+    stored, ids = table.read(), delivered.select(key)
+    if table.is_new():
+        return stored
+    if not fits_broadcast(ids):
+        (highest,) = stored.select(F.max(key)).first()
+        ids = ids.where(F.col(key) <= highest)
+        if not fits_broadcast(ids):
+            return stored
+    return F.broadcast(stored.join(F.broadcast(ids), key, "left_semi"))
 
 
 def add_to_totals(table: Table, changes: DataFrame, keys: Sequence[str], tag: str, keep: str = "true") -> None:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.activity import started_sessions, with_customer
 from airtally.functions.times import utc_month
-from airtally.functions.totals import TOTAL_TYPE, named
-from airtally.operators.skew import condense_heavy, heavy_rows, narrowed_to, salt
+from airtally.functions.totals import named
+from airtally.operators.skew import condense_heavy, fits_broadcast, heavy_rows, salt
 from airtally.sources.tables import Database, Table
 from airtally.streaming.batches import keep_current
 
@@ -23,14 +25,41 @@ def usage_alerts_table(warehouse: Database) -> Table:
     return warehouse.table("live_usage_alerts", schema, partition_by="month")
 
 
+def _up_to_limit(sessions: DataFrame, group: list[str], limit_mb: int) -> DataFrame:
+    """Each group's sessions up to and including the one that exceeds the limit, with the running ``used_mb``."""
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY started_at, session_id ROWS UNBOUNDED PRECEDING"
+    used = sessions.withColumn("used_mb", F.expr(f"sum(data_used_mb) OVER ({in_order})"))
+    return used.where(f"used_mb - data_used_mb <= {limit_mb}")
+
+
+def _worth_logging(batch: DataFrame, limit_mb: int) -> DataFrame:
+    """The batch without the sessions of very busy customers that lie beyond the limit.
+
+    More sessions only move an alert earlier, so what is beyond the limit in any part of a month is
+    beyond it for good. The parts are salted slices first, and then all that the batch has of the month.
+    """
+    metered = started_sessions(batch).select(
+        "customer_id", "session_id", "started_at", "data_used_mb", *named(month=utc_month("started_at"))
+    )
+    step, slices = partial(_up_to_limit, limit_mb=limit_mb), [salt(batch, "session_id"), F.col("month")]
+    return condense_heavy(metered, _KEYS, step, heavy_rows(batch, "customer_id"), slices).drop("used_mb")
+
+
+def _crossings(sessions: DataFrame, limit_mb: int) -> DataFrame:
+    return (
+        _up_to_limit(sessions, _KEYS, limit_mb)
+        .where(f"used_mb > {limit_mb}")
+        .selectExpr(*_KEYS, "session_id", "started_at AS crossed_at", "used_mb AS data_mb_at_alert")
+    )
+
+
 def start_usage_alerts(
     sessions: DataFrame, warehouse: Database, limit_mb: int = 1000, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``usage_alerts_table`` at the first session with which a month's data exceeds ``limit_mb``.
 
-    A late session can move an alert earlier, so sessions are kept in a log, and the alerts of the
-    customers and months in a batch are worked out from it again. An alert never moves later, so a
-    very busy customer's sessions beyond the limit can't matter and stay out of the log.
+    A late session can move an alert earlier, so sessions are appended to a log, from which the alerts
+    of a batch's months are worked out again; for a small batch, only those of its customers.
     """
     alerts = usage_alerts_table(warehouse)
     log = warehouse.table(
@@ -39,29 +68,15 @@ def start_usage_alerts(
         partition_by="month",
     )
 
-    def up_to_limit(rows: DataFrame, group: list[str]) -> DataFrame:
-        in_order = f"PARTITION BY {', '.join(group)} ORDER BY started_at, session_id ROWS UNBOUNDED PRECEDING"
-        used = rows.withColumn("used_mb", F.expr(f"sum(data_used_mb) OVER ({in_order})"))
-        return used.where(f"used_mb - data_used_mb <= {limit_mb}")
-
     def update(batch: DataFrame, tag: str) -> None:
-        metered = started_sessions(batch).select(
-            "customer_id", "session_id", "started_at", "data_used_mb", *named(month=utc_month("started_at"))
-        )
-        slices = [salt(batch, "session_id"), F.col("month")]
-        worth_keeping = condense_heavy(metered, _KEYS, up_to_limit, heavy_rows(batch, "customer_id"), slices)
-        added = log.append(worth_keeping.drop("used_mb"), tag)
-
-        months = log.partitions_of(added)
-        crossings = (
-            up_to_limit(narrowed_to(log.read(months), added.select("customer_id")), _KEYS)
-            .where(f"used_mb > {limit_mb}")
-            .selectExpr(
-                *_KEYS, "session_id", "started_at AS crossed_at", f"CAST(used_mb AS {TOTAL_TYPE}) AS data_mb_at_alert"
-            )
-        )
+        added = log.append(_worth_logging(batch, limit_mb), tag)
+        months, customers = log.partitions_of(added), added.select("customer_id")
+        logged = log.read(months)
+        if not alerts.is_new() and fits_broadcast(customers):
+            logged = logged.join(F.broadcast(customers), "customer_id", "left_semi")
+        crossings = _crossings(logged, limit_mb)
         unchanged = alerts.read(months).join(crossings, _KEYS, "left_anti")
         alerts.replace_partitions(unchanged.unionByName(crossings), months, tag)
 
     used_data = with_customer(sessions).where("data_used_mb > 0").drop("end_time")
-    return keep_current([alerts, log], used_data, update, every)
+    return keep_current([alerts], used_data, update, every)

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.operators import skew
 from airtally.plans import jobs, marts, merges, refresh
 from airtally.plans.history import update_history
 from airtally.plans.imports import import_extract
+from airtally.plans.incremental import stored_matches
 from airtally.plans.snapshots import SNAPSHOTS_TABLE
 from airtally.quality.reconciliation import ReconciliationError, reconcile, require_reconciled
 from airtally.schemas import BILLING, CUSTOMERS, SOURCES
@@ -32,6 +34,14 @@ def last_written_partitions(table) -> list[str]:
     return sorted(path.name for path in max(Path(table.path).iterdir()).glob("month=*"))
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(10, [8, 9]), (2, [8, 9]), (1, range(10))])
+def test_stored_matches_are_narrowed_as_far_as_the_broadcast_limit_lets(spark, database, monkeypatch, limit, expected):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
+    table = database.table("numbers")
+    table.replace(spark.range(10))
+    assert rows_of(stored_matches(table, spark.range(8, 18), "id")) == [(number,) for number in expected]
+
+
 def test_billing_merged_file_by_file_equals_one_merge(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     database, lines = inputs.as_database(BILLING), inputs.extract(BILLING)

@@ -50,56 +50,85 @@ def daily_active_customers(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _end_hours(sessions: DataFrame) -> DataFrame:
+    """One row for a session's first ``hour`` and one for its last, with its ``overlap`` in microseconds.
+
+    ``hourly_mb`` is what the session uses in each whole hour between the two, null if there is none.
+    """
+    spans = completed_sessions(sessions).select(
+        *named(
+            begins="unix_micros(started_at)",
+            ends="unix_micros(ended_at)",
+            megabytes="DOUBLE(coalesce(data_used_mb, 0))",
+            first_hour=period_number("started_at", HOUR),
+            last_hour=period_number("timestamp_micros(unix_micros(ended_at) - 1)", HOUR),
+        )
+    )
+    rate = f"CAST(megabytes * {HOUR} / (ends - begins) AS DECIMAL(38,20))"
+    return spans.selectExpr(
+        "*",
+        f"IF(last_hour > first_hour + 1, {rate}, NULL) AS hourly_mb",
+        "explode(IF(first_hour = last_hour, array(first_hour), array(first_hour, last_hour))) AS hour",
+    ).selectExpr("*", f"DOUBLE(least(ends, (hour + 1) * {HOUR}) - greatest(begins, hour * {HOUR})) AS overlap")
+
+
 def hourly_load(sessions: DataFrame) -> DataFrame:
     """Sessions, busy seconds and data per UTC hour, with each session spread evenly over its length.
 
     A session adds its own share to its first and last hour. The whole hours between are covered by
     a running sum, whose rates are decimals so that what a session adds is later taken away exactly.
     """
-    ends = (
-        completed_sessions(sessions)
-        .select(
+    by_hour = (
+        _end_hours(sessions)
+        .groupBy("hour")
+        .agg(
             *named(
-                begins="unix_micros(started_at)",
-                ends="unix_micros(ended_at)",
-                megabytes="DOUBLE(coalesce(data_used_mb, 0))",
-                first_hour=period_number("started_at", HOUR),
-                last_hour=period_number("timestamp_micros(unix_micros(ended_at) - 1)", HOUR),
+                end_sessions="count(*)",
+                end_micros="sum(overlap)",
+                end_mb="sum(megabytes * (overlap / (ends - begins)))",
+                opened="count(hourly_mb) FILTER (WHERE hour = first_hour)",
+                closed="count(hourly_mb) FILTER (WHERE hour = last_hour)",
+                opened_mb="sum(hourly_mb) FILTER (WHERE hour = first_hour)",
+                closed_mb="sum(hourly_mb) FILTER (WHERE hour = last_hour)",
             )
         )
-        .selectExpr(
-            "*",
-            f"IF(last_hour > first_hour + 1, CAST(megabytes * {HOUR} / (ends - begins) AS DECIMAL(38,20)), NULL)"
-            " AS hourly_mb",
-        )
-        .selectExpr("*", "explode(IF(first_hour = last_hour, array(first_hour), array(first_hour, last_hour))) AS hour")
-        .selectExpr("*", f"DOUBLE(least(ends, (hour + 1) * {HOUR}) - greatest(begins, hour * {HOUR})) AS overlap")
-    )
-    by_hour = ends.groupBy("hour").agg(
-        *named(
-            end_sessions="count(*)",
-            end_micros="sum(overlap)",
-            end_mb="sum(megabytes * (overlap / (ends - begins)))",
-            opened="count(hourly_mb) FILTER (WHERE hour = first_hour)",
-            closed="count(hourly_mb) FILTER (WHERE hour = last_hour)",
-            opened_mb="sum(hourly_mb) FILTER (WHERE hour = first_hour)",
-            closed_mb="sum(hourly_mb) FILTER (WHERE hour = last_hour)",
-        )
     )
+    so_far = "OVER (ORDER BY hour)"
+    before = "OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        fill_gaps(by_hour, "hour", after="sum(opened - closed) OVER (ORDER BY hour) > 0")
+        fill_gaps(by_hour, "hour", after=f"sum(opened - closed) {so_far} > 0")
         .fillna(0)
         .selectExpr(
             "*",
-            "sum(opened - closed) OVER (ORDER BY hour) - opened AS spanning",
-            "sum(opened_mb) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-            " - sum(closed_mb) OVER (ORDER BY hour) AS spanning_mb",
+            f"coalesce(sum(opened) {before} - sum(closed) {so_far}, 0) AS spanning",
+            f"coalesce(DOUBLE(sum(opened_mb) {before} - sum(closed_mb) {so_far}), 0) AS spanning_mb",
         )
         .selectExpr(
             f"timestamp_micros(hour * {HOUR}) AS hour_start",
             "end_sessions + spanning AS sessions",
             f"end_micros / {SECOND} + spanning * {HOUR // SECOND} AS busy_seconds",
-            "end_mb + coalesce(DOUBLE(spanning_mb), 0) AS data_mb",
+            "end_mb + spanning_mb AS data_mb",
+        )
+    )
+
+
+def _highest_point(changes: DataFrame, period: str) -> DataFrame:
+    """Condense a period's changes in the number of open sessions into one change of the same form.
+
+    A change begins at ``first_at`` and ends ``net`` above where it began. On the way it is at most
+    ``rise`` above that, first at ``rise_at``.
+    """
+    level_before = f"sum(net) OVER (PARTITION BY {period} ORDER BY first_at ROWS UNBOUNDED PRECEDING) - net"
+    return (
+        changes.selectExpr("*", f"{level_before} + rise AS level")
+        .groupBy(period)
+        .agg(
+            *named(
+                first_at="min(first_at)",
+                net="sum(net)",
+                rise="max(level)",
+                rise_at="min(struct(-level, rise_at)).rise_at",
+            )
         )
     )
 
@@ -107,42 +136,29 @@ def hourly_load(sessions: DataFrame) -> DataFrame:
 def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     """The most sessions open at once on each UTC day, and the first instant at which that many were.
 
-    Each hour is swept on its own, which gives its net change and its highest point above the level
-    it began with. A day's peak is one of those points, or the level carried over its midnight.
+    Starts and ends are netted per instant, then condensed per hour and per day. A day's peak is its
+    highest point, unless as many sessions were carried over its midnight and stayed open for a while.
     """
-    changes = (
+    instants = (
         completed_sessions(sessions)
-        .selectExpr("inline(array(struct(started_at AS instant, 1 AS step), struct(ended_at AS instant, -1 AS step)))")
-        .groupBy("instant")
-        .agg(*named(step="sum(step)"))
-        .withColumn("hour", period_number("instant", HOUR))
+        .selectExpr("posexplode(array(started_at, ended_at)) AS (side, first_at)")
+        .groupBy("first_at")
+        .agg(*named(net="sum(IF(side = 0, 1, -1))"))
+        .select("*", *named(rise="net", rise_at="first_at", hour=period_number("first_at", HOUR)))
     )
-    hours = (
-        changes.selectExpr("*", "sum(step) OVER (PARTITION BY hour ORDER BY instant) AS rise")
-        .groupBy("hour")
-        .agg(
+    hours = _highest_point(instants, "hour")
+    days = _highest_point(hours.withColumn("day", period_number("first_at", DAY)), "day")
+    return (
+        fill_gaps(days, "day", after="sum(net) OVER (ORDER BY day) > 0")
+        .fillna(0, ["net"])
+        .selectExpr("*", "sum(net) OVER (ORDER BY day) - net AS carried", f"timestamp_micros(day * {DAY}) AS midnight")
+        .selectExpr("*", "first_at IS NULL OR (first_at > midnight AND rise <= 0) AS at_midnight")
+        .select(
             *named(
-                net="sum(step)",
-                first_change="min(instant)",
-                top="min(struct(-rise AS fall, instant))",
+                usage_date=utc_date("midnight"),
+                peak_sessions="IF(at_midnight, carried, carried + rise)",
+                peak_at="IF(at_midnight, midnight, rise_at)",
             )
         )
-        .selectExpr(
-            "*",
-            "sum(net) OVER (ORDER BY hour) AS level_after",
-            "timestamp_micros(unix_micros(lead(first_change) OVER (ORDER BY hour)) - 1) AS level_until",
-        )
-        .select(
-            "*", *named(today=period_number("first_change", DAY), last_day=period_number("level_until", DAY))
-        )
-    )
-    hour_peak = "struct(level_after - net - top.fall AS level, top.instant AS instant)"
-    midnights = f"""transform(
-        IF(level_after > 0 AND last_day > today, sequence(today + 1, last_day), array()),
-        day -> struct(level_after AS level, timestamp_micros(day * {DAY}) AS instant))"""
-    return (
-        hours.selectExpr(f"inline(array({hour_peak}) || {midnights})")
-        .where("level > 0")
-        .groupBy(*named(usage_date=utc_date("instant")))
-        .agg(*named(peak_sessions="max(level)", peak_at="min(struct(-level, instant)).instant"))
+        .where("peak_sessions > 0")
     )

@@ -48,6 +48,7 @@ class _Backlog:
         return None if any(new is None for new in rows) else rows
 
     def everything(self) -> list[DataFrame]:
+        """All rows of each source, for a rebuild."""
         return [table.read() for table in self.tables]
 
 
@@ -69,7 +70,7 @@ def refresh_monthly_revenue(database: Database, warehouse: Database) -> DataFram
 
 
 def _activity_totals(billing: DataFrame, sessions: DataFrame, rules: Rules) -> DataFrame:
-    """Rows of the totals table. Billed months are listed, since their number doesn't add up."""
+    """Rows of the totals table. The few billed months are listed, since their number doesn't add up."""
     billed = (
         marts.monthly_revenue(billing)
         .groupBy("customer_id")
@@ -85,6 +86,8 @@ def _activity_totals(billing: DataFrame, sessions: DataFrame, rules: Rules) -> D
 
 
 def _combined(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two sets of ``_activity_totals`` as one: sums are added and billed months united."""
+
     def both(column: str, data_type: str) -> str:
         if column == "billed_months":
             return f"array_union(old.{column}, new.{column})"

@@ -229,6 +229,7 @@ class Database:
     root: str
 
     def table(self, name: str, schema: StructType | str | None = None, partition_by: str | None = None) -> Table:
+        """A handle on one table, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def table_names(self) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -29,6 +30,8 @@ FEATURES = (
     damped("(days_since_activity - 1) * (sessions_90d + payments_90d) / 90"),
 )
 
+log = logging.getLogger(__name__)
+
 
 def _active(histories: DataFrame) -> DataFrame:
     return histories.where(f"days_since_activity <= {CHURN_DAYS}")
@@ -44,6 +47,7 @@ def _scored(model: LogisticRegressionModel | None, histories: DataFrame) -> Data
 
 def _fit(training: DataFrame) -> LogisticRegressionModel | None:
     if training.isEmpty():
+        log.warning("No active customers to train on; no churn model is saved")
         return None
     estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
     return estimator.fit(training.select(*named(features=feature_vector(FEATURES), label="DOUBLE(churned)")))

@@ -26,7 +26,7 @@ def churn_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOF
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Score today's active customers with the saved churn model, training one first if there is none."""
+    """Score the customers active at a date with the saved churn model, training one if there is none."""
     warehouse, sources = open_warehouse(spark), Inputs(spark, data_dir).all_stored()
     if not has_model(warehouse, churn.MODEL_NAME):
         churn.train_churn_model(warehouse, *sources, cutoff=as_of - timedelta(CHURN_DAYS))

@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """For writing a thin selection of a large table, of which every task would otherwise make a tiny file."""
+    return rows.hint("rebalance")
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up every other column per key, keeping its name and type."""
     sums = [

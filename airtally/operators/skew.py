@@ -42,10 +42,11 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
     added up, so that no one task has to merge them all.
     """
     reported, tracked = math.ceil(8 / share), math.ceil(32 / share)
-    groups = rows.withColumn("task_group", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+    task_group = f"spark_partition_id() % {shuffle_partitions(rows.sparkSession)}"
     return (
-        groups.groupBy("task_group")
-        .agg(*named(top=f"approx_top_k({value}, {reported}, {tracked})", seen="count(*)"))
+        rows.select(*named(item=value, task_group=task_group))
+        .groupBy("task_group")
+        .agg(*named(top=f"approx_top_k(item, {reported}, {tracked})", seen="count(*)"))
         # The number of rows travels as the count of the null value, which is then the highest count.
         .selectExpr("inline(top || array(struct(NULL AS item, seen AS count))) AS (value, estimate)")
         .groupBy("value")
@@ -60,7 +61,7 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
 def heavy_rows(rows: DataFrame, *keys: str) -> Column | None:
     """A test for the rows of keys that would fill half a shuffle task or more; None if there are none.
 
-    This costs one pass over the key columns. No more than 1.34 / ``MIN_HEAVY_SHARE`` keys can qualify.
+    This costs one pass over the key columns. ``MIN_HEAVY_SHARE`` bounds how many keys can qualify.
     """
     share = max(MIN_HEAVY_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
     digest = f"xxhash64({', '.join(keys)})"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from airtally.functions.text import standard_currency
 from airtally.functions.totals import named
-from airtally.operators.frames import union_all
+from airtally.operators.frames import in_few_files, union_all
 from airtally.operators.skew import id_block
 from airtally.plans.incremental import stored_matches
 from airtally.schemas import BILLING, Source
@@ -47,7 +47,7 @@ def accept_valid(records: DataFrame, rejects: Table, accept: Callable[[DataFrame
     A reject that is in the table from an earlier attempt is not added again.
     """
     with temporarily(records) as computed:
-        invalid = rejected_records(computed).join(rejects.read(), list(ORIGIN), "left_anti")
+        invalid = in_few_files(rejected_records(computed).join(rejects.read(), list(ORIGIN), "left_anti"))
         accepted, _ = concurrently(
             rejects.spark, [lambda: accept(valid_records(computed)), lambda: rejects.append(invalid, tag)]
         )
@@ -66,7 +66,7 @@ def import_extract(database: Database, source: Source, lines: DataFrame, tag: st
     def append_new(valid: DataFrame) -> DataFrame:
         rows = standardized(valid, source)
         if not (table.is_new() or table.has_write(tag)):
-            taken = rows.join(stored_matches(table, rows, source.key), source.key, "left_semi")
+            taken = in_few_files(rows.join(stored_matches(table, rows, source.key), source.key, "left_semi"))
             rows = rows.join(already_stored_table(database, source).replace(taken), source.key, "left_anti")
         return table.append(rows, tag)
 

@@ -13,6 +13,7 @@ from airtally.activity import timed_sessions, with_customer
 from airtally.functions.rules import STANDARD_RULES, Rules
 from airtally.functions.times import utc_date, utc_month
 from airtally.functions.totals import named, sum_or_zero
+from airtally.operators.frames import in_few_files
 from airtally.operators.skew import Lookup
 from airtally.plans.imports import accept_valid, rejects_table
 from airtally.plans.incremental import add_to_totals, stored_matches
@@ -95,7 +96,7 @@ def start_session_import(
         stored = stored_matches(table, valid, "session_id").selectExpr(
             "session_id", "struct(file_name, line_no) AS stored_from", "first_delivered"
         )
-        with temporarily(delivered.join(stored, "session_id")) as repeats:
+        with temporarily(in_few_files(delivered.join(stored, "session_id"))) as repeats:
             earlier = repeats.where("struct(file_name, line_no) < stored_from").select(*columns)
             if touched := table.partitions_of(earlier):
                 others = table.read(touched).join(earlier, "session_id", "left_anti")

@@ -118,6 +118,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     assert scratch.shared_folder(cluster) == "hdfs:///shared"
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    context = SimpleNamespace(master="local[2]", folder=None, getCheckpointDir=lambda: context.folder)
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(local) == scratch.shared_folder(local)
+    assert Path(context.folder).is_dir()
+
+
 def test_targets_come_from_the_environment(spark, lasting_targets, database, warehouse):
     assert (open_database(spark), open_warehouse(spark)) == (database, warehouse)
 

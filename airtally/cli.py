@@ -45,8 +45,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _pull(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = open_warehouse(spark)
-    sources = [jdbc.read_source_table(spark, os.environ[jdbc.URL_VARIABLE], s, options.connections) for s in SOURCES]
+    warehouse, url = open_warehouse(spark), os.environ[jdbc.URL_VARIABLE]
+    sources = [jdbc.read_source_table(spark, url, source, options.connections) for source in SOURCES]
     staged = staging.load_staging(warehouse, *sources)
     build_marts(warehouse, *staged.values())
     return staging.row_counts(staged)

@@ -28,6 +28,7 @@ def customer_histories(
     """Per customer, measures of the time before ``cutoff``, in one pass over the activity.
 
     Only ``later_activity`` and ``later_revenue`` look beyond it, by ``horizon_days`` days.
+    ``held_out`` marks the customers that training must leave alone.
     """
     past = "days_ago > 0"
     spans = {span: f"days_ago BETWEEN {first} AND {last}" for span, (first, last) in _SPANS.items()}

@@ -206,9 +206,17 @@ class Table:
         self._own_folders[number] = files.OwnFolder(self.spark, folder)
         return folder
 
+    def _require_divided(self) -> None:
+        """Partitions can't be laid over rows that were written without them."""
+        undivided = self._current(self._writes()).get("", [])
+        if any(files.matching(self.spark, f"{path}/*.parquet") for _, path in undivided):
+            raise ValueError(f"{self.path} is not divided by {self.partition_by}; replace it as a whole first")
+
     def _write(self, kind: str, rows: DataFrame, tag: str, partitions: Iterable[str] = ()) -> DataFrame:
         write = self._tagged(tag)
         if write is None:
+            if self.partition_by and kind in (_APPEND, _PARTITIONS):
+                self._require_divided()
             write = _Write.at(self._next_folder(kind, tag))
             for value in partitions:
                 files.make_folder(self.spark, f"{write.folder}/{self.partition_by}={value}")

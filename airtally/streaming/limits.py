@@ -36,12 +36,14 @@ def _worth_logging(batch: DataFrame, limit_mb: int) -> DataFrame:
     """The batch without the sessions of very busy customers that lie beyond the limit.
 
     More sessions only move an alert earlier, so what is beyond the limit in any part of a month is
-    beyond it for good. The parts are salted slices first, and then all that the batch has of the month.
+    beyond it for good. The parts are many salted slices, then a few, and then the batch's whole month.
+    Each passes on at most one session per hundredth of a megabyte of the limit, and one more.
     """
     metered = started_sessions(batch).select(
         "customer_id", "session_id", "started_at", "data_used_mb", *named(month=utc_month("started_at"))
     )
-    step, slices = partial(_up_to_limit, limit_mb=limit_mb), [salt(batch, "session_id"), F.col("month")]
+    step = partial(_up_to_limit, limit_mb=limit_mb)
+    slices = [salt(batch, "session_id"), F.expr("pmod(xxhash64(session_id), 32)"), F.col("month")]
     return condense_heavy(metered, _KEYS, step, heavy_rows(batch, "customer_id"), slices).drop("used_mb")
 
 

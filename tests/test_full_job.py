@@ -5,6 +5,7 @@ import pytest
 from airtally import cli
 from airtally.plans import full_job, jobs, marts
 from airtally.plans.staging import CLEANED_BILLING_TABLE, row_counts
+from airtally.sources import jdbc
 from airtally.sources.inputs import Inputs
 from tests.support import assert_as_defined, restart_until_done, rows_of, stop_around_writes
 
@@ -70,6 +71,17 @@ def test_command_line_builds_the_analytics_table_from_csv_files(
     assert "dw_user_analytics/write=000001" in listed and "dw_user_analytics/write=000002" not in listed
 
 
+def test_command_line_builds_the_warehouse_from_a_relational_database(
+    spark, command_line, small_dir, lasting_targets, warehouse, monkeypatch
+):
+    # The address is made up for the test, and Parquet inputs stand in for the database behind it.
+    monkeypatch.setenv(jdbc.URL_VARIABLE, "jdbc:postgresql://db.example/operator")
+    inputs = Inputs(spark, small_dir)
+    monkeypatch.setattr(jdbc, "read_source_table", lambda _spark, _url, source, _connections: inputs.stored(source))
+    command_line("pull")
+    assert_as_defined(warehouse.table(marts.ANALYTICS_TABLE).read(), "build_marts", small_dir)
+
+
 def test_command_line_insists_on_its_paths_and_targets(command_line, csv_arguments, capsys):
     for arguments, complaint in [(csv_arguments[:4], "--network-csv"), (csv_arguments, "AIRTALLY_DATABASE")]:
         with pytest.raises(SystemExit):

@@ -89,6 +89,17 @@ def test_partitions_are_replaced_emptied_and_appended_to(spark, database):
     assert rows_of(table.read(["2025-02-01"])) == [(FEBRUARY, 20)]
 
 
+def test_partitions_are_not_laid_over_an_undivided_table(spark, database):
+    rows = spark.createDataFrame([(JANUARY, 1)], "month date, v int")
+    database.table("monthly").replace(rows)
+    table = database.table("monthly", rows.schema, partition_by="month")
+    with pytest.raises(ValueError, match="not divided by month"):
+        table.replace_partitions(rows, ["2025-01-01"])
+    table.replace(table.read())
+    table.replace_partitions(rows, ["2025-01-01"])
+    assert rows_of(table.read()) == [(JANUARY, 1)]
+
+
 def test_only_superseded_folders_of_the_same_run_are_removed(spark, database):
     database.table("numbers").replace(spark.range(1))
     table = database.table("numbers")

@@ -36,9 +36,13 @@ class Template:
     def __post_init__(self) -> None:
         controls = self._controls()
         inner = set("&#;0123456789").union(*(control[1:] for control in controls))
-        nested = any(one.startswith(other) for i, one in enumerate(controls) for other in controls[:i] + controls[i + 1 :])
+        nested = any(
+            one.startswith(other) for i, one in enumerate(controls) for other in controls[:i] + controls[i + 1 :]
+        )
         if nested or any(control[0] in inner or "&" in control for control in controls):
-            raise ValueError("No control string may begin another, hold '&', or start with a character found inside one")
+            raise ValueError(
+                "No control string may begin another, hold '&', or start with a character found inside one"
+            )
 
     def _controls(self) -> tuple[str, ...]:
         markers = (self.turn_start, self.text_start, self.turn_end)
@@ -80,8 +84,8 @@ def _transcripts(turns: DataFrame, template: Template, keep_unanswered: bool) ->
         .withColumn("stop", F.sum(F.length("written")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
     )
     loss_stop = f"stop - {len(template.turn_end)}"
-    loss_start = f"{loss_stop} - IF(role = 'assistant', length(body), 0)"
-    cut = f"struct(n_turns, is_last, role = 'assistant' AS has_target, stop, {loss_start} AS loss_start, {loss_stop} AS loss_stop)"
+    mask = f"{loss_stop} - IF(role = 'assistant', length(body), 0) AS loss_start, {loss_stop} AS loss_stop"
+    cut = f"struct(n_turns, is_last, role = 'assistant' AS has_target, stop, {mask})"
     return placed.groupBy("conv_id").agg(
         *named(
             transcript="array_join(sort_array(collect_list(struct(n_turns, written))).written, '')",
@@ -129,7 +133,9 @@ def conversation_digests(examples: DataFrame, template: Template = Template()) -
     target = template.unescape(F.expr("substr(text, INT(loss_start) + 1, INT(loss_stop - loss_start))"))
     plain = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
     return (
-        examples.select("conv_id", "example_no", turns.alias("turns"), target.alias("target"), F.length("text").alias("chars"))
+        examples.select(
+            "conv_id", "example_no", turns.alias("turns"), target.alias("target"), F.length("text").alias("chars")
+        )
         .selectExpr("* EXCEPT (turns)", "BIGINT(array_size(turns)) AS n_turns", f"sha2({plain}, 256) AS digest")
         .groupBy("conv_id")
         .agg(

@@ -95,7 +95,9 @@ def _search(index: _Index, texts: Sequence[bytes], width: int, threshold: float)
         items = np.concatenate(parts)
         sizes = index.items.bounds[items + 1] - index.items.bounds[items]
         wanted, held = index.items.values[ranges(index.items.bounds[items], sizes)], np.sort(docs.of(doc))
-        shares = Ragged(held.take(np.searchsorted(held, wanted), mode="clip") == wanted, bounds_of(sizes)).sums() / sizes
+        shares = Ragged(
+            held.take(np.searchsorted(held, wanted), mode="clip") == wanted, bounds_of(sizes)
+        ).sums() / sizes
         verified = shares >= threshold
         counts[doc] = verified.sum()
         matched += items[verified].tolist()
@@ -107,7 +109,9 @@ def _search(index: _Index, texts: Sequence[bytes], width: int, threshold: float)
 
 def _matches(docs: DataFrame, index: _Index, width: int, threshold: float) -> Column:
     partitions = {length: tuple(partition) for length, partition in index.partitions.items()}
-    shared = docs.sparkSession.sparkContext.broadcast((index.item_ids, tuple(index.items), index.multipliers, partitions))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (index.item_ids, tuple(index.items), index.multipliers, partitions)
+    )
 
     def search(texts: list[bytes]) -> pa.ListArray:
         item_ids, items, multipliers, tables = shared.value

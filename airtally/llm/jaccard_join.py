@@ -91,7 +91,8 @@ def _prefix_length(size: str, threshold: Fraction) -> str:
 
 def _can_link(overlap: str, size: str, other_size: str, threshold: Fraction) -> str:
     """Whether two sets with this many common shingles reach the threshold, in whole numbers."""
-    return f"{overlap} * {threshold.denominator + threshold.numerator} >= ({size} + {other_size}) * {threshold.numerator}"
+    common, whole = threshold.as_integer_ratio()
+    return f"{overlap} * {whole + common} >= ({size} + {other_size}) * {common}"
 
 
 def _open_sets(docs: DataFrame, membership: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -115,7 +116,7 @@ def _open_sets(docs: DataFrame, membership: DataFrame, width: int, threshold: Fr
 
 
 def _with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``set_id``, ``size``, ``private``, the ``shared`` shingles by rarity, their part of the ``prefix``, ``group_id``."""
+    """Each set's ``shared`` shingles by rarity, the part of them that is in its ``prefix``, and its ``group_id``."""
     entries = sets.selectExpr("set_id", "BIGINT(size(shingles)) AS size", "shingles")
     entries = entries.selectExpr("set_id", "size", "explode(shingles) AS shingle")
     frequencies = entries.groupBy("shingle").agg(*named(frequency="count(*)")).where("frequency > 1")
@@ -261,7 +262,9 @@ class JaccardJoin:
             *named(other_size="min(other_size)", other_rest="max(other_rest)")
         )
         passes = f"other_size <= size AND {_can_link('least(rest, other_rest)', 'size', 'other_size', self.threshold)}"
-        probes = join_spread(entries, postings, "shingle", "group_id").where(f"component <> other_component AND {passes}")
+        probes = join_spread(entries, postings, "shingle", "group_id").where(
+            f"component <> other_component AND {passes}"
+        )
         met = join_spread(index, probes.select("posting", "group_id", "size", "rest"), "posting", "other_group")
         return met.where(passes).select("group_id", "other_group").distinct()
 

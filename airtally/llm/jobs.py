@@ -106,7 +106,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Every document's quality, learned from the labels of four fifths of them; the others are marked as held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars", _in_fold(0, 5).alias("held_out"))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "n_chars", _in_fold(0, 5).alias("held_out")
+    )
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)).selectExpr("doc_id", "quality AS label")
     metadata = [F.expr("floor(log2(coalesce(n_chars, length(text), 0) + 1D))")]
     model = train_quality(Lookup(labels, "doc_id", labels.count()).attach(docs, "n_chars", "inner"), metadata)

@@ -319,7 +319,11 @@ _HINTS = _kind(
     ("eula", "agreement", f"end user {_LICENSE} agreement"),
     ("non-commercial", "commercial|noncommercial", f"for {_NC} (?:use|purposes) only|not for commercial use"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
-    ("no-model-training", "train", "(?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine learning)"),
+    (
+        "no-model-training",
+        "train",
+        "(?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine learning)",
+    ),
 )
 
 RULES = (*_TAGS, *_WORDINGS, *_ADDRESSES, *_EXACT_NAMES, *_NAMES, *_HINTS)

@@ -33,7 +33,9 @@ _BYTE_KINDS = (
     b"#$%&*+/<=>@[\\]^_`{|}~",
     bytes(range(128, 256)),
 )
-_KIND_OF_BYTE = bytes(next((kind for kind, these in enumerate(_BYTE_KINDS) if byte in these), 255) for byte in range(256))
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, these in enumerate(_BYTE_KINDS) if byte in these), 255) for byte in range(256)
+)
 _STATISTICS = len(_BYTE_KINDS) + 9
 
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 300, 256, 0.05
@@ -65,15 +67,20 @@ def _repeated_share(items: Ragged) -> np.ndarray:
 
 
 def _describe(texts: Sequence[bytes]) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The texts' distinct word features, their values, which have length 1 as a vector, and a row of statistics each."""
+    """The texts' distinct word features, their values as a unit vector, and a row of statistics each."""
     tokens, lines = words(texts, NON_SPACE), split_at(texts, ord("\n"))
-    vocabulary, counts = Ragged((tokens.values & np.uint64(WORD_FEATURES - 1)).astype(np.int32), tokens.bounds).counted()
+    vocabulary, counts = Ragged(
+        (tokens.values & np.uint64(WORD_FEATURES - 1)).astype(np.int32), tokens.bounds
+    ).counted()
     n_words, n_bytes = np.maximum(tokens.sizes(), 1), np.array([len(text) + 1 for text in texts])
     shares = counts / np.repeat(n_words, vocabulary.sizes())
     kinds = np.frombuffer(b"\n".join([*texts, b""]).translate(_KIND_OF_BYTE), np.uint8)
     starts = bounds_of(n_bytes)[:-1]
     statistics = [
-        *(np.sqrt(np.add.reduceat(kinds == kind, starts, dtype=np.int32) / n_bytes) for kind in range(len(_BYTE_KINDS))),
+        *(
+            np.sqrt(np.add.reduceat(kinds == kind, starts, dtype=np.int32) / n_bytes)
+            for kind in range(len(_BYTE_KINDS))
+        ),
         np.log(n_words),
         np.log(n_bytes / n_words),
         np.log(n_words / np.maximum(lines.sizes(), 1)),
@@ -96,7 +103,9 @@ def _features(vocabulary: Ragged, values: np.ndarray, statistics: np.ndarray, ta
     is_word[bounds[:-1, None] + np.arange(fixed_numbers.shape[1])] = False
     features = Features(Ragged(np.empty(bounds[-1], np.int32), bounds), np.empty(bounds[-1], np.float32))
     features.numbers.values[is_word], features.values[is_word] = vocabulary.values, values
-    features.numbers.values[~is_word], features.values[~is_word] = WORD_FEATURES + fixed_numbers.ravel(), fixed_values.ravel()
+    features.numbers.values[
+        ~is_word
+    ], features.values[~is_word] = WORD_FEATURES + fixed_numbers.ravel(), fixed_values.ravel()
     return features
 
 
@@ -153,7 +162,9 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The distinct examples with the lowest hashes, as many as both bounds allow but at least one."""
     drawn = labelled.withColumn("draw", F.xxhash64("text", "label", "tags"))
-    lowest = drawn.selectExpr("draw", "coalesce(octet_length(text), 0) AS size").distinct().orderBy("draw").take(max_rows)
+    lowest = drawn.selectExpr(
+        "draw", "coalesce(octet_length(text), 0) AS size"
+    ).distinct().orderBy("draw").take(max_rows)
     within = np.searchsorted(np.cumsum([row.size for row in lowest]), max_bytes, "right")
     return drawn.where(F.col("draw") <= lowest[max(within, 1) - 1].draw) if lowest else drawn
 
@@ -182,10 +193,14 @@ def train_quality(
     A null text is empty, and null metadata is a category of its own. Without examples, every score is one half.
     """
     use_small_batches(labelled.sparkSession)
-    examples = labelled.where("label IN (0, 1)").select("text", F.col("label").cast("int"), _tags(metadata).alias("tags"))
+    examples = labelled.where("label IN (0, 1)").select(
+        "text", F.col("label").cast("int"), _tags(metadata).alias("tags")
+    )
     described = F.arrow_udf(_described, "numbers array<int>, values array<float>, statistics array<float>")
     sample = _training_sample(examples, max_rows, max_bytes).dropDuplicates(["draw"])
-    table = sample.withColumn("text", described("text")).select("draw", "label", "tags", "text.*").toArrow().sort_by("draw")
+    table = sample.withColumn("text", described("text")).select(
+        "draw", "label", "tags", "text.*"
+    ).toArrow().sort_by("draw")
 
     size = WORD_FEATURES + _STATISTICS + METADATA_FEATURES
     if not table.num_rows:

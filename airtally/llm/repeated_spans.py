@@ -113,7 +113,7 @@ def _over_runs(function: np.ufunc, values: np.ndarray, opens: np.ndarray) -> np.
 
 
 def _compared(segments: Records, most_per_anchor: int) -> tuple[Records, np.ndarray, np.ndarray]:
-    """The segments with what they show about each other; which stand for their identical ones; which for their anchor."""
+    """The segments with what they show of each other; a mark on one of each content; and on one of each anchor."""
     order = np.argsort(segments["digest"])
     order = order[np.argsort(segments["anchor"][order], kind="stable")]
     state, new_anchor = segments["state"][order], changes(segments["anchor"][order])
@@ -137,12 +137,16 @@ def _as_spans(segments: Records) -> Records:
     spans = pick(segments, opens)
     place = signed(mix((spans["key"] + spans["start"]).view(np.uint64)))
     lengths = (reach[np.roll(opens, -1)] - starts[opens]).astype(np.int32)
-    return spans | {"length": lengths, "anchor": place, "digest": place, "state": np.full(len(place), _REPEATED, np.int8)}
+    return spans | {
+        "length": lengths, "anchor": place, "digest": place, "state": np.full(len(place), _REPEATED, np.int8)
+    }
 
 
 def _partitioned(parts: DataFrame, window: int, anchor_bytes: int, windows: int) -> DataFrame:
     """The spans of ``parts`` that identical segments prove repeated, and the segments that need a closer look."""
-    buckets, per_batch, per_sort = bucket_count(2 * windows / (window - anchor_bytes + 2)), SEGMENTS_PER_BATCH, SEGMENTS_PER_SORT
+    buckets, per_batch, per_sort = bucket_count(
+        2 * windows / (window - anchor_bytes + 2)
+    ), SEGMENTS_PER_BATCH, SEGMENTS_PER_SORT
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = (_segments(stretch, window, anchor_bytes) for stretch in _stretches(_rows(batches), window))
@@ -152,13 +156,17 @@ def _partitioned(parts: DataFrame, window: int, anchor_bytes: int, windows: int)
             at_home = heads_anchor | (segments["state"] & _CROWDED == 0)
             addresses = np.where(at_home, segments["anchor"], segments["digest"])[stands_in]
             copies = _as_spans(pick(segments, ~stands_in))
-            yield pack(concatenated([pick(segments, stands_in), copies]), np.append(addresses, copies["anchor"]), buckets)
+            yield pack(
+                concatenated([pick(segments, stands_in), copies]), np.append(addresses, copies["anchor"]), buckets
+            )
 
     def receive(rows: pa.Table) -> pa.Table:
         segments, stands_in, _ = _compared(unpack(rows), per_sort)
         spans = _as_spans(pick(segments, segments["state"] & _REPEATED > 0))
         wanted = pick(segments, stands_in & (segments["state"] > _REPEATED))
-        return pa.table(concatenated([spans | {"anchor": np.zeros_like(spans["anchor"])}, wanted])).drop_columns("digest")
+        return pa.table(
+            concatenated([spans | {"anchor": np.zeros_like(spans["anchor"])}, wanted])
+        ).drop_columns("digest")
 
     sent = parts.select("key", "start", "data", "state").mapInArrow(send, _PACKED)
     return sent.groupBy("bucket").applyInArrow(receive, _SEGMENTS)
@@ -214,7 +222,9 @@ def _sorted_out(segments: DataFrame, window: int, anchor_bytes: int) -> DataFram
 def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """The ``key`` of every document with repeats, and its maximal repeated ``spans``."""
     anchor_bytes = window // 2
-    whole = docs.where("text IS NOT NULL").selectExpr(f"{_KEY} AS key", "0 AS start", "BINARY(text) AS data", "0Y AS state")
+    whole = docs.where("text IS NOT NULL").selectExpr(
+        f"{_KEY} AS key", "0 AS start", "BINARY(text) AS data", "0Y AS state"
+    )
     size = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
     segments = settle(_partitioned(whole, window, anchor_bytes, size))
 

@@ -61,7 +61,9 @@ def payload_in(record: Column) -> Column:
 
 def _write_archive(headers: DataFrame, payloads: DataFrame, repeats: RepeatFilter, path: str) -> None:
     """Only payloads whose digest may be repeated are shuffled. Equal digests are verified to have equal bytes."""
-    unique, doubtful = repeats.split(payloads.select(F.sha2("payload", 256).alias("digest"), "payload"), F.col("digest"))
+    unique, doubtful = repeats.split(
+        payloads.select(F.sha2("payload", 256).alias("digest"), "payload"), F.col("digest")
+    )
     clash = F.raise_error(F.concat(F.lit("Different payloads have the digest "), "digest"))
     once = doubtful.groupBy("digest").agg(
         F.when(F.min("payload") == F.max("payload"), F.min("payload")).otherwise(clash).alias("payload")
@@ -102,7 +104,9 @@ def _page_header(date: str) -> Column:
     return F.concat(F.concat_ws("\r\n", *lines), F.lit(_BLANK_LINE), http).cast("binary")
 
 
-def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 100) -> None:
+def archive_pages(
+    pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 100
+) -> None:
     """Write a new archive with one record for each row of ``page_id``, ``url`` and ``html``, captured at ``date``.
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least ``min_revisit_bytes``, the

@@ -15,7 +15,24 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 def hostile_turns() -> list[tuple]:
     """Texts and roles of control strings and their escapes, with nulls, ties, repeats and one long conversation."""
     random = Random(8)
-    pieces = ["</s>", "<|turn|>", "<|text|>", "[INST]", "[/INST]", "&#", "&", "#", "60;", "38;", "/s>", "<", "|", "\n", "😀", "ok"]
+    pieces = [
+        "</s>",
+        "<|turn|>",
+        "<|text|>",
+        "[INST]",
+        "[/INST]",
+        "&#",
+        "&",
+        "#",
+        "60;",
+        "38;",
+        "/s>",
+        "<",
+        "|",
+        "\n",
+        "😀",
+        "ok",
+    ]
 
     def text() -> str | None:
         return random.choice([None, *["".join(random.choices(pieces, k=random.randrange(7)))] * 6])
@@ -30,16 +47,22 @@ def test_each_reply_is_one_example_with_everything_before_it(spark):
     turns = [("system", "s"), ("user", "a</s>"), ("assistant", "b&#"), ("assistant", None), ("user", "c")]
     examples = prefix_examples(frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)][::-1], SCHEMA))
     first = "<|turn|>system<|text|>s</s><|turn|>user<|text|>a&#60;/s></s><|turn|>assistant<|text|>b&#38;#</s>"
-    found = in_order((row.example_no, row.n_turns, row.text, row.text[row.loss_start : row.loss_stop]) for row in examples.collect())
+    found = in_order(
+        (row.example_no, row.n_turns, row.text, row.text[row.loss_start : row.loss_stop]) for row in examples.collect()
+    )
     assert found == [(0, 3, first, "b&#38;#"), (1, 4, first + "<|turn|>assistant<|text|></s>", "")]
 
 
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "[/INST]", "<|im_end|>")])
 def test_examples_read_back_as_the_conversations_they_came_from(spark, template, capsys):
     rows, conversations = hostile_turns(), {}
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
+    for conv_id, _, role, text in sorted(
+        rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")
+    ):
         conversations.setdefault(conv_id, []).append((role or "", text or ""))
-    examples = prefix_examples(with_clashing_columns(frame(spark, rows, SCHEMA), "n_turns"), template, keep_unanswered=True)
+    examples = prefix_examples(
+        with_clashing_columns(frame(spark, rows, SCHEMA), "n_turns"), template, keep_unanswered=True
+    )
 
     parsed = examples.select("conv_id", "n_turns", "has_target", template.parse(F.col("text")))
     assert in_order(parsed.collect()) == in_order(
@@ -51,8 +74,12 @@ def test_examples_read_back_as_the_conversations_they_came_from(spark, template,
 
     expected = []
     for conv_id, turns in conversations.items():
-        plain, loss = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256(plain.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        plain, loss = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(
+            text for role, text in turns if role == "assistant"
+        )
+        expected.append(
+            (conv_id, len(turns), sha256(plain.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        )
     digests = conversation_digests(examples, template)
     assert in_order(row[:5] for row in digests.collect()) == in_order(expected)
     assert is_native(operators_of(digests, capsys))
@@ -63,7 +90,9 @@ def test_no_rows_or_no_reply_give_no_examples(spark):
     assert prefix_examples(frame(spark, [(1, 0, "user", "anyone?")], SCHEMA)).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<<", "|", "!"), ("<a>", "<a>b", "!"), ("<a>", "<a>", "!"), ("", "|", "!"), ("#", "|", "!")])
+@pytest.mark.parametrize(
+    "markers", [("<<", "|", "!"), ("<a>", "<a>b", "!"), ("<a>", "<a>", "!"), ("", "|", "!"), ("#", "|", "!")]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(markers):
     with pytest.raises(ValueError, match="control string"):
         Template(*markers, reserved=())

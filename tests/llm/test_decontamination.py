@@ -6,7 +6,15 @@ import pytest
 
 from airtally.llm import decontamination
 from airtally.llm.decontamination import drop_contaminated, find_benchmark_items
-from tests.llm.support import alphanumeric_words, frame, in_order, operators_of, prose, shingle_set, with_clashing_columns
+from tests.llm.support import (
+    alphanumeric_words,
+    frame,
+    in_order,
+    operators_of,
+    prose,
+    shingle_set,
+    with_clashing_columns,
+)
 
 ITEM_SCHEMA = "item_id long, text string"
 
@@ -21,7 +29,9 @@ def planted() -> tuple[list[tuple], list[tuple]]:
         cut = round((len(item) - 4) * random.choice([0.7, 0.78, 0.8, 0.82, 0.9])) + 4
         texts += [around + item + around[:7], around + item[:cut], item[half:] + around + item[: half + 4]]
     texts += [items[0] + items[20], prose(random, 200_000) + items[1], prose(random, 500)]
-    texts = [*map(" ".join, texts), ",\n".join(items[9]).upper(), None, "", "...", "Yes, no", "well yes no maybe so it is"]
+    texts = [
+        *map(" ".join, texts), ",\n".join(items[9]).upper(), None, "", "...", "Yes, no", "well yes no maybe so it is"
+    ]
     items = [*enumerate([*map(" ".join, items), None, "", "?", "yes no"]), (99, " ".join(items[0]))]
     return [*enumerate(texts), (0, texts[0]), (None, texts[3])], [*items, items[2], (None, items[3][1])]
 
@@ -34,7 +44,11 @@ def expected() -> list[list[tuple]]:
     items = {(item_id, shingle_set(alphanumeric_words(text), 5)) for item_id, text in ITEMS}
     held = [shingle_set(alphanumeric_words(text), 5) for _, text in DOCS]
     return [
-        in_order((item_id, len(item & doc) / len(item)) for item_id, item in items if item and 5 * len(item & doc) >= 4 * len(item))
+        in_order(
+            (item_id, len(item & doc) / len(item))
+            for item_id, item in items
+            if item and 5 * len(item & doc) >= 4 * len(item)
+        )
         for doc in held
     ]
 

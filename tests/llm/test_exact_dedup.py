@@ -11,7 +11,9 @@ from tests.llm.support import frame, in_order, is_native, operators_of, with_cla
 
 # Made up for the test: a third of the rows are one text, and some differ only in case, spacing or the last byte.
 ODD = [None, "", " ", "a", "A", "a ", "\xe9", "é", "x" * 2_000_000, "x" * 2_000_000, "x" * 1_999_999 + "y"]
-ROWS = [*enumerate([*ODD, *(f"text {n % 500}" for n in range(600)), *["hot"] * 300]), (3, "a"), (None, "a"), (None, "alone")]
+ROWS = [
+    *enumerate([*ODD, *(f"text {n % 500}" for n in range(600)), *["hot"] * 300]), (3, "a"), (None, "a"), (None, "alone")
+]
 
 
 def groups() -> dict[str, list]:

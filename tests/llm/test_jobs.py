@@ -32,8 +32,20 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         return " ".join(f"the {topic} of day {day} was fine" for day in range(30))
 
     question = "which of the following animals sleeps through the whole winter"
-    texts = [None, "123", text("rain"), text("rain"), text("wind"), f"{text('wind')} indeed", f"{text('snow')} {question}", text("sun")]
-    rows = [(doc_id, one, "en" if doc_id % 2 else None, None if doc_id == 7 else "web", None) for doc_id, one in enumerate(texts)]
+    texts = [
+        None,
+        "123",
+        text("rain"),
+        text("rain"),
+        text("wind"),
+        f"{text('wind')} indeed",
+        f"{text('snow')} {question}",
+        text("sun"),
+    ]
+    rows = [
+        (doc_id, one, "en" if doc_id % 2 else None, None if doc_id == 7 else "web", None)
+        for doc_id, one in enumerate(texts)
+    ]
     docs = with_clashing_columns(frame(spark, [*rows, rows[7]], DOCUMENT_SCHEMA))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

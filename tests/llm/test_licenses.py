@@ -51,7 +51,9 @@ def test_base_phrases_are_those_of_a_plain_search(spark, capsys):
     texts += [None, "mit", "license", "word " * 400_000 + "MIT License", "apache license 2.0 " * 20_000]
     rows = [*enumerate(texts), (7, texts[7]), (None, "mit license")]
     scanned = scan_licenses(with_clashing_columns(frame(spark, rows), "labels"))
-    found = scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score").collect()
+    found = scanned.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
+    ).collect()
     assert in_order(row[:6] for row in found) == in_order((doc_id, *base_report(text)) for doc_id, text in rows)
     for row in found:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
@@ -64,7 +66,14 @@ def test_the_most_telling_of_overlapping_detections_stays(spark):
 
 
 def test_priority_beats_length_and_equal_priorities_may_overlap(spark):
-    signatures = [("long", "a b c", 1), ("high", "c d", 2), ("beside", "d e", 2), ("within", "d", 2), ("twin", "c d", 2), ("free", "a", 0)]
+    signatures = [
+        ("long", "a b c", 1),
+        ("high", "c d", 2),
+        ("beside", "d e", 2),
+        ("within", "d", 2),
+        ("twin", "c d", 2),
+        ("free", "a", 0),
+    ]
     rules = [Rule(label, pattern[0], pattern, priority, 0.5) for label, pattern, priority in signatures]
     row = scan_licenses(frame(spark, [(1, "A b; c d e")]), rules).first()
     assert (row.detections, row.score) == ([("free", 0, 1), ("high", 2, 4), ("beside", 3, 5)], 0.875)
@@ -74,10 +83,14 @@ def test_priority_beats_length_and_equal_priorities_may_overlap(spark):
 def test_the_keyword_filter_loses_no_match(priority):
     for rule in (rule for rule in (*BASE_RULES, *RULES) if rule.priority == priority):
 
-        @settings(deadline=None, database=None, max_examples=12, derandomize=True, suppress_health_check=list(HealthCheck))
+        @settings(
+            deadline=None, database=None, max_examples=12, derandomize=True, suppress_health_check=list(HealthCheck)
+        )
         @given(st.just(rule), st.from_regex(re.sub(r"\(\?<?[=!][^)]*\)", "", rule.pattern), fullmatch=True))
         def holds_a_keyword(tested, match):
-            assert set(match.split()) & set(tested.keywords.split("|")) and alphanumeric_words(match) == match.split(" ")
+            assert set(match.split()) & set(
+                tested.keywords.split("|")
+            ) and alphanumeric_words(match) == match.split(" ")
 
         holds_a_keyword()
 

@@ -28,7 +28,10 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     expected = [
         0.5
         + sum(parameters[0, numbers[i]] * values[i] for i in places)
-        + sum(parameters[1:, numbers[i]] @ parameters[1:, numbers[j]] * values[i] * values[j] for i, j in combinations(places, 2))
+        + sum(
+            parameters[1:, numbers[i]] @ parameters[1:, numbers[j]] * values[i] * values[j]
+            for i, j in combinations(places, 2)
+        )
         for places in (range(4), range(4, 5), range(5, 7))
     ]
     assert logits(0.5, parameters, features)[0] == pytest.approx(expected)
@@ -46,7 +49,9 @@ def test_every_odd_row_is_scored_by_its_text_and_metadata_alone(spark, capsys):
     model = train_quality(with_clashing_columns(frame(spark, made_up_examples(), SCHEMA)), ["kind"])
     good = " ".join(prose(Random(9), 60)) + "."
     rows = [(1, good, "page"), (1, good, "page"), (None, good, "page"), (2, good + " BUY!!! $$$" * 200_000, None)]
-    docs = frame(spark, [*rows, (3, None, "new"), (4, "", "new"), (5, "\n", None)], "doc_id long, text string, kind string")
+    docs = frame(
+        spark, [*rows, (3, None, "new"), (4, "", "new"), (5, "\n", None)], "doc_id long, text string, kind string"
+    )
     scored = score_quality(with_clashing_columns(docs, "predicted"), model, ["kind"])
     ids, scores, predicted = zip(*in_order(scored.select("doc_id", "score", "predicted").collect()))
     assert ids == (None, 1, 1, 2, 3, 4, 5) and predicted[:4] == (1, 1, 1, 0)
@@ -68,7 +73,9 @@ def test_without_examples_every_score_is_one_half_and_no_rows_give_none(spark):
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    rows = jobs.quality_scores(spark, sample_dir).join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+    rows = jobs.quality_scores(spark, sample_dir).join(
+        jobs.read_table(spark, sample_dir, "labels"), "doc_id"
+    ).toPandas()
     held_out = rows[rows.held_out]
     assert (rows.predicted == (rows.score >= 0.3)).all()
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() >= 0.9

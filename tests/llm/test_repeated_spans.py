@@ -56,7 +56,9 @@ def corpus(window: int) -> list[tuple]:
 
     passage, original, long, halves = letters(3 * window), letters(20 * window), letters(100_000), letters(window)
     texts = [letters(random.randrange(window)) + passage + letters(random.randrange(window)) for _ in range(150)]
-    texts += [letters(window) + passage[random.randrange(window) :][: random.randrange(2 * window)] + "#" for _ in range(60)]
+    texts += [
+        letters(window) + passage[random.randrange(window) :][: random.randrange(2 * window)] + "#" for _ in range(60)
+    ]
     for length in (window - 1, window, window + 1):
         piece, inner = letters(length), letters(length)
         texts += [f"<{piece}>", f"({piece})", f"[{inner}]{letters(9)}/{inner}!"]
@@ -79,7 +81,9 @@ def test_spans_are_those_found_by_counting_every_window(spark, monkeypatch, wind
     monkeypatch.setattr(repeated_spans, "SEGMENTS_PER_SORT", per_sort)
     monkeypatch.setattr(packed, "RECORDS_AT_ONCE", 1000)
     rows = corpus(window)
-    assert removed(with_clashing_columns(frame(spark, rows), "kept_bytes"), window) == in_order(by_counting(rows, window))
+    assert removed(with_clashing_columns(frame(spark, rows), "kept_bytes"), window) == in_order(
+        by_counting(rows, window)
+    )
 
 
 def test_other_columns_stay_and_a_cut_character_is_replaced_in_the_text(spark):
@@ -97,4 +101,6 @@ def test_tables_without_a_window_lose_nothing(spark, rows):
 def test_the_job_accounts_for_every_byte(spark, small_dir):
     rows = jobs.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     report = jobs.suffix_array_dedup(spark, small_dir).selectExpr("doc_id", "n_spans", "n_bytes - n_removed")
-    assert in_order(report.collect()) == in_order((doc_id, len(spans), len(kept)) for doc_id, spans, kept in by_counting(rows, 200))
+    assert in_order(report.collect()) == in_order(
+        (doc_id, len(spans), len(kept)) for doc_id, spans, kept in by_counting(rows, 200)
+    )

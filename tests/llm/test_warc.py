@@ -10,7 +10,18 @@ from tests.llm.support import frame, in_order, with_clashing_columns
 
 SCHEMA = "page_id long, url string, html string"
 TRICKY = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\nContent-Length: 3\r\n\r\n\0é" * 3
-HTML = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, TRICKY, TRICKY, "<p>long</p>" * 300_000, *["<p>hot</p>" * 20] * 1200]
+HTML = [
+    None,
+    "",
+    "x" * 99,
+    "x" * 99,
+    "é" * 50,
+    "é" * 50,
+    TRICKY,
+    TRICKY,
+    "<p>long</p>" * 300_000,
+    *["<p>hot</p>" * 20] * 1200,
+]
 PAGES = [(page_id, f"https://site.example/{page_id}", html) for page_id, html in enumerate(HTML, -4)]
 PAGES += [PAGES[4], (None, None, TRICKY), (None, "a b\r\nWARC-Type: revisit", "y" * 100)]
 

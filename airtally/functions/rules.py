@@ -33,11 +33,11 @@ class Rules:
                  WHEN session_duration_sec < {self.long_session_from_sec} THEN 'medium'
                  ELSE 'long' END""")
 
-    def segment(self) -> Column:
+    def segment(self, revenue: str = "total_revenue") -> Column:
         """High, Mid or Low Value. Revenue exactly on a cut-off falls in the lower segment."""
         return F.expr(f"""
-            CASE WHEN total_revenue > {self.high_value_above} THEN 'High Value'
-                 WHEN total_revenue > {self.mid_value_above} THEN 'Mid Value'
+            CASE WHEN {revenue} > {self.high_value_above} THEN 'High Value'
+                 WHEN {revenue} > {self.mid_value_above} THEN 'Mid Value'
                  ELSE 'Low Value' END""")
 
     def at_risk(self, spare_new_accounts: bool = False) -> Column:

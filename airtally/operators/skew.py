@@ -22,12 +22,18 @@ from airtally.sources.scratch import materialize
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# So much free text in a lookup table counts as one more row.
+_TEXT_BYTES_PER_ROW = 64
+
 # A key with fewer rows is never worth a route of its own.
 MIN_HEAVY_ROWS = 1_000
 
 # The smallest share of the rows for which keys are searched, which bounds their number.
 MIN_HEAVY_SHARE = 1 / 10_000
 
+# What a null id is counted as. A real id of this value would merely share its route.
+_NULL_ID = -(2**63)
+
 # A step condenses the rows that agree in the given columns. It must give the same result
 # when parts of such a group have been through it before.
 Step = Callable[[DataFrame, list[str]], DataFrame]
@@ -62,11 +68,18 @@ def heavy_rows(rows: DataFrame, *keys: str) -> Column | None:
     """A test for the rows of keys that would fill half a shuffle task or more; None if there are none.
 
     This costs one pass over the key columns. ``MIN_HEAVY_SHARE`` bounds how many keys can qualify.
+    A single id is tested as it is, so that the test reaches the scan; other keys by their hash.
     """
     share = max(MIN_HEAVY_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
-    digest = f"xxhash64({', '.join(keys)})"
-    heavy = frequent_values(rows, digest, share).where(f"estimate >= {MIN_HEAVY_ROWS}").collect()
-    return F.expr(f"{digest} IN ({', '.join(f'{row.value}L' for row in heavy)})") if heavy else None
+    is_id = len(keys) == 1 and dict(rows.dtypes).get(keys[0]) == "bigint"
+    digest = f"coalesce({keys[0]}, {_NULL_ID}L)" if is_id else f"xxhash64({', '.join(keys)})"
+    heavy = [row.value for row in frequent_values(rows, digest, share).where(f"estimate >= {MIN_HEAVY_ROWS}").collect()]
+    if not heavy:
+        return None
+    listed = f"IN ({', '.join(f'{value}L' for value in heavy)})"
+    if not is_id:
+        return F.expr(f"{digest} {listed}")
+    return F.expr(f"{keys[0]} {'IS NULL OR' if _NULL_ID in heavy else 'IS NOT NULL AND'} {keys[0]} {listed}")
 
 
 def id_block(column: str, bits: int) -> Column:
@@ -121,6 +134,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= BROADCAST_ROWS
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored keys as one side of a join, marked for broadcast if ``fits_broadcast`` allows."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A narrow table with one row per ``key`` and at most ``size`` rows, to be joined to a large one."""
@@ -135,6 +153,14 @@ class Lookup:
         stored = materialize(table)
         return cls(stored, key, stored.count())
 
+    @classmethod
+    def with_text(cls, table: DataFrame, key: str, text: str) -> Lookup:
+        """Measure a stored table that has a column of free text, whose bytes count towards its size."""
+        (size,) = table.selectExpr(
+            f"count(*) + coalesce(sum(octet_length({text})), 0) DIV {_TEXT_BYTES_PER_ROW}"
+        ).first()
+        return cls(table, key, size)
+
     def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join the lookup to ``rows`` with a left or inner join.
 

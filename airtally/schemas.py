@@ -85,6 +85,9 @@ SESSIONS = Source(
 
 SOURCES = (CUSTOMERS, BILLING, SESSIONS)
 
+# Daily rates as the sites enter them: NGN for one unit of the currency.
+RATES_SCHEMA = "rate_id bigint, rate_date date, currency string, rate decimal(12,6)"
+
 # An extract holds the lines of delivered CSV files, one row per line picked up.
 EXTRACT_SCHEMA = "file_name string, line_no bigint, delivered_at timestamp, line string"
 

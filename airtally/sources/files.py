@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The full addresses of the folders that this process has made and not yet removed.
+_made_in_this_run: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -16,10 +19,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The full address of an existing file or folder, valid from any working directory."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getPath().toString()
+def data_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of each file at or below the matching paths, leaving out the hidden ones as Spark does."""
+    file_system, location = _locate(spark, pattern)
+    sizes, pending = {}, list(file_system.globStatus(location) or ())
+    while pending:
+        status = pending.pop()
+        path = status.getPath()
+        if (name := path.toString()).rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isFile():
+            sizes[name] = status.getLen()
+        else:
+            pending += file_system.listStatus(path)
+    return sizes
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -28,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file or folder last changed, in seconds since the epoch."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() / 1000
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     file_system, location = _locate(spark, path)
@@ -54,14 +73,20 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-class OwnFolder:
-    """A folder that did not exist before this run, which is the only kind the library removes."""
+def claim(spark: SparkSession, path: str) -> None:
+    """Note that this run is about to make a folder, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    _made_in_this_run.add(file_system.makeQualified(location).toString())
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._file_system, self._location = _locate(spark, path)
-        if self._file_system.exists(self._location):
-            raise FileExistsError(path)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this run has claimed, or a subfolder of one. The library removes nothing else."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toString()
+    if not {address, address.rpartition("/")[0]} & _made_in_this_run:
+        return False
+    file_system.delete(location, True)
+    _made_in_this_run.discard(address)
+    return True

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airtally.schemas import BILLING, CUSTOMERS, EXTRACT_SCHEMA, SESSIONS, SOURCES, Source
+from airtally.schemas import BILLING, CUSTOMERS, EXTRACT_SCHEMA, RATES_SCHEMA, SESSIONS, SOURCES, Source
 from airtally.sources import files
 from airtally.sources.tables import Database
 from airtally.sources.targets import open_database, source_table
@@ -42,6 +42,10 @@ class Inputs:
     def sessions(self) -> DataFrame:
         return self.stored(SESSIONS)
 
+    @property
+    def exchange_rates(self) -> DataFrame:
+        return self.spark.read.schema(RATES_SCHEMA).parquet(self._path("exchange_rates"))
+
     def stored(self, source: Source) -> DataFrame:
         """One source table."""
         if not files.matching(self.spark, self._path(source.table)):
@@ -69,7 +73,7 @@ class Inputs:
         return self._stream(source.extract, EXTRACT_SCHEMA, options)
 
     def as_database(self, *sources: Source) -> Database:
-        """The source database, in which those of these tables that it lacks begin with the snapshot."""
+        """The source database, in which these tables begin with the snapshot and take in files added to it."""
         database = open_database(self.spark)
         for source in sources:
             source_table(database, source).start_from(self._path(source.table))

@@ -18,6 +18,9 @@ from airtally.schemas import FILE_ORDER, Source
 # Where a record came from.
 ORIGIN = (*FILE_ORDER, "delivered_at")
 
+# A line's bit in the mask of its block of 64 lines. Masks count distinct lines without shuffling each one.
+LINE_BIT = "shiftleft(1L, INT(line_no & 63))"
+
 LAYOUT_SCHEMA = "file_name string, positions array<int>"
 REJECT_SCHEMA = "file_name string, line_no bigint, delivered_at timestamp, line string, reason string"
 

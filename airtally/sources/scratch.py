@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.sources.files import OwnFolder
+from airtally.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +32,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/airtally/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folders(spark: SparkSession) -> list[str]:
+    """The folders of intermediate rows that any run has left in the shared folder."""
+    return files.matching(spark, f"{shared_folder(spark)}/airtally/rows-*")
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -45,8 +50,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only inside the ``with`` block."""
-    folder = OwnFolder(rows.sparkSession, new_folder(rows.sparkSession, "rows"))
+    folder = new_folder(rows.sparkSession, "rows")
+    files.claim(rows.sparkSession, folder)
     try:
-        yield _stored(rows, folder.path)
+        yield _stored(rows, folder)
     finally:
-        folder.remove()
+        files.remove_if_own(rows.sparkSession, folder)

@@ -15,41 +15,57 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import copy
+import itertools
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airtally.operators.frames import union_all
 from airtally.sources import files
 
-# Kinds of write. The last two build on what the table held; the others start it afresh.
-_CREATE, _LINK, _REPLACE, _APPEND, _PARTITIONS = "create", "link", "replace", "append", "partitions"
+# Kinds of write. The first two start the table afresh; the others build on what it held.
+_CREATE, _REPLACE, _LINK, _APPEND, _PARTITIONS = "create", "replace", "link", "append", "partitions"
+
+# In compacted files, the number of the append that brought the row.
+_APPENDED_BY = "appended_by"
 
 _TAG = re.compile(r"[A-Za-z0-9_-]*")
+_PARTITION_FOLDER = re.compile(r"/write=[^/]+/(\w+)=[^/]*$")
+
+# By a database's folder, what to call with the name of each of its tables that this process changes.
+listeners: dict[str, Callable[[str], None]] = {}
 
 
 class _Write(NamedTuple):
+    """A compaction, such as ``write=000007.append-3-6``, stands for the appends ``first`` to ``number``."""
+
     number: int
+    serial: int
+    first: int
     kind: str
     tag: str
     folder: str
 
     @classmethod
     def at(cls, folder: str) -> _Write:
-        number, kind, *tag = folder.rpartition("/write=")[2].split(".")
-        return cls(int(number), kind, "".join(tag), folder)
+        serial, kind_and_range, *tag = folder.rpartition("/write=")[2].split(".")
+        kind, *covered = kind_and_range.split("-")
+        first, last = map(int, covered or (serial, serial))
+        return cls(last, int(serial), first, kind, "".join(tag), folder)
 
 
 class Table:
     """A table in the folder ``path``.
 
     With a ``schema``, reads need no inference and a table that was never written is empty.
-    With ``partition_by``, writes are divided by that date column. Partitions are named by the date
-    as text, since Spark has dates that Python has not.
+    With ``partition_by``, writes are divided by that date column, which ``partition_value`` computes
+    if the rows don't have it. Partitions are named by the date as text, since Spark has dates that
+    Python has not. With ``order_by``, each file is sorted, so that filters on that column skip pages.
     """
 
     def __init__(
@@ -58,18 +74,25 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         partition_by: str | None = None,
+        partition_value: Column | None = None,
+        order_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
-        self._own_folders: dict[int, files.OwnFolder] = {}
+        self.partition_value = partition_value
+        self.order_by = order_by
+        self._own_serials: set[int] = set()
         self._newest_visible = math.inf
 
-    def pinned(self) -> Table:
-        """A view for reading that stays at the present version, whatever is written meanwhile."""
+    def pinned(self, at_time: float | None = None) -> Table:
+        """A view for reading that stays as the table is now, or was at a time, whatever is written later."""
+        finished = self._finished()
+        if at_time is not None:
+            finished = [one for one in finished if files.modified_at(self.spark, f"{one.folder}/_SUCCESS") <= at_time]
         view = copy.copy(self)
-        view._newest_visible = self.version()
+        view._newest_visible = max((write.serial for write in finished), default=0)
         return view
 
     def exists(self) -> bool:
@@ -80,8 +103,13 @@ class Table:
         """Whether the table is missing or has only been created, and so holds no rows."""
         return all(write.kind == _CREATE for write in self._writes())
 
+    def is_divided(self) -> bool:
+        """Whether no rows lie outside partitions."""
+        undivided = self._current(self._writes()).get("", [])
+        return not any(files.data_files(self.spark, path) for write, path in undivided if write.kind != _CREATE)
+
     def version(self) -> int:
-        """A number that rises with every finished write, 0 before the first."""
+        """A number that rises with every write that can change the rows, 0 before the first."""
         return max((write.number for write in self._writes()), default=0)
 
     def last_tag(self) -> str:
@@ -95,25 +123,24 @@ class Table:
 
     def partitions(self, since: int = 0) -> list[str]:
         """The table's partitions; with ``since``, only those written after that version."""
-        writes = [write for write in self._writes() if write.number > since]
-        return sorted(value for value in self._current(writes) if value)
+        return sorted(value for value in self._current(self._writes(since)) if value)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` would fall in. They are dates, so the calendar bounds the list."""
-        values = rows.select(self.partition_by).distinct().selectExpr(f"STRING({self.partition_by})")
-        return [value for (value,) in values.collect()]
+        values = self._with_partition(rows).select(self.partition_by).distinct()
+        return [value for (value,) in values.selectExpr(f"STRING({self.partition_by})").collect()]
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions, as of the last finished write. Later writes don't show."""
-        rows = self._read(self._writes(), self.schema)
-        return rows if partitions is None else rows.where(rows[self.partition_by].isin(list(partitions)))
+        return self._read(self.schema, partitions=partitions)
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows appended after ``version``; None if the table has also changed in other ways."""
-        later = [write for write in self._writes() if write.number > version]
-        if version > self.version() or any(write.kind != _APPEND for write in later):
-            return None
-        return self._read(later, self.schema)
+        return self._read(self.schema, since=version) if self._only(version, _APPEND, _LINK) else None
+
+    def partitions_changed_since(self, version: int) -> list[str] | None:
+        """The partitions outside which nothing has changed after ``version``; None if that can't be said."""
+        return self.partitions(version) if self._only(version, _APPEND, _PARTITIONS) and self.is_divided() else None
 
     def create(self) -> None:
         """Create the table, empty and with its declared types, if it is missing."""
@@ -121,12 +148,20 @@ class Table:
             self._write(_CREATE, self.read(), "")
 
     def start_from(self, parquet_path: str) -> None:
-        """If the table is missing, let it begin with existing Parquet data, which is not copied or changed."""
-        if not self.exists():
-            location = files.absolute(self.spark, parquet_path)
-            folder = self._next_folder(_LINK, "")
-            files.write_note(self.spark, f"{folder}/_LOCATION", location)
-            files.write_note(self.spark, f"{folder}/_SUCCESS")
+        """Let a missing table begin with existing Parquet files, which are not copied or changed.
+
+        Files that have been added there since an earlier call count as an append.
+        """
+        links = [write for write in self._writes() if write.kind == _LINK]
+        if links or not self.exists():
+            known = {path for write in links for path in self._linked_files(write)}
+            if added := sorted(files.data_files(self.spark, parquet_path).keys() - known):
+                folder = self._next_folder(_LINK, "")
+                files.write_note(self.spark, f"{folder}/_LOCATION", "\n".join(added))
+                files.write_note(self.spark, f"{folder}/_SUCCESS")
+                self._announce()
+            elif not (links or files.matching(self.spark, parquet_path)):
+                raise FileNotFoundError(parquet_path)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -140,93 +175,166 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and empty the other ones among ``values``."""
         return self._write(_PARTITIONS, rows, tag, values)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of older or abandoned writes that no longer hold any of the table's rows."""
+    def compact(self, file_bytes: int = 128 << 20) -> None:
+        """Rewrite each series of appends with small files as one, in files of about ``file_bytes``.
+
+        Rows, versions and tags stay as they are, so replays and refreshes go on from where they were.
+        """
         writes = self._writes()
-        in_use = {write.number for parts in self._current(writes).values() for write, _ in parts}
-        latest = writes[-1].number if writes else 0
-        return [write.folder for write in self._attempts() if write.number < latest and write.number not in in_use]
+        sizes = {
+            (write, value, path): files.data_files(self.spark, path).values()
+            for value, parts in self._current(writes).items()
+            for write, path in parts
+            if write.kind == _APPEND
+        }
+        large = {write for (write, _, _), held in sizes.items() if max(held, default=0) >= file_bytes / 2}
+        for is_small, (*series,) in itertools.groupby(writes, lambda one: one.kind == _APPEND and one not in large):
+            parts = {part: held for part, held in sizes.items() if is_small and held and part[0] in series}
+            values, extra_files = {value for _, value, _ in parts}, sum(map(sum, parts.values())) // file_bytes
+            has_one_layout = "" not in values or len(values) == 1
+            if has_one_layout and sum(map(len, parts.values())) > len(values) + extra_files:
+                kind = f"{_APPEND}-{series[0].first}-{series[-1].number}"
+                self._merge([path for *_, path in parts], extra_files + 1, self._next_folder(kind, series[-1].tag))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of older or abandoned writes, and of replaced partitions, that hold none of the table's rows."""
+        in_use = {(write.folder, path) for parts in self._current(self._writes()).values() for write, path in parts}
+        latest, divided = max((write.serial for write in self._finished()), default=0), self._partition_folders()
+        superseded = []
+        # A link holds no data, and is the record of which files have been taken in.
+        for write in (one for one in self._attempts() if one.serial < latest and one.kind != _LINK):
+            paths = divided.get(write.folder, [write.folder])
+            unused = [path for path in paths if (write.folder, path) not in in_use]
+            superseded += [write.folder] if unused == paths else unused
+        return superseded
 
     def remove_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote; those of other runs stay."""
-        if len(self._own_folders) > 1:
+        if len(self._own_serials) > 1:
             for folder in self.superseded_folders():
-                if own := self._own_folders.pop(_Write.at(folder).number, None):
-                    own.remove()
+                if int(folder.rpartition("/write=")[2].partition(".")[0]) in self._own_serials:
+                    files.remove_if_own(self.spark, folder)
 
     def _attempts(self) -> list[_Write]:
         return sorted(_Write.at(folder) for folder in files.matching(self.spark, f"{self.path}/write=*"))
 
-    def _writes(self) -> list[_Write]:
+    def _finished(self) -> list[_Write]:
         markers = files.matching(self.spark, f"{self.path}/write=*/_SUCCESS")
         finished = sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return [write for write in finished if write.number <= self._newest_visible]
+        return [write for write in finished if write.serial <= self._newest_visible]
+
+    def _writes(self, since: int = 0) -> list[_Write]:
+        """The finished writes after a version in their order, with compactions in place of what they cover."""
+        writes: list[_Write] = []
+        for write in reversed(self._finished()):
+            if since < write.number and (not writes or write.number < writes[-1].first):
+                writes.append(write)
+        return writes[::-1]
+
+    def _only(self, since: int, *kinds: str) -> bool:
+        return since <= self.version() and all(write.kind in kinds for write in self._writes(since))
 
     def _tagged(self, tag: str) -> _Write | None:
         return next((write for write in self._writes()[-1:] if write.tag == tag), None) if tag else None
 
+    def _linked_files(self, write: _Write) -> list[str]:
+        return files.read_note(self.spark, f"{write.folder}/_LOCATION").split("\n")
+
+    def _partition_folders(self) -> dict[str, list[str]]:
+        """By the folder of each divided write, those of its partitions. One call lists them all."""
+        found = files.matching(self.spark, f"{self.path}/write=*/*=*")
+        return {folder: list(paths) for folder, paths in itertools.groupby(found, lambda path: path.rpartition("/")[0])}
+
     def _current(self, writes: list[_Write]) -> dict[str, list[tuple[_Write, str]]]:
         """Per partition value ("" without partitions), the writes and paths that hold its rows."""
         current: dict[str, list[tuple[_Write, str]]] = {}
-        replaced: set[str] = set()
+        replaced, divided = set(), self._partition_folders() if writes else {}
         for write in reversed(writes):
-            for value, path in self._paths(write).items():
+            places = [(path.rpartition("=")[2], path) for path in divided.get(write.folder, ())]
+            undivided = self._linked_files(write) if write.kind == _LINK else [write.folder]
+            for value, path in places or [("", path) for path in undivided]:
                 if value not in replaced:
                     current.setdefault(value, []).append((write, path))
                 if write.kind == _PARTITIONS:
                     replaced.add(value)
-            if write.kind not in (_APPEND, _PARTITIONS):
+            if write.kind in (_CREATE, _REPLACE):
                 break
         return current
 
-    def _paths(self, write: _Write) -> dict[str, str]:
-        if write.kind == _LINK:
-            return {"": files.read_note(self.spark, f"{write.folder}/_LOCATION")}
-        folders = files.matching(self.spark, f"{write.folder}/*=*")
-        return {folder.rpartition("=")[2]: folder for folder in folders} or {"": write.folder}
-
-    def _read(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
-        current = self._current([write for write in writes if schema is None or write.kind != _CREATE])
-        paths = [path for parts in current.values() for _, path in parts]
-        reader = self.spark.read.option("basePath", self.path) if any(current) else self.spark.read
-        if schema is None:
-            if not paths:
-                raise FileNotFoundError(f"No finished table at {self.path}")
-            return reader.parquet(*paths).drop("write")
+    def _scan(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+        """Files inside and outside partitions are read apart, since Spark takes only one layout at a time."""
+        scans = []
+        for divided, options in [(True, {"basePath": self.path}), (False, {})]:
+            alike = [path for path in paths if bool(_PARTITION_FOLDER.search(path)) == divided]
+            reader = self.spark.read.options(**options)
+            if schema is not None and alike:
+                scans.append(reader.schema(schema).parquet(*alike))
+            elif any(files.data_files(self.spark, path) for path in alike):
+                scans.append(reader.parquet(*alike).drop("write", _APPENDED_BY))
+        if not scans:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        return union_all(scans)
+
+    def _read(self, schema: StructType | None, since: int = 0, partitions: Sequence[str] | None = None) -> DataFrame:
+        writes = self._writes(since)
+        wanted = [parts for value, parts in self._current(writes).items() if partitions is None or value in partitions]
+        paths = [path for parts in wanted for write, path in parts if schema is None or write.kind != _CREATE]
+        schema = self._scan(paths, None).schema if schema is None else schema
         if not paths:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
             return self.spark.range(0).limit(0).selectExpr(*nulls)
-        return reader.schema(schema).parquet(*paths).selectExpr(*schema.fieldNames())
+        if writes[0].first > since:
+            return self._scan(paths, schema).selectExpr(*schema.fieldNames())
+        rows = self._scan(paths, StructType(list(schema)).add(_APPENDED_BY, "integer"))
+        return rows.where(f"({_APPENDED_BY} <= {since}) IS NOT TRUE").selectExpr(*schema.fieldNames())
+
+    def _merge(self, paths: list[str], file_count: int, folder: str) -> None:
+        schema = self._scan(paths, None).schema if self.schema is None else self.schema
+        division = _PARTITION_FOLDER.findall(paths[0])
+        order = dict.fromkeys([*division, self.order_by or schema[0].name])
+        serial = r"try_cast(regexp_extract(_metadata.file_path, r'.*/write=(\d+)\.') AS INT)"
+        rows = self._scan(paths, StructType(list(schema)).add(_APPENDED_BY, "integer")).selectExpr(
+            *dict.fromkeys([*schema.fieldNames(), *division]), f"coalesce({_APPENDED_BY}, {serial}) AS {_APPENDED_BY}"
+        )
+        self._publish(rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order), division, folder)
 
     def _next_folder(self, kind: str, tag: str) -> str:
         if not _TAG.fullmatch(tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        number = 1 + max((write.number for write in self._attempts()), default=0)
-        folder = f"{self.path}/write={number:06d}.{kind}.{tag}".removesuffix(".")
-        self._own_folders[number] = files.OwnFolder(self.spark, folder)
+        serial = 1 + max((write.serial for write in self._attempts()), default=0)
+        folder = f"{self.path}/write={serial:06d}.{kind}.{tag}".removesuffix(".")
+        files.claim(self.spark, folder)
+        self._own_serials.add(serial)
         return folder
 
-    def _require_divided(self) -> None:
-        """Partitions can't be laid over rows that were written without them."""
-        undivided = self._current(self._writes()).get("", [])
-        if any(files.matching(self.spark, f"{path}/*.parquet") for _, path in undivided):
-            raise ValueError(f"{self.path} is not divided by {self.partition_by}; replace it as a whole first")
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows if self.partition_value is None else rows.withColumn(self.partition_by, self.partition_value)
+
+    def _publish(self, rows: DataFrame, division: list[str], folder: str) -> None:
+        writer = rows.write.partitionBy(division).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("append").parquet(folder)
+        self._announce()
+
+    def _announce(self) -> None:
+        root, _, name = self.path.rpartition("/")
+        if root in listeners:
+            listeners[root](name)
 
     def _write(self, kind: str, rows: DataFrame, tag: str, partitions: Iterable[str] = ()) -> DataFrame:
         write = self._tagged(tag)
         if write is None:
-            if self.partition_by and kind in (_APPEND, _PARTITIONS):
-                self._require_divided()
+            division = [self.partition_by] if self.partition_by and kind != _CREATE else []
+            if kind == _PARTITIONS and not self.is_divided():
+                raise ValueError(f"{self.path} is not divided by {self.partition_by}; replace it as a whole first")
             write = _Write.at(self._next_folder(kind, tag))
             for value in partitions:
                 files.make_folder(self.spark, f"{write.folder}/{self.partition_by}={value}")
-            writer = rows.write
-            if self.partition_by:
-                # Rebalancing gives each partition files of a useful size and splits large partitions.
-                writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("append").parquet(write.folder)
-        return self._read([write], rows.schema)
+            # Rebalancing gives each partition files of a useful size and splits large partitions.
+            laid_out = self._with_partition(rows).hint("rebalance", *division) if division else rows
+            if self.order_by:
+                laid_out = laid_out.sortWithinPartitions(*division, self.order_by)
+            self._publish(laid_out, division, write.folder)
+        return self._read(rows.schema, since=write.number - 1)
 
 
 @dataclass(frozen=True)
@@ -236,9 +344,9 @@ class Database:
     spark: SparkSession
     root: str
 
-    def table(self, name: str, schema: StructType | str | None = None, partition_by: str | None = None) -> Table:
-        """A handle on one table, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def table(self, name: str, schema: StructType | str | None = None, **layout: str | Column) -> Table:
+        """A handle on one table, whether or not it exists yet. ``Table`` explains the ``layout``."""
+        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
     def table_names(self) -> list[str]:
         """The tables that have at least one finished write."""

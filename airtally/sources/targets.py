@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import SparkSession
 
-from airtally.schemas import Source
+from airtally.functions.times import utc_month
+from airtally.schemas import BILLING, SOURCES, Source
 from airtally.sources.scratch import new_folder
 from airtally.sources.tables import Database, Table
 
@@ -36,5 +37,14 @@ def open_warehouse(spark: SparkSession) -> Database:
 
 
 def source_table(database: Database, source: Source) -> Table:
-    """The database's table for one kind of record."""
-    return database.table(source.table, source.schema)
+    """The database's table for one kind of record. Billing is divided by UTC month, and within it ordered by id."""
+    if source is not BILLING:
+        return database.table(source.table, source.schema)
+    month = utc_month("transaction_date")
+    return database.table(source.table, source.schema, partition_by="month", partition_value=month, order_by=source.key)
+
+
+def named_table(database: Database, name: str) -> Table:
+    """Any table by its name; a source table with its declared columns."""
+    source = next((source for source in SOURCES if source.table == name), None)
+    return source_table(database, source) if source else database.table(name)

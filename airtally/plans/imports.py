@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -12,18 +13,23 @@ from airtally.functions.totals import named
 from airtally.operators.frames import in_few_files, union_all
 from airtally.operators.skew import id_block
 from airtally.plans.incremental import stored_matches
-from airtally.schemas import BILLING, Source
+from airtally.schemas import BILLING, SOURCES, Source
 from airtally.session import concurrently
-from airtally.sources.records import ORIGIN, REJECT_SCHEMA, keep_first, read_records, rejected_records, valid_records
+from airtally.sources.records import (
+    LINE_BIT,
+    ORIGIN,
+    REJECT_SCHEMA,
+    keep_first,
+    read_records,
+    rejected_records,
+    valid_records,
+)
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database, Table
 from airtally.sources.targets import source_table
 
 T = TypeVar("T")
 
-# A line's bit in the mask of its block of 64 lines. Masks count distinct lines without shuffling each one.
-_LINE_BIT = "shiftleft(1L, INT(line_no & 63))"
-
 
 def rejects_table(database: Database, source: Source) -> Table:
     """Every invalid record delivered so far, with its text and the reason."""
@@ -60,6 +66,11 @@ def import_extract(database: Database, source: Source, lines: DataFrame, tag: st
     The table is created if it is missing. Stored rows never change, so importing the same files
     again appends nothing. Invalid records, and records whose id is taken, go to tables of their own.
     """
+    return import_records(database, source, keep_first(read_records(lines, source), source), tag)
+
+
+def import_records(database: Database, source: Source, firsts: DataFrame, tag: str = "") -> DataFrame:
+    """``import_extract`` for records that ``keep_first`` has already reduced to one per id."""
     table = source_table(database, source)
     table.create()
 
@@ -70,10 +81,14 @@ def import_extract(database: Database, source: Source, lines: DataFrame, tag: st
             rows = rows.join(already_stored_table(database, source).replace(taken), source.key, "left_anti")
         return table.append(rows, tag)
 
-    firsts = keep_first(read_records(lines, source), source)
     return accept_valid(firsts, rejects_table(database, source), append_new, tag)
 
 
+def import_all(database: Database, extracts: Mapping[str, DataFrame]) -> None:
+    """Import the extracts of all sources, given by source name, side by side."""
+    concurrently(database.spark, [partial(import_extract, database, one, extracts[one.name]) for one in SOURCES])
+
+
 def import_finished(database: Database, source: Source, tag: str) -> bool:
     """Whether the import with this tag has written everything."""
     return source_table(database, source).has_write(tag) and rejects_table(database, source).has_write(tag)
@@ -87,8 +102,8 @@ def import_summary(database: Database, source: Source, lines: DataFrame, appende
     """
     marked = union_all(
         [
-            lines.where("line_no <> 1").selectExpr(*ORIGIN, f"{_LINE_BIT} AS delivered"),
-            rejects_table(database, source).read().selectExpr(*ORIGIN, f"{_LINE_BIT} AS rejected"),
+            lines.where("line_no <> 1").selectExpr(*ORIGIN, f"{LINE_BIT} AS delivered"),
+            rejects_table(database, source).read().selectExpr(*ORIGIN, f"{LINE_BIT} AS rejected"),
         ]
     )
     line_counts = marked.groupBy("file_name", "delivered_at", id_block("line_no", bits=6)).agg(

@@ -2,33 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.totals import named
+from airtally.operators import skew
 from airtally.operators.frames import sum_by
-from airtally.operators.skew import fits_broadcast
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Table
 
+# The most blocks of ids that are looked at, and the most ranges that a scan is given to cover them.
+_ID_BLOCKS, _ID_RANGES = 4096, 32
 
-def stored_matches(table: Table, delivered: DataFrame, key: str) -> DataFrame:
-    """The stored rows that may share an id with the delivered ones, ready to be joined to them.
 
-    If few ids can match, the table is only scanned for them and neither side is shuffled. That is
-    usual even for a large delivery, since ids are issued in sequence and new ones lie above all that
-    are stored. Otherwise this is the whole table, for an ordinary shuffle join.
+def _id_ranges(delivered: DataFrame, key: str) -> tuple[list[tuple[int, int]], int]:
+    """A few ranges that cover all delivered ids and leave out the widest gaps between them; and their number."""
+    for bits in (12, 22, 32, 52):
+        by_block = delivered.groupBy(skew.id_block(key, bits))
+        blocks = sorted(
+            by_block.agg(*named(low=f"min({key})", high=f"max({key})", ids="count(*)")).take(_ID_BLOCKS + 1)
+        )
+        if len(blocks) <= _ID_BLOCKS:
+            break
+    widest = sorted(
+        range(1, len(blocks)), key=lambda after: blocks[after - 1].high - blocks[after].low
+    )[: _ID_RANGES - 1]
+    cuts = pairwise([0, *sorted(widest), len(blocks)]) if blocks else ()
+    return [(blocks[first].low, blocks[end - 1].high) for first, end in cuts], sum(block.ids for block in blocks)
+
+
+def rows_matching(stored: DataFrame, delivered: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """The stored rows that may share an id with the delivered ones, and whether those ids are few enough to broadcast.
+
+    The scan gets the ranges of the delivered ids. Since ids are issued in sequence, Parquet's statistics
+    then let it skip most of history. Few enough ids also pick out their rows exactly, without a shuffle.
+    """
+    ranges, count = _id_ranges(delivered, key)
+    near = stored.where(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in ranges) or "false")
+    if count > skew.BROADCAST_ROWS:
+        return near, False
+    return near.join(F.broadcast(delivered.select(key)), key, "left_semi"), True
+
+
+def stored_matches(
+    table: Table, delivered: DataFrame, key: str, one_per_id: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The table's ``rows_matching`` the delivered ones, ready to be joined to them: broadcast if there are few.
+
+    For a table that can hold an id many times, ``one_per_id`` must reduce its rows first.
     """
-    stored, ids = table.read(), delivered.select(key)
     if table.is_new():
-        return stored
-    if not fits_broadcast(ids):
-        (highest,) = stored.select(F.max(key)).first()
-        ids = ids.where(F.col(key) <= highest)
-        if not fits_broadcast(ids):
-            return stored
-    return F.broadcast(stored.join(F.broadcast(ids), key, "left_semi"))
+        return one_per_id(table.read())
+    matches, few = rows_matching(table.read(), delivered, key)
+    return F.broadcast(one_per_id(matches)) if few else one_per_id(matches)
+
+
+def without_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The rows that agree with none of ``stored_keys`` in its columns. Few enough keys spare the rows a shuffle."""
+    return rows.join(skew.broadcast_if_few(stored_keys), stored_keys.columns, "left_anti")
 
 
 def add_to_totals(table: Table, changes: DataFrame, keys: Sequence[str], tag: str, keep: str = "true") -> None:

@@ -6,59 +6,76 @@ before it joins, and publishes its result in one write, so a stop leaves the old
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.plans.imports import accept_valid, rejects_table, standardized
-from airtally.schemas import BILLING, CUSTOMERS, Source
+from airtally.plans.incremental import stored_matches, without_keys
+from airtally.schemas import BILLING, CUSTOMERS
 from airtally.sources.records import keep_last, keep_latest_transactions, read_records
+from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database
 from airtally.sources.targets import source_table
 
 
-def _merge(stored: DataFrame, delivered: DataFrame, source: Source, wins: str, won: str, lost: str) -> DataFrame:
-    """One row per id with its ``action``. ``wins`` compares the structs ``delivered`` and ``stored``."""
-    values = f"struct({', '.join(source.value_columns)})"
-    action = f"""
+def merge_customers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Customers after each has taken over its one delivered record: inserted, updated or unchanged."""
+    values = f"struct({', '.join(CUSTOMERS.value_columns)})"
+    action = """
         CASE WHEN stored IS NULL THEN 'inserted'
-             WHEN delivered IS NOT NULL AND {wins} THEN '{won}'
-             ELSE '{lost}' END"""
+             WHEN delivered IS NOT NULL AND NOT (delivered <=> stored) THEN 'updated'
+             ELSE 'unchanged' END"""
     return (
-        stored.selectExpr(source.key, f"{values} AS stored")
-        .join(delivered.selectExpr(source.key, f"{values} AS delivered"), source.key, "full")
-        .selectExpr("*", f"{action} AS action")
-        .selectExpr(
-            source.key,
-            *[f"IF(action = '{lost}', stored.{name}, delivered.{name}) AS {name}" for name in source.value_columns],
-            "action",
-        )
+        stored.selectExpr("customer_id", f"{values} AS stored")
+        .join(delivered.selectExpr("customer_id", f"{values} AS delivered"), "customer_id", "full")
+        .selectExpr("customer_id", "coalesce(delivered, stored) AS merged", f"{action} AS action")
+        .select("customer_id", "merged.*", "action")
     )
 
 
-def merge_customers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Customers after each has taken over its one delivered record: inserted, updated or unchanged."""
-    return _merge(stored, delivered, CUSTOMERS, "NOT (delivered <=> stored)", won="updated", lost="unchanged")
+def upsert_customers(database: Database, lines: DataFrame) -> DataFrame:
+    """Merge each customer's last valid record into the table, and return it with each row's ``action``."""
+    table, records = source_table(database, CUSTOMERS), keep_last(read_records(lines, CUSTOMERS), CUSTOMERS)
+    return accept_valid(
+        records, rejects_table(database, CUSTOMERS), lambda valid: table.replace(merge_customers(table.read(), valid))
+    )
 
 
-def merge_billing(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Transactions by the later record, the delivered one if dates are equal: inserted, replaced or kept."""
-    at_least_as_late = "delivered.transaction_date >= stored.transaction_date"
-    return _merge(stored, standardized(delivered, BILLING), BILLING, at_least_as_late, won="replaced", lost="kept")
+def billing_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered transactions that are ``inserted``, or have ``replaced`` a row with no later ``stored_date``."""
+    return (
+        standardized(delivered, BILLING)
+        .join(stored.selectExpr("transaction_id", "transaction_date AS stored_date"), "transaction_id", "left")
+        .where("stored_date IS NULL OR transaction_date >= stored_date")
+        .selectExpr("*", "IF(stored_date IS NULL, 'inserted', 'replaced') AS action")
+    )
 
 
-def _upsert(database: Database, source: Source, records: DataFrame, merge: Callable[..., DataFrame]) -> DataFrame:
-    table = source_table(database, source)
-    return accept_valid(
-        records, rejects_table(database, source), lambda valid: table.replace(merge(table.read(), valid))
-    )
+def upsert_billing(database: Database, lines: DataFrame) -> DataFrame:
+    """Merge each transaction's latest valid record into the table, and return it with each row's ``action``.
 
+    Only the months that gain or lose a row are rewritten. A table that still holds linked files is written
+    whole, once, which divides it.
+    """
+    table = source_table(database, BILLING)
 
-def upsert_customers(database: Database, lines: DataFrame) -> DataFrame:
-    """Merge each customer's last valid record into the table, and return it with each row's ``action``."""
-    return _upsert(database, CUSTOMERS, keep_last(read_records(lines, CUSTOMERS), CUSTOMERS), merge_customers)
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("action", F.lit("kept"))
 
+    def merge(valid: DataFrame) -> DataFrame:
+        with temporarily(billing_changes(stored_matches(table, valid, BILLING.key), valid)) as changes:
+            replaced = changes.where("action = 'replaced'").select(BILLING.key)
 
-def upsert_billing(database: Database, lines: DataFrame) -> DataFrame:
-    """Merge each transaction's latest valid record into the table, and return it with each row's ``action``."""
-    return _upsert(database, BILLING, keep_latest_transactions(read_records(lines, BILLING)), merge_billing)
+            def merged(stored: DataFrame) -> DataFrame:
+                return kept(without_keys(stored, replaced)).unionByName(changes.drop("stored_date"))
+
+            if not table.is_divided():
+                return table.replace(merged(table.read()))
+            dates = changes.selectExpr(
+                "explode(array_compact(array(transaction_date, stored_date))) AS transaction_date"
+            )
+            touched = table.partitions_of(dates)
+            untouched = table.read([month for month in table.partitions() if month not in touched])
+            return table.replace_partitions(merged(table.read(touched)), touched).unionByName(kept(untouched))
+
+    return accept_valid(keep_latest_transactions(read_records(lines, BILLING)), rejects_table(database, BILLING), merge)

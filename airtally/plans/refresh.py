@@ -2,12 +2,14 @@
 
 A refreshed table's latest write is tagged with the versions of the source tables that it covers.
 A refresh reads only the rows appended after those versions and moves the tag forward in the same
-write, so repeating it, or stopping it halfway, counts nothing twice. If a source has been changed
-other than by appending, or the table has no such tag, the table is rebuilt.
+write, so repeating it, or stopping it halfway, counts nothing twice. After a merge, monthly revenue
+is worked out again for the months it changed. If a source has changed in any other way, or the table has
+no such tag or was built under other rules, the table is rebuilt.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,27 +27,31 @@ from airtally.sources.targets import source_table
 # Totals of every customer id seen, known or not, in a form to which more activity can be added.
 TOTALS_TABLE = "customer_totals"
 
-_COVERS = "covers"
-
 
 class _Backlog:
     """What a derived table has not yet taken in from its source tables."""
 
-    def __init__(self, derived: Table, database: Database, sources: Sequence[Source]):
+    def __init__(self, derived: Table, database: Database, sources: Sequence[Source], rules: Rules | None = None):
+        self._prefix = f"covers{zlib.crc32(repr(rules).encode()):08x}" if rules else "covers"
         self.tables = [source_table(database, source).pinned() for source in sources]
-        self.tag = "-".join([_COVERS, *(str(table.version()) for table in self.tables)])
+        self.tag = "-".join([self._prefix, *(str(table.version()) for table in self.tables)])
         self._covered = derived.last_tag()
 
     def is_empty(self) -> bool:
         return self._covered == self.tag
 
-    def appended(self) -> list[DataFrame] | None:
-        """The new rows of each source; None if only a rebuild can catch up."""
+    def _versions(self) -> list[int]:
         prefix, *versions = self._covered.split("-")
-        if prefix != _COVERS:
-            return None
-        rows = [table.appended_since(int(version)) for table, version in zip(self.tables, versions)]
-        return None if any(new is None for new in rows) else rows
+        return [int(version) for version in versions] if prefix == self._prefix else []
+
+    def appended(self) -> list[DataFrame] | None:
+        """The new rows of each source; None if adding rows is not enough to catch up."""
+        rows = [table.appended_since(version) for table, version in zip(self.tables, self._versions())]
+        return None if not rows or any(new is None for new in rows) else rows
+
+    def changed_partitions(self) -> list[str] | None:
+        """The changed partitions of the first source; None if only a rebuild can catch up."""
+        return self.tables[0].partitions_changed_since(self._versions()[0]) if self._versions() else None
 
     def everything(self) -> list[DataFrame]:
         """All rows of each source, for a rebuild."""
@@ -63,6 +69,8 @@ def refresh_monthly_revenue(database: Database, warehouse: Database) -> DataFram
     if not backlog.is_empty():
         if appended := backlog.appended():
             add_to_totals(table, marts.monthly_revenue(*appended), ["customer_id", "month"], backlog.tag)
+        elif (months := backlog.changed_partitions()) is not None:
+            table.replace_partitions(marts.monthly_revenue(backlog.tables[0].read(months)), months, backlog.tag)
         else:
             table.replace(marts.monthly_revenue(*backlog.everything()), backlog.tag)
     written = table.partitions(since=before)
@@ -103,7 +111,7 @@ def _combined(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _refresh_totals(database: Database, warehouse: Database, rules: Rules) -> DataFrame:
     table = warehouse.table(TOTALS_TABLE)
-    backlog = _Backlog(table, database, [BILLING, SESSIONS])
+    backlog = _Backlog(table, database, [BILLING, SESSIONS], rules)
     if backlog.is_empty():
         return table.read()
     if appended := backlog.appended():
@@ -118,7 +126,7 @@ def refresh_user_analytics(database: Database, warehouse: Database, rules: Rules
     no customer record yet, so a record that arrives late is credited with what went before it.
     """
     table = warehouse.table(marts.ANALYTICS_TABLE)
-    backlog = _Backlog(table, database, SOURCES)
+    backlog = _Backlog(table, database, SOURCES, rules)
     if backlog.is_empty():
         return table.read()
 

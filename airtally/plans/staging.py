@@ -11,6 +11,7 @@ from airtally.activity import timed_sessions
 from airtally.functions.text import HOME_COUNTRY, lower_case, title_case
 from airtally.functions.times import elapsed_seconds
 from airtally.functions.totals import named
+from airtally.operators.dedup import last_per_key
 from airtally.operators.frames import union_all
 from airtally.schemas import BILLING, CUSTOMERS, SESSIONS
 from airtally.session import concurrently
@@ -25,10 +26,24 @@ def clean_customers(customers: DataFrame, default_country: str = HOME_COUNTRY) -
     return cased.fillna({"country": default_country})
 
 
+def latest_transactions(billing: DataFrame) -> DataFrame:
+    """One row per transaction of any table with the billing columns, however often an id is repeated.
+
+    The latest date wins, then the highest amount, then the highest customer id; null ranks lowest.
+    """
+    return last_per_key(billing, ["transaction_id"], ["transaction_date", "amount", "customer_id"])
+
+
+def deduplicate_billing(warehouse: Database, billing: DataFrame) -> DataFrame:
+    """Replace the cleaned billing table with the ``latest_transactions`` of a stored table, and return it."""
+    columns = billing.select("transaction_id", "customer_id", "amount", "transaction_date")
+    return warehouse.table(CLEANED_BILLING_TABLE).replace(clean_billing(latest_transactions(columns)))
+
+
 def clean_billing(transactions: DataFrame) -> DataFrame:
     """Transactions without their currency, and with 0 for a missing amount.
 
-    Takes one row per transaction, as the source table holds and as ``keep_latest_transactions`` leaves.
+    Takes one row per transaction, as the source table holds and as ``latest_transactions`` leaves.
     """
     kept = transactions.select("transaction_id", "customer_id", "amount", "transaction_date")
     return kept.fillna(0, ["amount"])

@@ -14,38 +14,43 @@ from airtally.sources.tables import Database
 
 HISTORY_TABLE = "customer_history"
 
+# What every delivery said of each customer, changed or not. A late file can make an unchanged state matter.
+STATES_TABLE = "customer_states"
+
 _TRACKED = ("name", "email", "country")
 
 
-def first_versions(customers: DataFrame) -> DataFrame:
+def first_states(customers: DataFrame) -> DataFrame:
     """Stored customers as the beginning of their history, valid from the sign-up."""
     return customers.selectExpr("customer_id", *_TRACKED, "created_at AS valid_from")
 
 
-def apply_deliveries(history: DataFrame, records: DataFrame) -> DataFrame:
-    """The history with a new version wherever a delivery differs from the state just before it.
+def with_deliveries(states: DataFrame, records: DataFrame) -> DataFrame:
+    """The states, with one for each customer and delivery among ``records``.
 
-    A delivery is all records with one ``delivered_at``; in it a customer's last valid record counts,
-    which leaves a customer no more states than there are deliveries. Versions keep the origin of the
-    record that opened them, so a delivery that is applied again falls into its old place and adds nothing.
+    A delivery is all records with one ``delivered_at``; in it a customer's last valid record counts. States
+    keep the origin of their record, so a delivery that is applied again or late falls into its proper place.
     """
     delivered = valid_records(records).selectExpr("customer_id", *_TRACKED, *ORIGIN, "delivered_at AS valid_from")
-    candidates = union_all([delivered, history]).select(*delivered.columns)
+    candidates = union_all([delivered, states]).select(*delivered.columns)
+    return last_per_key(candidates, ["customer_id", "delivered_at"], FILE_ORDER)
+
+
+def versions(states: DataFrame) -> DataFrame:
+    """One numbered version for a customer's first state, and for each that differs from the one just before."""
     in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("delivered_at"))
     values = F.struct(*_TRACKED)
     return (
-        last_per_key(candidates, ["customer_id", "delivered_at"], FILE_ORDER)
-        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
+        states.withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
         .where("NOT unchanged")
         .select("*", *named(version=F.row_number().over(in_order), valid_to=F.lead("valid_from").over(in_order)))
-        .selectExpr(
-            "customer_id", "version", *_TRACKED, "valid_from", "valid_to", "valid_to IS NULL AS is_current", *ORIGIN
-        )
+        .selectExpr("customer_id", "version", *_TRACKED, "valid_from", "valid_to", "valid_to IS NULL AS is_current")
     )
 
 
 def update_history(warehouse: Database, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Apply delivered customer lines to the history table, which begins with ``customers`` if it is missing."""
-    table = warehouse.table(HISTORY_TABLE)
-    history = table.read() if table.exists() else first_versions(customers)
-    return table.replace(apply_deliveries(history, read_records(lines, CUSTOMERS))).drop(*ORIGIN)
+    """Apply delivered lines, in any order, to the history, which begins with ``customers`` if it is missing."""
+    table = warehouse.table(STATES_TABLE)
+    known = table.read() if table.exists() else first_states(customers)
+    states = table.replace(with_deliveries(known, read_records(lines, CUSTOMERS)))
+    return warehouse.table(HISTORY_TABLE).replace(versions(states))

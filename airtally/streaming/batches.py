@@ -2,32 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.sources.tables import Table
+from airtally.sources import files
+from airtally.sources.tables import Database, Table
 
 # An update takes a micro-batch and the tag that its writes must carry.
 Update = Callable[[DataFrame, str], None]
 
 
+class StreamStateError(Exception):
+    """A stream's table was built in a way that the stream can't go on from."""
+
+
+def state_of(table: Table) -> Database:
+    """Where the stream behind a table keeps its other tables.
+
+    Like the checkpoint, they lie inside that table's folder, so that all are kept, moved or dropped together.
+    """
+    return Database(table.spark, f"{table.path}/state")
+
+
+def stream_id(table: Table, parameters: Mapping[str, object]) -> str:
+    """A name for the stream behind a table, which is stored with its parameters on the first start."""
+    note, wanted = f"{table.path}/_checkpoint/parameters", {name: str(value) for name, value in parameters.items()}
+    if not files.matching(table.spark, note):
+        if table.exists() or state_of(table).table_names():
+            raise StreamStateError(
+                f"{table.path} has rows but no checkpoint of its stream; drop the folder to rebuild it"
+            )
+        files.write_note(table.spark, note, json.dumps({"id": uuid.uuid4().hex[:12], "parameters": wanted}))
+    stored = json.loads(files.read_note(table.spark, note))
+    if stored["parameters"] != wanted:
+        raise StreamStateError(
+            f"{table.path} was built with {stored['parameters']}, not {wanted}; drop the folder to rebuild it"
+        )
+    return stored["id"]
+
+
 def keep_current(
-    tables: Sequence[Table], stream: DataFrame, update: Update, every: str | None, output_mode: str = "append"
+    tables: Sequence[Table],
+    stream: DataFrame,
+    update: Update,
+    every: str | None,
+    output_mode: str = "append",
+    **parameters: object,
 ) -> StreamingQuery:
-    """Start a query that updates ``tables`` from ``stream``.
+    """Start a query that updates the first of ``tables``, and the others as its state, from ``stream``.
 
     It runs ``every`` interval, such as ``"15 minutes"``, or without one until it has caught up.
     After a stop Spark replays the unfinished batch under the same number, and so with the same tag,
-    which makes the tables skip the writes they already have. The checkpoint lies inside the first
-    table's folder, so that the two are kept, moved or dropped together.
+    which makes the tables skip the writes they already have. The ``parameters`` on which the tables'
+    contents depend must be those of the first start.
     """
+    name = stream_id(tables[0], parameters)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         for table in tables:
             table.remove_own_superseded()
-        update(batch, f"batch{batch_id}")
+        update(batch, f"{name}-batch{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

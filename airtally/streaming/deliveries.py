@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -13,22 +14,24 @@ from airtally.activity import timed_sessions, with_customer
 from airtally.functions.rules import STANDARD_RULES, Rules
 from airtally.functions.times import utc_date, utc_month
 from airtally.functions.totals import named, sum_or_zero
-from airtally.operators.frames import in_few_files
+from airtally.operators.frames import in_few_files, union_all
 from airtally.operators.skew import Lookup
 from airtally.plans.imports import accept_valid, rejects_table
-from airtally.plans.incremental import add_to_totals, stored_matches
+from airtally.plans.incremental import add_to_totals, stored_matches, without_keys
 from airtally.plans.marts import MONTHLY_REVENUE_SCHEMA, with_session_type
 from airtally.schemas import BILLING, EXTRACT_SCHEMA, SESSIONS, Source
 from airtally.sources import records
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database, Table
-from airtally.streaming.batches import Update, keep_current
+from airtally.streaming.batches import Update, keep_current, state_of
 
 # The fields are in the order in which one billing record beats another.
 _BILLING_RECORD = (
     "struct<transaction_date timestamp, file_name string, line_no bigint, customer_id bigint, amount decimal(10,2)>"
 )
 
+log = logging.getLogger(__name__)
+
 
 def sessions_table(warehouse: Database) -> Table:
     """One bucketed row per session, with the line it came from, divided by the day its id first came."""
@@ -36,7 +39,7 @@ def sessions_table(warehouse: Database) -> Table:
         session_id bigint, customer_id bigint, data_used_mb decimal(10,2), start_time timestamp,
         end_time timestamp, session_duration_sec bigint, session_type string,
         file_name string, line_no bigint, first_delivered date"""
-    return warehouse.table("live_sessions", schema, partition_by="first_delivered")
+    return warehouse.table("live_sessions", schema, partition_by="first_delivered", order_by="session_id")
 
 
 def monthly_revenue_table(warehouse: Database) -> Table:
@@ -44,6 +47,20 @@ def monthly_revenue_table(warehouse: Database) -> Table:
     return warehouse.table("live_monthly_revenue", MONTHLY_REVENUE_SCHEMA, partition_by="month")
 
 
+def _waiting_lines(table: Table) -> Table:
+    return state_of(table).table("lines_without_header", EXTRACT_SCHEMA)
+
+
+def stream_rejects(warehouse: Database, source: Source) -> DataFrame:
+    """The lines that the source's stream has not taken in: invalid ones, and those whose header has not come.
+
+    The latter show as ``bad_header``, as a batch import would report them, until it does come.
+    """
+    table = sessions_table(warehouse) if source is SESSIONS else monthly_revenue_table(warehouse)
+    waiting = _waiting_lines(table).read().distinct().withColumn("reason", F.lit("bad_header"))
+    return union_all([rejects_table(warehouse, source).read(), waiting])
+
+
 def _follow_records(
     lines: DataFrame,
     source: Source,
@@ -52,14 +69,15 @@ def _follow_records(
     warehouse: Database,
     table: Table,
     every: str | None,
+    **parameters: object,
 ) -> StreamingQuery:
     """Hand ``update`` the valid records that ``keep`` leaves of each batch, and set the invalid ones aside.
 
     A line can't be read until the header of its file has come, so it waits in a table until then.
     That table is written last: a batch that is replayed finds the same lines waiting as before.
     """
-    layouts = warehouse.table(f"live_{source.name}_layouts", records.LAYOUT_SCHEMA)
-    waiting = warehouse.table(f"live_{source.name}_without_header", EXTRACT_SCHEMA)
+    layouts = state_of(table).table("layouts", records.LAYOUT_SCHEMA)
+    waiting = _waiting_lines(table)
 
     def read_batch(batch: DataFrame, tag: str) -> None:
         if waiting.has_write(tag):
@@ -71,9 +89,10 @@ def _follow_records(
         )
         kept = keep(records.parse_lines(bound.where("has_header"), source))
         accept_valid(kept, rejects_table(warehouse, source), lambda valid: update(valid, tag), tag)
-        waiting.replace(bound.where("has_header IS NULL").select(*batch.columns), tag)
+        if left := waiting.replace(bound.where("has_header IS NULL").select(*batch.columns), tag).count():
+            log.warning("%d %s lines are waiting for the header of their file", left, source.name)
 
-    return keep_current([table, waiting], lines, read_batch, every)
+    return keep_current([table, waiting], lines, read_batch, every, **parameters)
 
 
 def start_session_import(
@@ -99,13 +118,18 @@ def start_session_import(
         with temporarily(in_few_files(delivered.join(stored, "session_id"))) as repeats:
             earlier = repeats.where("struct(file_name, line_no) < stored_from").select(*columns)
             if touched := table.partitions_of(earlier):
-                others = table.read(touched).join(earlier, "session_id", "left_anti")
+                others = without_keys(table.read(touched), earlier.select("session_id"))
                 table.replace_partitions(others.unionByName(earlier), touched)
             new = delivered.join(repeats, "session_id", "left_anti")
             table.append(new.withColumn("first_delivered", utc_date("delivered_at")).select(*columns))
 
     keep = partial(records.keep_first, source=SESSIONS)
-    return _follow_records(lines, SESSIONS, keep, update, warehouse, table, every)
+    return _follow_records(lines, SESSIONS, keep, update, warehouse, table, every, rules=rules)
+
+
+def latest_entries(ledger: DataFrame) -> DataFrame:
+    """For each transaction, the one record that counts now and that a later one would make ``superseded``."""
+    return ledger.groupBy("transaction_id").agg(*named(superseded="max(record)"))
 
 
 def start_monthly_revenue(lines: DataFrame, warehouse: Database, every: str | None = None) -> StreamingQuery:
@@ -115,15 +139,13 @@ def start_monthly_revenue(lines: DataFrame, warehouse: Database, every: str | No
     that this supersedes. The batch's entries are then booked: the new records in, the old ones out.
     """
     revenue = monthly_revenue_table(warehouse)
-    ledger = warehouse.table(
-        "live_billing_ledger", f"transaction_id bigint, record {_BILLING_RECORD}, superseded {_BILLING_RECORD}"
-    )
+    entry = f"transaction_id bigint, record {_BILLING_RECORD}, superseded {_BILLING_RECORD}"
+    ledger = state_of(revenue).table("ledger", entry, order_by="transaction_id")
     fields = ledger.schema["record"].dataType.fieldNames()
 
     def update(valid: DataFrame, tag: str) -> None:
         delivered = valid.select("transaction_id", *named(record=F.struct(*fields)))
-        stored = stored_matches(ledger, delivered, "transaction_id")
-        counted = stored.groupBy("transaction_id").agg(*named(superseded="max(record)"))
+        counted = stored_matches(ledger, delivered, "transaction_id", latest_entries)
         compared = delivered.join(counted, "transaction_id", "left")
         entries = ledger.append(compared.where("superseded IS NULL OR record > superseded"), tag)
 

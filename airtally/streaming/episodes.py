@@ -13,12 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.activity import activity, started_sessions, with_customer
 from airtally.functions.times import DAY, MINUTE, utc_month
 from airtally.functions.totals import TOTAL_TYPE
+from airtally.operators.frames import union_all
 from airtally.operators.intervals import instants_to_intervals, merge_intervals
+from airtally.operators.skew import broadcast_if_few
+from airtally.plans.incremental import without_keys
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database, Table
-from airtally.streaming.batches import keep_current
+from airtally.streaming.batches import keep_current, state_of
 
 _CUSTOMER = ["customer_id"]
+_BURST_KEY = ["customer_id", "first_start"]
 _BURST_SUMS = ["sessions", "data_mb"]
 
 
@@ -42,14 +46,15 @@ def start_usage_bursts(
     """Keep ``bursts_table`` current. A start more than ``pause_minutes`` after the last opens a new burst.
 
     A batch can't touch a burst that ended more than a pause before its earliest session, so the
-    months before that are neither read nor written.
+    months before that are not read. Only the batch's customers are merged again, and only the months that
+    gain or lose a burst are written.
     """
     table = bursts_table(warehouse)
     pause = pause_minutes * MINUTE
 
-    def bursts(intervals: DataFrame) -> DataFrame:
+    def bursts(intervals: DataFrame, *more_sums: str) -> DataFrame:
         return (
-            merge_intervals(intervals, _CUSTOMER, pause, _BURST_SUMS)
+            merge_intervals(intervals, _CUSTOMER, pause, [*_BURST_SUMS, *more_sums])
             .withColumnsRenamed({"first_at": "first_start", "last_at": "last_start"})
             .withColumn("month", utc_month("last_start"))
         )
@@ -66,10 +71,17 @@ def start_usage_bursts(
             earliest = utc_month(f"timestamp_micros(unix_micros(min(first_at)) - {pause})")
             (reach,) = new.select(earliest.cast("string")).first()
             stored = table.read().where(F.col("month") >= F.lit(reach).cast("date"))
-            old = stored.selectExpr("customer_id", "first_start AS first_at", "last_start AS last_at", *_BURST_SUMS)
-            table.replace_partitions(bursts(old.unionByName(new)), table.partitions_of(stored), tag)
+            theirs = stored.join(broadcast_if_few(new.select(*_CUSTOMER).distinct()), _CUSTOMER, "left_semi")
+            old = theirs.selectExpr("*", "first_start AS first_at", "last_start AS last_at", "0L AS new_parts")
+            parts = union_all([old, new.selectExpr("*", "1L AS new_parts")])
+            with temporarily(bursts(parts, "new_parts")) as merged:
+                changed = merged.where("new_parts > 0").drop("new_parts")
+                with temporarily(theirs.join(merged.where("new_parts = 0"), _BURST_KEY, "left_anti")) as absorbed:
+                    months = table.partitions_of(changed.unionByName(absorbed))
+                    others = without_keys(table.read(months), absorbed.select(*_BURST_KEY))
+                    table.replace_partitions(others.unionByName(changed), months, tag)
 
-    return keep_current([table], sessions, update, every)
+    return keep_current([table], sessions, update, every, pause_minutes=pause_minutes)
 
 
 def _silences(spells: DataFrame, longer_than: int) -> DataFrame:
@@ -93,7 +105,7 @@ def start_inactivity_alerts(
     Every batch moves the clock for all customers, so the alerts are derived anew from the spells.
     """
     alerts = inactivity_alerts_table(warehouse)
-    spells = warehouse.table("live_active_spells", "customer_id bigint, first_at timestamp, last_at timestamp")
+    spells = state_of(alerts).table("active_spells", "customer_id bigint, first_at timestamp, last_at timestamp")
     silence = silent_days * DAY
 
     def update(batch: DataFrame, tag: str) -> None:
@@ -102,4 +114,4 @@ def start_inactivity_alerts(
         alerts.replace(_silences(merged, silence), tag)
 
     instants = activity(billing, sessions).select("customer_id", "occurred_at")
-    return keep_current([alerts, spells], instants, update, every)
+    return keep_current([alerts, spells], instants, update, every, silent_days=silent_days)

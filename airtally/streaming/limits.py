@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.activity import started_sessions, with_customer
 from airtally.functions.times import utc_month
-from airtally.functions.totals import named
-from airtally.operators.skew import condense_heavy, fits_broadcast, heavy_rows, salt
+from airtally.functions.totals import named, sum_or_zero
+from airtally.operators.skew import Lookup, heavy_rows, reduce_in_slices, salt
+from airtally.plans.incremental import add_to_totals, without_keys
+from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database, Table
-from airtally.streaming.batches import keep_current
+from airtally.streaming.batches import keep_current, state_of
 
 _KEYS = ["customer_id", "month"]
 
@@ -32,24 +34,24 @@ def _up_to_limit(sessions: DataFrame, group: list[str], limit_mb: int) -> DataFr
     return used.where(f"used_mb - data_used_mb <= {limit_mb}")
 
 
-def _worth_logging(batch: DataFrame, limit_mb: int) -> DataFrame:
-    """The batch without the sessions of very busy customers that lie beyond the limit.
-
-    More sessions only move an alert earlier, so what is beyond the limit in any part of a month is
-    beyond it for good. The parts are many salted slices, then a few, and then the batch's whole month.
-    Each passes on at most one session per hundredth of a megabyte of the limit, and one more.
-    """
-    metered = started_sessions(batch).select(
-        "customer_id", "session_id", "started_at", "data_used_mb", *named(month=utc_month("started_at"))
-    )
-    step = partial(_up_to_limit, limit_mb=limit_mb)
-    slices = [salt(batch, "session_id"), F.expr("pmod(xxhash64(session_id), 32)"), F.col("month")]
-    return condense_heavy(metered, _KEYS, step, heavy_rows(batch, "customer_id"), slices).drop("used_mb")
+def session_log(warehouse: Database) -> Table:
+    """Every metered session that the alerts' stream has seen, divided by month and ordered by customer."""
+    schema = "customer_id bigint, session_id bigint, started_at timestamp, data_used_mb decimal(10,2), month date"
+    state = state_of(usage_alerts_table(warehouse))
+    return state.table("metered_sessions", schema, partition_by="month", order_by="customer_id")
 
 
 def _crossings(sessions: DataFrame, limit_mb: int) -> DataFrame:
+    """The alert of each customer and month that has one.
+
+    More sessions only move an alert earlier, so what is beyond the limit in any part of a month is beyond it
+    in the whole. A very busy customer's month is therefore cut down in many salted slices and then in a few,
+    each of which passes on at most one session per hundredth of a megabyte of the limit, and one more.
+    """
+    step, heavy = partial(_up_to_limit, limit_mb=limit_mb), heavy_rows(sessions, "customer_id")
+    slices = [salt(sessions, "session_id"), F.expr("pmod(xxhash64(session_id), 32)")]
     return (
-        _up_to_limit(sessions, _KEYS, limit_mb)
+        reduce_in_slices(sessions, _KEYS, step, heavy, slices)
         .where(f"used_mb > {limit_mb}")
         .selectExpr(*_KEYS, "session_id", "started_at AS crossed_at", "used_mb AS data_mb_at_alert")
     )
@@ -60,25 +62,28 @@ def start_usage_alerts(
 ) -> StreamingQuery:
     """Keep ``usage_alerts_table`` at the first session with which a month's data exceeds ``limit_mb``.
 
-    A late session can move an alert earlier, so sessions are appended to a log, from which the alerts
-    of a batch's months are worked out again; for a small batch, only those of its customers.
+    A late session can move an alert earlier, so all sessions are appended to a log. Running totals tell which
+    of a batch's customers and months are above the limit, and only their logged sessions are put in order.
     """
-    alerts = usage_alerts_table(warehouse)
-    log = warehouse.table(
-        "live_metered_sessions",
-        "customer_id bigint, session_id bigint, started_at timestamp, data_used_mb decimal(10,2), month date",
-        partition_by="month",
+    alerts, log = usage_alerts_table(warehouse), session_log(warehouse)
+    totals = state_of(alerts).table(
+        "totals", "customer_id bigint, month date, data_mb decimal(20,2)", partition_by="month"
     )
+    key = f"struct({', '.join(_KEYS)}) AS customer_month"
 
     def update(batch: DataFrame, tag: str) -> None:
-        added = log.append(_worth_logging(batch, limit_mb), tag)
-        months, customers = log.partitions_of(added), added.select("customer_id")
-        logged = log.read(months)
-        if not alerts.is_new() and fits_broadcast(customers):
-            logged = logged.join(F.broadcast(customers), "customer_id", "left_semi")
-        crossings = _crossings(logged, limit_mb)
-        unchanged = alerts.read(months).join(crossings, _KEYS, "left_anti")
-        alerts.replace_partitions(unchanged.unionByName(crossings), months, tag)
+        metered = started_sessions(batch).withColumn("month", utc_month("started_at"))
+        added = log.append(metered.select(*log.schema.fieldNames()), tag)
+        used = added.groupBy(*_KEYS).agg(*named(data_mb=sum_or_zero("data_used_mb")))
+        add_to_totals(totals, used, _KEYS, tag)
+        above = totals.read(log.partitions_of(added)).where(f"data_mb > {limit_mb}")
+        with temporarily(above.join(used, _KEYS, "left_semi").select(*_KEYS)) as due:
+            months = alerts.partitions_of(due)
+            logged = Lookup(due.selectExpr(key), "customer_month", due.count()).attach(
+                log.read(months).selectExpr("*", key), spread_by="session_id", how="inner"
+            )
+            unchanged = without_keys(alerts.read(months), due)
+            alerts.replace_partitions(unchanged.unionByName(_crossings(logged, limit_mb)), months, tag)
 
     used_data = with_customer(sessions).where("data_used_mb > 0").drop("end_time")
-    return keep_current([alerts], used_data, update, every)
+    return keep_current([alerts, totals], used_data, update, every, limit_mb=limit_mb)

@@ -15,7 +15,7 @@ from airtally.operators.skew import Lookup
 from airtally.plans.incremental import add_to_totals
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database, Table
-from airtally.streaming.batches import keep_current
+from airtally.streaming.batches import keep_current, stream_id
 
 UNKNOWN_COUNTRY = "Unknown"
 
@@ -44,8 +44,8 @@ def start_hourly_usage(
 ) -> StreamingQuery:
     """Add arriving sessions to ``hourly_usage_table``. A session failed unless it ended after it began."""
     table = hourly_usage_table(warehouse)
-    countries = Lookup(
-        customers.select("customer_id", "country").fillna({"country": HOME_COUNTRY}), "customer_id", customers.count()
+    countries = Lookup.with_text(
+        customers.select("customer_id", "country").fillna({"country": HOME_COUNTRY}), "customer_id", "country"
     )
 
     def update(batch: DataFrame, tag: str) -> None:
@@ -98,6 +98,7 @@ def start_customer_status(
             table.replace(labelled(joined.selectExpr("customer_id", *latest)), tag)
 
     if not table.exists():
+        stream_id(table, {"rules": rules})
         table.replace(labelled(customers.select("customer_id").join(table.read(), "customer_id", "left").fillna(0)))
 
     events = union_all(
@@ -118,4 +119,4 @@ def start_customer_status(
             )
         )
     )
-    return keep_current([table], running, update, every, output_mode="update")
+    return keep_current([table], running, update, every, output_mode="update", rules=rules)

@@ -1,8 +1,8 @@
 """The load on the network as a whole.
 
 These measures count what is open or active over time. Each adds up the changes at the two ends of a
-span, period by period and in parallel, and then takes a running sum over one row per day or hour.
-A span therefore costs the same however long it is.
+span, period by period and in parallel, and then takes a running sum over the days or hours in which
+anything changes. The periods between those are filled in afterwards, again in parallel.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from airtally.activity import completed_sessions, started_sessions, with_customer
 from airtally.functions.times import DAY, HOUR, SECOND, period_number, utc_date
 from airtally.functions.totals import named
-from airtally.operators.periods import distinct_periods, fill_gaps
+from airtally.operators.periods import distinct_periods, expand_spans, fill_gaps
 
 
 def daily_active_customers(sessions: DataFrame) -> DataFrame:
@@ -94,20 +94,24 @@ def hourly_load(sessions: DataFrame) -> DataFrame:
         )
     )
     so_far = "OVER (ORDER BY hour)"
-    before = "OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        fill_gaps(by_hour, "hour", after=f"sum(opened - closed) {so_far} > 0")
-        .fillna(0)
+    changes = (
+        by_hour.fillna(0)
         .selectExpr(
             "*",
-            f"coalesce(sum(opened) {before} - sum(closed) {so_far}, 0) AS spanning",
-            f"coalesce(DOUBLE(sum(opened_mb) {before} - sum(closed_mb) {so_far}), 0) AS spanning_mb",
+            f"sum(opened - closed) {so_far} AS open",
+            f"sum(opened_mb) {so_far} - sum(closed_mb) {so_far} AS open_mb",
         )
+        .selectExpr("*", f"IF(open > 0, lead(hour) {so_far} - 1, hour) AS unchanged_until")
+    )
+    # In the hour of a change, the sessions that open in it count by their ends, not yet as spanning it.
+    return (
+        expand_spans(changes, "hour", "unchanged_until", "covered")
+        .selectExpr("*", "IF(covered = hour, open - opened, open) AS spanning")
         .selectExpr(
-            f"timestamp_micros(hour * {HOUR}) AS hour_start",
-            "end_sessions + spanning AS sessions",
-            f"end_micros / {SECOND} + spanning * {HOUR // SECOND} AS busy_seconds",
-            "end_mb + spanning_mb AS data_mb",
+            f"timestamp_micros(covered * {HOUR}) AS hour_start",
+            "IF(covered = hour, end_sessions, 0) + spanning AS sessions",
+            f"IF(covered = hour, end_micros / {SECOND}, 0) + spanning * {HOUR // SECOND} AS busy_seconds",
+            "IF(covered = hour, end_mb + DOUBLE(open_mb - opened_mb), DOUBLE(open_mb)) AS data_mb",
         )
     )
 
@@ -136,23 +140,28 @@ def _highest_point(changes: DataFrame, period: str) -> DataFrame:
 def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     """The most sessions open at once on each UTC day, and the first instant at which that many were.
 
-    Starts and ends are netted per instant, then condensed per hour and per day. A day's peak is its
-    highest point, unless as many sessions were carried over its midnight and stayed open for a while.
+    Starts and ends are netted per instant, then condensed per second, hour and day, so no group is larger
+    than the million instants of a second. A day's peak is its highest point, unless as many sessions were carried
+    over its midnight and stayed open for a while.
     """
-    instants = (
+    changes = (
         completed_sessions(sessions)
         .selectExpr("posexplode(array(started_at, ended_at)) AS (side, first_at)")
         .groupBy("first_at")
         .agg(*named(net="sum(IF(side = 0, 1, -1))"))
-        .select("*", *named(rise="net", rise_at="first_at", hour=period_number("first_at", HOUR)))
+        .select("*", *named(rise="net", rise_at="first_at"))
+    )
+    for period, length in {"second": SECOND, "hour": HOUR, "day": DAY}.items():
+        changes = _highest_point(changes.withColumn(period, period_number("first_at", length)), period)
+    days = changes.selectExpr("*", "sum(net) OVER (ORDER BY day) AS open").selectExpr(
+        "*", "IF(open > 0, lead(day) OVER (ORDER BY day) - 1, day) AS unchanged_until"
     )
-    hours = _highest_point(instants, "hour")
-    days = _highest_point(hours.withColumn("day", period_number("first_at", DAY)), "day")
     return (
-        fill_gaps(days, "day", after="sum(net) OVER (ORDER BY day) > 0")
-        .fillna(0, ["net"])
-        .selectExpr("*", "sum(net) OVER (ORDER BY day) - net AS carried", f"timestamp_micros(day * {DAY}) AS midnight")
-        .selectExpr("*", "first_at IS NULL OR (first_at > midnight AND rise <= 0) AS at_midnight")
+        expand_spans(days, "day", "unchanged_until", "covered")
+        .selectExpr(
+            "*", "IF(covered = day, open - net, open) AS carried", f"timestamp_micros(covered * {DAY}) AS midnight"
+        )
+        .selectExpr("*", "covered > day OR (first_at > midnight AND rise <= 0) AS at_midnight")
         .select(
             *named(
                 usage_date=utc_date("midnight"),

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.totals import named
+from airtally.session import shuffle_partitions
+
+# The most periods that one row is expanded into at once.
+_PERIODS_PER_CHUNK = 4096
 
 
 def distinct_periods(rows: DataFrame, key: str, period: str) -> DataFrame:
@@ -25,24 +29,35 @@ def distinct_periods(rows: DataFrame, key: str, period: str) -> DataFrame:
     )
 
 
-def fill_gaps(
-    rows: DataFrame, period: str, keys: Sequence[str] = (), through: int | None = None, after: str = "true"
-) -> DataFrame:
+def fill_gaps(rows: DataFrame, period: str, keys: Sequence[str] = (), through: int | None = None) -> DataFrame:
     """Add a row of nulls for each whole number missing between a key's lowest and highest ``period``.
 
     ``rows`` has one row per key and period, so a key's rows are bounded by the calendar. With
-    ``through``, every key's series continues up to that period. With ``after``, only the gaps that
-    follow a row meeting this condition are filled.
+    ``through``, every key's series continues up to that period.
     """
     following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
     last = F.coalesce(following - 1, F.col(period) if through is None else F.lit(through))
     measures = [column for column in rows.columns if column != period and column not in keys]
     return (
-        rows.withColumns({"gap_end": last, "wanted": F.expr(after)})
-        .selectExpr("*", f"explode(sequence({period}, IF(wanted, gap_end, {period}))) AS filled")
+        rows.withColumn("gap_end", last)
+        .selectExpr("*", f"explode(sequence({period}, gap_end)) AS filled")
         .selectExpr(
             *keys,
             f"filled AS {period}",
             *[f"IF(filled = {period}, {measure}, NULL) AS {measure}" for measure in measures],
         )
     )
+
+
+def expand_spans(rows: DataFrame, first: str, last: str, period: str) -> DataFrame:
+    """Repeat each row for every ``period`` from its ``first`` to its ``last``.
+
+    Spans are cut into chunks that are dealt out before they are expanded, so one of thousands of years
+    is made by many tasks.
+    """
+    chunks = rows.selectExpr("*", f"explode(sequence({first}, {last}, {_PERIODS_PER_CHUNK})) AS chunk")
+    return (
+        chunks.repartition(shuffle_partitions(rows.sparkSession), "chunk")
+        .selectExpr("*", f"explode(sequence(chunk, least(chunk + {_PERIODS_PER_CHUNK - 1}, {last}))) AS {period}")
+        .drop("chunk")
+    )

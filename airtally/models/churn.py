@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -38,9 +38,9 @@ def _active(histories: DataFrame) -> DataFrame:
 
 
 def _scored(model: LogisticRegressionModel | None, histories: DataFrame) -> DataFrame:
-    """Add ``churn_probability``. It is one half where there was nobody to fit a model on."""
+    """Add ``churn_probability``. It is null where there was nobody to fit a model on."""
     if model is None:
-        return histories.selectExpr("*", "0.5D AS churn_probability")
+        return histories.selectExpr("*", "DOUBLE(NULL) AS churn_probability")
     predicted = model.transform(histories.withColumn("features", feature_vector(FEATURES)))
     return predicted.withColumn("churn_probability", vector_to_array("probability")[1])
 
@@ -73,15 +73,17 @@ def train_churn_model(
 ) -> DataFrame:
     """Fit on who fell silent after ``cutoff``, save the model with its held-out quality, and score everyone.
 
-    Covers the customers who were active in the 90 days before the cutoff.
+    Covers the customers who were active in the 90 days before the cutoff. With nobody to train on,
+    no model is saved and they all get one half.
     """
     histories = _active(customer_histories(customers, billing, sessions, cutoff, CHURN_DAYS))
     with temporarily(histories.selectExpr("*", "later_activity = 0 AS churned")) as examples:
         model = _fit(examples.where("NOT held_out"))
         scored = _scored(model, examples).select("customer_id", "held_out", "churned", "churn_probability")
-        predictions = warehouse.table(PREDICTIONS_TABLE).replace(scored)
+        predictions = warehouse.table(PREDICTIONS_TABLE).replace(scored.fillna({"churn_probability": 0.5}))
     if model is not None:
-        save_model(warehouse, MODEL_NAME, model, _quality(predictions.where("held_out")))
+        quality = _quality(predictions.where("held_out"))
+        save_model(warehouse, MODEL_NAME, model, quality, cutoff + timedelta(CHURN_DAYS))
     return predictions
 
 
@@ -97,11 +99,12 @@ def score_churn(
 
     ``revenue_at_risk`` is that probability times the revenue of those 90 days. It tells whom a
     retention offer is worth the most for, which is rarely the customer most likely to leave.
+    Without a model the probability is null, and so is the revenue at risk of anyone who has revenue.
     """
     return _scored(model, _active(customer_histories(customers, billing, sessions, as_of))).selectExpr(
         "customer_id",
         "days_since_activity",
         "revenue_90d",
         "churn_probability",
-        "churn_probability * greatest(revenue_90d, 0) AS revenue_at_risk",
+        "IF(revenue_90d > 0, churn_probability * revenue_90d, 0) AS revenue_at_risk",
     )

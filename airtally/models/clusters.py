@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from airtally.functions.totals import named
 from airtally.models.examples import damped, feature_vector
 from airtally.models.store import model_path, save_model
+from airtally.operators.ordered import in_total_order
 from airtally.sources.scratch import temporarily
 from airtally.sources.tables import Database
 
@@ -28,9 +32,54 @@ def _assigned(model: PipelineModel, analytics: DataFrame) -> DataFrame:
     return model.transform(_points(analytics)).select("customer_id", *MEASURES, "cluster")
 
 
+def _groups(points: DataFrame, *keys: str) -> list[Row]:
+    """Each of a few groups' ``centre``, and its points' total squared ``distance`` from that."""
+    axes = [f"position[{axis}]" for axis in range(len(MEASURES))]
+    centre = f"array({', '.join(f'avg({axis})' for axis in axes)})"
+    distance = f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in axes)})"
+    placed = points.withColumn("position", vector_to_array("features"))
+    return placed.groupBy(*keys).agg(*named(centre=centre, distance=distance)).orderBy(*keys).collect()
+
+
+def _distance(groups: list[Row]) -> float:
+    return sum(group.distance for group in groups)
+
+
+def _best_cut(points: DataFrame, clusters: int) -> list[Row]:
+    """The tightest groups among those that cut the customers, sorted by one measure, into near-equal parts."""
+    count = points.count()
+    size, larger = divmod(count, clusters)
+    part = f"IF(rank < {larger * (size + 1)}, rank DIV {size + 1}, (rank - {larger}) DIV {max(size, 1)})"
+    by_measure = points.selectExpr(
+        "customer_id", "features", f"posexplode(array({', '.join(MEASURES)})) AS (measure, value)"
+    )
+    with in_total_order(by_measure, "measure", "value", "customer_id") as ordered:
+        groups = _groups(ordered.selectExpr("*", f"place % {count} AS rank", f"{part} AS part"), "measure", "part")
+    return min(([one for one in groups if one.measure == measure] for measure in range(len(MEASURES))), key=_distance)
+
+
+def _centred_on(spark: SparkSession, groups: list[Row]) -> KMeansModel:
+    """A model with these groups' centres. K-means takes no starting centres, but finds k points as they are."""
+    centres = F.explode(F.array(*(F.lit(group.centre) for group in groups))).alias("centre")
+    points = spark.range(1).select(centres).select(array_to_vector(F.col("centre")).alias("features"))
+    return KMeans(k=max(len(groups), 2), initMode="random", maxIter=1, predictionCol="cluster").fit(points)
+
+
+def _refined(points: DataFrame, groups: list[Row]) -> tuple[KMeansModel, float]:
+    """Move centres to the means of their nearest points while that helps. No step adds to the distance."""
+    while True:
+        model, before = _centred_on(points.sparkSession, groups), _distance(groups)
+        groups = _groups(model.transform(points), "cluster")
+        if _distance(groups) >= 0.99 * before:
+            return model, _distance(groups)
+
+
 def train_clusters(warehouse: Database, analytics: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Run k-means on the standardized logarithms of four totals, and save the scaling and the centres.
 
+    K-means can settle on groups that are looser than simply cutting the customers along one measure. If it
+    does, it starts again from the best such cut, so the result is never worse than any of them.
+
     If no two customers differ there is nothing to learn: no model is saved and all are in cluster 0.
     """
     table = warehouse.table(CLUSTERS_TABLE)
@@ -38,11 +87,14 @@ def train_clusters(warehouse: Database, analytics: DataFrame, clusters: int = 5,
         (points_differ,) = totals.selectExpr(f"min({_COORDINATES}) < max({_COORDINATES})").first()
         if not points_differ:
             return table.replace(totals.selectExpr("*", "0 AS cluster"))
-        scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-        k_means = KMeans(k=clusters, seed=seed, initSteps=4, tol=0.01, maxIter=50, predictionCol="cluster")
-        model = Pipeline(stages=[scaler, k_means]).fit(_points(totals))
-        summary = model.stages[-1].summary
-        save_model(warehouse, MODEL_NAME, model, {"squared_distance": summary.trainingCost, "passes": summary.numIter})
+        scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(_points(totals))
+        points = scaler.transform(_points(totals))
+        k_means = KMeans(k=clusters, seed=seed, initSteps=4, tol=0.01, maxIter=50, predictionCol="cluster").fit(points)
+        distance, cut = k_means.summary.trainingCost, _best_cut(points, clusters)
+        if _distance(cut) < distance:
+            k_means, distance = _refined(points, cut)
+        model = PipelineModel([scaler, k_means])
+        save_model(warehouse, MODEL_NAME, model, {"squared_distance": distance, "best_cut_distance": _distance(cut)})
         return table.replace(_assigned(model, totals))
 
 

@@ -16,9 +16,6 @@ from airtally.functions.totals import named, sum_or_zero
 # One customer in five is kept out of training, to measure the models on.
 HELD_OUT = "customer_id % 5 = 0"
 
-# Nothing is learned from silences longer than this; it also stands for "never".
-_LONGEST_SILENCE_DAYS = 365
-
 _SPANS = {"30d": (1, 30), "prev_30d": (31, 60), "90d": (1, 90)}
 
 
@@ -28,7 +25,8 @@ def customer_histories(
     """Per customer, measures of the time before ``cutoff``, in one pass over the activity.
 
     Only ``later_activity`` and ``later_revenue`` look beyond it, by ``horizon_days`` days.
-    ``held_out`` marks the customers that training must leave alone.
+    ``held_out`` marks the customers that training must leave alone. The days since the last activity or
+    payment are null for a customer who has never had one.
     """
     past = "days_ago > 0"
     spans = {span: f"days_ago BETWEEN {first} AND {last}" for span, (first, last) in _SPANS.items()}
@@ -45,8 +43,8 @@ def customer_histories(
         later_revenue=sum_or_zero("amount", f"NOT {past}"),
     )
     silences = {
-        "days_since_activity": f"least(min(days_ago) FILTER (WHERE {past}), {_LONGEST_SILENCE_DAYS})",
-        "days_since_payment": f"least(min(days_ago) FILTER (WHERE is_payment AND {past}), {_LONGEST_SILENCE_DAYS})",
+        "days_since_activity": f"min(days_ago) FILTER (WHERE {past})",
+        "days_since_payment": f"min(days_ago) FILTER (WHERE is_payment AND {past})",
     }
     history = (
         activity_around(billing, sessions, cutoff, horizon_days)
@@ -58,7 +56,6 @@ def customer_histories(
         account_ages(customers, cutoff)
         .join(history, "customer_id", "left")
         .fillna(0, list(counts))
-        .fillna(_LONGEST_SILENCE_DAYS, list(silences))
         .withColumn("held_out", F.expr(HELD_OUT))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -19,11 +19,13 @@ HORIZON_DAYS = 90
 
 # Near 1 for a customer who has just been active and near 0 after two silent months. What a customer
 # used to pay matters only as far as they are still around, so those features are multiplied by it.
-_PRESENCE = "exp(-days_since_activity / 20)"
+_PRESENCE = "coalesce(exp(-days_since_activity / 20), 0)"
 _HABITS = tuple(map(damped, ("payments_90d", "payments_lifetime", "revenue_lifetime")))
 
 FEATURES = (
     _PRESENCE,
+    "days_since_activity IS NULL",
+    "days_since_payment IS NULL",
     *_HABITS,
     *(f"{_PRESENCE} * {habit}" for habit in _HABITS),
     *map(damped, ("account_age_days", "days_since_activity", "days_since_payment")),
@@ -78,7 +80,7 @@ def train_revenue_forecast(
             training.select(*named(features=feature_vector(FEATURES), label=damped("actual_revenue")))
         )
         predictions = table.replace(_predicted(model, examples).select(*columns, "predicted_revenue"))
-    save_model(warehouse, MODEL_NAME, model, _errors(predictions.where("held_out")))
+    save_model(warehouse, MODEL_NAME, model, _errors(predictions.where("held_out")), cutoff + timedelta(HORIZON_DAYS))
     return predictions
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.churn import CHURN_DAYS, DEFAULT_AS_OF, DEFAULT_CUTOFF
 from airtally.models import churn, clusters, forecast, outliers
-from airtally.models.store import has_model
+from airtally.models.store import has_model, has_seen_beyond
 from airtally.plans.marts import user_analytics
 from airtally.sources.inputs import Inputs
+from airtally.sources.scratch import new_folder
+from airtally.sources.tables import Database
 from airtally.sources.targets import open_warehouse
 
 
@@ -26,8 +28,11 @@ def churn_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOF
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Score the customers active at a date with the saved churn model, training one if there is none."""
+    """Score the customers active at a date with the saved churn model, or a new one if that knows later days."""
     warehouse, sources = open_warehouse(spark), Inputs(spark, data_dir).all_stored()
+    if has_model(warehouse, churn.MODEL_NAME) and has_seen_beyond(warehouse, churn.MODEL_NAME, as_of):
+        # The model for an earlier date is trained on the side, so that the saved one stays current.
+        warehouse = Database(spark, new_folder(spark, "warehouse"))
     if not has_model(warehouse, churn.MODEL_NAME):
         churn.train_churn_model(warehouse, *sources, cutoff=as_of - timedelta(CHURN_DAYS))
     model = churn.saved_churn_model(warehouse) if has_model(warehouse, churn.MODEL_NAME) else None

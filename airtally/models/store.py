@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import functions as F
@@ -19,11 +20,21 @@ def report_table(warehouse: Database, name: str) -> Table:
     return warehouse.table(f"{name}_report")
 
 
-def save_model(warehouse: Database, name: str, model: MLWritable, figures: Mapping[str, float | None]) -> None:
-    """Save a model beside the earlier ones. It becomes the current one when its report is written."""
+def save_model(
+    warehouse: Database,
+    name: str,
+    model: MLWritable,
+    figures: Mapping[str, float | None],
+    outcomes_until: date | None = None,
+) -> None:
+    """Save a model beside the earlier ones. It becomes the current one when its report is written.
+
+    A model that predicts has learned from what happened before the day ``outcomes_until``.
+    """
     folder = f"models/{name}/{uuid.uuid4().hex}"
     model.save(f"{warehouse.root}/{folder}")
     columns = [F.lit(value).cast("double").alias(figure) for figure, value in figures.items()]
+    columns.append(F.lit(outcomes_until).cast("date").alias("outcomes_until"))
     report = warehouse.spark.range(1, numPartitions=1).select(F.lit(folder).alias("model_folder"), *columns)
     report_table(warehouse, name).replace(report)
     log.info("Saved %s in %s: %s", name, folder, dict(figures))
@@ -34,6 +45,12 @@ def has_model(warehouse: Database, name: str) -> bool:
     return report_table(warehouse, name).exists()
 
 
+def has_seen_beyond(warehouse: Database, name: str, as_of: date) -> bool:
+    """Whether the current model of this name learned from what happened on that date or after it."""
+    until = report_table(warehouse, name).read().first().asDict().get("outcomes_until")
+    return until is not None and until > as_of
+
+
 def model_path(warehouse: Database, name: str) -> str:
     """Where the current model of this name is saved."""
     return f"{warehouse.root}/{report_table(warehouse, name).read().first().model_folder}"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.totals import named
 from airtally.operators.skew import reduce_in_slices, salt
+from airtally.sources.scratch import materialize, temporarily
 
 # Values are ranked in bands that each span about a tenth of a percent.
 _BANDS_PER_E_FOLD = 1024
@@ -80,12 +82,13 @@ def with_lower_median(rows: DataFrame, key: str, value: str, heavy: Column | Non
     )
     if heavy is None:
         return ordinary
+    busy = materialize(rows.where(heavy))
     medians = (
-        value_ranks(rows.where(heavy), value, [key])
+        value_ranks(busy, value, [key])
         .where(f"{middle} BETWEEN below + 1 AND below + ties")
         .selectExpr(key, "total", f"{value} AS median")
     )
-    return ordinary.unionByName(rows.where(heavy).join(F.broadcast(medians), key))
+    return ordinary.unionByName(busy.join(F.broadcast(medians), key))
 
 
 def neighbour_pairs(
@@ -121,3 +124,18 @@ def neighbour_pairs(
     unpaired = rows.withColumns({"previous": unknown, "settled": unknown})
     paired = reduce_in_slices(unpaired, [*keys, "settled"], pair_up, heavy, slices)
     return paired.where(condition).drop("settled")
+
+
+@contextmanager
+def in_total_order(rows: DataFrame, *order: str) -> Iterator[DataFrame]:
+    """The rows with their ``place`` from 0 in a unique order, for the ``with`` block.
+
+    Each task numbers its own range of the order. Only the ranges' sizes are added up in sequence.
+    """
+    numbered = rows.orderBy(*order).select(
+        "*", *named(part="spark_partition_id()", serial="monotonically_increasing_id()")
+    )
+    with temporarily(numbered) as stored:
+        parts = stored.groupBy("part").agg(*named(size="count(*)", last_serial="max(serial)"))
+        shifts = parts.selectExpr("part", "sum(size) OVER (ORDER BY part) - last_serial - 1 AS shift")
+        yield stored.join(F.broadcast(shifts), "part").selectExpr(*rows.columns, "serial + shift AS place")

@@ -13,7 +13,7 @@ from airtally.functions.totals import named, sum_or_zero
 from airtally.operators.skew import Lookup
 from airtally.schemas import BILLING, FILE_ORDER, SESSIONS, Source
 from airtally.sources.records import ORIGIN, keep_first, rejected_records, valid_records
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import materialize, temporarily
 
 QUARANTINE_TABLE = "extract_rejects"
 
@@ -27,18 +27,16 @@ def rejects(records: DataFrame, source: Source) -> DataFrame:
 def duplicate_keys(records: DataFrame, source: Source) -> DataFrame:
     """The ids with several valid records. ``versions`` is 1 if these are exact copies.
 
-    ``last_differs`` tells whether an import, which keeps the first record, misses a change. Counting
-    distinct values is costly, so a pass over the ids alone first finds the few that need it.
+    ``last_differs`` tells whether an import, which keeps the first record, misses a change. The lines are
+    parsed once. Counting distinct values is costly, so a pass over the ids alone first finds the few that need it.
     """
-    valid = valid_records(records).selectExpr(
-        f"{source.key} AS record_id", *FILE_ORDER, f"struct({', '.join(source.value_columns)}) AS content"
-    )
-    repeated = Lookup.of(valid.groupBy("record_id").count().where("count > 1").drop("count"), "record_id")
+    content = f"struct({', '.join(source.value_columns)}) AS content"
+    with temporarily(valid_records(records).selectExpr(f"{source.key} AS record_id", *FILE_ORDER, content)) as valid:
+        ids = Lookup.of(valid.groupBy("record_id").count().where("count > 1").drop("count"), "record_id")
+        repeated = materialize(ids.attach(valid, spread_by="line_no", how="inner").distinct())
     in_file_order = f"struct({', '.join(FILE_ORDER)}, content)"
     return (
-        repeated.attach(valid, spread_by="line_no", how="inner")
-        .distinct()
-        .groupBy(*named(source=f"'{source.name}'"), "record_id")
+        repeated.groupBy(*named(source=f"'{source.name}'"), "record_id")
         .agg(
             *named(
                 records="count(*)",

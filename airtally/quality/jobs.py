@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.frames import union_all
 from airtally.plans.marts import ANALYTICS_TABLE, user_analytics
-from airtally.quality import defects, deliveries, profile, reconciliation
+from airtally.quality import defects, deliveries, gate, profile, reconciliation
 from airtally.schemas import BILLING, SESSIONS, SOURCES, Source
 from airtally.session import concurrently
 from airtally.sources.inputs import Inputs
@@ -32,6 +33,11 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_warehouse(spark).table(deliveries.QUARANTINE_TABLE).replace(rejects)
 
 
+def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every delivered file, and say whether a run on them would be refused."""
+    return gate.judge_delivery(Inputs(spark, data_dir).extracts())
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids delivered more than once, and tell exact copies from conflicting records."""
     return _check_extracts(Inputs(spark, data_dir), deliveries.duplicate_keys)
@@ -53,10 +59,10 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(profile.profile_table(inputs.stored(source), source.table) for source in SOURCES)
 
 
-def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Flag days with far fewer or more records than that weekday usually has, as outages and lost files cause."""
     inputs = Inputs(spark, data_dir)
-    return profile.daily_volumes(inputs.billing, inputs.sessions)
+    return profile.daily_volumes(inputs.billing, inputs.sessions, as_of)
 
 
 def session_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from airtally.activity import started_sessions
@@ -10,6 +12,7 @@ from airtally.functions.totals import named
 from airtally.operators.frames import union_all
 from airtally.operators.periods import fill_gaps
 from airtally.schemas import BILLING, SESSIONS
+from airtally.sources.scratch import materialize
 
 # A day's count must also miss the usual one by this many standard deviations of a Poisson count,
 # so that chance alone raises no finding where counts are small.
@@ -43,12 +46,16 @@ def profile_table(rows: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def daily_volumes(billing: DataFrame, sessions: DataFrame, weeks: int = 5, factor: int = 2) -> DataFrame:
+def daily_volumes(
+    billing: DataFrame, sessions: DataFrame, as_of: date | None = None, weeks: int = 5, factor: int = 2
+) -> DataFrame:
     """Each source's records per UTC day, against the median of that weekday in the ``weeks`` weeks before.
 
     ``finding`` is 'drop' or 'surge' where the two differ by more than ``factor``, and otherwise null.
     A drop means an outage or a lost file, which leaves no invalid record behind and makes customers look
-    as if they had gone quiet. Days without any record get a row too.
+    as if they had gone quiet. A surge means unusual traffic, or records logged again under new ids.
+    Days without any record get a row too, up to the last day of either source or the day before ``as_of``,
+    whichever is later. So an outage that is still going on shows.
     """
     events = union_all(
         [
@@ -57,13 +64,16 @@ def daily_volumes(billing: DataFrame, sessions: DataFrame, weeks: int = 5, facto
         ]
     )
     by_day = events.groupBy("source", *named(day=period_number("occurred_at", DAY))).agg(*named(records="count(*)"))
+    by_day = materialize(by_day)
+    yesterday = f"unix_date(DATE'{as_of.isoformat()}') - 1" if as_of else "NULL"
+    (last_day,) = by_day.selectExpr(f"greatest(max(day), {yesterday})").first()
     same_weekday = f"PARTITION BY source, pmod(day, 7) ORDER BY day ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
     finding = f"""
         CASE WHEN abs(records - usual_records) <= {_DEVIATIONS} * sqrt(greatest(records, usual_records)) THEN NULL
              WHEN records * {factor} < usual_records THEN 'drop'
              WHEN records > usual_records * {factor} THEN 'surge' END"""
     return (
-        fill_gaps(by_day, "day", ["source"])
+        fill_gaps(by_day, "day", ["source"], through=last_day)
         .fillna(0, ["records"])
         .selectExpr(
             "source",

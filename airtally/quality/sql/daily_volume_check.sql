@@ -3,8 +3,8 @@ WITH events AS (
     SELECT 'billing' AS source, transaction_date::DATE AS event_date, transaction_id AS id FROM @billing()
     UNION ALL SELECT 'sessions', started_at::DATE, session_id FROM @sessions() WHERE started_at IS NOT NULL
 ), calendar AS (
-    SELECT source, unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS event_date
-    FROM events GROUP BY source
+    SELECT source, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS event_date
+    FROM (SELECT source, min(event_date) AS first_day, max(max(event_date)) OVER () AS last_day FROM events GROUP BY source)
 ), days AS (
     SELECT source, event_date, count(id) AS records
     FROM calendar LEFT JOIN events USING (source, event_date) GROUP BY ALL

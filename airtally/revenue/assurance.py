@@ -10,7 +10,8 @@ from airtally.functions.times import HOUR, month_number, utc_month
 from airtally.functions.totals import TOTAL_TYPE, named, sum_or_zero
 from airtally.operators.frames import union_all
 from airtally.operators.ordered import top_per_key
-from airtally.operators.skew import condense_heavy, heavy_rows, reduce_in_slices, time_slices
+from airtally.operators.skew import condense_heavy, heavy_rows, time_slices
+from airtally.sources.scratch import materialize
 
 
 def unbilled_usage_spells(billing: DataFrame, sessions: DataFrame, min_months: int = 2) -> DataFrame:
@@ -103,9 +104,11 @@ def usage_per_payment(billing: DataFrame, sessions: DataFrame) -> DataFrame:
     *within_hour, hour = time_slices("occurred_at", "transaction_id", "session_id")
     busy = heavy_rows(union_all([billing, sessions]), "customer_id")
     if busy is not None:
-        flood = heavy_rows(events.where(busy), "customer_id", f"unix_micros(occurred_at) DIV {HOUR}")
-        events = condense_heavy(events, keys, _credit_payments, flood, within_hour)
-    credited = reduce_in_slices(events, keys, _credit_payments, busy, [hour])
+        heavy = materialize(events.where(busy))
+        flood = heavy_rows(heavy, "customer_id", f"unix_micros(occurred_at) DIV {HOUR}")
+        heavy = condense_heavy(heavy, keys, _credit_payments, flood, within_hour)
+        events = union_all([events.where(~busy), condense_heavy(heavy, keys, _credit_payments, F.lit(True), [hour])])
+    credited = _credit_payments(events, keys)
 
     return credited.where("transaction_id IS NOT NULL").selectExpr(
         "transaction_id",

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.churn import DEFAULT_AS_OF
-from airtally.revenue import assurance, rankings, trends
+from airtally.revenue import assurance, currencies, rankings, restatements, trends
+from airtally.schemas import BILLING
 from airtally.sources.inputs import Inputs
+from airtally.sources.records import read_records
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,18 @@ def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.revenue_by_currency(Inputs(spark, data_dir).billing)
 
 
+def revenue_in_home_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every customer's monthly revenue to NGN at daily rates, and show whose value segment changes."""
+    inputs = Inputs(spark, data_dir)
+    return currencies.revenue_in_home_currency(inputs.billing, inputs.exchange_rates)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each billing delivery changes the monthly revenue reported before it."""
+    inputs = Inputs(spark, data_dir)
+    return restatements.revenue_restatements(inputs.billing, read_records(inputs.extract(BILLING), BILLING))
+
+
 def top_customers_by_month(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Report every month's highest-revenue customers, with the place each held the month before."""
     inputs = Inputs(spark, data_dir)

@@ -8,21 +8,28 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.catalog import jobs
 from airtally.models import churn, clusters, forecast
-from airtally.plans import full_job, staging
+from airtally.models.store import has_seen_beyond
+from airtally.operators.frames import union_all
+from airtally.plans import full_job, maintenance, staging
+from airtally.plans.imports import import_summary, rejects_table
 from airtally.plans.marts import ANALYTICS_TABLE, build_marts, user_analytics
+from airtally.plans.periods import transactions_between
+from airtally.quality.gate import DeliveryRefused, require_files, require_usable
 from airtally.reports import customers
-from airtally.schemas import SOURCES
+from airtally.schemas import BILLING, SESSIONS, SOURCES
 from airtally.session import start_session
-from airtally.sources import jdbc
+from airtally.sources import jdbc, views
 from airtally.sources.csv_files import picked_up
 from airtally.sources.inputs import Inputs
+from airtally.sources.tables import Database
 from airtally.sources.targets import DATABASE_VARIABLE, WAREHOUSE_VARIABLE, open_database, open_warehouse
+from airtally.streaming.deliveries import stream_rejects
 
 REPORTS = {
     "top_customers": customers.top_customers,
@@ -32,15 +39,23 @@ REPORTS = {
     "segment_country_summary": customers.segment_country_summary,
 }
 
+log = logging.getLogger(__name__)
+
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     database, warehouse = open_database(spark), open_warehouse(spark)
-    with ExitStack() as files:
-        extracts = {
-            source.name: files.enter_context(picked_up(spark, getattr(options, source.name)))
-            for source in full_job.pending_imports(database, options.run_id, options.stop_after)
-        }
-        full_job.run(database, warehouse, extracts, options.run_id, options.cleaned, options.stop_after)
+    sources = full_job.pending_imports(database, options.run_id, options.stop_after)
+    paths = {source.name: getattr(options, source.name) for source in sources}
+    with ExitStack() as pickup:
+        if options.gate:
+            require_files(spark, paths)
+        extracts = {name: pickup.enter_context(picked_up(spark, path)) for name, path in paths.items()}
+        if options.gate and extracts:
+            require_usable(extracts)
+        appended = full_job.run(database, warehouse, extracts, options.run_id, options.cleaned, options.stop_after)
+        if sources:
+            summaries = (import_summary(database, one, extracts[one.name], appended[one.name]) for one in sources)
+            union_all(summaries).show(truncate=False)
     return staging.row_counts(full_job.finished_tables(database, warehouse))
 
 
@@ -60,15 +75,46 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return open_warehouse(spark).table(options.name).read()
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return views.run_sql(open_database(spark), open_warehouse(spark), options.statement)
+
+
+def _period(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return transactions_between(open_database(spark), options.start, options.end)
+
+
+def _dedup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = open_warehouse(spark)
+    return staging.deduplicate_billing(warehouse, warehouse.table(options.name).read())
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    def analytics(folder: str) -> DataFrame:
+        table = Database(spark, folder).table(ANALYTICS_TABLE)
+        return table.read() if table.exists() else spark.read.parquet(folder)
+
+    return customers.analytics_changes(analytics(options.old), analytics(options.new))
+
+
+def _rejects(spark: SparkSession, _options: argparse.Namespace) -> DataFrame:
+    imported = [(source, "import", rejects_table(open_database(spark), source).read()) for source in SOURCES]
+    streamed = [(source, "stream", stream_rejects(open_warehouse(spark), source)) for source in (BILLING, SESSIONS)]
+    return union_all(
+        rows.selectExpr(f"'{source.name}' AS source", f"'{reader}' AS rejected_by", "*")
+        for source, reader, rows in imported + streamed
+    )
+
+
 def _job_arguments(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
-    """``name=value`` pairs as keyword arguments, each of the type of the parameter's default."""
+    """``name=value`` pairs as keyword arguments, each of the type of the parameter's default, or else a date."""
     defaults = {name: value.default for name, value in list(inspect.signature(job).parameters.items())[2:]}
     arguments = {}
     for setting in settings:
         name, _, text = setting.partition("=")
         if name not in defaults:
             raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
-        arguments[name] = date.fromisoformat(text) if isinstance(defaults[name], date) else type(defaults[name])(text)
+        kind = date if defaults[name] is None else type(defaults[name])
+        arguments[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
     return arguments
 
 
@@ -79,6 +125,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, sources = open_warehouse(spark), Inputs(spark, options.data_dir).all_stored()
+    if has_seen_beyond(warehouse, options.model, options.as_of):
+        raise SystemExit(f"{options.model} has learned from what happened after {options.as_of}; train an earlier one")
     if options.model == clusters.MODEL_NAME:
         return clusters.assign_clusters(warehouse, user_analytics(*sources))
     if options.model == churn.MODEL_NAME:
@@ -88,9 +136,20 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _superseded(spark: SparkSession, _options: argparse.Namespace) -> None:
     for database in (open_database(spark), open_warehouse(spark)):
-        for name in database.table_names():
-            for folder in database.table(name).superseded_folders():
+        for table in maintenance.all_tables(database).values():
+            for folder in table.superseded_folders():
+                print(folder)
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    retention = timedelta(hours=options.retention_hours)
+    for database in (open_database(spark), open_warehouse(spark)):
+        for report in maintenance.maintain(database, retention):
+            log.info("%s: %d files before, %d after, %d of them superseded", *report[:4])
+            for folder in report.expired:
                 print(folder)
+    for folder in maintenance.expired_scratch(spark, retention):
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cleaned", action="store_true", help="build the marts from cleaned staging tables")
     run.add_argument("--run-id", default="", help="a restart under the same id skips what had finished")
     run.add_argument("--stop-after", choices=full_job.STEPS, default=full_job.STEPS[-1])
+    run.add_argument("--no-gate", dest="gate", action="store_false", help="go on even if a delivered file is unusable")
 
     summary = f"build the warehouse from the relational database at ${jdbc.URL_VARIABLE}"
     pull = command("pull", _pull, (jdbc.URL_VARIABLE, WAREHOUSE_VARIABLE), summary)
@@ -123,6 +183,24 @@ def _parser() -> argparse.ArgumentParser:
     table = command("table", _table, (WAREHOUSE_VARIABLE,), "show or export a warehouse table")
     table.add_argument("name")
 
+    sql = command("sql", _sql, both, "run a Spark SQL query that names source and warehouse tables")
+    sql.add_argument("statement")
+
+    period = command("period", _period, (DATABASE_VARIABLE,), "fetch the transactions of a period; times are UTC")
+    period.add_argument("start", type=datetime.fromisoformat)
+    period.add_argument("end", type=datetime.fromisoformat, help="the first instant that is left out")
+
+    summary = f"replace {staging.CLEANED_BILLING_TABLE} with each transaction's latest row of a warehouse table"
+    command("dedup", _dedup, (WAREHOUSE_VARIABLE,), summary).add_argument(
+        "name", nargs="?", default=BILLING.staging_table
+    )
+
+    changes = command("changes", _changes, (), "list the customers who are new or relabelled between two builds")
+    for build in ("old", "new"):
+        changes.add_argument(build, help="a warehouse, or an exported analytics table")
+
+    rejects = command("rejects", _rejects, both, "show the delivered lines that imports and streams have set aside")
+
     listing = "\n".join(f"  {name:28}{inspect.getdoc(job)}" for name, job in jobs().items())
     layout = {"epilog": f"jobs:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
     job = command("job", _job, (), "run one job on a folder of Parquet inputs", **layout)
@@ -135,10 +213,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for added in (job, score):
         added.add_argument("data_dir", help="a folder of Parquet inputs, or the database that `run` fills")
-    for added in (report, table, job, score):
+    for added in (report, table, sql, period, changes, rejects, job, score):
         added.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
 
     command("superseded", _superseded, both, "list the folders of table versions that are no longer read")
+    maintain = command("maintain", _maintain, both, "compact all tables, and list the folders that are safe to delete")
+    maintain.add_argument("--retention-hours", type=float, default=168, help="how long superseded data must stay")
     return parser
 
 
@@ -150,7 +230,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
 
-    result = options.action(start_session(), options)
+    try:
+        result = options.action(start_session(), options)
+    except DeliveryRefused as refusal:
+        raise SystemExit(f"The run is refused, and no table has changed: {refusal}") from None
     if options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -40,7 +40,7 @@ def run(
     cleaned: bool = False,
     stop_after: str = STEPS[-1],
     rules: Rules = STANDARD_RULES,
-) -> None:
+) -> dict[str, DataFrame]:
     """Import the ``extracts`` (by source name), load the staging tables and build the marts.
 
     The job can be stopped anywhere and started again: a table changes only by a finished write,
@@ -48,15 +48,16 @@ def run(
     finished, so new extracts need a new id; without one, every step is simply done again.
 
     With ``cleaned``, the marts are built from cleaned staging tables instead of plain copies.
+    Returns the rows that each import has appended, by source name.
     """
     steps = _steps_until(stop_after)
-    imports = [
-        partial(import_extract, database, source, extracts[source.name], run_id)
+    imports = {
+        source.name: partial(import_extract, database, source, extracts[source.name], run_id)
         for source in pending_imports(database, run_id, stop_after)
-    ]
-    concurrently(database.spark, imports)
+    }
+    appended = dict(zip(imports, concurrently(database.spark, imports.values())))
     if "load_staging" not in steps:
-        return
+        return appended
 
     load = load_cleaned_staging if cleaned else load_staging
     staged = load(warehouse, *[source_table(database, source).read() for source in SOURCES], tag=run_id)
@@ -65,6 +66,7 @@ def run(
 
     if "build_marts" in steps:
         build_marts(warehouse, *staged.values(), rules=rules, tag=run_id)
+    return appended
 
 
 def finished_tables(database: Database, warehouse: Database) -> dict[str, DataFrame]:

@@ -7,19 +7,20 @@ what they wrote as read back from storage.
 from __future__ import annotations
 
 import uuid
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.frames import union_all
-from airtally.plans import full_job, marts, merges, refresh, staging
+from airtally.plans import full_job, marts, merges, periods, refresh, staging
 from airtally.plans.history import update_history
-from airtally.plans.imports import import_extract, import_summary
+from airtally.plans.imports import import_all, import_extract, import_summary
 from airtally.plans.snapshots import write_snapshots
 from airtally.schemas import BILLING, CUSTOMERS, SESSIONS, SOURCES, Source
-from airtally.session import concurrently
+from airtally.sources import views
 from airtally.sources.inputs import Inputs
 from airtally.sources.records import keep_latest_transactions, read_records, valid_records
+from airtally.sources.scratch import materialize
 from airtally.sources.targets import open_database, open_warehouse, source_table
 
 
@@ -184,7 +185,7 @@ def refresh_user_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     database, warehouse = inputs.as_database(*SOURCES), open_warehouse(spark)
     refresh.refresh_user_analytics(database, warehouse)
-    concurrently(spark, [partial(import_extract, database, source, inputs.extract(source)) for source in SOURCES])
+    import_all(database, inputs.extracts())
     return refresh.refresh_user_analytics(database, warehouse)
 
 
@@ -192,3 +193,36 @@ def customer_monthly_snapshots(spark: SparkSession, data_dir: str, year: int = 2
     """Backfill customers' totals, segment and churn flag at each month end of a year, or at one of them."""
     months = [month] if month else range(1, 13)
     return write_snapshots(open_warehouse(spark), *Inputs(spark, data_dir).all_stored(), year, months)
+
+
+def billing_by_period(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 12, 15), end: datetime = datetime(2026, 2, 1)
+) -> DataFrame:
+    """Keep all stored and delivered transactions divided by month, and fetch one period's from there."""
+    inputs = Inputs(spark, data_dir)
+    database = inputs.as_database(BILLING)
+    periods.divide_billing(database)
+    import_extract(database, BILLING, inputs.extract(BILLING))
+    return periods.transactions_between(database, start, end)
+
+
+def _figures_by_name(spark: SparkSession, run_no: int) -> DataFrame:
+    def figures(name: str) -> str:
+        money = next((column for column in spark.table(name).columns if column in ("amount", "total_revenue")), None)
+        revenue = f"coalesce(sum({money}), 0)" if money else "NULL"
+        return f"SELECT {run_no}, '{name}', count(*), CAST({revenue} AS DECIMAL(20,2)) FROM {name}"
+
+    names = [*(name for source in SOURCES for name in (source.table, source.staging_table)), *marts.MART_TABLES]
+    return spark.sql(" UNION ALL ".join(map(figures, names))).toDF("run_no", "table_name", "row_count", "revenue")
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse before and after the extracts, and count and total its tables by name in SQL each time."""
+    inputs = Inputs(spark, data_dir)
+    database, warehouse = inputs.as_database(*SOURCES), open_warehouse(spark)
+    views.publish(database, warehouse)
+    staged = staging.load_staging(warehouse, *(source_table(database, source).read() for source in SOURCES))
+    marts.build_marts(warehouse, *staged.values())
+    first = materialize(_figures_by_name(spark, 1))
+    full_job.run(database, warehouse, inputs.extracts())
+    return first.union(_figures_by_name(spark, 2))

@@ -1,9 +1,3 @@
 -- The analytics table rebuilt over stored and newly imported rows.
-WITH customers AS (
-    FROM @customers() UNION ALL FROM @import_customers() ANTI JOIN src_customers USING (customer_id)
-), billing AS (
-    FROM @billing() UNION ALL FROM @import_billing() ANTI JOIN src_billing_transactions USING (transaction_id)
-), sessions AS (
-    FROM src_network_sessions UNION ALL FROM @import_sessions() ANTI JOIN src_network_sessions USING (session_id)
-)
+WITH customers AS @customers_after_import(), billing AS @billing_after_import(), sessions AS @sessions_after_import()
 SELECT * FROM @analytics_of(customers, billing, sessions)

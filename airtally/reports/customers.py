@@ -70,3 +70,25 @@ def segment_country_summary(
     groupings = [["country", "customer_segment"], ["country"], ["customer_segment"]]
     subtotals = cells.groupingSets(groupings, "country", "customer_segment").agg(*totals)
     return subtotals.unionByName(cells.agg(*totals), allowMissingColumns=True)
+
+
+def analytics_changes(old: DataFrame, new: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The customers whom a later build of the analytics table has ``added``, or ``relabelled``.
+
+    The labels are the value segment, the churn flag and the revenue-usage mismatch. Both builds are labelled
+    by the same ``rules``, so a change always comes from the data. An added customer's old values are null.
+    """
+    values = named(
+        revenue="total_revenue", segment=rules.segment(), churn_risk=rules.churn_risk(), mismatch=rules.mismatch()
+    )
+    labels = ("segment", "churn_risk", "mismatch")
+    return (
+        new.select("customer_id", F.struct(*values).alias("new"))
+        .join(old.select("customer_id", F.struct(*values).alias("old")), "customer_id", "left")
+        .where(" OR ".join(f"NOT old.{label} <=> new.{label}" for label in labels))
+        .selectExpr(
+            "customer_id",
+            "IF(old IS NULL, 'added', 'relabelled') AS change",
+            *(f"{build}.{value} AS {build}_{value}" for value in ("revenue", *labels) for build in ("old", "new")),
+        )
+    )

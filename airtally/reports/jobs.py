@@ -1,12 +1,16 @@
-"""Customer reports computed from a folder of inputs. They store no tables."""
+"""Customer reports computed from a folder of inputs. Only the comparison of builds stores tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.plans.imports import import_all
 from airtally.plans.marts import revenue_analytics, user_analytics
+from airtally.plans.refresh import refresh_user_analytics
 from airtally.reports import accounts, customers
+from airtally.schemas import SOURCES
 from airtally.sources.inputs import Inputs
+from airtally.sources.targets import open_warehouse
 
 
 def _analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +48,12 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that share an email or a name, and total each group's revenue."""
     inputs = Inputs(spark, data_dir)
     return accounts.linked_accounts(inputs.customers, inputs.billing)
+
+
+def analytics_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the analytics table with the extracts, and list who is new or has another segment or flag."""
+    inputs = Inputs(spark, data_dir)
+    database, warehouse = inputs.as_database(*SOURCES), open_warehouse(spark)
+    old = refresh_user_analytics(database, warehouse)
+    import_all(database, inputs.extracts())
+    return customers.analytics_changes(old, refresh_user_analytics(database, warehouse))

@@ -97,6 +97,11 @@ def _session(random: Random, session_id: int) -> tuple:
     return session_id, _customer_id(random), random.choice(AMOUNTS), _time_text(random, start), _time_text(random, end)
 
 
+def _rate(random: Random, rate_id: int) -> tuple:
+    day = random.choice([None, *(_moment(random).date() for _ in range(9))])
+    return rate_id, day, random.choice(CURRENCIES), random.choice([None, "0", "-1", "0.5", "2.5", "1499.999999"])
+
+
 def _field(random: Random, value) -> str:
     if random.random() < 0.03:
         value = random.choice(BAD_FIELDS)
@@ -133,7 +138,7 @@ def _extract(random: Random, table: str, stored: list[tuple], make, ids: list[in
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all six input tables."""
+    """The rows of all input tables."""
     random = Random(seed)
     customers = [_customer(random, customer_id) for customer_id in KNOWN]
 
@@ -155,4 +160,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "customer_extract": _extract(random, "src_customers", customers, _customer, [*KNOWN[:60], 500, 600, 601]),
         "billing_extract": _extract(random, "src_billing_transactions", billing, _transaction, [*range(1500, 1700)]),
         "session_extract": _extract(random, "src_network_sessions", sessions, _session, [*range(2900, 3100)]),
+        "exchange_rates": [_rate(random, number) for number in random.sample(range(1000), 200)],
     }

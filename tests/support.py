@@ -32,6 +32,9 @@ INPUT_SCHEMAS = {
     "customer_extract": _EXTRACT,
     "billing_extract": _EXTRACT,
     "session_extract": _EXTRACT,
+    "exchange_rates": pa.schema(
+        {"rate_id": _ID, "rate_date": pa.date32(), "currency": _TEXT, "rate": pa.decimal128(12, 6)}
+    ),
 }
 
 
@@ -41,7 +44,7 @@ def at(text: str) -> datetime:
 
 
 def _value(value, data_type):
-    if value is not None and data_type == _MONEY:
+    if value is not None and pa.types.is_decimal(data_type):
         return Decimal(value)
     if value is not None and data_type == _TIME:
         return (at(value) if isinstance(value, str) else value).replace(tzinfo=timezone.utc)
@@ -120,7 +123,7 @@ def assert_as_defined(actual: DataFrame | pa.Table, job_name: str, data_dir: str
     assert_same_rows(found, wanted)
     for column, wanted_column in zip(found.schema, wanted.schema):
         if pa.types.is_decimal(wanted_column.type):
-            assert column.type.precision in (10, 20) and column.type.scale == wanted_column.type.scale, column
+            assert column.type.precision in (10, 20, 28) and column.type.scale == wanted_column.type.scale, column
         else:
             assert column.type == (_TIME if pa.types.is_timestamp(wanted_column.type) else wanted_column.type), column
 

@@ -38,7 +38,10 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def outcomes(spark, request, data_dir):
     """A future of each selected job's rows. Small jobs mostly wait, so several are run at a time."""
-    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    items = [
+        item for item in request.session.items if item.module is request.module and "outcomes" in item.fixturenames
+    ]
+    selected = [item.callspec.params["name"] for item in items]
 
     def run(name):
         return JOBS[name](spark, data_dir).toArrow()
@@ -55,13 +58,17 @@ def test_job_matches_its_definition(outcomes, data_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "delivery_gate",
         "duplicate_key_audit",
         "import_all_append",
         "linked_accounts",
         "new_customer_activation",
+        "revenue_in_home_currency",
+        "revenue_restatements",
         "stream_hourly_usage",
         "stream_usage_alerts",
         "top_customers_by_month",
+        "upsert_billing",
     ],
 )
 def test_job_matches_its_definition_beyond_broadcast_size(spark, nothing_is_small, awkward_dir, name):

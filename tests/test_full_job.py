@@ -55,6 +55,7 @@ def test_command_line_builds_the_analytics_table_from_csv_files(
     analytics = warehouse.table(marts.ANALYTICS_TABLE)
 
     command_line("run", *csv_arguments)
+    assert "|src_customers|3|0|1|0|2|2|" in capsys.readouterr().out.replace(" ", "")
     assert rows_of(analytics.read()) == [(1, "ade o'la-bisi", "ADE@Mail.example", None, *measures), idle]
     command_line("run", *csv_arguments, "--cleaned")
     assert rows_of(analytics.read()) == [(1, "Ade O'la-Bisi", "ade@mail.example", "Nigeria", *measures), idle]
@@ -70,6 +71,34 @@ def test_command_line_builds_the_analytics_table_from_csv_files(
     listed = capsys.readouterr().out
     assert "dw_user_analytics/write=000001" in listed and "dw_user_analytics/write=000002" not in listed
 
+    def exported(*arguments):
+        command_line(*arguments, "--output", tmp_path / arguments[0])
+        return rows_of(spark.read.parquet(str(tmp_path / arguments[0])))
+
+    command_line("dedup")
+    command_line("maintain", "--retention-hours", 0)
+    assert not analytics.superseded_folders()
+    assert len(exported("sql", "FROM dw_user_analytics SEMI JOIN stg_billing_deduplicated USING (customer_id)")) == 1
+    assert [row[:2] for row in exported("changes", tmp_path / "sql", warehouse.root)] == [(2, "added")]
+    assert [row[0] for row in exported("period", "2025-01-01", "2025-02-01")] == [1, 2]
+    assert exported("rejects") == []
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"), [("id,amount\n1,2\n", "bad_header"), ("", "empty"), (None, "no billing file")]
+)
+def test_an_unusable_file_stops_the_run_before_any_table_changes(
+    command_line, csv_arguments, lasting_targets, database, warehouse, content, complaint
+):
+    billing = csv_arguments[3]
+    billing.unlink()
+    if content is not None:
+        billing.write_text(content)
+    with pytest.raises(SystemExit, match=complaint) as refusal:
+        command_line("run", *csv_arguments)
+    assert "billing.csv" in str(refusal.value)
+    assert database.table_names() == warehouse.table_names() == []
+
 
 def test_command_line_builds_the_warehouse_from_a_relational_database(
     spark, command_line, small_dir, lasting_targets, warehouse, monkeypatch

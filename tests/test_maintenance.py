@@ -3,15 +3,19 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.functions.rules import Rules
 from airtally.operators import skew
 from airtally.plans import jobs, marts, merges, refresh
 from airtally.plans.history import update_history
 from airtally.plans.imports import import_extract
 from airtally.plans.incremental import stored_matches
+from airtally.plans.periods import transactions_between
 from airtally.plans.snapshots import SNAPSHOTS_TABLE
+from airtally.plans.staging import deduplicate_billing
 from airtally.quality.reconciliation import ReconciliationError, reconcile, require_reconciled
 from airtally.schemas import BILLING, CUSTOMERS, SOURCES
 from airtally.sources.inputs import Inputs
@@ -21,7 +25,9 @@ from tests.support import (
     Stopped,
     assert_as_defined,
     assert_same_rows,
+    at,
     csv_file,
+    input_table,
     restart_until_done,
     rows_of,
     run_sql,
@@ -34,12 +40,96 @@ def last_written_partitions(table) -> list[str]:
     return sorted(path.name for path in max(Path(table.path).iterdir()).glob("month=*"))
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(10, [8, 9]), (2, [8, 9]), (1, range(10))])
+@pytest.mark.parametrize(("limit", "expected"), [(10, [6, 9]), (3, [6, 9]), (2, [6, 7, 8, 9])])
 def test_stored_matches_are_narrowed_as_far_as_the_broadcast_limit_lets(spark, database, monkeypatch, limit, expected):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
     table = database.table("numbers")
     table.replace(spark.range(10))
-    assert rows_of(stored_matches(table, spark.range(8, 18), "id")) == [(number,) for number in expected]
+    assert rows_of(stored_matches(table, spark.range(6, 15, 3), "id")) == [(number,) for number in expected]
+
+
+def test_stored_matches_lose_no_id_however_widely_they_are_scattered(spark, database, nothing_is_small):
+    ids = spark.range(9000).selectExpr(
+        f"CASE id WHEN 0 THEN {-(2**63)}L WHEN 1 THEN {2**63 - 1}L ELSE xxhash64(id) END AS id"
+    )
+    database.table("numbers").replace(ids)
+    assert stored_matches(database.table("numbers"), ids, "id").count() == 9000
+
+
+def test_a_merge_and_the_refresh_after_it_rewrite_only_the_months_that_change(spark, tmp_path, database, warehouse):
+    def extract(name, *records):
+        lines = csv_file(name, ",".join(BILLING.columns), *(f"{record} 00:00:00" for record in records))
+        return Inputs(spark, write_inputs(tmp_path / name, billing_extract=lines)).extract(BILLING)
+
+    import_extract(database, BILLING, extract("a", "1,7,10,,2025-01-15", "2,7,20,,2025-02-15", "3,7,30,,2025-04-15"))
+    refresh.refresh_monthly_revenue(database, warehouse)
+    merged = merges.upsert_billing(database, extract("b", "2,7,25,,2025-03-01", "3,7,99,,2025-04-01"))
+    assert rows_of(merged, "transaction_id", "amount", "action") == [
+        (1, 10, "kept"), (2, 25, "replaced"), (3, 30, "kept")
+    ]
+    assert rows_of(source_table(database, BILLING).read()) == rows_of(merged.drop("action"))
+
+    monthly = refresh.refresh_monthly_revenue(database, warehouse)
+    assert rows_of(monthly, "total_revenue", "month_refreshed") == [(10, False), (25, True), (30, False)]
+    for table in (source_table(database, BILLING), warehouse.table(marts.MONTHLY_REVENUE_TABLE)):
+        assert last_written_partitions(table) == ["month=2025-02-01", "month=2025-03-01"]
+
+
+def test_a_period_is_fetched_from_its_own_months_and_writes_nothing(spark, awkward_dir, lasting_targets, database):
+    jobs.billing_by_period(spark, awkward_dir)
+    table = source_table(database, BILLING)
+    version, turn = table.version(), at("2025-02-01 01:00:00+01:00")
+    january = transactions_between(database, at("2025-01-01"), turn)
+    assert {Path(file).parent.name for file in january.inputFiles()} == {"month=2025-01-01"}
+    halves = [
+        transactions_between(database, *bounds) for bounds in [(at("0001-01-01"), turn), (turn, at("9999-01-01"))]
+    ]
+    assert_same_rows(halves[0].union(halves[1]), table.read())
+    assert transactions_between(database, turn, turn).isEmpty() and table.version() == version
+
+
+def test_the_latest_row_of_a_stored_transaction_wins_then_the_highest_values(spark, tmp_path, warehouse):
+    rows = [
+        (1, 7, 50, "01"),
+        (1, None, None, "02"),
+        (2, 9, None, "01"),
+        (2, None, -1, "01"),
+        (3, None, 5, "01"),
+        (3, 4, 5, "01"),
+    ]
+    stored = [(number, who, amount, "NGN", f"2025-01-{day}") for number, who, amount, day in rows * 2]
+    billing = Inputs(spark, write_inputs(tmp_path / "inputs", src_billing_transactions=stored)).billing
+    for _ in range(2):
+        billing = deduplicate_billing(warehouse, billing)
+        assert rows_of(billing, "transaction_id", "customer_id", "amount") == [(1, None, 0), (2, None, -1), (3, 4, 5)]
+
+
+def test_a_refresh_takes_in_a_file_that_was_added_to_a_linked_source(spark, tmp_path, lasting_targets):
+    folder = write_inputs(tmp_path / "inputs")
+    linked = Path(folder) / f"{BILLING.table}.parquet"
+    linked.unlink()
+    linked.mkdir()
+    for number, total in [(1, 10), (2, 30)]:
+        pq.write_table(
+            input_table(BILLING.table, [(number, 7, 10 * number, None, "2025-01-01")]), linked / f"{number}.parquet"
+        )
+        assert rows_of(jobs.refresh_monthly_revenue(spark, folder), "total_revenue") == [(total,)]
+
+
+def test_a_late_delivery_takes_its_place_in_the_history(spark, tmp_path, warehouse):
+    # The names are made up for the test.
+    header = ",".join(CUSTOMERS.columns)
+    lines = csv_file("1.csv", header, "1,B,,,2025-01-01 00:00:00", delivered="2026-01-01")
+    lines += csv_file("2.csv", header, "1,A,,,2025-01-01 00:00:00", delivered="2026-02-01")
+    folder = write_inputs(
+        tmp_path / "inputs", src_customers=[(1, "A", None, None, "2025-01-01")], customer_extract=lines
+    )
+    inputs = Inputs(spark, folder)
+    for name in ("2.csv", "1.csv"):
+        history = update_history(
+            warehouse, inputs.customers, inputs.extract(CUSTOMERS).where(F.col("file_name") == name)
+        )
+    assert rows_of(history, "version", "name", "is_current") == [(1, "A", False), (2, "B", False), (3, "A", True)]
 
 
 def test_billing_merged_file_by_file_equals_one_merge(spark, awkward_dir):
@@ -101,6 +191,12 @@ def test_a_customer_whose_record_comes_late_is_credited_with_earlier_activity(sp
         assert rows_of(analytics, "customer_id", "total_revenue", "arpu") == [(1, 0, 0.0), (2, 60, 30.0)]
 
 
+def test_a_refresh_under_other_rules_rebuilds(spark, late_customer, lasting_targets, database, warehouse):
+    jobs.refresh_user_analytics(spark, late_customer)
+    analytics = refresh.refresh_user_analytics(database, warehouse, Rules(mid_value_above=50))
+    assert rows_of(analytics, "customer_id", "customer_segment") == [(1, "Low Value"), (2, "Mid Value")]
+
+
 def test_refreshes_rebuild_after_a_merge(spark, late_customer, lasting_targets, database, warehouse):
     jobs.refresh_user_analytics(spark, late_customer)
     refresh.refresh_monthly_revenue(database, warehouse)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtally.churn import DEFAULT_CUTOFF
 from airtally.functions.times import parse_time, utc_midnight
 from airtally.models import churn, clusters, forecast, jobs, outliers
+from airtally.models.examples import customer_histories
 from airtally.models.store import report_table
 from airtally.plans.marts import user_analytics
 from airtally.sources.inputs import Inputs
@@ -135,6 +136,37 @@ def test_clusters_are_tighter_than_cutting_along_any_one_measure(spark, sample_d
         assert learned <= squared_distance(points, np.array_split(np.argsort(measure, kind="stable"), 5))
 
 
+@pytest.mark.parametrize("count", [103, 500])
+def test_clusters_keep_that_bound_when_only_one_measure_varies(spark, warehouse, count):
+    constants = [f"1L AS {measure}" for measure in clusters.MEASURES[1:]]
+    revenue = f"CAST(expm1(2 + id * 12 / {count}) AS DECIMAL(20,2)) AS total_revenue"
+    analytics = spark.range(count).selectExpr("id AS customer_id", revenue, *constants)
+    rows = clusters.train_clusters(warehouse, analytics).toPandas().sort_values("customer_id")
+    points = damped(rows[["total_revenue"]])
+    points /= points.std(ddof=1)
+    cut = squared_distance(points, np.array_split(np.arange(count), 5))
+    assert squared_distance(points, [rows.cluster.to_numpy() == label for label in range(5)]) <= cut * (1 + 1e-12)
+    assert report_table(warehouse, clusters.MODEL_NAME).read().first().best_cut_distance == pytest.approx(cut)
+    assert rows_of(
+        clusters.assign_clusters(warehouse, analytics), "customer_id", "cluster"
+    ) == list(enumerate(rows.cluster))
+
+
+def test_revenue_at_risk_never_uses_a_model_that_has_seen_later_days(spark, small_dir, lasting_targets, warehouse):
+    unaware = jobs.revenue_at_risk(spark, small_dir, as_of=DEFAULT_CUTOFF)
+    jobs.churn_model(spark, small_dir)
+    assert_close(jobs.revenue_at_risk(spark, small_dir, as_of=DEFAULT_CUTOFF), unaware, "churn_probability")
+    assert report_table(warehouse, churn.MODEL_NAME).read().first().outcomes_until == date(2025, 12, 30)
+
+
+def test_years_of_silence_differ_from_one_year_and_from_never(spark, tmp_path):
+    customers = [(customer, None, None, None, "2020-01-01") for customer in (1, 2, 3)]
+    billing = [(1, 1, 10, None, "2024-10-01"), (2, 2, 10, None, "2022-10-01")]
+    inputs = Inputs(spark, write_inputs(tmp_path, src_customers=customers, src_billing_transactions=billing))
+    histories = customer_histories(*inputs.all_stored(), DEFAULT_CUTOFF)
+    assert rows_of(histories, "customer_id", "days_since_activity") == [(1, 365), (2, 1096), (3, None)]
+
+
 def test_unusual_customers_finds_planted_accounts_that_fixed_thresholds_miss(spark, tmp_path):
     random = np.random.default_rng(3)
     free_rider, night_owl, idle = 1, 2, 3

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from airtally.catalog import jobs
+from airtally.plans.incremental import stored_matches
 from airtally.schemas import BILLING
 from airtally.sources.inputs import Inputs
 from airtally.sources.records import file_layouts, keep_first, read_records
+from airtally.streaming.deliveries import latest_entries
+from tests.support import rows_of
 
 JOBS = jobs()
 
@@ -73,3 +76,22 @@ def test_each_session_time_is_parsed_once_and_in_the_jvm(spark, small_dir, plan_
 def test_each_csv_line_is_split_once(spark, small_dir, plan_of):
     records = read_records(Inputs(spark, small_dir).extract(BILLING), BILLING)
     assert plan_of(keep_first(records, BILLING)).count("regexp_extract_all") == 1
+
+
+def test_delivered_ids_reach_the_scan_and_only_one_ledger_row_per_id_is_broadcast(spark, database, plan_of):
+    ledger, delivered = database.table("ledger"), spark.range(70, 73).toDF("transaction_id")
+    ledger.append(spark.range(1000).selectExpr("id % 100 AS transaction_id", "id AS record"))
+    counted = stored_matches(ledger, delivered, "transaction_id", latest_entries)
+    assert rows_of(counted) == [(70, 970), (71, 971), (72, 972)]
+    assert "GreaterThanOrEqual(transaction_id,70)" in plan_of(counted)
+
+
+@pytest.mark.parametrize(("name", "times"), [("usage_spikes", 2), ("usage_per_payment", 1)])
+def test_a_busy_customer_takes_another_route_without_times_being_parsed_again(spark, awkward_dir, plan_of, name, times):
+    plan = plan_of(JOBS[name](spark, awkward_dir))
+    assert plan.count("RLIKE") == times and "Union" in operators(plan)
+
+
+def test_the_test_for_busy_customers_reaches_the_scan(spark, awkward_dir, plan_of):
+    plan = plan_of(JOBS["customer_online_time"](spark, awkward_dir))
+    assert ", EqualTo(customer_id,7)" in plan and "Not(EqualTo(customer_id,7))" in plan

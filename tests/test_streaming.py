@@ -1,6 +1,8 @@
 """Streams end with the batch result however rows are ordered and batched, and wherever they stop."""
 
 import os
+import shutil
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -8,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from airtally.catalog import jobs
+from airtally.plans.maintenance import maintain
 from airtally.schemas import BILLING, SESSIONS
 from airtally.sources.inputs import Inputs
-from airtally.streaming import episodes
+from airtally.streaming import deliveries, episodes, limits
+from airtally.streaming.batches import StreamStateError
 from tests.awkward import awkward_tables
 from tests.support import (
     INPUT_SCHEMAS,
@@ -48,7 +52,9 @@ def sessions_at(*starts: str, megabytes: int = 1, first_id: int = 1) -> list[tup
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_stops_give_the_batch_result(spark, deliver, lasting_targets, monkeypatch, name):
+def test_shuffled_batches_with_stops_compaction_and_a_rebuild_give_the_batch_result(
+    spark, deliver, lasting_targets, warehouse, monkeypatch, name
+):
     tables = awkward_tables(seed=2)
     folder = deliver(src_customers=tables.pop("src_customers"))
     for rows in tables.values():
@@ -58,11 +64,56 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, deliver, lasti
         deliver(**{table: rows[batch::3] for table, rows in tables.items()})
         if batch == 1:
             stops = stop_around_writes(monkeypatch)
+        if batch == 2:
+            maintain(warehouse, timedelta(0))
         result = restart_until_done(lambda: STREAMS[name](spark, folder))
         assert_as_defined(result, name, folder)
     assert stops
     assert_as_defined(STREAMS[name](spark, folder), name, folder)
 
+    (main_table,) = Path(warehouse.root).glob("live_*")
+    shutil.rmtree(main_table)
+    assert_as_defined(restart_until_done(lambda: STREAMS[name](spark, folder)), name, folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "parameter"),
+    [
+        ("stream_usage_alerts", "limit_mb"),
+        ("stream_usage_bursts", "pause_minutes"),
+        ("stream_inactivity_alerts", "silent_days"),
+    ],
+)
+def test_a_stream_refuses_other_parameters_and_a_lost_checkpoint(
+    spark, deliver, lasting_targets, warehouse, name, parameter
+):
+    folder = deliver(src_network_sessions=sessions_at("01-01 00:00:00"))
+    STREAMS[name](spark, folder)
+    with pytest.raises(StreamStateError, match=parameter):
+        STREAMS[name](spark, folder, **{parameter: 5})
+    shutil.rmtree(next(Path(warehouse.root).glob("live_*/_checkpoint")))
+    with pytest.raises(StreamStateError, match="no checkpoint"):
+        STREAMS[name](spark, folder)
+
+
+def test_every_metered_session_is_logged_however_busy_its_customer(spark, deliver, lasting_targets, warehouse):
+    sessions = [
+        (who * 10_000 + n, who, 10, "2025-01-01 00:00:00", None) for who in (900, 1100) for n in range(1, who + 1)
+    ]
+    alerts = STREAMS["stream_usage_alerts"](spark, deliver(src_network_sessions=sessions))
+    assert rows_of(alerts, "session_id", "data_mb_at_alert") == [(9_000_101, 1010), (11_000_101, 1010)]
+    assert rows_of(limits.session_log(warehouse).read().groupBy("customer_id").count()) == [(900, 900), (1100, 1100)]
+
+
+def test_a_late_session_rewrites_only_the_month_of_its_burst(spark, deliver, lasting_targets, warehouse):
+    deliver(src_network_sessions=sessions_at("01-15 00:00:00", "02-15 00:00:00", "02-20 00:00:00", "03-15 00:00:00"))
+    STREAMS["stream_usage_bursts"](spark, deliver())
+    bursts = STREAMS["stream_usage_bursts"](
+        spark, deliver(src_network_sessions=sessions_at("02-14 23:50:00", first_id=9))
+    )
+    assert [count for _, count in rows_of(bursts, "first_start", "sessions")] == [1, 2, 1, 1]
+    assert episodes.bursts_table(warehouse).partitions(since=1) == ["2025-02-01"]
+
 
 def test_lines_wait_for_their_header_and_an_earlier_file_takes_over(spark, deliver, lasting_targets, warehouse):
     header = ",".join(SESSIONS.columns)
@@ -72,9 +123,10 @@ def test_lines_wait_for_their_header_and_an_earlier_file_takes_over(spark, deliv
         return rows_of(STREAMS["stream_import_sessions"](spark, deliver(session_extract=lines)), "data_used_mb")
 
     assert imported(second[1:]) == []
+    assert rows_of(deliveries.stream_rejects(warehouse, SESSIONS), "reason") == [("bad_header",)] * 2
     assert imported(second[:1]) == [(2,)]
     assert imported(first + second) == [(1,)]
-    assert rows_of(warehouse.table("rejected_sessions").read(), "line", "reason") == [("no record", "malformed")]
+    assert rows_of(deliveries.stream_rejects(warehouse, SESSIONS), "line", "reason") == [("no record", "malformed")]
 
 
 def test_a_correction_moves_revenue_and_leaves_no_empty_row(spark, deliver, lasting_targets):

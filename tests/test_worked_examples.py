@@ -104,3 +104,22 @@ def test_an_empty_day_is_a_drop_but_a_quiet_weekend_is_not(run):
         ("billing", date(2025, 3, 25), 0, 100, "drop"),
         ("billing", date(2025, 3, 29), 100, 20, "surge"),
     ]
+
+
+def test_an_outage_that_lasts_to_the_end_is_a_drop(spark, run, tmp_path):
+    days = [f"2025-03-{day:02d} 00:00:00" for day in range(1, 16) for _ in range(50)]
+    checked = run("daily_volume_check", [(1, 1, day) for day in days], [(1, 1, day, None) for day in days[:-100]])
+    drops = [("sessions", date(2025, 3, 14)), ("sessions", date(2025, 3, 15))]
+    assert rows_of(checked.where("finding = 'drop'"), "source", "event_date") == drops
+
+    later = jobs()["daily_volume_check"](spark, str(tmp_path), as_of=date(2025, 3, 17)).where("finding = 'drop'")
+    assert rows_of(later, "source", "event_date") == [
+        ("billing", date(2025, 3, 16)), *drops, ("sessions", date(2025, 3, 16))
+    ]
+
+
+@pytest.mark.parametrize(("name", "rows_per_day"), [("hourly_network_load", 24), ("peak_concurrent_sessions", 1)])
+def test_a_session_of_centuries_is_expanded_by_several_tasks(run, name, rows_per_day):
+    rows = run(name, sessions=[(1, 1, "2025-01-01 00:00:00", "2425-01-01 00:00:00")])
+    sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 146_097 * rows_per_day and max(sizes) < sum(sizes) / 3

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.rows import map_texts
@@ -26,23 +26,34 @@ UNDETERMINED = "und"
 # A text is parsed in lanes of this many bytes, thousands side by side. A lane's end also ends a phrase.
 LANE_BYTES = 512
 
-# The most that the automata of all languages may take up, since every task gets all of them.
-MAX_MODEL_BYTES = 1 << 30
+# The most that the tables of all languages may take up, since every task holds all of them.
+MAX_TABLE_BYTES = 1 << 30
 
 _PREDICTION = "lang_pred string, score double, match_length double"
 
 
 class Automaton(NamedTuple):
-    """A language's suffix automaton, completed so that a mismatch begins the next phrase.
+    """A language's suffix automaton, with one more state for each symbol that begins a phrase.
 
-    ``symbols`` maps a byte to a column, 0 for bytes that the sample lacks. A state is the place of its
-    row in ``steps``. The first row for each column is reached exactly when that symbol begins a phrase.
+    ``symbols`` numbers the bytes, with 0 for those that the sample lacks. State ``n`` begins a phrase with symbol
+    ``n``. ``edges`` holds 32-bit triples of a state, a symbol and the next state.
     """
 
     lang: str
     sample_bytes: int
+    states: int
     symbols: bytes
-    steps: bytes
+    edges: bytes
+
+    def width(self) -> int:
+        return max(self.symbols) + 1
+
+    def table(self) -> np.ndarray:
+        """All steps in rows by state, each giving the place of the next row. A mismatch begins a phrase."""
+        state, symbol, following = np.frombuffer(self.edges, np.int32).reshape(-1, 3).T
+        steps = np.tile(np.arange(self.width(), dtype=np.int32) * self.width(), (self.states, 1))
+        steps[state, symbol] = following * self.width()
+        return steps.ravel()
 
 
 def _letters(texts: Sequence[bytes]) -> Ragged:
@@ -89,13 +100,11 @@ def build_automaton(lang: str, sample: bytes) -> Automaton:
     symbols, width = bytes(columns.get(byte, 0) for byte in range(256)), len(columns) + 1
     edges = _suffix_automaton(sample.translate(symbols))
     rows = [{}, *(edges[edges[0][column]] for column in range(1, width)), *edges]
-    cells = np.array([(row, column, state) for row, out in enumerate(rows) for column, state in out.items()])
-    steps = np.tile(np.arange(width, dtype=np.int32), (len(rows), 1))
-    steps[cells[:, 0], cells[:, 1]] = cells[:, 2] + width
-    return Automaton(lang, len(sample), symbols, (steps * width).tobytes())
+    triples = [(row, column, state + width) for row, out in enumerate(rows) for column, state in out.items()]
+    return Automaton(lang, len(sample), len(rows), symbols, np.array(triples, np.int32).tobytes())
 
 
-def count_phrases(automata: Sequence[Automaton], texts: Ragged) -> np.ndarray:
+def count_phrases(automata: Sequence[Automaton], tables: Sequence[np.ndarray], texts: Ragged) -> np.ndarray:
     """How many phrases each language (row) needs for each text (column)."""
     lane_counts = -(-texts.sizes() // LANE_BYTES)
     starts = np.repeat(texts.bounds[:-1], lane_counts) + ranges(0, lane_counts) * LANE_BYTES
@@ -105,8 +114,8 @@ def count_phrases(automata: Sequence[Automaton], texts: Ragged) -> np.ndarray:
     in_text = np.arange(LANE_BYTES)[:, None] < lengths
 
     phrases = []
-    for automaton in automata:
-        steps, first_inner_state = np.frombuffer(automaton.steps, np.int32), (max(automaton.symbols) + 1) ** 2
+    for automaton, steps in zip(automata, tables):
+        first_inner_state = automaton.width() ** 2
         symbols = np.frombuffer(by_step.translate(automaton.symbols), np.uint8).reshape(in_text.shape)
         states, begins = np.zeros(len(starts), np.int32), np.empty_like(in_text)
         for step in range(LANE_BYTES):
@@ -131,10 +140,10 @@ def train_languages(
 ) -> list[Automaton]:
     """Learn one automaton for each ``lang``, the most common language first.
 
-    The sample is bounded: per language, ``sample_bytes`` drawn evenly from the ``sample_texts`` distinct
-    texts with the lowest hashes. So copies count once and row order plays no part. Rows with a null
-    ``lang``, or a ``text`` that is null or has no letter, teach nothing. More than ``max_languages``
-    labels, or automata beyond ``MAX_MODEL_BYTES``, raise a ValueError rather than leave a language out.
+    The sample is bounded: a language's texts are hashed into ``sample_texts`` slots, the lowest hash of each slot is
+    drawn, and ``sample_bytes`` are taken evenly from those texts. So copies count once and row order plays no part.
+    Rows with a null ``lang``, or a ``text`` that is null or has no letter, teach nothing. More than ``max_languages``
+    labels, or tables beyond ``MAX_TABLE_BYTES``, raise a ValueError rather than leave a language out.
     """
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.xxhash64("text"))
@@ -143,8 +152,7 @@ def train_languages(
     if len(langs) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages; raise max_languages")
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw").distinct().withColumn("place", place).where(f"place <= {sample_texts}")
+    drawn = usable.groupBy("lang", F.pmod("draw", F.lit(sample_texts))).agg(F.min("draw").alias("draw"))
     middle = f"substring(text, greatest((length(text) - {sample_bytes}) DIV 2, 1), {sample_bytes})"
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "semi").selectExpr("lang", f"{middle} AS text")
 
@@ -152,22 +160,21 @@ def train_languages(
         text = _sample_text(rows["text"].cast(pa.large_binary()).to_pylist(), sample_bytes)
         return pa.Table.from_pylist([build_automaton(rows["lang"][0].as_py(), text)._asdict()])
 
-    schema = "lang string, sample_bytes long, symbols binary, steps binary"
-    automata: list[Automaton] = []
-    for row in sample.distinct().groupBy("lang").applyInArrow(learn, schema).toLocalIterator():
-        automata.append(Automaton(row.lang, row.sample_bytes, bytes(row.symbols), bytes(row.steps)))
-        if sum(len(automaton.steps) for automaton in automata) > MAX_MODEL_BYTES:
-            raise ValueError("The automata are too large to send to every task; lower sample_bytes")
+    schema = "lang string, sample_bytes long, states long, symbols binary, edges binary"
+    learned = sample.distinct().groupBy("lang").applyInArrow(learn, schema)
+    automata = [Automaton(**fields) for fields in learned.toArrow().to_pylist()]
+    if sum(4 * automaton.states * automaton.width() for automaton in automata) > MAX_TABLE_BYTES:
+        raise ValueError("The automata are too large for every task to hold; lower sample_bytes")
     return sorted(automata, key=lambda automaton: langs.index(automaton.lang))
 
 
-def _predict(automata: Sequence[Automaton], texts: Sequence[bytes]) -> pa.StructArray:
+def _predict(automata: Sequence[Automaton], tables: Sequence[np.ndarray], texts: Sequence[bytes]) -> pa.StructArray:
     winners, scores, match_lengths = np.full(len(texts), len(automata)), np.zeros(len(texts)), np.zeros(len(texts))
     strings = pa.array(texts, pa.large_binary()).view(pa.large_string())
     lettered = np.flatnonzero(pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False))
     if automata and len(lettered):
         letters = _letters([texts[number] for number in lettered])
-        phrases = count_phrases(automata, letters)
+        phrases = count_phrases(automata, tables, letters)
         bits = np.array([[math.log2(automaton.sample_bytes)] for automaton in automata])
         costs = phrases * (bits / bits.max())
         winners[lettered] = best = costs.argmin(axis=0)
@@ -179,9 +186,15 @@ def _predict(automata: Sequence[Automaton], texts: Sequence[bytes]) -> pa.Struct
 
 def _prediction(docs: DataFrame, automata: Sequence[Automaton]) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast([tuple(automaton) for automaton in automata])
-    return map_texts(
-        docs, lambda texts: _predict([Automaton(*fields) for fields in shared.value], texts), _PREDICTION, 1 << 21
-    )
+    # Each task gets this list empty, and fills it once.
+    tables: list[np.ndarray] = []
+
+    def predict(texts: list[bytes]) -> pa.StructArray:
+        received = [Automaton(*fields) for fields in shared.value]
+        tables.extend(automaton.table() for automaton in received[len(tables) :])
+        return _predict(received, tables, texts)
+
+    return map_texts(docs, predict, _PREDICTION, slice_bytes=1 << 21)
 
 
 def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFrame:

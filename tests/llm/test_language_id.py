@@ -6,7 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airtally.llm import jobs, language_id
-from airtally.llm.language_id import build_automaton, count_phrases, identify_languages, keep_identified, train_languages
+from airtally.llm.language_id import (
+    build_automaton,
+    count_phrases,
+    identify_languages,
+    keep_identified,
+    train_languages,
+)
 from airtally.llm.text import Ragged, bounds_of
 from tests.llm.support import frame, in_order, with_clashing_columns
 
@@ -26,11 +32,14 @@ def greedy_phrases(text: bytes, sample: bytes) -> int:
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", min_size=1, max_size=40), min_size=1, max_size=4))
+@given(
+    st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", min_size=1, max_size=40), min_size=1, max_size=4)
+)
 def test_the_automaton_parses_like_a_search_for_longest_matches(sample, texts):
     texts = [text.encode() for text in (*texts, sample * 30)]
     joined = Ragged(np.frombuffer(b"".join(texts), np.uint8), bounds_of([len(text) for text in texts]))
-    (counted,) = count_phrases([build_automaton("x", sample.encode())], joined)
+    automaton = build_automaton("x", sample.encode())
+    (counted,) = count_phrases([automaton], [automaton.table()], joined)
     assert counted.tolist() == [greedy_phrases(text, sample.encode()) for text in texts]
 
 
@@ -41,12 +50,16 @@ def automata(spark):
 
 @pytest.fixture(scope="module")
 def odd_docs(spark):
-    texts = [None, "", "12 + 34 — €", "THE MOTHER WAS PLAYING", "ÜBER DIE KINDER", "привет мир", "the garden " * 300_000]
+    texts = [
+        None, "", "12 + 34 — €", "THE MOTHER WAS PLAYING", "ÜBER DIE KINDER", "привет мир", "the garden " * 300_000
+    ]
     return with_clashing_columns(frame(spark, [*enumerate(texts), (3, texts[3]), (None, GERMAN)]), "lang_pred")
 
 
 def test_only_labelled_texts_with_letters_are_learned_and_copies_count_once(automata):
-    assert [(one.lang, one.sample_bytes) for one in automata] == [("en", len(ENGLISH) + 2), ("de", len(GERMAN.encode()) + 2)]
+    assert [(one.lang, one.sample_bytes) for one in automata] == [
+        ("en", len(ENGLISH) + 2), ("de", len(GERMAN.encode()) + 2)
+    ]
 
 
 def test_every_odd_row_gets_a_prediction(automata, odd_docs):
@@ -78,7 +91,9 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
-    rows = jobs.language_id(spark, sample_dir).join(jobs.read_table(spark, sample_dir, "documents"), "doc_id").toPandas()
+    rows = jobs.language_id(spark, sample_dir).join(
+        jobs.read_table(spark, sample_dir, "documents"), "doc_id"
+    ).toPandas()
     held_out = rows[rows.held_out]
     assert 0.2 < len(held_out) / len(rows) < 0.3 and rows.score.between(0, 1).all()
     assert (held_out.lang_pred == held_out.lang).mean() >= 0.98

@@ -58,12 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put ``documents`` through all stages. Each one's result is written to shared storage and read again."""
+    """Put ``documents`` through all stages. What one keeps is written to shared storage, and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, last_stage) = STAGES
+    for _, stage in filters:
         docs = settle(stage(spark, docs, sf_dir))
-    # Spark reads a folder's files in an order of its own, so the mixture's order is restored.
-    return docs.orderBy("shuffle_key")
+    return last_stage(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":

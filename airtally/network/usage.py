@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from airtally.activity import completed_sessions, started_sessions, with_customer
 from airtally.functions.times import HOUR, SECOND, elapsed_seconds, period_number, utc_date
 from airtally.functions.totals import TOTAL_TYPE, named, sum_or_zero
-from airtally.operators.intervals import merge_intervals
+from airtally.operators.frames import union_all
+from airtally.operators.intervals import merge_intervals, split_off_final
 from airtally.operators.ordered import with_lower_median
-from airtally.operators.skew import heavy_rows, id_block, reduce_in_slices
+from airtally.operators.skew import heavy_rows, id_block
 
 BYTES_PER_MB = 1_000_000
 
@@ -37,8 +38,8 @@ def rolling_30d_usage(sessions: DataFrame) -> DataFrame:
 def online_time(sessions: DataFrame) -> DataFrame:
     """Each customer's time online, in which sessions that overlap or touch form one stretch.
 
-    A very busy customer's sessions are first merged in small slices, hour by hour. What remains for
-    the last step are stretches that barely overlap, and more sessions only make those fewer.
+    A very busy customer's sessions are first merged in small slices, and then hour by hour. Of each
+    hour at most two stretches remain for the last step, which all other customers take directly.
     """
     # Lengths are doubles because the microseconds of a busy customer can overflow a bigint.
     length = "DOUBLE(unix_micros(last_at) - unix_micros(first_at))"
@@ -47,14 +48,15 @@ def online_time(sessions: DataFrame) -> DataFrame:
         .selectExpr("customer_id", "session_id", "started_at AS first_at", "ended_at AS last_at")
         .selectExpr("*", "1L AS merged", f"{length} AS session_micros")
     )
-    hour = period_number("first_at", HOUR)
-    stretches = reduce_in_slices(
-        intervals,
-        ["customer_id"],
-        lambda rows, group: merge_intervals(rows, group, sums=["merged", "session_micros"]),
-        heavy_rows(with_customer(sessions), "customer_id"),
-        slices=[F.struct(hour, id_block("session_id", bits=12) % _SLICES_PER_HOUR), hour],
-    )
+    keys, sums = ["customer_id"], ["merged", "session_micros"]
+    busy = heavy_rows(with_customer(sessions), *keys)
+    if busy is None:
+        stretches = merge_intervals(intervals, keys, sums=sums)
+    else:
+        part = F.struct(period_number("first_at", HOUR), id_block("session_id", bits=12) % _SLICES_PER_HOUR)
+        in_slices = merge_intervals(intervals.where(busy).withColumn("slice", part), [*keys, "slice"], sums=sums)
+        final, unfinished = split_off_final(in_slices, keys, HOUR, sums)
+        stretches = merge_intervals(union_all([intervals.where(~busy), unfinished]), keys, sums=sums).unionByName(final)
     return stretches.groupBy("customer_id").agg(
         *named(
             sessions="sum(merged)",

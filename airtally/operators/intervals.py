@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import period_number
 from airtally.functions.totals import named
+from airtally.sources.scratch import materialize
 
 
 def _united(rows: DataFrame, group: Sequence[str], sums: Sequence[str]) -> DataFrame:
@@ -30,6 +31,24 @@ def merge_intervals(rows: DataFrame, keys: Sequence[str], gap: int = 0, sums: Se
     return _united(numbered, [*keys, "run"], sums).drop("run")
 
 
+def split_off_final(
+    rows: DataFrame, keys: Sequence[str], period: int, sums: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Merge a busy key's intervals by the ``period`` they begin in; give the final ones and those still to be merged.
+
+    Only a period's last interval can meet later periods. Those that earlier periods reach all belong to one
+    interval, and are united. Every other one is final, so at most two per period remain.
+    """
+    group = [*keys, "period"]
+    merged = materialize(merge_intervals(rows.withColumn("period", period_number("first_at", period)), group, 0, sums))
+    earlier = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    ends = merged.groupBy(*group).agg(*named(latest="max(last_at)")).withColumn("reach", F.max("latest").over(earlier))
+    placed = merged.join(ends, group).selectExpr("*", "(first_at <= reach) IS TRUE AS reached")
+    final = placed.where("NOT reached AND last_at < latest")
+    unfinished = _united(placed.where("reached OR last_at = latest"), [*group, "reached"], sums)
+    return tuple(part.select(*keys, "first_at", "last_at", *sums) for part in (final, unfinished))
+
+
 def instants_to_intervals(
     rows: DataFrame, keys: Sequence[str], instant: str, gap: int, sums: Sequence[str] = ()
 ) -> DataFrame:

@@ -86,12 +86,10 @@ def test_delivered_ids_reach_the_scan_and_only_one_ledger_row_per_id_is_broadcas
     assert "GreaterThanOrEqual(transaction_id,70)" in plan_of(counted)
 
 
-@pytest.mark.parametrize(("name", "times"), [("usage_spikes", 2), ("usage_per_payment", 1)])
-def test_a_busy_customer_takes_another_route_without_times_being_parsed_again(spark, awkward_dir, plan_of, name, times):
+@pytest.mark.parametrize(
+    ("name", "times"), [("customer_online_time", 2), ("usage_spikes", 2), ("usage_per_payment", 1)]
+)
+def test_a_busy_customer_takes_another_route_and_is_left_out_at_the_scan(spark, awkward_dir, plan_of, name, times):
     plan = plan_of(JOBS[name](spark, awkward_dir))
     assert plan.count("RLIKE") == times and "Union" in operators(plan)
-
-
-def test_the_test_for_busy_customers_reaches_the_scan(spark, awkward_dir, plan_of):
-    plan = plan_of(JOBS["customer_online_time"](spark, awkward_dir))
-    assert ", EqualTo(customer_id,7)" in plan and "Not(EqualTo(customer_id,7))" in plan
+    assert "Not(EqualTo(customer_id,7))" in plan

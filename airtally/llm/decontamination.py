@@ -95,9 +95,8 @@ def _search(index: _Index, texts: Sequence[bytes], width: int, threshold: float)
         items = np.concatenate(parts)
         sizes = index.items.bounds[items + 1] - index.items.bounds[items]
         wanted, held = index.items.values[ranges(index.items.bounds[items], sizes)], np.sort(docs.of(doc))
-        shares = Ragged(
-            held.take(np.searchsorted(held, wanted), mode="clip") == wanted, bounds_of(sizes)
-        ).sums() / sizes
+        present = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
+        shares = Ragged(present, bounds_of(sizes)).sums() / sizes
         verified = shares >= threshold
         counts[doc] = verified.sum()
         matched += items[verified].tolist()

@@ -69,18 +69,15 @@ def _repeated_share(items: Ragged) -> np.ndarray:
 def _describe(texts: Sequence[bytes]) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """The texts' distinct word features, their values as a unit vector, and a row of statistics each."""
     tokens, lines = words(texts, NON_SPACE), split_at(texts, ord("\n"))
-    vocabulary, counts = Ragged(
-        (tokens.values & np.uint64(WORD_FEATURES - 1)).astype(np.int32), tokens.bounds
-    ).counted()
+    numbers = (tokens.values & np.uint64(WORD_FEATURES - 1)).astype(np.int32)
+    vocabulary, counts = Ragged(numbers, tokens.bounds).counted()
     n_words, n_bytes = np.maximum(tokens.sizes(), 1), np.array([len(text) + 1 for text in texts])
     shares = counts / np.repeat(n_words, vocabulary.sizes())
     kinds = np.frombuffer(b"\n".join([*texts, b""]).translate(_KIND_OF_BYTE), np.uint8)
     starts = bounds_of(n_bytes)[:-1]
+    kind_counts = [np.add.reduceat(kinds == kind, starts, dtype=np.int32) for kind in range(len(_BYTE_KINDS))]
     statistics = [
-        *(
-            np.sqrt(np.add.reduceat(kinds == kind, starts, dtype=np.int32) / n_bytes)
-            for kind in range(len(_BYTE_KINDS))
-        ),
+        *(np.sqrt(count / n_bytes) for count in kind_counts),
         np.log(n_words),
         np.log(n_bytes / n_words),
         np.log(n_words / np.maximum(lines.sizes(), 1)),
@@ -101,12 +98,10 @@ def _features(vocabulary: Ragged, values: np.ndarray, statistics: np.ndarray, ta
     bounds = bounds_of(vocabulary.sizes() + fixed_numbers.shape[1])
     is_word = np.ones(bounds[-1], bool)
     is_word[bounds[:-1, None] + np.arange(fixed_numbers.shape[1])] = False
-    features = Features(Ragged(np.empty(bounds[-1], np.int32), bounds), np.empty(bounds[-1], np.float32))
-    features.numbers.values[is_word], features.values[is_word] = vocabulary.values, values
-    features.numbers.values[
-        ~is_word
-    ], features.values[~is_word] = WORD_FEATURES + fixed_numbers.ravel(), fixed_values.ravel()
-    return features
+    all_numbers, all_values = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    all_numbers[is_word], all_numbers[~is_word] = vocabulary.values, WORD_FEATURES + fixed_numbers.ravel()
+    all_values[is_word], all_values[~is_word] = values, fixed_values.ravel()
+    return Features(Ragged(all_numbers, bounds), all_values)
 
 
 def logits(bias: float, parameters: np.ndarray, features: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,9 +157,8 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The distinct examples with the lowest hashes, as many as both bounds allow but at least one."""
     drawn = labelled.withColumn("draw", F.xxhash64("text", "label", "tags"))
-    lowest = drawn.selectExpr(
-        "draw", "coalesce(octet_length(text), 0) AS size"
-    ).distinct().orderBy("draw").take(max_rows)
+    sizes = drawn.selectExpr("draw", "coalesce(octet_length(text), 0) AS size").distinct()
+    lowest = sizes.orderBy("draw").take(max_rows)
     within = np.searchsorted(np.cumsum([row.size for row in lowest]), max_bytes, "right")
     return drawn.where(F.col("draw") <= lowest[max(within, 1) - 1].draw) if lowest else drawn
 
@@ -198,9 +192,8 @@ def train_quality(
     )
     described = F.arrow_udf(_described, "numbers array<int>, values array<float>, statistics array<float>")
     sample = _training_sample(examples, max_rows, max_bytes).dropDuplicates(["draw"])
-    table = sample.withColumn("text", described("text")).select(
-        "draw", "label", "tags", "text.*"
-    ).toArrow().sort_by("draw")
+    sample = sample.withColumn("text", described("text")).select("draw", "label", "tags", "text.*")
+    table = sample.toArrow().sort_by("draw")
 
     size = WORD_FEATURES + _STATISTICS + METADATA_FEATURES
     if not table.num_rows:

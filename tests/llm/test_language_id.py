@@ -91,9 +91,8 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
-    rows = jobs.language_id(spark, sample_dir).join(
-        jobs.read_table(spark, sample_dir, "documents"), "doc_id"
-    ).toPandas()
+    truth = jobs.read_table(spark, sample_dir, "documents")
+    rows = jobs.language_id(spark, sample_dir).join(truth, "doc_id").toPandas()
     held_out = rows[rows.held_out]
     assert 0.2 < len(held_out) / len(rows) < 0.3 and rows.score.between(0, 1).all()
     assert (held_out.lang_pred == held_out.lang).mean() >= 0.98

@@ -88,9 +88,8 @@ def test_the_keyword_filter_loses_no_match(priority):
         )
         @given(st.just(rule), st.from_regex(re.sub(r"\(\?<?[=!][^)]*\)", "", rule.pattern), fullmatch=True))
         def holds_a_keyword(tested, match):
-            assert set(match.split()) & set(
-                tested.keywords.split("|")
-            ) and alphanumeric_words(match) == match.split(" ")
+            assert set(match.split()) & set(tested.keywords.split("|"))
+            assert alphanumeric_words(match) == match.split(" ")
 
         holds_a_keyword()
 

@@ -73,9 +73,8 @@ def test_without_examples_every_score_is_one_half_and_no_rows_give_none(spark):
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    rows = jobs.quality_scores(spark, sample_dir).join(
-        jobs.read_table(spark, sample_dir, "labels"), "doc_id"
-    ).toPandas()
+    truth = jobs.read_table(spark, sample_dir, "labels")
+    rows = jobs.quality_scores(spark, sample_dir).join(truth, "doc_id").toPandas()
     held_out = rows[rows.held_out]
     assert (rows.predicted == (rows.score >= 0.3)).all()
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() >= 0.9

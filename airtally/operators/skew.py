@@ -156,10 +156,8 @@ class Lookup:
     @classmethod
     def with_text(cls, table: DataFrame, key: str, text: str) -> Lookup:
         """Measure a stored table that has a column of free text, whose bytes count towards its size."""
-        (size,) = table.selectExpr(
-            f"count(*) + coalesce(sum(octet_length({text})), 0) DIV {_TEXT_BYTES_PER_ROW}"
-        ).first()
-        return cls(table, key, size)
+        rows, text_bytes = table.selectExpr("count(*)", f"sum(octet_length({text}))").first()
+        return cls(table, key, rows + (text_bytes or 0) // _TEXT_BYTES_PER_ROW)
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join the lookup to ``rows`` with a left or inner join.

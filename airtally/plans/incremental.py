@@ -19,18 +19,14 @@ _ID_BLOCKS, _ID_RANGES = 4096, 32
 
 
 def _id_ranges(delivered: DataFrame, key: str) -> tuple[list[tuple[int, int]], int]:
-    """A few ranges that cover all delivered ids and leave out the widest gaps between them; and their number."""
+    """A few ranges that cover all delivered ids and leave out the widest gaps between them; and the ids' count."""
+    summary = named(low=f"min({key})", high=f"max({key})", ids="count(*)")
     for bits in (12, 22, 32, 52):
-        by_block = delivered.groupBy(skew.id_block(key, bits))
-        blocks = sorted(
-            by_block.agg(*named(low=f"min({key})", high=f"max({key})", ids="count(*)")).take(_ID_BLOCKS + 1)
-        )
+        blocks = sorted(delivered.groupBy(skew.id_block(key, bits)).agg(*summary).take(_ID_BLOCKS + 1))
         if len(blocks) <= _ID_BLOCKS:
             break
-    widest = sorted(
-        range(1, len(blocks)), key=lambda after: blocks[after - 1].high - blocks[after].low
-    )[: _ID_RANGES - 1]
-    cuts = pairwise([0, *sorted(widest), len(blocks)]) if blocks else ()
+    widest_first = sorted(range(1, len(blocks)), key=lambda after: blocks[after - 1].high - blocks[after].low)
+    cuts = pairwise([0, *sorted(widest_first[: _ID_RANGES - 1]), len(blocks)]) if blocks else ()
     return [(blocks[first].low, blocks[end - 1].high) for first, end in cuts], sum(block.ids for block in blocks)
 
 

@@ -279,9 +279,10 @@ CASES = {
             line
             for month, names in {1: ["other", "c1"], 2: ["C1"], 3: ["c1"]}.items()
             for line in csv_file(
-                f"{9 - month}.csv", CUSTOMER_HEADER, *(
-                    f"1,{name},,,2020-01-01 00:00:00" for name in names
-                ), delivered=f"2026-0{month}-01"
+                f"{9 - month}.csv",
+                CUSTOMER_HEADER,
+                *(f"1,{name},,,2020-01-01 00:00:00" for name in names),
+                delivered=f"2026-0{month}-01",
             )
         ],
     ),
@@ -303,9 +304,10 @@ CASES = {
         ],
         ["2025-01-01"] * 3,
         customer_extract=csv_file(
-            "c.csv", CUSTOMER_HEADER, *(
-                f"{who},,,2025-01-01T01:00:00+01:00" for who in ("1,other", "1,c1", "2,NA", "4,new")
-            ), "3,x,,,"
+            "c.csv",
+            CUSTOMER_HEADER,
+            *(f"{who},,,2025-01-01T01:00:00+01:00" for who in ("1,other", "1,c1", "2,NA", "4,new")),
+            "3,x,,,",
         ),
     ),
     "segment_country_summary": case(

@@ -147,9 +147,8 @@ def test_clusters_keep_that_bound_when_only_one_measure_varies(spark, warehouse,
     cut = squared_distance(points, np.array_split(np.arange(count), 5))
     assert squared_distance(points, [rows.cluster.to_numpy() == label for label in range(5)]) <= cut * (1 + 1e-12)
     assert report_table(warehouse, clusters.MODEL_NAME).read().first().best_cut_distance == pytest.approx(cut)
-    assert rows_of(
-        clusters.assign_clusters(warehouse, analytics), "customer_id", "cluster"
-    ) == list(enumerate(rows.cluster))
+    assigned = clusters.assign_clusters(warehouse, analytics)
+    assert rows_of(assigned, "customer_id", "cluster") == list(enumerate(rows.cluster))
 
 
 def test_revenue_at_risk_never_uses_a_model_that_has_seen_later_days(spark, small_dir, lasting_targets, warehouse):

@@ -25,7 +25,7 @@ class Template:
     """A turn is written as ``turn_start``, role, ``text_start``, text, ``turn_end``.
 
     Inside roles and texts, these markers and the ``reserved`` strings of other templates have their first character
-    written as an HTML character reference, as in ``&#60;/s>``. So does ``&#`` itself, which makes it reversible.
+    written as a numeric HTML entity, as in ``&#60;/s>``. So does ``&#`` itself, which makes it reversible.
     """
 
     turn_start: str = "<|turn|>"

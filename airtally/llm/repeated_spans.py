@@ -164,9 +164,9 @@ def _partitioned(parts: DataFrame, window: int, anchor_bytes: int, windows: int)
         segments, stands_in, _ = _compared(unpack(rows), per_sort)
         spans = _as_spans(pick(segments, segments["state"] & _REPEATED > 0))
         wanted = pick(segments, stands_in & (segments["state"] > _REPEATED))
-        return pa.table(
-            concatenated([spans | {"anchor": np.zeros_like(spans["anchor"])}, wanted])
-        ).drop_columns("digest")
+        # Spans need no anchor any more, and zeros take no space.
+        spans["anchor"] = np.zeros_like(spans["anchor"])
+        return pa.table(concatenated([spans, wanted])).drop_columns("digest")
 
     sent = parts.select("key", "start", "data", "state").mapInArrow(send, _PACKED)
     return sent.groupBy("bucket").applyInArrow(receive, _SEGMENTS)
@@ -233,6 +233,8 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     crowded = segments.where(f"state & {_CROWDED} > 0")
     if windows := crowded.selectExpr(f"sum(length - {window - 1})").first()[0]:
         parts = _fetched(crowded, docs).withColumn("state", F.expr(f"state & {_REPEATED}Y"))
+        # A segment's route depends on its neighbours, so a task that is run again must see them in the same order.
+        parts = parts.sortWithinPartitions("key", "start", "length", "state")
         again = _partitioned(parts, window, window, windows).where(f"state = {_REPEATED}")
         spans = spans.union(again.select("key", "start", "length"))
 

@@ -78,11 +78,17 @@ def _known_private(docs: DataFrame, width: int, share: float, total_shingles: in
 
     def count(rows: pa.Table) -> pa.Table:
         owners = _sole_owners(unpack(rows))["owner"]
-        return pa.table(list(np.unique(owners[owners != _SEVERAL], return_counts=True)), ["set_id", "private"])
+        set_ids, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
+        return pa.table(pack({"set_id": set_ids, "private": counts.astype(np.int32)}, set_ids, buckets))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        records = unpack(rows)
+        set_ids, owners = np.unique(records["set_id"], return_inverse=True)
+        return pa.table({"set_id": set_ids, "private": np.bincount(owners, records["private"]).astype(np.int64)})
 
     sent = docs.select("text").mapInArrow(send, "bucket long, shingle array<int>, owner array<long>")
-    counted = sent.groupBy("bucket").applyInArrow(count, "set_id long, private long")
-    return counted.groupBy("set_id").agg(*named(private="sum(private)"))
+    counted = sent.groupBy("bucket").applyInArrow(count, "bucket long, set_id array<long>, private array<int>")
+    return counted.groupBy("bucket").applyInArrow(add_up, "set_id long, private long")
 
 
 def _prefix_length(size: str, threshold: Fraction) -> str:

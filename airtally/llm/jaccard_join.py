@@ -34,6 +34,9 @@ from airtally.operators.skew import Lookup
 # Once no more pairs than this are left for each entry of a prefix, all of them are looked at.
 PAIRS_PER_ENTRY = 16
 
+# A set's outline has this many 64-bit words, in which each shared shingle flips one bit. A power of two.
+_PARITY_WORDS = 4
+
 # Stands for the owner of a shingle that several sets have. It is the id of the empty set, which owns none.
 _SEVERAL = 0
 
@@ -109,7 +112,8 @@ def _open_sets(docs: DataFrame, membership: DataFrame, width: int, threshold: Fr
     """
     distinct = membership.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(*named(doc_id="min(doc_id)"))
     total = membership.selectExpr("sum(n_shingles)").first()[0] or 0
-    undecided = distinct.join(_known_private(docs, width, min(1, 2 * float(1 - threshold)), total), "set_id", "left")
+    share = min(max(2 * float(1 - threshold), 0.1), 1)
+    undecided = distinct.join(_known_private(docs, width, share, total), "set_id", "left")
     undecided = undecided.where(f"coalesce(private, 0) < {_prefix_length('n_shingles', threshold)}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,16 +137,33 @@ def _with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("*", "size - size(shared) AS private")
         .where(f"private < {_prefix_length('size', threshold)}")
         .selectExpr("*", f"slice(shared, 1, INT({_prefix_length('size', threshold)} - private)) AS prefix")
-        .selectExpr("*", "xxhash64(size, private, prefix) AS group_id")
+        .selectExpr("*", "xxhash64(size, private, prefix) AS group_id", f"{_outline()} AS outline")
+    )
+
+
+def _outline() -> str:
+    """A few numbers from which two sets' difference can be bounded without their shingles."""
+    flip = f"IF(shiftright(shingle, 6) & {_PARITY_WORDS - 1} = {{}}, shiftleft(1L, INT(shingle & 63)), 0L)"
+    parities = (
+        f"aggregate(shared, 0L, (bits, shingle) -> bits ^ {flip.format(word)}) AS parity{word}"
+        for word in range(_PARITY_WORDS)
     )
+    return f"struct(size, private, {', '.join(parities)})"
+
+
+def _outlines_agree(one: str, other: str, threshold: Fraction) -> str:
+    """Whether two sets can link, given that each private shingle and each unequal bit is a shingle only one has."""
+    unequal = " + ".join(f"bit_count({one}.parity{word} ^ {other}.parity{word})" for word in range(_PARITY_WORDS))
+    overlap = f"(({one}.size - {one}.private + {other}.size - {other}.private - ({unequal})) DIV 2)"
+    return _can_link(overlap, f"{one}.size", f"{other}.size", threshold)
 
 
 def _prefix_entries(members: DataFrame) -> DataFrame:
     """One row for each group and ``shingle`` of its prefix. From there on, ``rest`` shingles of the set remain."""
-    groups = members.groupBy("group_id", "size", "private", "prefix")
+    groups = members.groupBy("group_id", "size", "private", "prefix", "linked")
     return (
-        settle(groups.agg(*named(leader="min(set_id)", component="min(component)")))
-        .selectExpr("group_id", "leader", "component", "size", "private", "posexplode(prefix) AS (place, shingle)")
+        settle(groups.agg(*named(leader="min(set_id)", component="min(component)", members="count(*)")))
+        .selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, shingle)")
         .selectExpr("* EXCEPT (place)", "size - private - place AS rest")
     )
 
@@ -182,9 +203,7 @@ class JaccardJoin:
         A crowd of near copies has quadratically many. ``components`` gets by without listing them.
         """
         members = self._unmerged()
-        entries = _prefix_entries(members)
-        own = entries.selectExpr("group_id", "group_id AS other_group").distinct()
-        pairs = self._member_pairs(self._group_pairs(entries).union(own), members)
+        pairs = self._member_pairs(self._group_pairs(_prefix_entries(members)), members)
         return self._verified(pairs).selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "jaccard")
 
     def components(self) -> DataFrame:
@@ -215,19 +234,21 @@ class JaccardJoin:
         )
 
     def _unmerged(self) -> DataFrame:
-        return self.sets.selectExpr("* EXCEPT (shared)", "set_id AS component")
+        return self.sets.selectExpr("* EXCEPT (shared)", "set_id AS component", "false AS linked")
 
     def _indexed(self) -> str:
         """Whether an entry is early enough to be a set's first in common with one of at least its size."""
         return _can_link("rest", "size", "size", self.threshold)
 
     def _workload(self, entries: DataFrame) -> tuple[float, int]:
-        """How many pairs of entries ``_group_pairs`` would meet at most, and how many entries there are."""
+        """How often sets of different components still meet in a prefix, and how long all prefixes are together."""
+        indexed = f"CAST(sum(IF({self._indexed()}, members, 0)) AS DECIMAL(18))"
+        settled = "sum(IF(linked, probing, 1) * indexed)"
         pairs, count = (
-            entries.groupBy("shingle", "component")
-            .agg(*named(probing="count(*)", indexed=f"CAST(count_if({self._indexed()}) AS DECIMAL(18))"))
+            entries.groupBy("shingle", "component", "linked")
+            .agg(*named(probing="sum(members)", indexed=indexed))
             .groupBy("shingle")
-            .agg(*named(probing="sum(probing)", pairs="sum(probing) * sum(indexed) - sum(probing * indexed)"))
+            .agg(*named(probing="sum(probing)", pairs=f"sum(probing) * sum(indexed) - {settled}"))
             .selectExpr("sum(DOUBLE(pairs))", "sum(probing)")
             .first()
         )
@@ -255,14 +276,16 @@ class JaccardJoin:
         return pairs.drop("group_id")
 
     def _group_pairs(self, entries: DataFrame) -> DataFrame:
-        """The groups of different components that share a shingle early enough in their prefixes.
+        """The groups that share a shingle early enough in their prefixes, unless they lie in one component.
 
         An entry first finds the other *components* that have its shingle, and only then their entries. So the
         members of a merged crowd never meet each other.
         """
         index = entries.where(self._indexed()).selectExpr(
-            "shingle", "group_id AS other_group", "component AS other_component", "size AS other_size",
-            "rest AS other_rest", "xxhash64(shingle, component) AS posting",
+            "shingle",
+            "group_id AS other_group",
+            *(f"{column} AS other_{column}" for column in ("component", "size", "rest")),
+            "xxhash64(shingle, component) AS posting",
         )
         postings = index.groupBy("shingle", "other_component", "posting").agg(
             *named(other_size="min(other_size)", other_rest="max(other_rest)")
@@ -272,14 +295,16 @@ class JaccardJoin:
             f"component <> other_component AND {passes}"
         )
         met = join_spread(index, probes.select("posting", "group_id", "size", "rest"), "posting", "other_group")
-        return met.where(passes).select("group_id", "other_group").distinct()
+        own = entries.where(f"NOT linked AND members > 1 AND {self._indexed()}").select("group_id", "group_id")
+        return met.where(passes).select("group_id", "other_group").union(own).distinct()
 
-    @staticmethod
-    def _member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
-        one_side = members.select("group_id", "set_id", "component")
-        other_side = one_side.toDF("other_group", "other_set", "other_component")
+    def _member_pairs(self, group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """The groups' members in pairs. Outlines turn most false pairs away inside the join, before they are rows."""
+        one_side = members.select("group_id", "set_id", "component", "outline")
+        other_side = one_side.toDF("other_group", "other_set", "other_component", "other_outline")
         half = join_spread(one_side, group_pairs, "group_id", "set_id")
-        return join_spread(other_side, half, "other_group", "other_set").drop("group_id", "other_group")
+        pairs = join_spread(other_side, half, "other_group", "other_set")
+        return pairs.where(_outlines_agree("outline", "other_outline", self.threshold))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that reach the threshold: ``a`` and ``b``, each a set with its component, and ``jaccard``."""
@@ -296,12 +321,13 @@ class JaccardJoin:
         )
 
     def _merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Unite the components of verified pairs, and split the groups so that each lies in one component."""
+        """Unite the components of verified pairs. Groups split by component, but sets without a link stay together."""
         united = connected_components(self._verified(pairs).selectExpr("a.component AS a", "b.component AS b"))
         return settle(
             united.attach(members.withColumnRenamed("component", "node"), "set_id")
+            .withColumn("linked", F.expr("linked OR component IS NOT NULL"))
             .withColumn("component", F.coalesce("component", "node"))
-            .withColumn("group_id", F.xxhash64("size", "private", "prefix", "component"))
+            .withColumn("group_id", F.expr("xxhash64(size, private, prefix, IF(linked, component, NULL))"))
             .drop("node")
         )
 

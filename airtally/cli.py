@@ -217,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
 
     command("superseded", _superseded, both, "list the folders of table versions that are no longer read")
-    maintain = command("maintain", _maintain, both, "compact all tables, and list the folders that are safe to delete")
+    summary = "compact all tables, and list the folders that are safe to delete"
+    maintain = command("maintain", _maintain, (WAREHOUSE_VARIABLE,), summary)
     maintain.add_argument("--retention-hours", type=float, default=168, help="how long superseded data must stay")
     return parser
 

@@ -1,6 +1,6 @@
 """Merges, history, refreshes and backfills when they are repeated, split up or stopped."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from airtally.plans import jobs, marts, merges, refresh
 from airtally.plans.history import update_history
 from airtally.plans.imports import import_extract
 from airtally.plans.incremental import stored_matches
+from airtally.plans.maintenance import maintain
 from airtally.plans.periods import transactions_between
 from airtally.plans.snapshots import SNAPSHOTS_TABLE
 from airtally.plans.staging import deduplicate_billing
@@ -250,3 +251,16 @@ def test_reconciliation_fails_when_the_analytics_table_has_lost_a_customer(spark
     damaged = marts.user_analytics(*sources).where("customer_id <> 112")
     with pytest.raises(ReconciliationError, match=r"\(revenue: 1000000.00, transactions: 1.00\)"):
         require_reconciled(reconcile(damaged, *sources))
+
+
+def test_a_refresh_goes_on_from_the_middle_of_compacted_appends(spark, tmp_path, database, warehouse):
+    for number in (1, 2, 3):
+        lines = csv_file("b.csv", ",".join(BILLING.columns), f"{number},7,{10**number},,2025-01-15 00:00:00")
+        inputs = Inputs(spark, write_inputs(tmp_path / str(number), billing_extract=lines))
+        import_extract(database, BILLING, inputs.extract(BILLING))
+        if number == 1:
+            refresh.refresh_monthly_revenue(database, warehouse)
+    maintain(database, timedelta(0))
+    assert len(source_table(database, BILLING).read().inputFiles()) == 1
+    assert import_extract(database, BILLING, inputs.extract(BILLING)).isEmpty()
+    assert rows_of(refresh.refresh_monthly_revenue(database, warehouse), "total_revenue") == [(1110,)]

@@ -15,6 +15,9 @@ from airtally.sources.tables import Database, Table
 # An update takes a micro-batch and the tag that its writes must carry.
 Update = Callable[[DataFrame, str], None]
 
+# How often a stream merges its own appends, so that listing and reading them doesn't slow down with its age.
+BATCHES_PER_COMPACTION = 50
+
 
 class StreamStateError(Exception):
     """A stream's table was built in a way that the stream can't go on from."""
@@ -65,6 +68,8 @@ def keep_current(
     def apply(batch: DataFrame, batch_id: int) -> None:
         for table in tables:
             table.remove_own_superseded()
+            if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+                table.compact()
         update(batch, f"{name}-batch{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -67,7 +67,7 @@ def _follow_records(
     keep: Callable[[DataFrame], DataFrame],
     update: Update,
     warehouse: Database,
-    table: Table,
+    tables: Sequence[Table],
     every: str | None,
     **parameters: object,
 ) -> StreamingQuery:
@@ -76,8 +76,8 @@ def _follow_records(
     A line can't be read until the header of its file has come, so it waits in a table until then.
     That table is written last: a batch that is replayed finds the same lines waiting as before.
     """
-    layouts = state_of(table).table("layouts", records.LAYOUT_SCHEMA)
-    waiting = _waiting_lines(table)
+    layouts = state_of(tables[0]).table("layouts", records.LAYOUT_SCHEMA)
+    waiting, rejects = _waiting_lines(tables[0]), rejects_table(warehouse, source)
 
     def read_batch(batch: DataFrame, tag: str) -> None:
         if waiting.has_write(tag):
@@ -88,11 +88,11 @@ def _follow_records(
             batch.where("line_no <> 1").unionByName(waiting.read()), spread_by="line_no"
         )
         kept = keep(records.parse_lines(bound.where("has_header"), source))
-        accept_valid(kept, rejects_table(warehouse, source), lambda valid: update(valid, tag), tag)
+        accept_valid(kept, rejects, lambda valid: update(valid, tag), tag)
         if left := waiting.replace(bound.where("has_header IS NULL").select(*batch.columns), tag).count():
             log.warning("%d %s lines are waiting for the header of their file", left, source.name)
 
-    return keep_current([table, waiting], lines, read_batch, every, **parameters)
+    return keep_current([*tables, layouts, waiting, rejects], lines, read_batch, every, **parameters)
 
 
 def start_session_import(
@@ -124,7 +124,7 @@ def start_session_import(
             table.append(new.withColumn("first_delivered", utc_date("delivered_at")).select(*columns))
 
     keep = partial(records.keep_first, source=SESSIONS)
-    return _follow_records(lines, SESSIONS, keep, update, warehouse, table, every, rules=rules)
+    return _follow_records(lines, SESSIONS, keep, update, warehouse, [table], every, rules=rules)
 
 
 def latest_entries(ledger: DataFrame) -> DataFrame:
@@ -157,4 +157,5 @@ def start_monthly_revenue(lines: DataFrame, warehouse: Database, every: str | No
         )
         add_to_totals(revenue, changes, ["customer_id", "month"], tag, keep="total_transactions > 0")
 
-    return _follow_records(lines, BILLING, records.keep_latest_transactions, update, warehouse, revenue, every)
+    keep = records.keep_latest_transactions
+    return _follow_records(lines, BILLING, keep, update, warehouse, [revenue, ledger], every)

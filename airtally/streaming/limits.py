@@ -86,4 +86,4 @@ def start_usage_alerts(
             alerts.replace_partitions(unchanged.unionByName(_crossings(logged, limit_mb)), months, tag)
 
     used_data = with_customer(sessions).where("data_used_mb > 0").drop("end_time")
-    return keep_current([alerts, totals], used_data, update, every, limit_mb=limit_mb)
+    return keep_current([alerts, totals, log], used_data, update, every, limit_mb=limit_mb)

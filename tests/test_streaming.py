@@ -13,7 +13,7 @@ from airtally.catalog import jobs
 from airtally.plans.maintenance import maintain
 from airtally.schemas import BILLING, SESSIONS
 from airtally.sources.inputs import Inputs
-from airtally.streaming import deliveries, episodes, limits
+from airtally.streaming import batches, deliveries, episodes, limits
 from airtally.streaming.batches import StreamStateError
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -129,7 +129,9 @@ def test_lines_wait_for_their_header_and_an_earlier_file_takes_over(spark, deliv
     assert rows_of(deliveries.stream_rejects(warehouse, SESSIONS), "line", "reason") == [("no record", "malformed")]
 
 
-def test_a_correction_moves_revenue_and_leaves_no_empty_row(spark, deliver, lasting_targets):
+def test_a_correction_moves_revenue_and_leaves_no_empty_row(spark, deliver, lasting_targets, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+
     def revenue(name, line):
         folder = deliver(billing_extract=csv_file(name, ",".join(BILLING.columns), line))
         return rows_of(STREAMS["stream_monthly_revenue"](spark, folder), "customer_id", "total_revenue")
@@ -137,6 +139,8 @@ def test_a_correction_moves_revenue_and_leaves_no_empty_row(spark, deliver, last
     assert revenue("a.csv", "1,7,10,,2026-01-31 00:00:00") == [(7, 10)]
     assert revenue("b.csv", "1,8,,,2026-02-01 00:00:00") == [(8, 0)]
     assert revenue("c.csv", "1,,10,,2026-02-01 00:00:00") == []
+    ledger = batches.state_of(deliveries.monthly_revenue_table(warehouse)).table("ledger").read()
+    assert (ledger.count(), len(ledger.inputFiles())) == (3, 2)
 
 
 def test_a_late_session_unites_bursts_across_the_turn_of_a_month(spark, deliver, lasting_targets):

@@ -27,6 +27,7 @@ from airtally.llm.packed import Records, bucket_count, concatenated, gathered, p
 from airtally.llm.rows import settle, use_small_batches
 from airtally.llm.suffix_array import suffix_array
 from airtally.llm.text import GOLDEN, bounds_of, changes, hash_ranges, mix, octets, ranges, signed
+from airtally.session import shuffle_partitions
 
 # The most different segments of one anchor that are sorted together, and that one batch sends to the anchor's bucket.
 SEGMENTS_PER_SORT = 512
@@ -144,14 +145,13 @@ def _as_spans(segments: Records) -> Records:
 
 def _partitioned(parts: DataFrame, window: int, anchor_bytes: int, windows: int) -> DataFrame:
     """The spans of ``parts`` that identical segments prove repeated, and the segments that need a closer look."""
-    buckets, per_batch, per_sort = bucket_count(
-        2 * windows / (window - anchor_bytes + 2)
-    ), SEGMENTS_PER_BATCH, SEGMENTS_PER_SORT
+    expected_segments = 2 * windows / (window - anchor_bytes + 2)
+    buckets = max(bucket_count(expected_segments), shuffle_partitions(parts.sparkSession))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = (_segments(stretch, window, anchor_bytes) for stretch in _stretches(_rows(batches), window))
         for batch in gathered(cut):
-            segments, stands_in, heads_anchor = _compared(batch, per_batch)
+            segments, stands_in, heads_anchor = _compared(batch, SEGMENTS_PER_BATCH)
             # One segment tells a crowded anchor's bucket so. The others are spread over all buckets.
             at_home = heads_anchor | (segments["state"] & _CROWDED == 0)
             addresses = np.where(at_home, segments["anchor"], segments["digest"])[stands_in]
@@ -161,7 +161,7 @@ def _partitioned(parts: DataFrame, window: int, anchor_bytes: int, windows: int)
             )
 
     def receive(rows: pa.Table) -> pa.Table:
-        segments, stands_in, _ = _compared(unpack(rows), per_sort)
+        segments, stands_in, _ = _compared(unpack(rows), SEGMENTS_PER_SORT)
         spans = _as_spans(pick(segments, segments["state"] & _REPEATED > 0))
         wanted = pick(segments, stands_in & (segments["state"] > _REPEATED))
         # Spans need no anchor any more, and zeros take no space.

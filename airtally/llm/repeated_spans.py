@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.totals import named
-from airtally.llm.packed import Records, bucket_count, concatenated, gathered, pack, pick, unpack
+from airtally.llm.packed import RECORDS_AT_ONCE, Records, bucket_count, concatenated, gathered, pack, pick, unpack
 from airtally.llm.rows import settle, use_small_batches
 from airtally.llm.suffix_array import suffix_array
 from airtally.llm.text import GOLDEN, bounds_of, changes, hash_ranges, mix, octets, ranges, signed
@@ -147,11 +147,13 @@ def _partitioned(parts: DataFrame, window: int, anchor_bytes: int, windows: int)
     """The spans of ``parts`` that identical segments prove repeated, and the segments that need a closer look."""
     expected_segments = 2 * windows / (window - anchor_bytes + 2)
     buckets = max(bucket_count(expected_segments), shuffle_partitions(parts.sparkSession))
+    # There are about as many batches as buckets. Together they must not overfill one bucket with a single anchor.
+    per_batch = min(max(RECORDS_AT_ONCE // buckets, 1), SEGMENTS_PER_BATCH)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = (_segments(stretch, window, anchor_bytes) for stretch in _stretches(_rows(batches), window))
         for batch in gathered(cut):
-            segments, stands_in, heads_anchor = _compared(batch, SEGMENTS_PER_BATCH)
+            segments, stands_in, heads_anchor = _compared(batch, per_batch)
             # One segment tells a crowded anchor's bucket so. The others are spread over all buckets.
             at_home = heads_anchor | (segments["state"] & _CROWDED == 0)
             addresses = np.where(at_home, segments["anchor"], segments["digest"])[stands_in]
@@ -275,6 +277,5 @@ def remove_repeated_spans(docs: DataFrame, window: int = 200) -> DataFrame:
     joined = joined.join(found, F.expr(f"{_KEY} = found.key"), "left")
     data, spans = F.expr("BINARY(coalesce(doc.text, ''))"), F.col("found.spans")
     shortened = F.arrow_udf(_without_spans, "binary")(F.when(spans.isNotNull(), data), spans)
-    return joined.select(
-        "doc.*", F.coalesce(spans, F.array()).alias("removed_spans"), F.coalesce(shortened, data).alias("kept_bytes")
-    ).withColumn("kept_text", F.expr("make_valid_utf8(STRING(kept_bytes))"))
+    added = named(removed_spans=F.coalesce(spans, F.array()), kept_bytes=F.coalesce(shortened, data))
+    return joined.select("doc.*", *added).withColumn("kept_text", F.expr("make_valid_utf8(STRING(kept_bytes))"))

@@ -2,21 +2,22 @@
 
 A refreshed table's latest write is tagged with the versions of the source tables that it covers.
 A refresh reads only the rows appended after those versions and moves the tag forward in the same
-write, so repeating it, or stopping it halfway, counts nothing twice. After a merge, monthly revenue
-is worked out again for the months it changed. If a source has changed in any other way, or the table has
-no such tag or was built under other rules, the table is rebuilt.
+write, so repeating it, or stopping it halfway, counts nothing twice. After a billing merge, only the months
+that it changed are worked out again. If a source has changed in any other way, or the table has no such
+tag or was built under other rules, the table is rebuilt.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.rules import STANDARD_RULES, Rules
-from airtally.functions.totals import named, sum_or_null
+from airtally.functions.totals import TOTAL_TYPE, named
 from airtally.operators.frames import union_all
 from airtally.plans import marts
 from airtally.plans.incremental import add_to_totals
@@ -25,7 +26,26 @@ from airtally.sources.tables import Database, Table
 from airtally.sources.targets import source_table
 
 # Totals of every customer id seen, known or not, in a form to which more activity can be added.
-TOTALS_TABLE = "customer_totals"
+TOTALS_TABLE = "customer_activity_totals"
+
+# What the totals table keeps for each month in which a customer was billed.
+_BILLED = {"total_revenue": TOTAL_TYPE, "total_transactions": "bigint"}
+
+
+@dataclass(frozen=True)
+class _Change:
+    """A source table has lost all that it held in the ``replaced`` partitions, and has gained ``rows``."""
+
+    rows: DataFrame
+    replaced: list[str]
+
+    @classmethod
+    def of(cls, table: Table, since: int) -> _Change | None:
+        """The change after a version; None if the table has been replaced as a whole."""
+        if (appended := table.appended_since(since)) is not None:
+            return cls(appended, [])
+        partitions = table.partitions_changed_since(since)
+        return None if partitions is None else cls(table.read(partitions), partitions)
 
 
 class _Backlog:
@@ -44,14 +64,10 @@ class _Backlog:
         prefix, *versions = self._covered.split("-")
         return [int(version) for version in versions] if prefix == self._prefix else []
 
-    def appended(self) -> list[DataFrame] | None:
-        """The new rows of each source; None if adding rows is not enough to catch up."""
-        rows = [table.appended_since(version) for table, version in zip(self.tables, self._versions())]
-        return None if not rows or any(new is None for new in rows) else rows
-
-    def changed_partitions(self) -> list[str] | None:
-        """The changed partitions of the first source; None if only a rebuild can catch up."""
-        return self.tables[0].partitions_changed_since(self._versions()[0]) if self._versions() else None
+    def changes(self) -> list[_Change] | None:
+        """How each source has changed; None if only a rebuild can catch up."""
+        changes = [_Change.of(table, version) for table, version in zip(self.tables, self._versions())]
+        return None if not changes or None in changes else changes
 
     def everything(self) -> list[DataFrame]:
         """All rows of each source, for a rebuild."""
@@ -67,46 +83,40 @@ def refresh_monthly_revenue(database: Database, warehouse: Database) -> DataFram
     before = table.version()
     backlog = _Backlog(table, database, [BILLING])
     if not backlog.is_empty():
-        if appended := backlog.appended():
-            add_to_totals(table, marts.monthly_revenue(*appended), ["customer_id", "month"], backlog.tag)
-        elif (months := backlog.changed_partitions()) is not None:
-            table.replace_partitions(marts.monthly_revenue(backlog.tables[0].read(months)), months, backlog.tag)
-        else:
+        (billing,) = backlog.changes() or [None]
+        if billing is None:
             table.replace(marts.monthly_revenue(*backlog.everything()), backlog.tag)
+        elif billing.replaced:
+            table.replace_partitions(marts.monthly_revenue(billing.rows), billing.replaced, backlog.tag)
+        else:
+            add_to_totals(table, marts.monthly_revenue(billing.rows), ["customer_id", "month"], backlog.tag)
     written = table.partitions(since=before)
     return table.read().withColumn("month_refreshed", F.col("month").isin(written))
 
 
 def _activity_totals(billing: DataFrame, sessions: DataFrame, rules: Rules) -> DataFrame:
-    """Rows of the totals table. The few billed months are listed, since their number doesn't add up."""
-    billed = (
-        marts.monthly_revenue(billing)
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                total_revenue=sum_or_null("total_revenue"),
-                total_transactions="sum(total_transactions)",
-                billed_months="collect_list(month)",
-            )
-        )
-    )
+    """Rows of the totals table. ``billed`` has the few months apart, so that each can be counted and replaced."""
+    by_month = "map_from_entries(collect_list(struct(month, struct(total_revenue, total_transactions))))"
+    billed = marts.monthly_revenue(billing).groupBy("customer_id").agg(*named(billed=by_month))
     return billed.join(marts.session_sums(marts.session_buckets(sessions, rules)), "customer_id", "full")
 
 
-def _combined(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Two sets of ``_activity_totals`` as one: sums are added and billed months united."""
+def _plus(one: str, other: str, data_type: str) -> str:
+    """The sum of two totals, of which a null one has had nothing to add up."""
+    return f"coalesce(CAST({one} + {other} AS {data_type}), {one}, {other})"
 
-    def both(column: str, data_type: str) -> str:
-        if column == "billed_months":
-            return f"array_union(old.{column}, new.{column})"
-        return f"CAST(old.{column} + new.{column} AS {data_type})"
 
-    measures = [
-        f"coalesce({both(column, data_type)}, old.{column}, new.{column}) AS {column}"
-        for column, data_type in old.dtypes
-        if column != "customer_id"
-    ]
-    return old.alias("old").join(new.alias("new"), "customer_id", "full").selectExpr("customer_id", *measures)
+def _billed_plus(one: str, other: str) -> str:
+    sums = (f"{_plus(f'{one}.{name}', f'{other}.{name}', kind)} AS {name}" for name, kind in _BILLED.items())
+    return f"struct({', '.join(sums)})"
+
+
+def _combined(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two sets of ``_activity_totals`` added up."""
+    by_month = f"map_zip_with(old.billed, new.billed, (month, one, other) -> {_billed_plus('one', 'other')})"
+    sums = {name: _plus(f"old.{name}", f"new.{name}", kind) for name, kind in old.drop("customer_id", "billed").dtypes}
+    both = old.alias("old").join(new.alias("new"), "customer_id", "full")
+    return both.select("customer_id", *named(billed=f"coalesce({by_month}, old.billed, new.billed)", **sums))
 
 
 def _refresh_totals(database: Database, warehouse: Database, rules: Rules) -> DataFrame:
@@ -114,30 +124,41 @@ def _refresh_totals(database: Database, warehouse: Database, rules: Rules) -> Da
     backlog = _Backlog(table, database, [BILLING, SESSIONS], rules)
     if backlog.is_empty():
         return table.read()
-    if appended := backlog.appended():
-        return table.replace(_combined(table.read(), _activity_totals(*appended, rules)), backlog.tag)
-    return table.replace(_activity_totals(*backlog.everything(), rules), backlog.tag)
+    changes = backlog.changes()
+    if changes is None:
+        return table.replace(_activity_totals(*backlog.everything(), rules), backlog.tag)
+    billing, sessions = changes
+    kept = table.read().withColumn("billed", F.map_filter("billed", lambda month, _: ~month.isin(billing.replaced)))
+    return table.replace(_combined(kept, _activity_totals(billing.rows, sessions.rows, rules)), backlog.tag)
+
+
+def _measures(totals: DataFrame) -> DataFrame:
+    """The totals table with its months added up, and with the averages that follow."""
+    nothing = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _BILLED.items())
+    overall = f"aggregate(map_values(billed), struct({nothing}), (one, other) -> {_billed_plus('one', 'other')})"
+    sums = totals.select("*", *named(overall=overall, active_months="array_size(map_keys(billed))"))
+    return marts.with_average_duration(marts.with_arpu(sums.select("*", "overall.*")))
 
 
 def refresh_user_analytics(database: Database, warehouse: Database, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Update the analytics rows of customers who are new or have new activity, and return the table.
 
-    Earlier transactions and sessions are not read again. The totals table also covers ids that have
-    no customer record yet, so a record that arrives late is credited with what went before it.
+    Earlier sessions are not read again, and of earlier transactions only the months that a merge has changed.
+    After a merge, all rows are made anew from the totals table. That table also covers ids that have no
+    customer record yet, so a record that arrives late is credited with what went before it.
     """
     table = warehouse.table(marts.ANALYTICS_TABLE)
     backlog = _Backlog(table, database, SOURCES, rules)
     if backlog.is_empty():
         return table.read()
 
-    sums = _refresh_totals(database, warehouse, rules).withColumn("active_months", F.array_size("billed_months"))
-    totals = marts.with_average_duration(marts.with_arpu(sums))
+    totals = _measures(_refresh_totals(database, warehouse, rules))
     customers = backlog.tables[0].read()
-    appended = backlog.appended()
-    if appended is None:
+    changes = backlog.changes()
+    if changes is None or any(change.replaced for change in changes):
         return table.replace(marts.assemble_analytics(customers, totals, rules=rules), backlog.tag)
 
-    affected = union_all(rows.select("customer_id") for rows in appended).distinct()
+    affected = union_all(change.rows.select("customer_id") for change in changes).distinct()
     updated = marts.assemble_analytics(customers.join(affected, "customer_id", "left_semi"), totals, rules=rules)
     unaffected = table.read().join(affected, "customer_id", "left_anti")
     return table.replace(unaffected.unionByName(updated), backlog.tag)

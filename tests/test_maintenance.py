@@ -18,7 +18,7 @@ from airtally.plans.periods import transactions_between
 from airtally.plans.snapshots import SNAPSHOTS_TABLE
 from airtally.plans.staging import deduplicate_billing
 from airtally.quality.reconciliation import ReconciliationError, reconcile, require_reconciled
-from airtally.schemas import BILLING, CUSTOMERS, SOURCES
+from airtally.schemas import BILLING, CUSTOMERS, SESSIONS, SOURCES
 from airtally.sources.inputs import Inputs
 from airtally.sources.tables import Table
 from airtally.sources.targets import source_table
@@ -76,6 +76,40 @@ def test_a_merge_and_the_refresh_after_it_rewrite_only_the_months_that_change(sp
         assert last_written_partitions(table) == ["month=2025-02-01", "month=2025-03-01"]
 
 
+def test_analytics_after_a_merge_read_only_the_changed_months(spark, tmp_path, database, warehouse, monkeypatch):
+    def extract(name, source, *records):
+        lines = csv_file(name, ",".join(source.columns), *(f"{record} 00:00:00" for record in records))
+        return Inputs(spark, write_inputs(tmp_path / name, **{source.extract: lines})).extract(source)
+
+    stored = {
+        CUSTOMERS.name: ["7,,,,2025-01-01", "8,,,,2025-01-01", "9,,,,2025-01-01"],
+        BILLING.name: ["1,7,10,,2025-01-15", "2,8,20,,2025-02-15", "3,7,30,,2025-02-15", "4,7,,,2025-04-15"],
+        SESSIONS.name: ["1,8,5,,2025-01-15"],
+    }
+    for source in SOURCES:
+        import_extract(database, source, extract(source.name, source, *stored[source.name]))
+    refresh.refresh_user_analytics(database, warehouse)
+    # The only transaction of customer 8 turns out to be of another customer and month.
+    merges.upsert_billing(database, extract("corrections", BILLING, "2,9,25,,2025-03-01"))
+
+    read, scanned = Table.read, set()
+
+    def noting_files(table, *partitions):
+        rows = read(table, *partitions)
+        if table.path.endswith((BILLING.table, SESSIONS.table)):
+            scanned.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", noting_files)
+        analytics = refresh.refresh_user_analytics(database, warehouse)
+    assert scanned == {"month=2025-02-01", "month=2025-03-01"}
+    assert rows_of(analytics, "customer_id", "total_revenue", "total_transactions", "arpu", "total_sessions") == [
+        (7, 40, 3, 40 / 3, 0), (8, 0, 0, 0.0, 1), (9, 25, 1, 25.0, 0)
+    ]
+    assert_same_rows(analytics, marts.user_analytics(*(source_table(database, source).read() for source in SOURCES)))
+
+
 def test_a_period_is_fetched_from_its_own_months_and_writes_nothing(spark, awkward_dir, lasting_targets, database):
     jobs.billing_by_period(spark, awkward_dir)
     table = source_table(database, BILLING)

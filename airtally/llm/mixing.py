@@ -73,6 +73,16 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     )
 
 
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    """Sort all rows by ``shuffle_key``. Hashes are uniform, so equal ranges of them make even partitions.
+
+    ``orderBy`` would read every text once more to sample such ranges, and would cut them elsewhere in each run.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    key_range = F.expr(f"INT(shiftright((shiftright(shuffle_key, 32) + {2**31}L) * {partitions}, 32))")
+    return rows.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
+
+
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat each row a Poisson number of times, with its source's ``rate`` as the mean, and shuffle all rows.
 
@@ -97,11 +107,9 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     )
     if (most_copies or 0) > COPIES_PER_BLOCK:
         blocks = blocks.repartition(shuffle_partitions(docs.sparkSession), "draw", "first")
-    return (
-        blocks.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_BLOCK}, copies) - 1)) AS copy_no")
-        .selectExpr("row.*", "copy_no", "xxhash64(draw, copy_no) AS shuffle_key")
-        .orderBy("shuffle_key")
-    )
+    numbers = f"sequence(first, least(first + {COPIES_PER_BLOCK}, copies) - 1)"
+    copies = blocks.selectExpr("row", "draw", f"explode({numbers}) AS copy_no")
+    return _in_key_order(copies.selectExpr("row.*", "copy_no", "xxhash64(draw, copy_no) AS shuffle_key"))
 
 
 def mix_sources(

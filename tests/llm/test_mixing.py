@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from airtally.llm.mixing import mix_sources, replicate, source_rates
+from airtally.session import shuffle_partitions
 from tests.llm.support import frame, in_order, is_native, operators_of, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, source string"
@@ -71,3 +72,12 @@ def test_no_rows_or_no_weight_give_no_rows(spark, docs):
     assert mix_sources(frame(spark, [], SCHEMA)).collect() == mix_sources(docs, {}).collect() == []
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"web": -1})
+
+
+def test_partitions_are_even_and_fixed_ranges_of_the_shuffled_order(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'text' AS text", "IF(id % 3 = 0, 'a', 'b') AS source")
+    placed = mix_sources(docs).selectExpr("spark_partition_id()", "shuffle_key").collect()
+    partitions = shuffle_partitions(spark)
+    assert placed == sorted(placed)
+    assert all(partition == (key + 2**63) * partitions >> 64 for partition, key in placed)
+    assert max(Counter(partition for partition, _ in placed).values()) < 1.2 * len(placed) / partitions

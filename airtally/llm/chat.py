@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.totals import named
+from airtally.operators.frames import union_all
+from airtally.session import shuffle_partitions
 
-# A conversation's examples grow with the square of its length. Beyond this many, they are made by several tasks.
+# A conversation's examples grow with the square of its length. A long one's are made by several tasks, so many each.
 EXAMPLES_PER_BLOCK = 32
 
 _ESCAPE = "&#"
@@ -72,53 +74,69 @@ class Template:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), turn)
 
 
-def _transcripts(turns: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
-    """Each conversation written out once, with the ``cuts`` at which its examples end."""
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each turn with its place ``n_turns`` from 1, and the number of ``all_turns`` of its conversation."""
     filled = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return filled.withColumns({"n_turns": F.row_number().over(in_order), "all_turns": F.count("*").over(whole)})
+
+
+def _transcripts(numbered: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's ``written`` turns, and the ``cuts`` at which its examples end."""
     opening = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
-    placed = (
-        filled.withColumns({"n_turns": F.row_number().over(so_far), "is_last": F.lead("role").over(so_far).isNull()})
-        .withColumn("body", template.escape(F.col("text")))
+    cut = """struct(n_turns, n_turns = all_turns AS is_last, role = 'assistant' AS has_target,
+                    IF(role = 'assistant', length(body), 0) AS target_chars)"""
+    ends_example = f"role = 'assistant' OR n_turns = all_turns AND {keep_unanswered}"
+    return (
+        numbered.withColumn("body", template.escape(F.col("text")))
         .withColumn("written", F.concat(opening, "body", F.lit(template.turn_end)))
-        .withColumn("stop", F.sum(F.length("written")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    loss_stop = f"stop - {len(template.turn_end)}"
-    mask = f"{loss_stop} - IF(role = 'assistant', length(body), 0) AS loss_start, {loss_stop} AS loss_stop"
-    cut = f"struct(n_turns, is_last, role = 'assistant' AS has_target, stop, {mask})"
-    return placed.groupBy("conv_id").agg(
-        *named(
-            transcript="array_join(sort_array(collect_list(struct(n_turns, written))).written, '')",
-            cuts=f"sort_array(collect_list(IF(role = 'assistant' OR is_last AND {keep_unanswered}, {cut}, NULL)))",
+        .groupBy("conv_id")
+        .agg(
+            *named(
+                written="sort_array(collect_list(struct(n_turns, written))).written",
+                cuts=f"sort_array(collect_list(IF({ends_example}, {cut}, NULL)))",
+            )
         )
     )
 
 
+def _in_blocks(transcripts: DataFrame) -> DataFrame:
+    """Deal the cuts out over the tasks in blocks from number ``first`` on, each with only the turns that it needs."""
+    return (
+        transcripts.where("size(cuts) > 0")
+        .selectExpr("*", f"explode(sequence(0, size(cuts) - 1, {EXAMPLES_PER_BLOCK})) AS first")
+        .withColumn("cuts", F.expr(f"slice(cuts, first + 1, {EXAMPLES_PER_BLOCK})"))
+        .withColumn("written", F.expr("slice(written, 1, element_at(cuts, -1).n_turns)"))
+        .repartition(shuffle_partitions(transcripts.sparkSession), "conv_id", "first")
+    )
+
+
 def prefix_examples(turns: DataFrame, template: Template = Template(), keep_unanswered: bool = False) -> DataFrame:
     """One example for each assistant turn among the rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     An example has ``conv_id``, ``example_no`` from 0, the formatted ``text`` of its ``n_turns``, and the mask
     ``text[loss_start:loss_stop]`` in code points, which covers the last turn's text and nothing else. ``is_last`` says
     that it holds the whole conversation. With ``keep_unanswered``, a conversation that doesn't end in a reply gets one
-    more example, with an empty mask and ``has_target`` false, so that no turn is lost.
+    more example, with an empty mask and ``has_target`` false, so that no turn is lost. ``is_split`` marks the
+    examples of conversations so long that several tasks make them; those of any other lie in one partition.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. A null role or text is empty, repeated rows are
     repeated turns, and rows with a null ``conv_id`` make one conversation. Other columns are ignored, and no rows
     give no rows. Nothing is truncated, so a conversation must fit in one string, as its last example does.
     """
-    transcripts = _transcripts(turns, template, keep_unanswered)
-    short = transcripts.where(f"size(cuts) <= {EXAMPLES_PER_BLOCK}").withColumn("first", F.lit(0))
-    blocks = (
-        transcripts.where(f"size(cuts) > {EXAMPLES_PER_BLOCK}")
-        .selectExpr("*", f"explode(sequence(0, size(cuts) - 1, {EXAMPLES_PER_BLOCK})) AS first")
-        .withColumn("cuts", F.expr(f"slice(cuts, first + 1, {EXAMPLES_PER_BLOCK})"))
-        .repartition("conv_id", "first")
-    )
+    numbered, is_long = _numbered(turns), F.col("all_turns") > 2 * EXAMPLES_PER_BLOCK
+    short = _transcripts(numbered.where(~is_long), template, keep_unanswered)
+    blocks = _in_blocks(_transcripts(numbered.where(is_long), template, keep_unanswered))
     return (
-        short.unionByName(blocks)
-        .selectExpr("conv_id", "first", "transcript", "posexplode(cuts) AS (place, cut)")
-        .selectExpr("conv_id", "first + place AS example_no", "left(transcript, INT(cut.stop)) AS text", "cut.*")
-        .drop("stop")
+        short.selectExpr("*", "0 AS first", "false AS is_split")
+        .unionByName(blocks.selectExpr("*", "true AS is_split"))
+        .selectExpr("* EXCEPT (cuts)", "posexplode(cuts) AS (place, cut)")
+        .withColumn("text", F.expr("concat_ws('', slice(written, 1, cut.n_turns))"))
+        .withColumn("loss_stop", F.length("text").cast("long") - len(template.turn_end))
+        .withColumn("loss_start", F.expr("loss_stop - cut.target_chars"))
+        .selectExpr("conv_id", "first + place AS example_no", "text", "cut.*", "loss_start", "loss_stop", "is_split")
+        .drop("target_chars")
     )
 
 
@@ -128,7 +146,13 @@ def conversation_digests(examples: DataFrame, template: Template = Template()) -
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` (of role, newline, text, newline for each turn) as parsed from
     its last example; ``loss_chars`` and ``loss_sha256`` of all unescaped text under its masks, in order; and the
     ``formatted_chars`` of its ``n_examples`` together.
+
+    Split conversations are read apart from the others, which then need no shuffle after ``prefix_examples``.
     """
+    return union_all(_digests(examples.where(route), template) for route in ("NOT is_split", "is_split"))
+
+
+def _digests(examples: DataFrame, template: Template) -> DataFrame:
     turns = F.when(F.col("is_last"), template.parse(F.col("text")))
     target = template.unescape(F.expr("substr(text, INT(loss_start) + 1, INT(loss_stop - loss_start))"))
     plain = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"

@@ -85,6 +85,18 @@ def test_examples_read_back_as_the_conversations_they_came_from(spark, template,
     assert is_native(operators_of(digests, capsys))
 
 
+def test_long_conversations_are_split_and_the_others_are_shuffled_once(spark, capsys):
+    roles = {1: ["user", "assistant"] * 32, 2: ["user", "assistant"] * 33, 3: ["user"] * 70}
+    rows = [(conv_id, turn, role, "hi") for conv_id, spoken in roles.items() for turn, role in enumerate(spoken)]
+    examples = prefix_examples(frame(spark, rows, SCHEMA))
+    assert in_order(examples.select("conv_id", "example_no", "is_split").collect()) == [
+        *((1, number, False) for number in range(32)),
+        *((2, number, True) for number in range(33)),
+    ]
+    _, short_route, _ = " ".join(operators_of(conversation_digests(examples), capsys)).split("Scan")
+    assert short_route.count("Exchange") == 1
+
+
 def test_no_rows_or_no_reply_give_no_examples(spark):
     assert conversation_digests(prefix_examples(frame(spark, [], SCHEMA))).collect() == []
     assert prefix_examples(frame(spark, [(1, 0, "user", "anyone?")], SCHEMA)).collect() == []

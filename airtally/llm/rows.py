@@ -8,6 +8,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from airtally.llm.text import SLICE_BYTES, in_slices
 from airtally.operators.skew import Lookup, fits_broadcast
@@ -69,11 +70,23 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: tuple
     return sliced.join(of_groups, [key, "slice"]).drop("slice")
 
 
+def _bitmap_place(rows: DataFrame) -> tuple[Column, Column]:
+    """The word and the bit that stand for a row's ``doc_id``. An id that is no whole number has a word to itself."""
+    doc_id = rows["doc_id"]
+    if not isinstance(rows.schema["doc_id"].dataType, IntegralType):
+        return doc_id, F.lit(0)
+    return F.shiftright(doc_id, 6), F.coalesce(doc_id.bitwiseAND(63).cast("int"), F.lit(0))
+
+
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The documents whose ``doc_id`` is (``"semi"``) or is not (``"anti"``) among ``ids``; null equals null.
 
-    The ids are counted first. Few enough are broadcast, so that no text is shuffled.
+    The ids are packed into a sparse bitmap, whose words are counted. Few enough are broadcast, so that no text
+    is shuffled; with ids issued in sequence, that holds for 64 times as many as a plain list could have.
     """
-    listed = settle(ids.select("doc_id"))
-    side = listed.hint("broadcast" if fits_broadcast(listed) else "shuffle_hash")
-    return docs.join(side, docs["doc_id"].eqNullSafe(side["doc_id"]), how)
+    word, bit = _bitmap_place(ids)
+    places = ids.select(word.alias("word"), bit.alias("bit"))
+    bitmap = settle(places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
+    side = bitmap.hint("broadcast" if fits_broadcast(bitmap) else "shuffle_hash")
+    word, bit = _bitmap_place(docs)
+    return docs.join(side, word.eqNullSafe(side["word"]) & (F.bit_get(side["bits"], bit) == 1), how)

@@ -26,5 +26,6 @@ def test_exactly_the_listed_ids_are_selected(spark, monkeypatch, ids, id_type, m
 def test_documents_are_shuffled_only_if_the_bitmap_is_too_large(spark, monkeypatch, capsys):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
     docs = spark.range(1000).toDF("doc_id")
-    assert "Exchange" not in operators_of(filter_by_ids(docs, docs.where("doc_id < 640"), "anti"), capsys)
-    assert "BroadcastExchange" not in operators_of(filter_by_ids(docs, docs.where("doc_id <= 640"), "anti"), capsys)
+    small, large = (operators_of(filter_by_ids(docs, docs.where(f"doc_id < {n}"), "anti"), capsys) for n in (640, 641))
+    assert "BroadcastHashJoin" in small and "Exchange" not in small
+    assert "ShuffledHashJoin" in large and "BroadcastExchange" not in large

@@ -28,8 +28,6 @@ BYTES_PER_PASS = 8 << 20
 # What an item's signature weighs against its text.
 _BYTES_PER_ITEM = 200
 
-_MATCHES = "array<struct<item_id: long, containment: double>>"
-
 
 class _Index(NamedTuple):
     """The items of one pass: their ids and shingles, and for each block length the items' MinHash values."""
@@ -106,7 +104,7 @@ def _search(index: _Index, texts: Sequence[bytes], width: int, threshold: float)
     return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), matches)
 
 
-def _matches(docs: DataFrame, index: _Index, width: int, threshold: float) -> Column:
+def _matches(docs: DataFrame, index: _Index, width: int, threshold: float, returns: str) -> Column:
     partitions = {length: tuple(partition) for length, partition in index.partitions.items()}
     shared = docs.sparkSession.sparkContext.broadcast(
         (index.item_ids, tuple(index.items), index.multipliers, partitions)
@@ -117,7 +115,7 @@ def _matches(docs: DataFrame, index: _Index, width: int, threshold: float) -> Co
         by_length = {length: HashIndex(*arrays) for length, arrays in tables.items()}
         return _search(_Index(item_ids, Ragged(*items), multipliers, by_length), texts, width, threshold)
 
-    return map_texts(docs, search, _MATCHES)
+    return map_texts(docs, search, returns)
 
 
 def find_benchmark_items(
@@ -131,21 +129,23 @@ def find_benchmark_items(
 
     An item of fewer words than a shingle matches only a text of exactly those words. Null and wordless texts
     match nothing on either side, so an empty benchmark gives empty lists. Matches are distinct and sorted by
-    id. Repeated rows are all returned, and an input column of that name is replaced. No text is shuffled.
+    id, which may be a number or a string. Repeated rows are all returned, and an input column of that name is
+    replaced. No text is shuffled.
     """
     if width < 1 or not 0 < threshold <= 1 or not 0 < miss_chance < 1:
         raise ValueError("width must be positive, threshold in (0, 1] and miss_chance in (0, 1)")
-    items = benchmark.selectExpr("BIGINT(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    matches_type = f"array<struct<item_id: {items.schema[0].dataType.simpleString()}, containment: double>>"
     weight = items.selectExpr(f"sum(octet_length(text) + {_BYTES_PER_ITEM}L)").first()[0] or 0
     passes = weight // BYTES_PER_PASS + 1
 
-    found = docs.withColumn("benchmark_matches", F.array().cast(_MATCHES))
+    found = docs.withColumn("benchmark_matches", F.array().cast(matches_type))
     for number in range(passes):
         block = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow()
         index = _build_index(block, width, hash_count(threshold, miss_chance))
         # Storing the rows between passes keeps a task from holding several indexes at once.
         found = settle(found) if number else found
-        more = F.concat("benchmark_matches", _matches(found, index, width, threshold))
+        more = F.concat("benchmark_matches", _matches(found, index, width, threshold, matches_type))
         found = found.withColumn("benchmark_matches", F.sort_array(F.array_distinct(more)))
     return found
 

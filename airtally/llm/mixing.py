@@ -88,15 +88,15 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     The result has the input's columns, ``copy_no`` from 0, and the ``shuffle_key`` by which it is sorted;
     input columns of these two names are replaced. Counts and order depend only on ``seed`` and ``doc_id``,
-    or the text where the id is null. So repeated rows each get the same count. A source that ``rates``
-    lacks gets no copies, and no rows give no rows.
+    a number or a string, or on the text where the id is null. So repeated rows each get the same count.
+    A source that ``rates`` lacks gets no copies, and no rows give no rows.
     """
     tables = settle(_poisson_tables(rates))
     entries, most_copies = tables.selectExpr("sum(size(cumulative))", "max(fewest + size(cumulative))").first()
     keyed = docs.drop("copy_no", "shuffle_key").selectExpr(
         "struct(*) AS row",
         "array(source) AS source_key",
-        f"xxhash64({seed}L, coalesce(doc_id, xxhash64(text))) AS draw",
+        f"IF(doc_id IS NULL, xxhash64({seed}L, xxhash64(text)), xxhash64({seed}L, doc_id)) AS draw",
     )
     uniform = f"shiftrightunsigned(draw, 11) / {2**53}D"
     blocks = (

@@ -75,3 +75,9 @@ def test_empty_tables_and_wordless_batches_match_nothing(spark):
     assert drop_contaminated(frame(spark, DOCS[:3]), frame(spark, [], ITEM_SCHEMA)).count() == 3
     assert drop_contaminated(frame(spark, [(1, None)]), items).count() == 1
     assert drop_contaminated(frame(spark, []), items).collect() == []
+
+
+def test_items_may_be_named_by_text(spark):
+    items = frame(spark, [("quiz/2", ITEMS[0][1]), ("quiz/1", ITEMS[0][1])], "item_id string, text string")
+    found = find_benchmark_items(frame(spark, [(1, ITEMS[0][1]), (2, None)]), items)
+    assert in_order(found.drop("text").collect()) == [(1, [("quiz/1", 1.0), ("quiz/2", 1.0)]), (2, [])]

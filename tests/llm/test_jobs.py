@@ -26,11 +26,17 @@ def test_job_matches_its_definition(spark, sample_dir, job, table, statement):
         assert_same_rows(job(spark, sample_dir), connection.sql(definition(statement)).to_arrow_table())
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, monkeypatch, id_type):
     # The texts are made up for the test.
     def text(topic: str) -> str:
         return " ".join(f"the {topic} of day {day} was fine" for day in range(30))
 
+    def named(*numbers: int) -> list:
+        return [number if id_type == "long" else f"page/{number:02}" for number in numbers]
+
+    # With so many more clean documents, the mixture's draw can't come out empty by chance.
+    clean = range(8, 28)
     question = "which of the following animals sleeps through the whole winter"
     texts = [
         None,
@@ -41,12 +47,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         f"{text('wind')} indeed",
         f"{text('snow')} {question}",
         text("sun"),
+        *(text(f"cloud{number}") for number in clean),
     ]
     rows = [
-        (doc_id, one, "en" if doc_id % 2 else None, None if doc_id == 7 else "web", None)
-        for doc_id, one in enumerate(texts)
+        (*named(number), one, "en" if number % 2 else None, None if number == 7 else "web", None)
+        for number, one in enumerate(texts)
     ]
-    docs = with_clashing_columns(frame(spark, [*rows, rows[7]], DOCUMENT_SCHEMA))
+    docs = with_clashing_columns(frame(spark, [*rows, rows[7]], DOCUMENT_SCHEMA.replace("long", id_type, 1)))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
@@ -63,13 +70,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
     mixture = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert list(received.items()) == [
-        ("language_id", [0, 1, 2, 3, 4, 5, 6, 7, 7]),
-        ("exact_dedup", [2, 3, 4, 5, 6, 7, 7]),
-        ("jaccard_join", [3, 4, 5, 6, 7]),
-        ("benchmark_decontamination", [3, 4, 6, 7]),
-        ("source_mixture", [3, 4, 7]),
+        ("language_id", named(0, 1, 2, 3, 4, 5, 6, 7, 7, *clean)),
+        ("exact_dedup", named(2, 3, 4, 5, 6, 7, 7, *clean)),
+        ("jaccard_join", named(3, 4, 5, 6, 7, *clean)),
+        ("benchmark_decontamination", named(3, 4, 6, 7, *clean)),
+        ("source_mixture", named(3, 4, 7, *clean)),
     ]
-    assert mixture and {row.doc_id for row in mixture} <= {3, 4, 7}
+    assert mixture and {row.doc_id for row in mixture} <= set(named(3, 4, 7, *clean))
 
 
 def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):

@@ -81,3 +81,10 @@ def test_partitions_are_even_and_fixed_ranges_of_the_shuffled_order(spark):
     assert placed == sorted(placed)
     assert all(partition == (key + 2**63) * partitions >> 64 for partition, key in placed)
     assert max(Counter(partition for partition, _ in placed).values()) < 1.2 * len(placed) / partitions
+
+
+def test_documents_may_be_named_by_text(spark):
+    rows = [(f"urn:page:{number}", "same", "web") for number in range(2000)] + [(None, "unnamed", "web")]
+    mixture = mix_sources(frame(spark, rows, "doc_id string, text string, source string"), epochs=2)
+    copies, drawn = mixture.selectExpr("count(*)", "count(DISTINCT doc_id)").first()
+    assert copies == pytest.approx(4000, rel=0.06) and drawn == pytest.approx(2000 * (1 - math.exp(-2)), rel=0.04)

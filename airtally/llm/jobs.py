@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.totals import named
 from airtally.llm import warc
+from airtally.llm.chat import prefix_examples
 from airtally.llm.decontamination import find_benchmark_items
 from airtally.llm.exact_dedup import duplicate_groups
 from airtally.llm.jaccard_join import JaccardJoin
@@ -113,3 +114,8 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     metadata = [F.expr("floor(log2(coalesce(n_chars, length(text), 0) + 1D))")]
     model = train_quality(Lookup(labels, "doc_id", labels.count()).attach(docs, "n_chars", "inner"), metadata)
     return score_quality(docs, model, metadata, threshold).select("doc_id", "held_out", "score", "predicted")
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example for every assistant turn, with a loss mask over that reply."""
+    return prefix_examples(read_table(spark, data_dir, "conversations"))
